@@ -1,0 +1,17 @@
+"""Mergeable estimates of the number of distinct values."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# 2^14 registers give a standard error of 0.8%.
+_PRECISION = 14
+
+
+def distinct_sketch(value: Column) -> Column:
+    """A HyperLogLog sketch of the non-null values.
+
+    They are hashed first, since the sketch takes few types and would skip empty text.
+    """
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _PRECISION)
