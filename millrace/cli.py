@@ -25,7 +25,8 @@ _TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"millrace {options.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"millrace {options.command}")
+    spark = builder.config("spark.ui.enabled", options.web_ui).getOrCreate()
     try:
         return options.action(spark, options) or 0
     except (ValueError, FileNotFoundError, StreamFailed) as error:
@@ -35,6 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Move JSON message streams into tables and topics.")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable) -> argparse.ArgumentParser:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.messages import LOG_ORDER, MESSAGE_SCHEMA
 from millrace.operators import envelopes
-from millrace.operators.merging import DELETED, VERSION, versioned
+from millrace.operators.merging import DELETED, versioned
 from millrace.schema import Leaf, column_names
 
 _NAME = Leaf("device_name")
@@ -93,23 +93,20 @@ def device_events(messages: DataFrame, *columns: str) -> DataFrame:
 
 def snapshot_devices(snapshot: DataFrame) -> DataFrame:
     """An export of the device table under the column names of the change topic."""
-    return snapshot.withColumnsRenamed({"device_ts": "timestamp", "device_location": "location"}).select(*DEVICE.columns)
+    renamed = snapshot.withColumnsRenamed({"device_ts": "timestamp", "device_location": "location"})
+    return renamed.select(*DEVICE.columns)
 
 
 def change_versions(messages: DataFrame, *columns: str) -> DataFrame:
     """For each id that a change sets or removes: the new `columns`, the `DELETED` flag and the `VERSION`."""
-    after = F.col("after")
-    return device_events(messages, *columns).select(
-        "id",
-        *(after[name].alias(name) for name in columns),
-        after.isNull().alias(DELETED),
-        F.struct(*LOG_ORDER).alias(VERSION),
-    )
+    values = (f"after.{name}" for name in columns)
+    events = device_events(messages, *columns).selectExpr("id", *LOG_ORDER, *values, f"after IS NULL AS {DELETED}")
+    return versioned(events, ["id", *columns, DELETED], LOG_ORDER)
 
 
 def snapshot_versions(snapshot: DataFrame, *columns: str) -> DataFrame:
     """A snapshot's rows in the form of `change_versions`, ranking below every change."""
-    before_all = [F.lit(None).cast(MESSAGE_SCHEMA[name].dataType).alias(name) for name in LOG_ORDER]
+    before_all = [f"CAST(NULL AS {MESSAGE_SCHEMA[name].dataType.simpleString()}) AS {name}" for name in LOG_ORDER]
     devices = snapshot_devices(snapshot).withColumn(DELETED, F.lit(False))
     return versioned(devices, ["id", *columns, DELETED], before_all)
 

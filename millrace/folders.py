@@ -37,6 +37,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._locate())
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a local or network disk, rather than in a store such as HDFS or S3."""
+        return self._files.getUri().getScheme() == "file"
+
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._locate(name))
 

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and ignore the session's time zone."""
+"""Expressions made of Spark's own functions. None of them depends on the session's time zone.
+
+`conversions` and `json_text` take and return SQL text, for `selectExpr` or `F.expr`. Their
+expressions are large, and as `Column` objects each node would cost several calls into the JVM.
+"""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from millrace.functions.literals import sql_string
 
 # Ten digits of epoch seconds last until the year 2286; longer numbers are milliseconds.
 _SECONDS_DIGITS = 10
@@ -11,68 +10,68 @@ _SECONDS_DIGITS = 10
 _FIRST_MILLIS = -62_135_596_800_000
 _LAST_MILLIS = 253_402_300_799_999
 
-_DIGITS = r"\A\d+\z"
+_DIGITS = r"\d++"
 _DAY = r"\d{4}-\d\d-\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO = rf"\A({_DAY})(?:[T ](\d\d:\d\d)({_SECONDS})?({_ZONE})?)?\z"
-# What the optional groups of _ISO (time, seconds, zone) mean when they are left out.
-_ISO_DEFAULTS = {2: "00:00", 3: ":00", 4: "Z"}
+_SECONDS = r":\d\d(?:\.\d++)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ISO = rf"{_DAY}(?:[T ]\d\d:\d\d(?:{_SECONDS})?{_ZONE}?)?"
 # The usual form: complete, and too far from the ends of the calendar to need a range check.
-_COMPLETE_ISO = rf"\A(?!000[01]|9999){_DAY}[T ]\d\d:\d\d{_SECONDS}(?:{_ZONE})\z"
-_NUMBER = r"\A *(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN) *\z"
+_COMPLETE_ISO = rf"(?!000[01]|9999){_DAY}[T ]\d\d:\d\d{_SECONDS}{_ZONE}"
+# Where ISO text leaves out its time, its seconds or its zone, and what is to be understood there.
+_ISO_OMISSIONS = {r"\A.{10}\z": "T00:00", r"\A.{16}(?!:)": ":00", r"\A.{19}[.\d]*+\z": "Z"}
+_NUMBER = r" *+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN) *+"
 
 
-def as_text(raw: Column) -> Column:
+def matches(text: str, pattern: str) -> str:
+    """Whether all of `text` fits a regular expression."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {sql_string(anchored)})"
+
+
+def as_text(raw: str) -> str:
     """Bytes as UTF-8 text, with U+FFFD in place of bad bytes."""
-    return F.make_valid_utf8(raw.cast("string"))
+    return f"make_valid_utf8(CAST({raw} AS STRING))"
 
 
-def as_time(text: Column) -> Column:
+def as_time(text: str) -> str:
     """An instant from epoch seconds, epoch milliseconds or ISO 8601 text, in the years 1 to 9999.
 
     ISO text without an offset is UTC, and a date alone is its midnight.
     """
-    epoch = text.try_cast("long")
-    from_epoch = F.when(F.length(text) <= _SECONDS_DIGITS, F.timestamp_seconds(epoch)).when(
-        epoch <= _LAST_MILLIS, F.timestamp_millis(epoch)
-    )
-    parts = [
-        F.regexp_replace(F.regexp_extract(text, _ISO, group), r"\A\z", default)
-        for group, default in _ISO_DEFAULTS.items()
-    ]
-    completed = F.concat(F.substring(text, 1, 10), F.lit("T"), *parts).try_cast("timestamp")
-    return (
-        F.when(text.rlike(_COMPLETE_ISO), text.try_cast("timestamp"))
-        .when(text.rlike(_DIGITS), from_epoch)
-        .when(text.rlike(_ISO) & F.unix_millis(completed).between(_FIRST_MILLIS, _LAST_MILLIS), completed)
-    )
-
-
-def time_form(text: Column, instant: Column) -> Column:
+    epoch = f"try_cast({text} AS BIGINT)"
+    completed = text
+    for place, understood in _ISO_OMISSIONS.items():
+        completed = f"regexp_replace({completed}, {sql_string(place)}, '$0{understood}')"
+    instant = f"try_cast({completed} AS TIMESTAMP)"
+    return f"""CASE
+        WHEN {matches(text, _COMPLETE_ISO)} THEN try_cast({text} AS TIMESTAMP)
+        WHEN {matches(text, _DIGITS)} THEN CASE
+            WHEN length({text}) <= {_SECONDS_DIGITS} THEN timestamp_seconds({epoch})
+            WHEN {epoch} <= {_LAST_MILLIS} THEN timestamp_millis({epoch})
+        END
+        WHEN {matches(text, _ISO)} AND unix_millis({instant}) BETWEEN {_FIRST_MILLIS} AND {_LAST_MILLIS} THEN {instant}
+    END"""
+
+
+def time_form(text: str, instant: str) -> str:
     """How `text` gave `instant`: 'missing', 'invalid', 'iso', 'epoch_s' or 'epoch_ms'."""
-    return (
-        F.when(text.isNull(), "missing")
-        .when(instant.isNull(), "invalid")
-        .when(~text.rlike(_DIGITS), "iso")
-        .when(F.length(text) <= _SECONDS_DIGITS, "epoch_s")
-        .otherwise("epoch_ms")
-    )
+    return f"""CASE
+        WHEN {text} IS NULL THEN 'missing'
+        WHEN {instant} IS NULL THEN 'invalid'
+        WHEN NOT {matches(text, _DIGITS)} THEN 'iso'
+        WHEN length({text}) <= {_SECONDS_DIGITS} THEN 'epoch_s'
+        ELSE 'epoch_ms'
+    END"""
 
 
-def as_number(text: Column, number_type: str = "double") -> Column:
+def as_number(text: str, number_type: str = "double") -> str:
     """A decimal or exponent number, NaN or Infinity, with outer spaces allowed.
 
     A bare cast would also take Java's spellings, such as `12f` and `0x1p3`.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast(number_type))
+    return f"if({matches(text, _NUMBER)}, try_cast({text} AS {number_type}), NULL)"
 
 
-def as_date(text: Column) -> Column:
+def as_date(text: str) -> str:
     """A date written as yyyy-mm-dd."""
-    return F.when(text.rlike(rf"\A(?!0000){_DAY}\z"), text.try_cast("date"))
-
-
-def is_finite(number: Column) -> Column:
-    """False for NaN, which Spark sorts above infinity, and for the infinities; null for null."""
-    return F.abs(number) < float("inf")
+    return f"if({matches(text, f'(?!0000){_DAY}')}, try_cast({text} AS DATE), NULL)"

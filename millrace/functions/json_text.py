@@ -3,127 +3,131 @@
 On its own `from_json` is too forgiving for a load: it ignores whatever follows the first value,
 gives a struct of nulls for broken text, and keeps an earlier value when a repeated name has the
 wrong type. The expressions here close those gaps and still parse a sound message only once.
+They refer to `text` several times, so it should be a column rather than a costly expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.literals import value_for
+from millrace.functions.literals import sql_name, sql_string, sql_struct
 
 # `mark_strings` puts this before every member name and string value.
 STRING_MARK = '"'
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_FAULT = "_millrace_fault"
+_STRICT = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_FAULT}'
+)"""
 _CONTAINER_KINDS = {T.StructType: "object", T.MapType: "object", T.ArrayType: "array"}
-_KINDS_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_KINDS_BY_FIRST_CHARACTER = """str_to_map('{:object,[:array,":string,t:boolean,f:boolean,n:null')"""
+_STRING_CONTENT = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
-def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
+def parse_object(text: str, schema: T.StructType | T.MapType) -> str:
     """Read `text` by `schema`; null unless it is exactly one JSON object.
 
     Leaves of the schema are strings or variants, which accept any JSON value. A struct or map
     member is null unless it is an object; an array is null unless it holds only objects and nulls.
     """
-
-    def settle(frame: Column) -> Column:
-        document = F.when(_holds_one_value(frame), frame["items"][0])
-        if isinstance(schema, T.MapType) or all(field.dataType == T.StringType() for field in schema):
-            return document
+    if isinstance(schema, T.MapType):
+        return _read_framed(text, schema)
+    if any(field.dataType != T.StringType() for field in schema):
         # Spark reports a member of the wrong kind just like a syntax error, so look again.
-        return document.when((json_kind(text) == "object") & is_json(text), _read_by_level(text, schema))
+        is_object = f"{json_kind(text)} = 'object' AND {is_json(text)}"
+        return _read_framed(text, schema, otherwise=f"if({is_object}, {_read_by_level(text, schema)}, NULL)")
+    # Text whose only closing brace is its last character cannot go on after its object, so it needs
+    # no frame. On short messages the frame would double the cost.
+    ends_with_object = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
+    return f"if({ends_with_object}, {_read_unframed(text, schema)}, {_read_framed(text, schema)})"
 
-    return _bind(_parse_framed(text, schema), settle)
 
-
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether `text` is exactly one JSON value of any kind."""
-    return _bind(_parse_framed(text, T.StringType()), _holds_one_value)
+    return _read_framed(text, T.StringType(), intact="true", otherwise="false")
 
 
-def unquote(text: Column) -> Column:
+def unquote(text: str) -> str:
     """The content of `text` if it is exactly one JSON string, else null."""
-    content = _bind(
-        _parse_framed(text, T.StringType()), lambda frame: F.when(_holds_one_value(frame), frame["items"][0])
-    )
-    return F.when(json_kind(text) == "string", content)
+    return f"if({json_kind(text)} = 'string', {_read_framed(text, T.StringType())}, NULL)"
 
 
-def array_objects(text: Column) -> Column:
+def array_objects(text: str) -> str:
     """The elements of a JSON array as texts, null for those that are no objects; null if it is no array."""
-    objects = F.zip_with(
-        F.from_json(text, "array<string>"),
-        F.from_json(mark_strings(text), "array<string>"),
-        lambda element, marked: F.when(json_kind(marked) == "object", element),
-    )
-    return F.when((json_kind(text) == "array") & is_json(text), objects)
+    objects = f"""zip_with(
+        from_json({text}, 'array<string>'),
+        from_json({mark_strings(text)}, 'array<string>'),
+        (_element, _marked) -> if({json_kind("_marked")} = 'object', _element, NULL)
+    )"""
+    return f"if({json_kind(text)} = 'array' AND {is_json(text)}, {objects}, NULL)"
 
 
-def json_kind(text: Column) -> Column:
+def json_kind(text: str) -> str:
     """'object', 'array', 'string', 'boolean', 'null' or 'number' for valid JSON; SQL null is 'null'."""
-    first = F.substring(F.ltrim(F.coalesce(text, F.lit("null")), F.lit(" \t\r\n")), 1, 1)
-    return F.coalesce(value_for(_KINDS_BY_FIRST_CHARACTER, first, "map<string, string>"), F.lit("number"))
+    first = rf"substring(trim(LEADING ' \t\r\n' FROM coalesce({text}, 'null')), 1, 1)"
+    return f"coalesce(try_element_at({_KINDS_BY_FIRST_CHARACTER}, {first}), 'number')"
 
 
-def mark_strings(text: Column) -> Column:
+def mark_strings(text: str) -> str:
     """Rewrite JSON so that the content of every string starts with `STRING_MARK`.
 
     Read as text, the string "[1]" and the array [1] look the same. After marking, `json_kind`
     can tell them apart. Valid JSON stays valid and broken JSON stays broken.
     """
-    return F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', r'"\\"$1')
+    marked = r'"\\"$1'
+    return f"regexp_replace({text}, {sql_string(_STRING_CONTENT)}, {sql_string(marked)})"
 
 
-def marked_member(marked_object: Column, name: str) -> Column:
+def marked_member(marked_object: str, name: str) -> str:
     """The marked text of one member of a marked, valid JSON object."""
     field = STRING_MARK + name
-    return F.from_json(marked_object, T.StructType([T.StructField(field, T.StringType())]))[field]
+    return f"{_from_json(marked_object, T.StructType().add(field, 'string'))}.{sql_name(field)}"
 
 
-def _parse_framed(text: Column, item_type: T.DataType) -> Column:
-    """Parse `text` as the first item of a larger document, so that trailing input breaks the frame."""
-    schema = T.StructType().add("items", T.ArrayType(item_type)).add("closed", "boolean").add("fault", "string")
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}')), schema, _STRICT)
+def _read_unframed(text: str, schema: T.StructType) -> str:
+    parsed = _from_json(text, T.StructType([*schema, T.StructField(_FAULT, T.StringType())]), _STRICT)
+    members = sql_struct({name: f"_parsed.{sql_name(name)}" for name in schema.names})
+    return _let("_parsed", parsed, f"if(_parsed.{_FAULT} IS NULL, {members}, NULL)")
 
 
-def _holds_one_value(frame: Column) -> Column:
-    items = frame["items"]
-    intact = frame["fault"].isNull() & frame["closed"] & (F.array_size(items) == 2) & F.get(items, 1).isNull()
-    return intact.eqNullSafe(True)
+def _read_framed(text: str, item_type: T.DataType, intact: str = "_frame.items[0]", otherwise: str = "NULL") -> str:
+    """Parse `text` as the first item of a larger document, so that trailing input breaks the frame."""
+    schema = T.StructType().add("items", T.ArrayType(item_type)).add("closed", "boolean").add(_FAULT, "string")
+    frame = _from_json(f"""concat('{{"items":[', {text}, ',null],"closed":true}}')""", schema, _STRICT)
+    holds = f"_frame.{_FAULT} IS NULL AND _frame.closed AND size(_frame.items) = 2 AND get(_frame.items, 1) IS NULL"
+    return _let("_frame", frame, f"if({holds}, {intact}, {otherwise})")
 
 
-def _read_by_level(text: Column, schema: T.DataType) -> Column:
+def _read_by_level(text: str, schema: T.DataType, depth: int = 0) -> str:
     """Read valid JSON one level at a time, so that a container of the wrong kind harms no neighbour."""
     if isinstance(schema, T.MapType):
-        return F.from_json(text, schema)
+        return _from_json(text, schema)
+    level = f"_level{depth}"
     if isinstance(schema, T.ArrayType):
-        only_objects_and_nulls = F.from_json(text, T.ArrayType(T.StructType())).isNotNull()
-        elements = F.transform(
-            F.from_json(text, "array<string>"),
-            lambda element: F.when(element.isNotNull(), _read_by_level(element, schema.elementType)),
-        )
-        return F.when(only_objects_and_nulls, elements)
+        element = f"if({level} IS NULL, NULL, {_read_by_level(level, schema.elementType, depth + 1)})"
+        elements = f"transform(from_json({text}, 'array<string>'), {level} -> {element})"
+        only_objects_and_nulls = f"{_from_json(text, T.ArrayType(T.StructType()))} IS NOT NULL"
+        return f"if({only_objects_and_nulls}, {elements}, NULL)"
 
     kinds = {field.name: _CONTAINER_KINDS.get(type(field.dataType)) for field in schema}
-    shallow = T.StructType([T.StructField(f.name, T.StringType()) if kinds[f.name] else f for f in schema])
     if not any(kinds.values()):
-        return F.from_json(text, shallow)
+        return _from_json(text, schema)
 
-    def member(members: Column, field: T.StructField) -> Column:
+    def member(field: T.StructField) -> str:
+        value = f"{level}.{sql_name(field.name)}"
         if not kinds[field.name]:
-            return members[field.name]
-        right_kind = json_kind(marked_member(mark_strings(text), field.name)) == kinds[field.name]
-        return F.when(right_kind, _read_by_level(members[field.name], field.dataType))
+            return value
+        right_kind = f"{json_kind(marked_member(mark_strings(text), field.name))} = '{kinds[field.name]}'"
+        return f"if({right_kind}, {_read_by_level(value, field.dataType, depth + 1)}, NULL)"
+
+    shallow = T.StructType([T.StructField(f.name, T.StringType()) if kinds[f.name] else f for f in schema])
+    return _let(level, _from_json(text, shallow), sql_struct({field.name: member(field) for field in schema}))
+
 
-    return _bind(
-        F.from_json(text, shallow), lambda members: F.struct(*(member(members, f).alias(f.name) for f in schema))
-    )
+def _from_json(text: str, schema: T.DataType, *options: str) -> str:
+    return f"from_json({', '.join((text, sql_string(schema.json()), *options))})"
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once, however often `body` refers to it by `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"

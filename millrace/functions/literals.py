@@ -1,4 +1,4 @@
-"""Small Python mappings inside expressions."""
+"""Python names and values inside Spark expressions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_name(name: str) -> str:
+    """A column or member name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_struct(members: Mapping[str, str]) -> str:
+    """A struct of SQL expressions by name."""
+    return f"named_struct({', '.join(f'{sql_string(name)}, {value}' for name, value in members.items())})"
+
+
+def exact_column(name: str) -> Column:
+    """The column with exactly this name, even if the name holds dots."""
+    return F.col(sql_name(name))
+
+
 def value_for(mapping: Mapping, key: Column, map_type: str) -> Column:
     """The entry of `mapping` for `key`, or null. The search is linear, so put common keys first."""
     literal = F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))

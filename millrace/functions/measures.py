@@ -1,4 +1,4 @@
-"""Mergeable estimates of the number of distinct values."""
+"""Helpers for figures over many rows."""
 
 from __future__ import annotations
 
@@ -6,12 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2^14 registers give a standard error of 0.8%.
-_PRECISION = 14
+_SKETCH_PRECISION = 14
+
+
+def is_finite(number: Column) -> Column:
+    """False for NaN, which Spark sorts above infinity, and for the infinities; null for null."""
+    return F.abs(number) < float("inf")
 
 
 def distinct_sketch(value: Column) -> Column:
-    """A HyperLogLog sketch of the non-null values.
+    """A mergeable HyperLogLog sketch of the non-null values.
 
     They are hashed first, since the sketch takes few types and would skip empty text.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _PRECISION)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import fleet
-from millrace.functions.conversions import is_finite
 from millrace.functions.instants import DAY, HOUR, micros, micros_between, period_no, shifted
+from millrace.functions.measures import is_finite
 from millrace.messages import ITEM_ORDER, ITEM_POSITION, POSITION
 from millrace.operators.merging import DELETED, VERSION, MergeRule, versioned
 from millrace.operators.records import to_json_records

@@ -97,9 +97,10 @@ def join_status_side_by_side(
 ) -> None:
     """Deliver the pairs to a table, a topic and the console in three streams, each at its own pace.
 
-    Each stream holds its own join state. The run stops them all as soon as one fails.
+    The join runs once, into a log beside the checkpoint that the three follow, so its state is not
+    held three times and a slow target holds up no other. The run stops them all as soon as one fails.
     """
-    pairs = _pairs(run, lists, status, list_limit, least_lanes).select(*PAIR_COLUMNS)
+    pairs = run.share(_pairs(run, lists, status, list_limit, least_lanes).select(*PAIR_COLUMNS), "pairs")
     run.append(pairs, table, "pairs-table")
     run.append(to_json_records(pairs, key="id"), topic, "pairs-topic")
     run.append(pairs, Console("pairs", shown_rows=5), "pairs-console")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from millrace import fleet
 from millrace.functions.instants import DAY, utc_day
-from millrace.functions.literals import value_for
+from millrace.functions.literals import exact_column, value_for
 from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.messages import POSITION
 from millrace.operators.envelopes import flat_records
-from millrace.operators.merging import exact_column
 from millrace.schema import Leaf, column_names
 from millrace.sinks import Batch, Table
 from millrace.sources import Topic

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import fleet
-from millrace.functions.conversions import is_finite
 from millrace.functions.instants import HOUR, MINUTE, period_no, period_start, shifted, utc_day
-from millrace.functions.sketches import distinct_sketch
+from millrace.functions.measures import distinct_sketch, is_finite
 from millrace.jobs.joins import status_with_devices
 from millrace.messages import with_source
 from millrace.operators.merging import MergeRule

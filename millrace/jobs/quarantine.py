@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import fleet
-from millrace.functions.conversions import as_text
 from millrace.functions.json_text import array_objects, is_json, json_kind, unquote
 from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.messages import POSITION, with_source
-from millrace.operators.envelopes import is_blank, with_document
+from millrace.operators.envelopes import IS_BLANK, VALUE_TEXT, with_document
 from millrace.schema import Array, Object, raw_struct
 from millrace.session import cached
 from millrace.sinks import Batch, BatchSink, StreamSink, Table, append_together
@@ -31,8 +30,9 @@ def load_registrations_validated(run: Run, source: Topic, target: BatchSink, qua
     Messages without a value are skipped.
     """
     reason = F.when(~F.col("readable"), "unreadable").when(F.coalesce(F.trim("device_id"), F.lit("")) == "", "no_id")
-    rows = fleet.registrations(run.read(source).where(~is_blank()), keep_unreadable=True)
-    _load_or_quarantine(run, rows, (*POSITION, *fleet.REGISTRATION.columns), reason, target, quarantine, "registrations")
+    rows = fleet.registrations(run.read(source).where(f"NOT {IS_BLANK}"), keep_unreadable=True)
+    columns = (*POSITION, *fleet.REGISTRATION.columns)
+    _load_or_quarantine(run, rows, columns, reason, target, quarantine, "registrations")
 
 
 def load_status_validated(run: Run, source: Topic, target: Table, quarantine: Table) -> None:
@@ -68,28 +68,24 @@ def dead_letter_messages(run: Run, sources: Mapping[str, Topic], target: StreamS
 def dead_letters(messages: DataFrame, shape: fleet.Shape) -> DataFrame:
     """The messages that have a value but not the shape: 'not_json', 'not_object' or 'bad_payload'."""
     payload = _PAYLOADS[shape.envelope]
-    reason = (
-        F.when(F.col("document").isNotNull(), "bad_payload")
-        .when(is_json(as_text(F.col("msg_value"))), "not_object")
-        .otherwise("not_json")
-    )
-    parsed = with_document(messages.where(~is_blank()), raw_struct(payload))
-    unusable = parsed.where(F.col("document.payload" if payload else "document").isNull())
-    return unusable.withColumn("reason", reason).select(*LETTER_COLUMNS)
+    reason = f"""CASE
+        WHEN document IS NOT NULL THEN 'bad_payload' WHEN {is_json(VALUE_TEXT)} THEN 'not_object' ELSE 'not_json'
+    END"""
+    parsed = with_document(messages.where(f"NOT {IS_BLANK}"), raw_struct(payload))
+    unusable = parsed.where("document.payload IS NULL" if payload else "document IS NULL")
+    return unusable.withColumn("reason", F.expr(reason)).select(*LETTER_COLUMNS)
 
 
 def repaired_reports(letters: DataFrame) -> DataFrame:
     """The status reports found one level inside a JSON string or array; nothing is guessed."""
-    text = as_text(F.col("msg_value"))
-    quoted = json_kind(text) == "string"
-    candidates = letters.select(
+    quoted = f"{json_kind('text')} = 'string'"
+    candidates = letters.selectExpr(*POSITION, "msg_ts", f"{VALUE_TEXT} AS text").selectExpr(
         *POSITION,
         "msg_ts",
-        F.when(quoted, "unquoted").otherwise("unwrapped").alias("repair"),
-        F.posexplode(F.when(quoted, F.array(unquote(text))).otherwise(array_objects(text))).alias("item_index", "text"),
+        f"if({quoted}, 'unquoted', 'unwrapped') AS repair",
+        f"posexplode(if({quoted}, array({unquote('text')}), {array_objects('text')})) AS (item_index, msg_value)",
     )
-    reports = fleet.status_reports(candidates.withColumnRenamed("text", "msg_value"))
-    return reports.select(*STATUS_COLUMNS, "item_index", "repair")
+    return fleet.status_reports(candidates).select(*STATUS_COLUMNS, "item_index", "repair")
 
 
 def _load_or_quarantine(

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace import fleet
-from millrace.functions.conversions import as_text
-from millrace.functions.json_text import STRING_MARK, json_kind, mark_strings, marked_member, parse_object
+from millrace.functions.json_text import STRING_MARK, json_kind, mark_strings, marked_member
+from millrace.functions.literals import sql_name
 from millrace.messages import MESSAGE_SCHEMA, POSITION
-from millrace.operators.envelopes import evaluated_once
+from millrace.operators.envelopes import VALUE_TEXT, with_document
 from millrace.operators.merging import last_by_key
 from millrace.operators.records import to_json_records
 from millrace.schema import Leaf, raw_struct
@@ -55,14 +54,14 @@ def compact_change_topic(spark: SparkSession, source: Topic, target: str) -> Non
 def with_route(messages: DataFrame) -> DataFrame:
     """Add `route`: 'readings', 'changes', 'status', 'registrations' or 'other', the first that fits."""
     names = [STRING_MARK + name for name in ("payload", "status", "device_id")]
-    marked = parse_object(mark_strings(as_text(F.col("msg_value"))), raw_struct([Leaf(name) for name in names]))
-    payload, status, device_id = (F.col("marked")[name] for name in names)
-    before, after = (json_kind(marked_member(payload, image)) == "object" for image in ("before", "after"))
-    route = (
-        F.when(json_kind(payload) == "array", "readings")
-        .when((json_kind(payload) == "object") & (after | before), "changes")
-        .when(status.isNotNull(), "status")
-        .when(device_id.isNotNull(), "registrations")
-        .otherwise("other")
-    )
-    return messages.withColumn("marked", evaluated_once(marked)).withColumn("route", route).drop("marked")
+    payload, status, device_id = (f"document.{sql_name(name)}" for name in names)
+    before, after = (json_kind(marked_member(payload, image)) for image in ("before", "after"))
+    route = f"""CASE
+        WHEN {json_kind(payload)} = 'array' THEN 'readings'
+        WHEN {json_kind(payload)} = 'object' AND ({after} = 'object' OR {before} = 'object') THEN 'changes'
+        WHEN {status} IS NOT NULL THEN 'status'
+        WHEN {device_id} IS NOT NULL THEN 'registrations'
+        ELSE 'other'
+    END"""
+    parsed = with_document(messages, raw_struct([Leaf(name) for name in names]), mark_strings(VALUE_TEXT))
+    return parsed.selectExpr("*", f"{route} AS route").drop("document")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import fleet
-from millrace.functions.conversions import is_finite
+from millrace.functions.measures import is_finite
 from millrace.messages import LOG_ORDER
 from millrace.operators.merging import MergeRule, versioned
 from millrace.sinks import Batch, KeyedSink, KeyedTable, Table

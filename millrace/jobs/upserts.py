@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import fleet
-from millrace.functions.conversions import is_finite
+from millrace.functions.measures import is_finite
 from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.messages import ITEM_ORDER, LOG_ORDER, POSITION
 from millrace.operators.merging import VERSION, MergeRule, versioned
@@ -48,7 +48,7 @@ def drop_resent_messages(run: Run, source: Topic, target: KeyedTable) -> None:
     key = F.concat(F.coalesce(F.length("msg_key"), F.lit(-1)).cast("string"), F.lit(":")).cast("binary")
     content = F.concat(key, F.coalesce("msg_key", F.lit(b"")), "msg_value")
     reports = fleet.status_reports(run.read(source)).withColumn("digest", F.unhex(F.sha2(content, 256)))
-    earliest_first = [-F.unix_micros("msg_ts"), -F.col("partition_no"), -F.col("msg_offset")]
+    earliest_first = ["-unix_micros(msg_ts)", "-partition_no", "-msg_offset"]
     rows = versioned(reports, ["digest", *STATUS_COLUMNS], earliest_first)
     run.upsert(rows, MergeRule(["digest"], {VERSION: STATUS_COLUMNS}, view=STATUS_COLUMNS), target, "first-copies")
 

@@ -31,4 +31,5 @@ ITEM_ORDER = (*LOG_ORDER, "item_index")
 
 def with_source(by_name: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several topics together, with each topic's name in the column `source`."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("source"), "*") for name, rows in by_name.items()))
+    named = (rows.select(F.lit(name).alias("source"), "*") for name, rows in by_name.items())
+    return reduce(DataFrame.unionByName, named)

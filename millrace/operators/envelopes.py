@@ -7,32 +7,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from millrace.functions.conversions import as_text
 from millrace.functions.json_text import parse_object
+from millrace.functions.literals import sql_name
 from millrace.schema import Array, Leaf, Object, leaf_columns, raw_struct
 
+VALUE_TEXT = as_text("msg_value")
+# Whether a message has no value at all, like a tombstone.
+IS_BLANK = "(msg_value IS NULL OR length(msg_value) = 0)"
 
-def evaluated_once(value: Column) -> Column:
+
+def evaluated_once(value: str) -> str:
     """Select `value` through a one-row generator.
 
     Catalyst copies a plain expression into every filter that it pushes down, which would parse a
     message again for each condition. It does not push filters through a generator.
     """
-    return F.explode(F.array(value))
-
+    return f"explode(array({value}))"
 
-def is_blank() -> Column:
-    """Whether a message has no value at all, like a tombstone."""
-    return F.coalesce(F.length("msg_value"), F.lit(0)) == 0
 
-
-def with_document(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add `document`, the value parsed by `schema`; it is null where the message is unreadable."""
-    return messages.withColumn("document", evaluated_once(parse_object(as_text(F.col("msg_value")), schema)))
+def with_document(
+    rows: DataFrame, schema: T.StructType | T.MapType, text: str = VALUE_TEXT, name: str = "document"
+) -> DataFrame:
+    """Add the column `name`: `text` parsed by `schema`, or null where it is not one JSON object."""
+    document = evaluated_once(parse_object("_text", schema))
+    return rows.selectExpr("*", f"{text} AS _text").selectExpr("*", f"{document} AS {name}").drop("_text")
 
 
 def flat_records(messages: DataFrame, leaves: Sequence[Leaf], keep_unreadable: bool = False) -> DataFrame:
@@ -40,9 +42,8 @@ def flat_records(messages: DataFrame, leaves: Sequence[Leaf], keep_unreadable: b
 
     With `keep_unreadable` every message stays, and the column `readable` tells them apart.
     """
-    document = F.col("document")
-    rows = with_document(messages, raw_struct(leaves)).select(
-        *messages.columns, document.isNotNull().alias("readable"), *leaf_columns(document, leaves)
+    rows = with_document(messages, raw_struct(leaves)).selectExpr(
+        *map(sql_name, messages.columns), "document IS NOT NULL AS readable", *leaf_columns("document", leaves)
     )
     return rows if keep_unreadable else rows.where("readable").drop("readable")
 
@@ -52,32 +53,29 @@ def list_records(messages: DataFrame, leaves: Sequence[Leaf], keep_empty: bool =
 
     With `keep_empty` a message without elements gives one row whose `item_index` is null.
     """
-    payload = F.col("document.payload")
     origin = _origin_columns(messages)
-    unnest = F.posexplode_outer if keep_empty else F.posexplode
+    unnest = "posexplode_outer" if keep_empty else "posexplode"
     return (
         with_document(messages, raw_struct([Array("payload", leaves)]))
         # The size is taken first, so that the list itself is not copied into each of its rows.
-        .select(*origin, F.array_size(payload).alias("list_size"), payload)
-        .select(*origin, "list_size", unnest("payload").alias("item_index", "item"))
-        .select(*origin, "item_index", "list_size", *leaf_columns(F.col("item"), leaves))
+        .selectExpr(*origin, "array_size(document.payload) AS list_size", "document.payload")
+        .selectExpr(*origin, "list_size", f"{unnest}(payload) AS (item_index, item)")
+        .selectExpr(*origin, "item_index", "list_size", *leaf_columns("item", leaves))
     )
 
 
-def change_images(
-    messages: DataFrame, leaves: Sequence[Leaf], images: Sequence[str] = ("before", "after")
-) -> DataFrame:
+def change_images(messages: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
     """One row per message of `{"payload": {"before": ..., "after": ...}}`, with a struct per image.
 
     An image that is not an object is null, so tombstones and heartbeats have none.
     """
 
-    def image(name: str) -> Column:
-        raw = F.col("document.payload")[name]
-        return F.when(raw.isNotNull(), F.struct(*leaf_columns(raw, leaves))).alias(name)
+    def image(name: str) -> str:
+        raw = f"document.payload.{name}"
+        return f"if({raw} IS NULL, NULL, struct({', '.join(leaf_columns(raw, leaves))})) AS {name}"
 
-    schema = raw_struct([Object("payload", [Object(name, leaves) for name in images])])
-    return with_document(messages, schema).select(*_origin_columns(messages), *map(image, images))
+    schema = raw_struct([Object("payload", [Object("before", leaves), Object("after", leaves)])])
+    return with_document(messages, schema).selectExpr(*_origin_columns(messages), image("before"), image("after"))
 
 
 def after_images(messages: DataFrame, leaves: Sequence[Leaf], keep_others: bool = False) -> DataFrame:
@@ -85,9 +83,9 @@ def after_images(messages: DataFrame, leaves: Sequence[Leaf], keep_others: bool
 
     With `keep_others` every message stays, and the column `has_image` tells them apart.
     """
-    after = F.col("document.payload.after")
-    rows = with_document(messages, raw_struct([Object("payload", [Object("after", leaves)])])).select(
-        *_origin_columns(messages), after.isNotNull().alias("has_image"), *leaf_columns(after, leaves)
+    after = "document.payload.after"
+    rows = with_document(messages, raw_struct([Object("payload", [Object("after", leaves)])])).selectExpr(
+        *_origin_columns(messages), f"{after} IS NOT NULL AS has_image", *leaf_columns(after, leaves)
     )
     return rows if keep_others else rows.where("has_image").drop("has_image")
 
@@ -99,17 +97,13 @@ def key_events(changes: DataFrame, key: str) -> DataFrame:
     another one, as in a delete or a rename. `after` is null exactly in removals; `before` is kept
     in the row of the key that it describes.
     """
-    before, after = F.col("before"), F.col("after")
-    same_key = before[key].eqNullSafe(after[key])
-
-    def event(event_key: Column, old: Column, new: Column) -> Column:
-        return F.struct(event_key.alias(key), old.alias("before"), new.alias("after"))
-
-    setting = event(after[key], F.when(same_key, before), after)
-    removal = event(F.when(~same_key, before[key]), before, F.lit(None))
-    origin = [name for name in changes.columns if name not in ("before", "after")]
-    return changes.select(*origin, F.inline(F.array(setting, removal))).where(F.col(key).isNotNull())
+    key = sql_name(key)
+    same_key = f"before.{key} <=> after.{key}"
+    setting = f"struct(after.{key} AS {key}, if({same_key}, before, NULL) AS before, after AS after)"
+    removal = f"struct(if({same_key}, NULL, before.{key}) AS {key}, before AS before, NULL AS after)"
+    origin = [sql_name(name) for name in changes.columns if name not in ("before", "after")]
+    return changes.selectExpr(*origin, f"inline(array({setting}, {removal}))").where(f"{key} IS NOT NULL")
 
 
 def _origin_columns(messages: DataFrame) -> list[str]:
-    return [name for name in messages.columns if name not in ("msg_key", "msg_value")]
+    return [sql_name(name) for name in messages.columns if name not in ("msg_key", "msg_value")]

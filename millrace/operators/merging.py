@@ -9,27 +9,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.literals import exact_column, sql_name
+
 VERSION = "_version"
 DELETED = "_deleted"
 
 
-def exact_column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def versioned(rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """`columns` and a `VERSION` that ranks rows by `order`; nulls in `order` rank lowest."""
-    return rows.select(*columns, F.struct(*order).alias(VERSION))
+def versioned(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`columns` and a `VERSION` that ranks rows by the SQL expressions in `order`; nulls rank lowest."""
+    return rows.selectExpr(*map(sql_name, columns), f"struct({', '.join(order)}) AS {VERSION}")
 
 
 def last_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For each key, `columns` of its last row by `order`."""
-    last = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
+    last = F.expr(f"max_by({_struct_of(columns)}, {_struct_of(order)}) AS last")
+    return rows.groupBy(*keys).agg(last).selectExpr(*keys, "last.*")
 
 
 @dataclass(frozen=True)
@@ -59,17 +56,21 @@ class MergeRule:
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """One row per key, with the columns of `rows`; merged rows can be merged again."""
-        results = {name: exact_column(name) for name in (*self.keys, *self.totals)}
-        aggregates = [F.call_function(total, exact_column(name)).alias(name) for name, total in self.totals.items()]
+        aggregates = [f"{total}({sql_name(name)}) AS {sql_name(name)}" for name, total in self.totals.items()]
+        results = {name: sql_name(name) for name in (*self.keys, *self.totals)}
         for version, columns in self.latest.items():
-            together = (version, *columns)
-            aggregates.append(F.max_by(F.struct(*map(exact_column, together)), version).alias(version))
-            results.update({name: F.col(version)[name].alias(name) for name in together})
-        merged = rows.groupBy(*map(exact_column, self.keys)).agg(*aggregates)
-        return merged.select(*(results[name] for name in rows.columns))
+            winner = sql_name(version)
+            aggregates.append(f"max_by({_struct_of([version, *columns])}, {winner}) AS {winner}")
+            results.update({name: f"{winner}.{sql_name(name)}" for name in (version, *columns)})
+        merged = rows.groupBy(*map(exact_column, self.keys)).agg(*map(F.expr, aggregates))
+        return merged.selectExpr(*(results[name] for name in rows.columns))
 
     def present(self, merged: DataFrame) -> DataFrame:
         """Merged rows as readers see them."""
         if DELETED in merged.columns:
-            merged = merged.where(~F.col(DELETED))
+            merged = merged.where(f"NOT {DELETED}")
         return merged.selectExpr(*self.view) if self.view else merged.drop(DELETED, *self.latest)
+
+
+def _struct_of(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(map(sql_name, columns))})"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.conversions import as_text
-from millrace.functions.json_text import parse_object
+from millrace.functions.literals import exact_column, sql_name
 from millrace.messages import LOG_ORDER, MESSAGE_SCHEMA
-from millrace.operators.envelopes import evaluated_once
-from millrace.operators.merging import VERSION, exact_column
+from millrace.operators.envelopes import evaluated_once, with_document
+from millrace.operators.merging import VERSION
 from millrace.plans.settings import JobSettings, SettingsError, Step
 from millrace.schema import Field, Leaf, raw_struct, typed_struct, walk
 from millrace.session import session_settings
@@ -48,14 +47,14 @@ def apply_steps(messages: DataFrame, settings: JobSettings) -> DataFrame:
         raise SettingsError(f"the table would have two columns named '{max(names, key=names.count)}'")
     _require_columns(rows, settings.sink.key, "sink.key")
     for name in settings.sink.key:
-        rows = rows.where(exact_column(name).isNotNull())
+        rows = rows.where(f"{sql_name(name)} IS NOT NULL")
     return rows
 
 
 def check_steps(spark: SparkSession, settings: JobSettings) -> T.StructType:
     """Raise `SettingsError` unless every step fits its input; return the table's schema. No data is read."""
-    no_messages = spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA))
-    return apply_steps(no_messages, settings).drop(VERSION).schema
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in MESSAGE_SCHEMA)
+    return apply_steps(spark.range(0).selectExpr(*nulls), settings).drop(VERSION).schema
 
 
 @dataclass(frozen=True)
@@ -66,18 +65,18 @@ class _Operations:
     kept: Sequence[str]
 
     def select_expr(self, rows: DataFrame, step: Step) -> DataFrame:
-        return self._select(rows, *map(F.expr, step.values))
+        return self._select(rows, *step.values)
 
     def from_json(self, rows: DataFrame, step: Step) -> DataFrame:
         text, text_type = _resolve(rows, step.from_value.split("."))
         if not isinstance(text_type, (T.StringType, T.BinaryType)):
             raise SettingsError(f"'{step.from_value}' holds neither text nor bytes")
-        parsed = rows.withColumn(_RAW, evaluated_once(parse_object(as_text(text), raw_struct(self.fields))))
-        return self._select(parsed, typed_struct(F.col(_RAW), self.fields).alias(step.to_value))
+        parsed = with_document(rows, raw_struct(self.fields), as_text(text), _RAW)
+        return self._select(parsed, f"{evaluated_once(typed_struct(_RAW, self.fields))} AS {sql_name(step.to_value)}")
 
     def select_column(self, rows: DataFrame, step: Step) -> DataFrame:
         path = step.values[0].split(".")
-        return self._select(rows, _resolve(rows, path)[0].alias(path[-1]))
+        return self._select(rows, f"{_resolve(rows, path)[0]} AS {sql_name(path[-1])}")
 
     def explode_column(self, rows: DataFrame, step: Step) -> DataFrame:
         root, *inner = path = step.values[0].split(".")
@@ -86,28 +85,33 @@ class _Operations:
             raise SettingsError(f"'{step.values[0]}' is not a list")
 
         def in_place(value: Column) -> Column:
-            return exact_column(root).withField(".".join(f"`{name}`" for name in inner), value) if inner else value
+            return exact_column(root).withField(".".join(map(sql_name, inner)), value) if inner else value
 
         # The list leaves its parent first; otherwise each of its rows would carry a copy of it.
-        rows = rows.withColumn(_LIST, elements).withColumn(root, in_place(F.lit(None)))
-        rows = rows.select("*", F.posexplode(_LIST).alias(_INDEX, _ELEMENT)).withColumn(root, in_place(F.col(_ELEMENT)))
+        rows = rows.withColumn(_LIST, F.expr(elements)).withColumn(root, in_place(F.lit(None)))
+        rows = rows.selectExpr("*", f"posexplode({_LIST}) AS ({_INDEX}, {_ELEMENT})")
+        rows = rows.withColumn(root, in_place(F.col(_ELEMENT)))
         if VERSION in self.kept:
-            rows = rows.withColumn(VERSION, F.struct(F.col(VERSION).alias("outer"), F.col(_INDEX).alias("index")))
+            rows = rows.withColumn(VERSION, F.expr(f"struct({VERSION} AS parent, {_INDEX} AS item_index)"))
         return rows.drop(_LIST, _INDEX, _ELEMENT)
 
     def select_columns(self, rows: DataFrame, step: Step) -> DataFrame:
         prefix = step.values[0].split(".") if step.values else []
-        leaves = [(path, field) for path, field in walk(self.fields) if isinstance(field, Leaf)]
-        return self._select(rows, *(leaf.converted(_resolve(rows, [*prefix, *path])[0]) for path, leaf in leaves))
+        columns = [
+            f"{field.converted(_resolve(rows, [*prefix, *path])[0])} AS {sql_name(field.column_name)}"
+            for path, field in walk(self.fields)
+            if isinstance(field, Leaf)
+        ]
+        return self._select(rows, *columns)
 
-    def _select(self, rows: DataFrame, *columns: Column) -> DataFrame:
-        selected = rows.select(*columns)
-        missing = [name for name in self.kept if name not in selected.columns]
-        return rows.select(*missing, *columns) if missing else selected
+    def _select(self, rows: DataFrame, *columns: str) -> DataFrame:
+        selected = rows.selectExpr(*columns)
+        missing = [sql_name(name) for name in self.kept if name not in selected.columns]
+        return rows.selectExpr(*missing, *columns) if missing else selected
 
 
-def _resolve(rows: DataFrame, path: Sequence[str]) -> tuple[Column, T.DataType]:
-    """The column at `path` and its type. Unlike in SQL, a path may not lead through a list."""
+def _resolve(rows: DataFrame, path: Sequence[str]) -> tuple[str, T.DataType]:
+    """The column at `path`, as SQL, and its type. Unlike in SQL, a path may not lead through a list."""
     found: T.DataType = rows.schema
     for depth, name in enumerate(path):
         if isinstance(found, T.ArrayType):
@@ -115,7 +119,7 @@ def _resolve(rows: DataFrame, path: Sequence[str]) -> tuple[Column, T.DataType]:
         if not isinstance(found, T.StructType) or name not in found.names:
             raise SettingsError(f"there is no column '{'.'.join(path)}' at this step")
         found = found[name].dataType
-    return reduce(lambda column, name: column[name], path[1:], exact_column(path[0])), found
+    return ".".join(map(sql_name, path)), found
 
 
 def _require_columns(rows: DataFrame, names: Sequence[str], place: str) -> None:

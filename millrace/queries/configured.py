@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import fleet
+from millrace.functions.literals import exact_column
 from millrace.jobs.configured import JobOutcome, Site, run_many_settings, run_settings_file
-from millrace.operators.merging import exact_column
 from millrace.queries.workspace import Workspace
 from millrace.session import local_rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace import fleet
 from millrace.jobs import alerts, quarantine
 from millrace.messages import ITEM_POSITION, POSITION
-from millrace.operators.envelopes import is_blank
+from millrace.operators.envelopes import IS_BLANK
 from millrace.queries.workspace import Workspace
 from millrace.reports import quality
 
@@ -21,7 +21,7 @@ def load_registrations_validated(spark: SparkSession, data_dir: str) -> DataFram
         quarantine.load_registrations_validated(run, source, target, rejected)
 
     loaded = target.read().select(*POSITION, F.lit("loaded").alias("outcome"), *fleet.REGISTRATION.columns)
-    skipped = source.scan(spark).where(is_blank()).select(*POSITION, F.lit("skipped").alias("outcome"))
+    skipped = source.scan(spark).where(IS_BLANK).select(*POSITION, F.lit("skipped").alias("outcome"))
     return loaded.unionByName(skipped.union(rejected.read().select(*POSITION, "reason")), allowMissingColumns=True)
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import fleet
-from millrace.functions.conversions import as_number, as_text, as_time, time_form
+from millrace.functions.conversions import as_number, as_time, time_form
 from millrace.functions.instants import micros_between, utc_day
-from millrace.functions.json_text import STRING_MARK, json_kind, mark_strings, parse_object
-from millrace.functions.sketches import distinct_sketch
+from millrace.functions.json_text import STRING_MARK, json_kind, mark_strings
+from millrace.functions.literals import exact_column, sql_name, sql_string
+from millrace.functions.measures import distinct_sketch
 from millrace.messages import ITEM_POSITION, POSITION, with_source
-from millrace.operators.envelopes import evaluated_once, flat_records, is_blank, list_records, with_document
-from millrace.operators.merging import exact_column
+from millrace.operators.envelopes import IS_BLANK, VALUE_TEXT, flat_records, list_records, with_document
 from millrace.schema import Leaf, raw_struct
 
 # Percentiles are off by at most one rank in this many.
@@ -29,16 +29,17 @@ def explode_readings_keep_empty(messages: DataFrame) -> DataFrame:
 
 def normalize_event_times(messages: DataFrame) -> DataFrame:
     """Each status report's time as it was sent, the form that it had and the instant that it means."""
-    raw = F.col("raw_time")
-    times = flat_records(messages, [Leaf("timestamp", alias="raw_time")]).withColumn("event_time", as_time(raw))
-    return times.select(*POSITION, raw, time_form(raw, F.col("event_time")).alias("form"), "event_time")
+    sent = flat_records(messages, [Leaf("timestamp", alias="raw_time")])
+    times = sent.selectExpr(*POSITION, "raw_time", f"{as_time('raw_time')} AS event_time")
+    return times.selectExpr(*POSITION, "raw_time", f"{time_form('raw_time', 'event_time')} AS form", "event_time")
 
 
 def failed_conversions(messages: DataFrame) -> DataFrame:
     """The times and voltages that readings have but the load turns into null."""
     conversions = {"timestamp": as_time, "battery_voltage": as_number}
     texts = list_records(messages, [*fleet.READING.only(["id"]), *map(Leaf, conversions)])
-    failures = texts.withColumns({name: F.when(read(texts[name]).isNull(), texts[name]) for name, read in conversions.items()})
+    failed = (f"if({read(name)} IS NULL, {name}, NULL) AS {name}" for name, read in conversions.items())
+    failures = texts.selectExpr(*ITEM_POSITION, "id", *failed)
     by_member = failures.unpivot([*ITEM_POSITION, "id"], list(conversions), "member", "raw_text")
     return by_member.dropna(subset="raw_text").select(*ITEM_POSITION, "member", "id", "raw_text")
 
@@ -92,7 +93,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def arrival_delay_percentiles(messages: DataFrame) -> DataFrame:
     """How long status reports take to arrive, per day, as a basis for choosing a lateness limit."""
     delay = micros_between("timestamp", "msg_ts") / 1e6
-    delays = fleet.status_reports(messages, "timestamp").select(utc_day("msg_ts").alias("load_day"), delay.alias("delay"))
+    reports = fleet.status_reports(messages, "timestamp")
+    delays = reports.select(utc_day("msg_ts").alias("load_day"), delay.alias("delay"))
     percents = (50, 95, 99)
     daily = delays.groupBy("load_day").agg(
         F.count("delay").alias("reports"),
@@ -106,45 +108,52 @@ def arrival_delay_percentiles(messages: DataFrame) -> DataFrame:
 def _message_yields(messages: DataFrame, shape: fleet.Shape) -> DataFrame:
     id_leaf = shape.leaves[0]
     schema, records = _records_of(shape, raw_struct([id_leaf]))
-
-    def size(array: Column) -> Column:
-        return F.coalesce(F.array_size(array), F.lit(0))
-
-    return with_document(messages, schema).select(
-        utc_day("msg_ts").alias("load_day"),
-        is_blank().alias("blank"),
-        F.col("document").isNotNull().alias("readable"),
-        size(records).alias("records"),
-        size(F.array_compact(records[id_leaf.name])).alias("with_id"),
+    return (
+        with_document(messages, schema)
+        .withColumn("load_day", utc_day("msg_ts"))
+        .selectExpr(
+            "load_day",
+            f"{IS_BLANK} AS blank",
+            "document IS NOT NULL AS readable",
+            f"coalesce(array_size({records}), 0) AS records",
+            f"coalesce(array_size(array_compact({records}.{id_leaf.name})), 0) AS with_id",
+        )
     )
 
 
 def _undeclared_members(messages: DataFrame, shape: fleet.Shape) -> DataFrame:
-    schema, records = _records_of(shape, T.MapType(T.StringType(), T.StringType()), STRING_MARK)
-    document = parse_object(mark_strings(as_text(F.col("msg_value"))), schema)
-    declared = F.lit([STRING_MARK + leaf.name for leaf in shape.leaves])
-    # The parser keeps every occurrence of a repeated name; searching backwards finds the one that counts.
-    names, values = F.reverse(F.map_keys("record")), F.reverse(F.map_values("record"))
-    members = F.transform(
-        F.array_except("names", declared),
-        lambda name: F.struct(
-            F.substr(name, F.lit(1 + len(STRING_MARK))).alias("member"),
-            json_kind(F.element_at("values", F.array_position("names", name).cast("int"))).alias("json_type"),
-        ),
+    """One row per record and undeclared member.
+
+    Most messages have none. A first look at the names alone spares those the costlier look at types.
+    """
+    members = T.MapType(T.StringType(), T.StringType())
+
+    def undeclared(names: str, mark: str = "") -> str:
+        return f"array_except({names}, array({', '.join(sql_string(mark + leaf.name) for leaf in shape.leaves)}))"
+
+    schema, records = _records_of(shape, members)
+    drifting = with_document(messages, schema).where(
+        f"exists({records}, record -> array_size({undeclared('map_keys(record)')}) > 0)"
     )
+
+    schema, records = _records_of(shape, members, STRING_MARK)
+    value = "element_at(texts, CAST(array_position(names, name) AS INT))"
+    described = f"struct(substring(name, {1 + len(STRING_MARK)}) AS member, {json_kind(value)} AS json_type)"
     return (
-        messages.select("msg_ts", evaluated_once(document).alias("document"))
-        .select("msg_ts", F.explode(records).alias("record"))
-        .select("msg_ts", names.alias("names"), values.alias("values"))
-        .select("msg_ts", F.inline(members))
+        with_document(drifting.drop("document"), schema, mark_strings(VALUE_TEXT))
+        .selectExpr("msg_ts", f"explode({records}) AS record")
+        # The parser keeps every occurrence of a repeated name; searching backwards finds the one that counts.
+        .selectExpr("msg_ts", "reverse(map_keys(record)) AS names", "reverse(map_values(record)) AS texts")
+        .selectExpr("msg_ts", f"inline(transform({undeclared('names', STRING_MARK)}, name -> {described}))")
     )
 
 
-def _records_of(shape: fleet.Shape, record: T.DataType, mark: str = "") -> tuple[T.DataType, Column]:
+def _records_of(shape: fleet.Shape, record: T.DataType, mark: str = "") -> tuple[T.DataType, str]:
     """The schema of a message that wraps `record`, and the array of records in the parsed `document`."""
-    document, payload, after = F.col("document"), mark + "payload", mark + "after"
+    payload, after = mark + "payload", mark + "after"
     if shape.envelope == "list":
-        return T.StructType().add(payload, T.ArrayType(record)), document[payload]
+        return T.StructType().add(payload, T.ArrayType(record)), f"document.{sql_name(payload)}"
     if shape.envelope == "change":
-        record, document = T.StructType().add(payload, T.StructType().add(after, record)), document[payload][after]
-    return record, F.array_compact(F.array(document))
+        schema = T.StructType().add(payload, T.StructType().add(after, record))
+        return schema, f"array_compact(array(document.{sql_name(payload)}.{sql_name(after)}))"
+    return record, "array_compact(array(document))"

@@ -1,4 +1,7 @@
-"""Declared message schemas: which members are read, as what type and under which column name."""
+"""Declared message schemas: which members are read, as what type and under which column name.
+
+The methods that convert values take and return SQL text, like `functions.conversions`.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,10 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.conversions import as_date, as_number, as_time
+from millrace.functions.literals import sql_name, sql_struct
 
 SIMPLE_TYPES = ("string", "double", "timestamp", "long", "int", "boolean", "date")
 
@@ -56,7 +58,7 @@ class Leaf:
         unquoted = not self._is_time and _family(self.from_type) in _UNQUOTED_TYPES
         return T.VariantType() if unquoted else T.StringType()
 
-    def typed(self, raw: Column) -> Column:
+    def typed(self, raw: str, depth: int = 0) -> str:
         """The parsed member as `from_type`."""
         if self._is_time:
             return as_time(raw)
@@ -64,20 +66,18 @@ class Leaf:
             return raw
         if self.from_type == "date":
             return as_date(raw)
-        accepted = F.schema_of_variant(raw).rlike(_UNQUOTED_TYPES[_family(self.from_type)])
-        return F.when(accepted, F.try_variant_get(raw, "$", self.from_type))
+        accepted = f"schema_of_variant({raw}) RLIKE '{_UNQUOTED_TYPES[_family(self.from_type)]}'"
+        return f"if({accepted}, try_variant_get({raw}, '$', '{self.from_type}'), NULL)"
 
-    def converted(self, typed: Column) -> Column:
-        """A value of `from_type` as the finished, named column."""
+    def converted(self, typed: str) -> str:
+        """A value of `from_type` as `to_type`."""
         if self._is_time or self.to_type in (None, self.from_type):
-            value = typed
-        elif self.to_type == "date":
-            value = as_date(typed.cast("string"))
-        elif self.from_type == "string" and _family(self.to_type) in ("double", "decimal"):
-            value = as_number(typed, self.to_type)
-        else:
-            value = typed.try_cast(self.to_type)
-        return value.alias(self.column_name)
+            return typed
+        if self.to_type == "date":
+            return as_date(f"CAST({typed} AS STRING)")
+        if self.from_type == "string" and _family(self.to_type) in ("double", "decimal"):
+            return as_number(typed, self.to_type)
+        return f"try_cast({typed} AS {self.to_type})"
 
     @property
     def _is_time(self) -> bool:
@@ -95,8 +95,8 @@ class Object:
     def raw_type(self) -> T.DataType:
         return raw_struct(self.fields)
 
-    def typed(self, raw: Column) -> Column:
-        return typed_struct(raw, self.fields)
+    def typed(self, raw: str, depth: int = 0) -> str:
+        return typed_struct(raw, self.fields, depth)
 
 
 @dataclass(frozen=True)
@@ -110,8 +110,9 @@ class Array:
     def raw_type(self) -> T.DataType:
         return T.ArrayType(raw_struct(self.fields))
 
-    def typed(self, raw: Column) -> Column:
-        return F.transform(raw, lambda element: typed_struct(element, self.fields))
+    def typed(self, raw: str, depth: int = 0) -> str:
+        element = f"_element{depth}"
+        return f"transform({raw}, {element} -> {typed_struct(element, self.fields, depth + 1)})"
 
 
 Field = Leaf | Object | Array
@@ -121,14 +122,18 @@ def raw_struct(fields: Sequence[Field]) -> T.StructType:
     return T.StructType([T.StructField(field.name, field.raw_type) for field in fields])
 
 
-def typed_struct(raw: Column, fields: Sequence[Field]) -> Column:
-    """A parsed object with every leaf, at any depth, read as its `from_type`."""
-    return F.when(raw.isNotNull(), F.struct(*(field.typed(raw[field.name]).alias(field.name) for field in fields)))
+def typed_struct(raw: str, fields: Sequence[Field], depth: int = 0) -> str:
+    """A parsed object with every leaf read as its `from_type`; `depth` counts the lists around it."""
+    members = {field.name: field.typed(f"{raw}.{sql_name(field.name)}", depth) for field in fields}
+    return f"if({raw} IS NULL, NULL, {sql_struct(members)})"
 
 
-def leaf_columns(raw: Column, leaves: Sequence[Leaf]) -> list[Column]:
-    """The finished columns for the direct members of a parsed object."""
-    return [leaf.converted(leaf.typed(raw[leaf.name])) for leaf in leaves]
+def leaf_columns(raw: str, leaves: Sequence[Leaf]) -> list[str]:
+    """The finished, named columns for the direct members of a parsed object."""
+    return [
+        f"{leaf.converted(leaf.typed(f'{raw}.{sql_name(leaf.name)}'))} AS {sql_name(leaf.column_name)}"
+        for leaf in leaves
+    ]
 
 
 def column_names(leaves: Sequence[Leaf]) -> tuple[str, ...]:

@@ -38,8 +38,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str], keep_choi
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks share the work after a shuffle: as many as the session asks for, and one per core at least.
+
+    Spark's own default of 200 only counts on a cluster that may still grow.
+    """
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    asked = spark.conf.get("spark.sql.shuffle.partitions", "200" if may_grow else "1")
+    return max(int(asked), spark.sparkContext.defaultParallelism)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

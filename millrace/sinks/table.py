@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
-from millrace.operators.merging import exact_column
+from millrace.functions.literals import sql_name
 from millrace.sinks.sink import Batch, BatchSink
 
 _WRITE = "millrace_write"
@@ -95,7 +95,7 @@ class Table(BatchSink):
         reader = self.spark.read.schema(schema)
         if paths:
             reader = reader.option("basePath", self.files.path)
-        return reader.parquet(*paths).select(*map(exact_column, schema.names))
+        return reader.parquet(*paths).selectExpr(*map(sql_name, schema.names))
 
     def partitions(self) -> dict[str, list[str]]:
         """The current folders by the value that they are laid out by, such as `2025-03-12`."""

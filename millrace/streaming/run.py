@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.folders import Folder, folder_name
 from millrace.operators.merging import MergeRule
-from millrace.session import session_settings
-from millrace.sinks import Batch, Console, KeyedSink, StreamSink
+from millrace.session import session_settings, task_count
+from millrace.sinks import Batch, Console, KeyedSink, ParquetSink, StreamSink
 from millrace.sinks.sink import batch_writer
 from millrace.streaming.supervision import StreamReport, supervise
 
@@ -28,9 +28,17 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state, which only serves a metric, takes a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Unlike the legacy encoding, this one has statistics by which time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On a mounted disk, the default manager starts several processes for each file that it renames.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class Run:
@@ -92,10 +100,14 @@ class Run:
         self.show(rows, name)
 
     def prepare(self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str) -> None:
-        """Start a stream that writes what later streams read; it goes first unless the run follows."""
-        stream = self._start(batch_writer(rows, handle), name)
-        if not self.follow:
-            supervise({name: stream}, endless=False)
+        """Start a stream whose `handle` writes what later streams read."""
+        self._start_ahead(batch_writer(rows, handle), name)
+
+    def share(self, rows: DataFrame, name: str) -> DataFrame:
+        """The same rows, worked out once by a stream of their own, for several streams to read."""
+        log = ParquetSink(self.spark, self.folder(name).path)
+        self._start_ahead(log.writer(rows), name)
+        return self.spark.readStream.schema(rows.schema).parquet(log.path)
 
     def show(self, rows: DataFrame, name: str) -> None:
         """Print `rows` through a stream of their own, if this run has the console switched on."""
@@ -122,11 +134,20 @@ class Run:
         for stream in self.streams.values():
             stream.stop()
 
+    def _start_ahead(self, writer: DataStreamWriter, name: str) -> None:
+        """Unless the run follows, a stream only takes what is there when it starts, so its supplier must end first."""
+        stream = self._start(writer, name)
+        if not self.follow:
+            supervise({name: stream}, endless=False)
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         if name in self.streams:
             raise ValueError(f"this run already has a stream named {name}; the two would share a checkpoint")
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.child(folder_name(name)))
-        with session_settings(self.spark, _STREAM_DEFAULTS, keep_choices=True):
+        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        if self.checkpoint.is_mounted():
+            defaults.update(_MOUNTED_DISK_DEFAULTS)
+        with session_settings(self.spark, defaults, keep_choices=True):
             self.streams[name] = writer.start()
         return self.streams[name]
