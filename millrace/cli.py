@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.addresses import open_target, open_topic, read_table
@@ -29,8 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.config("spark.ui.enabled", options.web_ui).getOrCreate()
     try:
         return options.action(spark, options) or 0
-    except (ValueError, FileNotFoundError, StreamFailed) as error:
-        print(f"millrace: {error}", file=sys.stderr)
+    except (ValueError, FileNotFoundError, AnalysisException, StreamFailed) as error:
+        print(f"millrace: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
 
 

@@ -39,11 +39,12 @@ def late_status_reports(run: Run, source: Topic, target: BatchSink, limit: timed
     def check(reports: DataFrame, earlier: DataFrame, batch: Batch) -> None:
         rows = reports.unionByName(high_water.merge(earlier), allowMissingColumns=True)
         behind = micros_between("timestamp", "high_water")
+        behind_seconds = F.call_function("div", behind, F.lit(10**6)).alias("behind_seconds")
         late = (
             Timeline.of(rows, "partition_no", ["msg_offset"])
             .look(high_water=greatest_before(F.col("timestamp")))
             .where(behind > micros(limit))
-            .select(*reports.columns, "high_water", F.call_function("div", behind, F.lit(10**6)).alias("behind_seconds"))
+            .select(*reports.columns, "high_water", behind_seconds)
         )
         target.append(late, batch)
 
@@ -126,9 +127,7 @@ def silent_device_alerts(run: Run, source: Topic, target: KeyedTable, silence: t
 
     _hold_period(run, "silent-devices", silence)
     messages = fleet.status_reports(run.read(source), "device_id", keep_unreadable=True)
-    each_batch_with_memory(
-        run, _heard(messages, silence), check, "silent-devices", rule=_HEARD, condense=_HEARD.merge
-    )
+    each_batch_with_memory(run, _heard(messages, silence), check, "silent-devices", rule=_HEARD, condense=_HEARD.merge)
 
 
 def announcements_without_status(
@@ -162,9 +161,8 @@ def announcements_without_status(
 
     _hold_period(run, "unanswered", within)
     announced = fleet.announcements(run.read(lists), "id", "location").dropna(subset="id")
-    announced = announced.select(
-        *ITEM_POSITION, "id", "location", F.col("msg_ts").alias("announced_at"), shifted("msg_ts", within).alias("deadline")
-    )
+    deadline = shifted("msg_ts", within).alias("deadline")
+    announced = announced.select(*ITEM_POSITION, "id", "location", F.col("msg_ts").alias("announced_at"), deadline)
     alert_columns = announced.columns
     heard = _heard(fleet.status_reports(run.read(status), "device_id", keep_unreadable=True), within)
     rows = announced.unionByName(heard, allowMissingColumns=True)
@@ -177,9 +175,11 @@ def _with_answer(announced: DataFrame, heard: DataFrame, within: timedelta) -> D
     own = heard.select("id", "period", F.lit(None).alias("first_heard"), "last_heard")
     following = heard.select("id", F.col("period") - 1, "first_heard", F.lit(None))
     answered = (F.col("last_heard") >= F.col("announced_at")) | (F.col("first_heard") <= F.col("deadline"))
+    # Joining on a new column shuffles both sides afresh, which lets adaptive execution split a hot device.
+    reports = _HEARD.merge(own.union(following)).selectExpr("(id, period) AS slot", *_HEARD.totals)
     return (
-        announced.withColumn("period", period_no("announced_at", within))
-        .join(_HEARD.merge(own.union(following)), list(_HEARD.keys), "left")
+        announced.withColumn("slot", F.struct("id", period_no("announced_at", within).alias("period")))
+        .join(reports, "slot", "left")
         .select(*announced.columns, answered.eqNullSafe(True).alias("answered"))
     )
 

@@ -31,15 +31,19 @@ def predict_next_day_fault(
 
     The last day is left out, since what follows it is not known yet. `model_path` must be new.
     """
-    examples = materialize(daily_examples(status.read(spark), readings.read(spark)))
+    days = materialize(daily_examples(status.read(spark), readings.read(spark)))
+    last_day = F.lit(days.agg(F.max("load_day")).first()[0]).cast("date")
+    examples = days.dropna(subset="device_id")
     train(examples.where(F.col("load_day") < first_scored_day), model_path)
-    last_day = F.lit(examples.agg(F.max("load_day")).first()[0]).cast("date")
     held_out = examples.where((F.col("load_day") >= first_scored_day) & (F.col("load_day") < last_day))
     target.overwrite(score(held_out, model_path).select("device_id", "load_day", "faulted", "risk"))
 
 
 def daily_examples(status_messages: DataFrame, reading_messages: DataFrame) -> DataFrame:
-    """One row per device and day with a report: the `FEATURES`, and whether it `faulted` the next day."""
+    """One row per device and day with a report: the `FEATURES`, and whether it `faulted` the next day.
+
+    Reports that name no device are counted under a null `device_id`.
+    """
     day = utc_day("msg_ts").alias("load_day")
     reports = fleet.status_reports(status_messages, "device_id", "status").select(
         "device_id", day, fleet.state_of("status").eqNullSafe("fault").alias("is_fault")
@@ -51,7 +55,6 @@ def daily_examples(status_messages: DataFrame, reading_messages: DataFrame) -> D
     )
     days = (
         reports.unionByName(voltages, allowMissingColumns=True)
-        .dropna(subset="device_id")
         .groupBy("device_id", "load_day")
         .agg(
             F.count("is_fault").alias("reports"),

@@ -132,7 +132,9 @@ def join_status_within(
     with session_settings(run.spark, {"spark.sql.session.timeZone": "UTC"}):
         in_time = F.col("reported_at").between(F.col("announced_at"), F.col("announced_at") + F.lit(within))
         pairs = announced.join(reported, ["id", LANE, "period"]).where(in_time)
-    run.append(pairs.select(*PAIR_COLUMNS, "announced_at", "reported_at"), target, "timely-pairs")
+    # A batch without messages could emit no pairs; forgetting can wait for the next one that has some.
+    with session_settings(run.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}, keep_choices=True):
+        run.append(pairs.select(*PAIR_COLUMNS, "announced_at", "reported_at"), target, "timely-pairs")
 
 
 def enrich_status_from_snapshot(run: Run, source: Topic, snapshot: DataFrame, target: StreamSink) -> None:

@@ -35,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    node, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in ("node", "other"))
-    ends = links.select(F.explode(F.array("node", "other")).alias("end"), F.least(node, other).alias("better"))
-    return ends.groupBy(F.col("end").alias("node")).agg(F.min("better")["end"].alias("leader"))
+    ranked = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS name)" for end in ("node", "other"))
+    ends = links.selectExpr("explode(array(node, other)) AS node", f"least({', '.join(ranked)}) AS better")
+    return ends.groupBy("node").agg(F.expr("min(better).name AS leader"))
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

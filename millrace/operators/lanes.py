@@ -67,8 +67,8 @@ class Lanes:
 
     def _grid(self, key: str) -> tuple[Column, Column]:
         def parts(side: int, usual: int) -> Column:
-            hot_parts = value_for({name: split[side] for name, split in self.hot.items()}, F.col(key), "map<string, int>")
-            return F.when(F.col(key).isin(*self.hot), hot_parts).otherwise(usual)
+            by_key = {name: split[side] for name, split in self.hot.items()}
+            return F.when(F.col(key).isin(*by_key), value_for(by_key, F.col(key), "map<string, int>")).otherwise(usual)
 
         return parts(0, 1), parts(1, self.least)
 

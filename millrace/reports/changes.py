@@ -98,7 +98,8 @@ def resolve_renamed_devices(messages: DataFrame) -> DataFrame:
 def reconcile_device_sources(registrations: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Where the last registration of a device and its row in the replicated table disagree."""
     device_id, *members = fleet.REGISTRATION.columns
-    registered = last_by_key(fleet.registrations(registrations).dropna(subset=device_id), [device_id], LOG_ORDER, members)
+    named = fleet.registrations(registrations).dropna(subset=device_id)
+    registered = last_by_key(named, [device_id], LOG_ORDER, members)
     versions = fleet.snapshot_versions(snapshot, *members).unionByName(fleet.change_versions(changes, *members))
     rule = MergeRule.replacing(versions, ["id"])
     stored = rule.present(rule.merge(versions))

@@ -45,9 +45,8 @@ def enrich_status_as_of_change(status: DataFrame, snapshot: DataFrame, changes:
     def place(at: Column, is_report: int) -> list[Column]:
         return [at.alias("at"), F.lit(is_report).alias("is_report")]
 
-    initial = fleet.snapshot_devices(snapshot).select(
-        "id", *place(F.lit(-(2**62)), 0), *(F.lit(0).alias(name) for name in POSITION), device(F.lit("snapshot"), *details)
-    )
+    before_all = [*place(F.lit(-(2**62)), 0), *(F.lit(0).alias(name) for name in POSITION)]
+    initial = fleet.snapshot_devices(snapshot).select("id", *before_all, device(F.lit("snapshot"), *details))
     basis = F.when(F.col("after").isNull(), "removed").otherwise("change")
     events = fleet.device_events(changes, *details).select(
         "id", *place(F.unix_micros("msg_ts"), 0), *POSITION, device(basis, *(f"after.{name}" for name in details))
@@ -73,7 +72,7 @@ def enrich_status_as_of_change(status: DataFrame, snapshot: DataFrame, changes:
 
 def join_key_census(lists: DataFrame, status: DataFrame) -> DataFrame:
     """Per device id, the rows that the two-stream join holds and the pairs that it emits, without forming them."""
-    announced = fleet.announcements(lists, "id").select("id", F.lit(True).alias("is_announcement"))
+    announced = fleet.announcements(lists, "id").select("id", F.lit(True).alias("announced"))
     reported = fleet.status_reports(status, "device_id").select("device_id", F.lit(False))
     announcements, reports = F.col("announcements"), F.col("reports")
     side = F.when(reports == 0, "announced_only").when(announcements == 0, "reported_only").otherwise("both")
@@ -81,14 +80,15 @@ def join_key_census(lists: DataFrame, status: DataFrame) -> DataFrame:
         announced.union(reported)
         .dropna()
         .groupBy("id")
-        .agg(F.count_if("is_announcement").alias("announcements"), F.count_if(~F.col("is_announcement")).alias("reports"))
+        .agg(F.count_if("announced").alias("announcements"), F.count_if(~F.col("announced")).alias("reports"))
         .withColumns({"pairs": announcements * reports, "side": side})
     )
 
 
 def status_episodes(status: DataFrame) -> DataFrame:
     """Each device's periods of unchanged state, by event time: the basis of uptime and downtime figures."""
-    states = fleet.status_reports(status).select("device_id", "timestamp", *LOG_ORDER, fleet.state_of("status").alias("state"))
+    state = fleet.state_of("status").alias("state")
+    states = fleet.status_reports(status).select("device_id", "timestamp", *LOG_ORDER, state)
     starts = ~F.col("state").eqNullSafe(F.col("previous_state"))
     mark = F.struct("timestamp", "rank", starts.alias("starts"))
     ends_before = F.when(F.col("next.starts"), F.col("next.rank")).otherwise(F.coalesce("next.rank", "rank") + 1)

@@ -24,6 +24,12 @@ class Batch:
 
     writer: str
     number: int = 0
+    streamed: bool = False
+
+    def skip(self, rows: DataFrame) -> None:
+        """Pass over rows that a target already has. A stream must still compute them, which is what saves its state."""
+        if self.streamed:
+            rows.write.format("noop").mode("append").save()
 
 
 def batch_writer(rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
@@ -31,7 +37,7 @@ def batch_writer(rows: DataFrame, handle: Callable[[DataFrame, Batch], None]) ->
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not stream_id:
             raise RuntimeError("the stream's id is not visible here; PYSPARK_PIN_THREAD must not be switched off")
-        handle(batch_rows, Batch(stream_id, number))
+        handle(batch_rows, Batch(stream_id, number, streamed=True))
 
     return rows.writeStream.foreachBatch(deliver)
 

@@ -119,6 +119,7 @@ class Table(BatchSink):
         """Add `rows` and drop the folders in `replacing`, in one step; do nothing if `batch` came before."""
         commit = self.current()
         if commit.includes(batch):
+            batch.skip(rows)
             return
         partition_by = self.partition_by
         added = self._write_files(rows, partition_by)

@@ -45,7 +45,10 @@ class FileTopic(Topic):
         folder = Folder(run.spark, self.path)
         # The file source refuses a single file, but takes a pattern that matches just that file.
         messages = reader.parquet(f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else folder.path)
-        return self._in_segments(run, messages) if self.batch_limit else self._spread(messages)
+        if self.batch_limit:
+            return self._in_segments(run, messages)
+        # A followed topic may grow without limit, so its size at the start says nothing about its batches.
+        return messages if run.follow else self._spread(messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._spread(self.scan(spark))

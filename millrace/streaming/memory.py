@@ -38,6 +38,7 @@ def each_batch_with_memory(
 
     def step(batch_rows: DataFrame, batch: Batch) -> None:
         if memory.parts.current().includes(batch):
+            batch.skip(batch_rows)
             return
         with cached(condense(batch_rows)) as new:
             notes = remember(new)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-REPORT_SCHEMA = "stream string, outcome string, last_batch long, last_batch_messages long, problem string"
+REPORT_SCHEMA = "stream string, outcome string, last_batch long, last_batch_rows long, problem string"
 _POLL_SECONDS = 0.2
 
 
@@ -20,7 +20,7 @@ class StreamReport:
     stream: str
     outcome: str
     last_batch: int | None
-    last_batch_messages: int | None
+    last_batch_rows: int | None
     problem: str | None
 
 
@@ -61,15 +61,17 @@ def _report(name: str, stream: StreamingQuery, stopped_here: bool, endless: bool
     progress = stream.lastProgress
     last_batch = (progress["batchId"], progress["numInputRows"]) if progress else (None, None)
     # Stopping interrupts the batch in progress, which is no failure of the stream's own.
-    error = None if stopped_here else stream.exception()
-    if error:
-        return StreamReport(name, "failed", *last_batch, _gist(str(error)))
+    if not stopped_here and stream.exception():
+        return StreamReport(name, "failed", *last_batch, _root_cause(stream))
     return StreamReport(name, "stopped" if stopped_here or endless else "finished", *last_batch, None)
 
 
-def _gist(message: str) -> str:
-    """The line that names the error, without the stack and the plan that Spark wraps around it."""
-    lines = message.partition("=== Streaming Query ===")[0].splitlines()
-    if "Traceback (most recent call last)" in message:
-        return next((line for line in lines[1:] if line and not line[0].isspace()), lines[0])
-    return lines[0]
+def _root_cause(stream: StreamingQuery) -> str:
+    """The line that names a failed stream's error, without the stacks and the plan that Spark wraps around it."""
+    error = stream._jsq.exception().get()
+    while cause := error.getCause():
+        error = cause
+    first, *rest = error.toString().splitlines()
+    if first.endswith("Traceback (most recent call last):"):
+        return next((line for line in rest if line and not line[0].isspace()), first)
+    return first
