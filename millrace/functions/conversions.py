@@ -10,9 +10,9 @@ _SECONDS_DIGITS = 10
 _FIRST_MILLIS = -62_135_596_800_000
 _LAST_MILLIS = 253_402_300_799_999
 
-_DIGITS = r"\d++"
+_DIGITS = r"\d+"
 _DAY = r"\d{4}-\d\d-\d\d"
-_SECONDS = r":\d\d(?:\.\d++)?"
+_SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ISO = rf"{_DAY}(?:[T ]\d\d:\d\d(?:{_SECONDS})?{_ZONE}?)?"
 # The usual form: complete, and too far from the ends of the calendar to need a range check.
@@ -28,11 +28,6 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {sql_string(anchored)})"
 
 
-def as_text(raw: str) -> str:
-    """Bytes as UTF-8 text, with U+FFFD in place of bad bytes."""
-    return f"make_valid_utf8(CAST({raw} AS STRING))"
-
-
 def as_time(text: str) -> str:
     """An instant from epoch seconds, epoch milliseconds or ISO 8601 text, in the years 1 to 9999.
 

@@ -4,12 +4,17 @@ On its own `from_json` is too forgiving for a load: it ignores whatever follows
 gives a struct of nulls for broken text, and keeps an earlier value when a repeated name has the
 wrong type. The expressions here close those gaps and still parse a sound message only once.
 They refer to `text` several times, so it should be a column rather than a costly expression.
+It may hold bytes that are not UTF-8, which read as U+FFFD.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
+from millrace.functions.conversions import matches
 from millrace.functions.literals import sql_name, sql_string, sql_struct
 
 # `mark_strings` puts this before every member name and string value.
@@ -20,8 +25,14 @@ _STRICT = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_FAULT}'
 )"""
 _CONTAINER_KINDS = {T.StructType: "object", T.MapType: "object", T.ArrayType: "array"}
-_KINDS_BY_FIRST_CHARACTER = """str_to_map('{:object,[:array,":string,t:boolean,f:boolean,n:null')"""
+_KINDS_BY_FIRST_CHARACTER = """map(
+    '{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null'
+)"""
 _STRING_CONTENT = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# Printable ASCII that needs no escape in JSON. Java tests listed characters by table, far faster than ranges.
+_PLAIN_CHARACTERS = "".join(character for character in map(chr, range(32, 127)) if character not in '"\\')
+_PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*"'
+_PLAIN_LITERAL = r"(?:-?(?:0|[1-9]\d*)(?:\.\d+)?|true|false|null)"
 
 
 def parse_object(text: str, schema: T.StructType | T.MapType) -> str:
@@ -36,10 +47,14 @@ def parse_object(text: str, schema: T.StructType | T.MapType) -> str:
         # Spark reports a member of the wrong kind just like a syntax error, so look again.
         is_object = f"{json_kind(text)} = 'object' AND {is_json(text)}"
         return _read_framed(text, schema, otherwise=f"if({is_object}, {_read_by_level(text, schema)}, NULL)")
-    # Text whose only closing brace is its last character cannot go on after its object, so it needs
-    # no frame. On short messages the frame would double the cost.
-    ends_with_object = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
-    return f"if({ends_with_object}, {_read_unframed(text, schema)}, {_read_framed(text, schema)})"
+    if not all(re.fullmatch(r"\w+", name, re.ASCII) for name in schema.names):
+        return _read_framed(text, schema)
+    return _read_plain(text, schema.names, otherwise=_read_framed(text, schema))
+
+
+def has_only_plain_members(text: str, names: Sequence[str]) -> str:
+    """A cheap test that proves `text` to be an object without other members than `names`; false proves nothing."""
+    return _is_plain_object(text, f'"(?:{"|".join(map(re.escape, names))})":(?:{_PLAIN_STRING}|{_PLAIN_LITERAL})')
 
 
 def is_json(text: str) -> str:
@@ -84,10 +99,26 @@ def marked_member(marked_object: str, name: str) -> str:
     return f"{_from_json(marked_object, T.StructType().add(field, 'string'))}.{sql_name(field)}"
 
 
-def _read_unframed(text: str, schema: T.StructType) -> str:
-    parsed = _from_json(text, T.StructType([*schema, T.StructField(_FAULT, T.StringType())]), _STRICT)
-    members = sql_struct({name: f"_parsed.{sql_name(name)}" for name in schema.names})
-    return _let("_parsed", parsed, f"if(_parsed.{_FAULT} IS NULL, {members}, NULL)")
+def _read_plain(text: str, names: Sequence[str], otherwise: str) -> str:
+    """Cut the members out of a compact flat object in which they are plain ASCII strings.
+
+    Most short messages are of that kind, and starting a JSON parser costs more than reading them.
+    Without escapes, `"name":"` can only be the start of that member.
+    """
+    other_member = f'(?!"(?:{"|".join(names)})"){_PLAIN_STRING}:{_PLAIN_LITERAL}'
+
+    def content(name: str) -> str:
+        opening = sql_string(f'"{name}":"')
+        after_last = f"substring_index({text}, {opening}, -1)"
+        return f"""if(contains({text}, {opening}), substring_index({after_last}, '"', 1), NULL)"""
+
+    is_plain = _is_plain_object(text, f"{_PLAIN_STRING}:{_PLAIN_STRING}|{other_member}")
+    return f"if({is_plain}, {sql_struct({name: content(name) for name in names})}, {otherwise})"
+
+
+def _is_plain_object(text: str, member: str) -> str:
+    """Whether `text` is an object, without white space, whose members all fit the pattern `member`."""
+    return matches(text, rf'\{{(?:(?:{member})(?:,(?=")|(?=\}})))*+\}}')
 
 
 def _read_framed(text: str, item_type: T.DataType, intact: str = "_frame.items[0]", otherwise: str = "NULL") -> str:

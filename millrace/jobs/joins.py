@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import asdict
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import fleet
 from millrace.functions.instants import DAY, HOUR, period_no, shifted
 from millrace.messages import POSITION
+from millrace.operators.bundles import BUNDLE, bundled, unbundled
 from millrace.operators.lanes import LANE, SAMPLE_SHARE, Lanes, look_up
 from millrace.operators.records import to_json_records
 from millrace.session import cached, session_settings
@@ -46,10 +47,8 @@ def join_status_to_table(
             get more by themselves; raise this if others may turn hot later.
         run_no: If given, rows also tell where both sides came from and which run paired them.
     """
-    columns = PAIR_COLUMNS
-    if run_no is not None:
-        columns = (*_LIST_POSITION, *_STATUS_POSITION, *columns, F.lit(run_no).alias("run_no"))
-    run.append(_pairs(run, lists, status, list_limit, least_lanes).select(*columns), target, "pairs-table")
+    pairs = _pairs(run, lists, status, list_limit, least_lanes, located=run_no is not None)
+    run.append(pairs if run_no is None else pairs.withColumn("run_no", F.lit(run_no)), target, "pairs-table")
 
 
 def join_status_to_topic(
@@ -61,7 +60,7 @@ def join_status_to_topic(
     least_lanes: int = 1,
 ) -> None:
     """Publish the pairs of `join_status_to_table` as JSON records keyed by device id."""
-    pairs = _pairs(run, lists, status, list_limit, least_lanes).select(*PAIR_COLUMNS)
+    pairs = _pairs(run, lists, status, list_limit, least_lanes)
     run.append(to_json_records(pairs, key="id"), target, "pairs-topic")
 
 
@@ -82,7 +81,7 @@ def fan_out_joined_status(
             # A broker cannot recognise a replay, so it goes last: a failing table repeats nothing there.
             topic.append(to_json_records(pairs, key="id"), batch)
 
-    pairs = _pairs(run, lists, status, list_limit, least_lanes).select(*PAIR_COLUMNS)
+    pairs = _pairs(run, lists, status, list_limit, least_lanes)
     run.each_batch(pairs, deliver, "pairs-fan-out")
 
 
@@ -100,7 +99,7 @@ def join_status_side_by_side(
     The join runs once, into a log beside the checkpoint that the three follow, so its state is not
     held three times and a slow target holds up no other. The run stops them all as soon as one fails.
     """
-    pairs = run.share(_pairs(run, lists, status, list_limit, least_lanes).select(*PAIR_COLUMNS), "pairs")
+    pairs = run.share(_pairs(run, lists, status, list_limit, least_lanes), "pairs")
     run.append(pairs, table, "pairs-table")
     run.append(to_json_records(pairs, key="id"), topic, "pairs-topic")
     run.append(pairs, Console("pairs", shown_rows=5), "pairs-console")
@@ -120,18 +119,25 @@ def join_status_within(
     Rows are forgotten once both topics have moved past their last chance to match, so the state
     stays level. A message may arrive up to `lateness` behind the newest ones of earlier batches.
     """
-    ordered = (topic.having(log_order=True) for topic in (lists, status))
-    announced, reported = _sides(run, *ordered, least_lanes, lateness)
+    lists, status = lists.having(log_order=True), status.having(log_order=True)
+    lanes = _lanes(run, lists, status, least_lanes)
+    delay = f"{lateness.total_seconds():f} seconds"
     # With the period in the key, a row is compared with its neighbours in time, not with a whole backlog.
-    period = 2 * max(within, HOUR)
+    period = max(within, HOUR)
     reach = F.sequence(period_no("announced_at", period), period_no(shifted("announced_at", within), period))
-    announced = announced.withColumn("period", F.explode(reach))
-    reported = reported.withColumn("period", period_no("reported_at", period))
+    announced = _announcements(run, lists).withWatermark("announced_at", delay).withColumn("period", F.explode(reach))
+    reported = bundled(_reports(run, status).withColumn("period", period_no("reported_at", period)), ["id", "period"])
+    # A bundle goes by its last report, which is less than a period after any other.
+    reported = reported.withColumn("reported_at", F.array_max(f"{BUNDLE}.reported_at"))
+    reported = reported.withWatermark("reported_at", delay)
+
+    def reported_within(span: timedelta) -> Column:
+        return F.col("reported_at").between(F.col("announced_at"), F.col("announced_at") + F.lit(span))
 
     # Spark derives what it may forget from this form of the condition; in UTC every day has 24 hours.
     with session_settings(run.spark, {"spark.sql.session.timeZone": "UTC"}):
-        in_time = F.col("reported_at").between(F.col("announced_at"), F.col("announced_at") + F.lit(within))
-        pairs = announced.join(reported, ["id", LANE, "period"]).where(in_time)
+        near = _join(announced, reported, lanes, "period").where(reported_within(within + period))
+        pairs = unbundled(near.drop("reported_at")).where(reported_within(within))
     # A batch without messages could emit no pairs; forgetting can wait for the next one that has some.
     with session_settings(run.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}, keep_choices=True):
         run.append(pairs.select(*PAIR_COLUMNS, "announced_at", "reported_at"), target, "timely-pairs")
@@ -152,31 +158,42 @@ def status_with_devices(run: Run, source: Topic, snapshot: DataFrame, *columns:
     return rows.withColumn("known", F.col("found").isNotNull())
 
 
-def _pairs(run: Run, lists: Topic, status: Topic, list_limit: int | None, least_lanes: int) -> DataFrame:
-    announced, reported = _sides(run, lists.having(batch_limit=list_limit), status, least_lanes)
-    return announced.join(reported, ["id", LANE])
+def _pairs(
+    run: Run, lists: Topic, status: Topic, list_limit: int | None, least_lanes: int, located: bool = False
+) -> DataFrame:
+    """The stream of all pairs. The join holds the positions of both sides only if the pairs are to be `located`."""
+    lanes = _lanes(run, lists, status, least_lanes)
+    announced = _announcements(run, lists.having(batch_limit=list_limit))
+    reported = _reports(run, status).select("id", "timestamp", "status", *(_STATUS_POSITION if located else ()))
+    pairs = unbundled(_join(announced, bundled(reported, ["id"]), lanes))
+    return pairs.select(*(_LIST_POSITION + _STATUS_POSITION if located else ()), *PAIR_COLUMNS)
+
 
+def _join(announced: DataFrame, bundles: DataFrame, lanes: Lanes, *more_keys: str) -> DataFrame:
+    left, right = lanes.left(announced, "id", _LIST_POSITION), lanes.right(bundles, "id", [BUNDLE])
+    return left.join(right, ["id", LANE, *more_keys])
 
-def _sides(
-    run: Run, lists: Topic, status: Topic, least_lanes: int, lateness: timedelta | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both streams, ready to be joined on `id` and `LANE`."""
+
+def _lanes(run: Run, lists: Topic, status: Topic, least_lanes: int) -> Lanes:
+    """Stored rows wait in the lanes that they were given, so the first run's choice holds for good."""
 
     def census() -> dict:
         announced = fleet.announcements(lists.sample(run.spark, SAMPLE_SHARE), "id")
         reported = fleet.status_reports(status.sample(run.spark, SAMPLE_SHARE), "device_id")
         return asdict(Lanes.from_samples(announced, reported.withColumnRenamed("device_id", "id"), "id", least_lanes))
 
-    def messages(topic: Topic) -> DataFrame:
-        stream = run.read(topic)
-        return stream if lateness is None else stream.withWatermark("msg_ts", f"{lateness.total_seconds():f} seconds")
-
-    # Stored rows wait in the lanes that they were given, so the lanes must never change.
-    lanes = Lanes(**run.decide_once("lanes", census))
-    announced = fleet.announcements(messages(lists)).withColumnsRenamed(_LIST_ORIGIN)
-    reported = fleet.status_reports(messages(status)).withColumnsRenamed({**_STATUS_ORIGIN, "device_id": "id"})
-    announced = announced.select(*fleet.ANNOUNCEMENT.columns, *_LIST_POSITION, "announced_at")
-    reported = reported.select("id", "timestamp", "status", *_STATUS_POSITION, "reported_at")
-    run.show(announced, "announcements")
-    run.show(reported, "status-reports")
-    return lanes.left(announced, "id", _LIST_POSITION), lanes.right(reported, "id", _STATUS_POSITION)
+    return Lanes(**run.decide_once("lanes", census))
+
+
+def _announcements(run: Run, lists: Topic) -> DataFrame:
+    rows = fleet.announcements(run.read(lists)).withColumnsRenamed(_LIST_ORIGIN)
+    rows = rows.select(*fleet.ANNOUNCEMENT.columns, *_LIST_POSITION, "announced_at")
+    run.show(rows, "announcements")
+    return rows
+
+
+def _reports(run: Run, status: Topic) -> DataFrame:
+    rows = fleet.status_reports(run.read(status)).withColumnsRenamed({**_STATUS_ORIGIN, "device_id": "id"})
+    rows = rows.select("id", "timestamp", "status", *_STATUS_POSITION, "reported_at")
+    run.show(rows, "status-reports")
+    return rows.dropna(subset="id")

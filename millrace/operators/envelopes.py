@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from millrace.functions.conversions import as_text
 from millrace.functions.json_text import parse_object
 from millrace.functions.literals import sql_name
 from millrace.schema import Array, Leaf, Object, leaf_columns, raw_struct
 
-VALUE_TEXT = as_text("msg_value")
+VALUE_TEXT = "CAST(msg_value AS STRING)"
 # Whether a message has no value at all, like a tombstone.
 IS_BLANK = "(msg_value IS NULL OR length(msg_value) = 0)"
 
@@ -43,7 +42,7 @@ def flat_records(messages: DataFrame, leaves: Sequence[Leaf], keep_unreadable: b
     With `keep_unreadable` every message stays, and the column `readable` tells them apart.
     """
     rows = with_document(messages, raw_struct(leaves)).selectExpr(
-        *map(sql_name, messages.columns), "document IS NOT NULL AS readable", *leaf_columns("document", leaves)
+        *map(sql_name, messages.columns), "document IS NOT NULL AS readable", *_member_columns("document", leaves)
     )
     return rows if keep_unreadable else rows.where("readable").drop("readable")
 
@@ -60,7 +59,7 @@ def list_records(messages: DataFrame, leaves: Sequence[Leaf], keep_empty: bool =
         # The size is taken first, so that the list itself is not copied into each of its rows.
         .selectExpr(*origin, "array_size(document.payload) AS list_size", "document.payload")
         .selectExpr(*origin, "list_size", f"{unnest}(payload) AS (item_index, item)")
-        .selectExpr(*origin, "item_index", "list_size", *leaf_columns("item", leaves))
+        .selectExpr(*origin, "item_index", "list_size", *_member_columns("item", leaves))
     )
 
 
@@ -75,7 +74,8 @@ def change_images(messages: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
         return f"if({raw} IS NULL, NULL, struct({', '.join(leaf_columns(raw, leaves))})) AS {name}"
 
     schema = raw_struct([Object("payload", [Object("before", leaves), Object("after", leaves)])])
-    return with_document(messages, schema).selectExpr(*_origin_columns(messages), image("before"), image("after"))
+    images = _columns_evaluated_once([image("before"), image("after")])
+    return with_document(messages, schema).selectExpr(*_origin_columns(messages), images)
 
 
 def after_images(messages: DataFrame, leaves: Sequence[Leaf], keep_others: bool = False) -> DataFrame:
@@ -85,7 +85,7 @@ def after_images(messages: DataFrame, leaves: Sequence[Leaf], keep_others: bool
     """
     after = "document.payload.after"
     rows = with_document(messages, raw_struct([Object("payload", [Object("after", leaves)])])).selectExpr(
-        *_origin_columns(messages), f"{after} IS NOT NULL AS has_image", *leaf_columns(after, leaves)
+        *_origin_columns(messages), f"{after} IS NOT NULL AS has_image", *_member_columns(after, leaves)
     )
     return rows if keep_others else rows.where("has_image").drop("has_image")
 
@@ -105,5 +105,15 @@ def key_events(changes: DataFrame, key: str) -> DataFrame:
     return changes.selectExpr(*origin, f"inline(array({setting}, {removal}))").where(f"{key} IS NOT NULL")
 
 
+def _member_columns(raw: str, leaves: Sequence[Leaf]) -> list[str]:
+    """The columns for a parsed object. Conversions are costly too, so filters must not repeat them either."""
+    columns = leaf_columns(raw, leaves)
+    return columns if all(leaf.is_text for leaf in leaves) else [_columns_evaluated_once(columns)]
+
+
+def _columns_evaluated_once(columns: Sequence[str]) -> str:
+    return f"inline(array(struct({', '.join(columns)})))"
+
+
 def _origin_columns(messages: DataFrame) -> list[str]:
     return [sql_name(name) for name in messages.columns if name not in ("msg_key", "msg_value")]

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.conversions import as_text
 from millrace.functions.literals import exact_column, sql_name
 from millrace.messages import LOG_ORDER, MESSAGE_SCHEMA
 from millrace.operators.envelopes import evaluated_once, with_document
@@ -22,15 +21,16 @@ from millrace.session import session_settings
 _RAW, _LIST, _INDEX, _ELEMENT = "_millrace_raw", "_millrace_list", "_millrace_index", "_millrace_element"
 
 
-def apply_steps(messages: DataFrame, settings: JobSettings) -> DataFrame:
+def apply_steps(messages: DataFrame, settings: JobSettings, with_version: bool = False) -> DataFrame:
     """The rows that the settings make of a stream or batch of messages.
 
     If the sink has a key, rows without it are dropped and the others carry their log order in `VERSION`.
+    `with_version` adds that column in any case.
     """
     rows = messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
     _require_columns(rows, settings.keep, "process.keep")
     kept = tuple(settings.keep)
-    if settings.sink.key:
+    if settings.sink.key or with_version:
         rows, kept = rows.withColumn(VERSION, F.struct(*LOG_ORDER)), (*kept, VERSION)
 
     operations = _Operations(settings.fields, kept)
@@ -71,7 +71,7 @@ class _Operations:
         text, text_type = _resolve(rows, step.from_value.split("."))
         if not isinstance(text_type, (T.StringType, T.BinaryType)):
             raise SettingsError(f"'{step.from_value}' holds neither text nor bytes")
-        parsed = with_document(rows, raw_struct(self.fields), as_text(text), _RAW)
+        parsed = with_document(rows, raw_struct(self.fields), f"CAST({text} AS STRING)", _RAW)
         return self._select(parsed, f"{evaluated_once(typed_struct(_RAW, self.fields))} AS {sql_name(step.to_value)}")
 
     def select_column(self, rows: DataFrame, step: Step) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from millrace import fleet
 from millrace.functions.conversions import as_number, as_time, time_form
 from millrace.functions.instants import micros_between, utc_day
-from millrace.functions.json_text import STRING_MARK, json_kind, mark_strings
+from millrace.functions.json_text import STRING_MARK, has_only_plain_members, json_kind, mark_strings
 from millrace.functions.literals import exact_column, sql_name, sql_string
 from millrace.functions.measures import distinct_sketch
 from millrace.messages import ITEM_POSITION, POSITION, with_source
@@ -131,6 +131,8 @@ def _undeclared_members(messages: DataFrame, shape: fleet.Shape) -> DataFrame:
     def undeclared(names: str, mark: str = "") -> str:
         return f"array_except({names}, array({', '.join(sql_string(mark + leaf.name) for leaf in shape.leaves)}))"
 
+    if shape.envelope == "flat":
+        messages = messages.where(f"NOT {has_only_plain_members(VALUE_TEXT, [leaf.name for leaf in shape.leaves])}")
     schema, records = _records_of(shape, members)
     drifting = with_document(messages, schema).where(
         f"exists({records}, record -> array_size({undeclared('map_keys(record)')}) > 0)"

@@ -52,6 +52,11 @@ class Leaf:
     def column_name(self) -> str:
         return self.alias or self.name
 
+    @property
+    def is_text(self) -> bool:
+        """Whether the column is the member's text as it stands."""
+        return self.from_type == "string" and self.to_type in (None, "string")
+
     @property
     def raw_type(self) -> T.DataType:
         """What the JSON parser is asked for; neither type can fail and take its neighbours along."""

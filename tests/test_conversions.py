@@ -3,10 +3,12 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from millrace.functions.conversions import as_date, as_number, as_text, as_time, time_form
+from millrace.functions.conversions import as_date, as_number, as_time, time_form
 from millrace.functions.instants import DAY, HOUR, period_start, shifted, utc_day
+from millrace.operators.envelopes import flat_records
+from millrace.schema import Leaf
 from millrace.session import local_rows
-from tests.topics import at, rows_of
+from tests.topics import as_frame, at, in_order, rows_of
 
 
 def utc(*parts: int) -> datetime:
@@ -68,7 +70,8 @@ def converted(spark):
 
 def test_times_and_their_forms(converted):
     expected = {**TIMES, **dict.fromkeys(NO_TIMES, (None, "invalid"))}
-    assert converted(expected, f"{as_time('text')} AS time", f"{time_form('text', as_time('text'))} AS form") == expected
+    time = as_time("text")
+    assert converted(expected, f"{time} AS time", f"{time_form('text', time)} AS form") == expected
 
 
 def test_numbers(converted):
@@ -86,8 +89,9 @@ def test_dates(converted):
 def test_bad_bytes_are_replaced(spark):
     # Made-up broken UTF-8: Latin-1, a character cut short, and bytes that never occur.
     raws = [b"caf\xe9", b"\xe2\x82 left", b"\xff\xfe", "größe €".encode()]
-    rows = local_rows(spark, [(raw,) for raw in raws], "raw binary").selectExpr("raw", as_text("raw"))
-    assert dict(rows_of(rows)) == {raw: raw.decode(errors="replace") for raw in raws}
+    messages = as_frame(spark, in_order(*(b'{"note":"%s"}' % raw for raw in raws)))
+    found = rows_of(flat_records(messages, [Leaf("note")]), "msg_offset", "note")
+    assert found == list(enumerate(raw.decode(errors="replace") for raw in raws))
 
 
 def test_calendar_arithmetic_is_in_utc_across_a_change_of_clocks(spark):

@@ -32,6 +32,17 @@ HAND_PICKED = [
     json.dumps('{"id":"a"}'),
     '{"ID":"a","id":"b","Id":"c"}',
     '{"id":"first","id":null}',
+    '{"id":"first","note":"id","id":"last"}',
+    '{"id":"first","id":7}',
+    '{"myid":"a","id:":"b","":":","note":"id"}',
+    '{"other":{"id":"inner"}}',
+    r'{"note":"\"id\":\"inner\""}',
+    r'{"\u0069d":"escaped name"}',
+    '{"id":"a","other":-07}',
+    '{"id":"a","other":1.}',
+    '{"id":"a""note":"b"}',
+    '{,"id":"a"}',
+    '{"id":"tab\there"}',
     '{"fault":"x","closed":1,"items":2,"id":"a"}',
     '{"payload":[{"id":"a"}],"payload":5}',
     '{"payload":5,"payload":[{"id":"a"}]}',
@@ -111,7 +122,8 @@ def messages() -> list[dict]:
 
 def test_flat_objects(spark, messages):
     rows = envelopes.flat_records(as_frame(spark, messages), LEAVES, keep_unreadable=True)
-    for (_, readable, *found), sent in zip(rows_of(rows, "msg_offset", "readable", "id", "note"), messages, strict=True):
+    read = rows_of(rows, "msg_offset", "readable", "id", "note")
+    for (_, readable, *found), sent in zip(read, messages, strict=True):
         expected = document(sent["msg_value"])
         assert readable == (expected is not None), sent["msg_value"]
         assert_members(found, expected, sent["msg_value"])

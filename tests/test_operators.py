@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.operators import timeline
+from millrace.operators import bundles, timeline
+from millrace.operators.bundles import BUNDLE, bundled, unbundled
 from millrace.operators.components import connected_components
 from millrace.operators.lanes import LANE, Lanes, look_up
 from millrace.operators.merging import DELETED, VERSION, MergeRule
@@ -79,6 +80,21 @@ def test_look_up_broadcasts_only_a_table_that_fits(spark, skewed, limit, strateg
         assert rows_of(found, "id", "count") == rows_of(facts.join(table, "key", "left"), "id", "count")
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 64 << 20])
+def test_bundles_are_few_and_bounded_and_give_every_row_back(spark, skewed, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(bundles, "_CHUNK_BYTES", chunk_bytes)
+    rows = skewed.selectExpr("nullif(key, 'key3') AS key", "id % 2 AS side", "value", "timestamp_micros(id) AS at")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1500"}):
+        packed = materialize(bundled(rows, ["key", "side"], max_rows=50))
+    assert rows_of(unbundled(packed)) == rows_of(rows)
+    sizes = [size for (size,) in rows_of(packed.select(F.size(BUNDLE)))]
+    assert max(sizes) == 50 and len(sizes) < 1000
+
+
+def test_tasks_without_rows_give_no_bundles(skewed):
+    assert bundled(skewed.where("hash(id) = 0"), ["key"]).count() == 0
+
+
 def test_components_of_chains_cycles_and_stars(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(300)]
     cycle = [(f"r{n}", f"r{(n + 1) % 40}") for n in range(40)]

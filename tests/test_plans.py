@@ -33,6 +33,12 @@ def test_a_filtered_load_parses_once_and_stays_in_the_jvm_without_a_shuffle(scan
     assert not re.search("Exchange|Python", plan_of(filtered))
 
 
+@pytest.mark.parametrize("reader", [fleet.status_reports, fleet.readings, fleet.device_images])
+def test_a_filter_on_a_time_does_not_convert_it_again(scan, reader):
+    rows = reader(scan("status_messages")).where("timestamp IS NOT NULL")
+    assert plan_of(rows).count("timestamp_seconds") == 1
+
+
 @pytest.mark.parametrize("example", ["readings.yaml", "sensors.yaml", "devices.yaml"])
 def test_settings_parse_once_too(scan, example):
     assert parsing_steps(apply_steps(scan("reading_batches"), load_settings(EXAMPLES / example))) == 1
