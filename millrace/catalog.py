@@ -44,6 +44,7 @@ _JOBS = (
     replication.fleet_rollup,
     history.device_version_history,
     history.daily_device_snapshots,
+    history.publish_net_changes,
     joins.join_status_to_table,
     joins.join_status_to_topic,
     joins.fan_out_joined_status,

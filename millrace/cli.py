@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.addresses import open_target, open_topic, read_table
 from millrace.catalog import JOBS, QUERIES
 from millrace.jobs.configured import Site, run_many_settings
-from millrace.plans import SettingsError, check_steps, load_settings
+from millrace.plans import SettingsError, check_steps, compare_settings, draft_fields, load_settings
+from millrace.session import session_builder
 from millrace.sinks import KeyedSink, StreamSink, Table
 from millrace.sources import Topic
 from millrace.streaming import Run, StreamFailed
@@ -26,8 +27,7 @@ _TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
-    builder = SparkSession.builder.appName(f"millrace {options.command}")
-    spark = builder.config("spark.ui.enabled", options.web_ui).getOrCreate()
+    spark = session_builder(f"millrace {options.command}").config("spark.ui.enabled", options.web_ui).getOrCreate()
     try:
         return options.action(spark, options) or 0
     except (ValueError, FileNotFoundError, AnalysisException, StreamFailed) as error:
@@ -58,6 +58,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_run_options(settings)
 
     command("check", _check_settings).add_argument("files", nargs="+", type=Path)
+    command("draft", _draft_fields).add_argument("source", metavar="ADDRESS")
+
+    preview = command("preview", _preview_settings)
+    preview.add_argument("current", type=Path)
+    preview.add_argument("proposed", type=Path)
+    preview.add_argument("--exports", help="read <topic>.parquet from this folder instead of the brokers")
 
     query = command("query", _run_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
@@ -109,6 +115,18 @@ def _check_settings(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(faults > 0)
 
 
+def _draft_fields(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read a topic and print a `fields` section that suits its messages."""
+    print(draft_fields(open_topic(options.source).read(spark)), end="")
+
+
+def _preview_settings(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show, per column, what an edited settings file would load differently. Nothing is written."""
+    current, proposed = load_settings(options.current), load_settings(options.proposed)
+    effects = compare_settings(Site(options.exports).source(current.source).read(spark), current, proposed)
+    print(effects.toPandas().to_string(index=False))
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job or report on a folder of exported topics and deliver its result."""
     result = QUERIES[options.name](spark, options.exports)

@@ -48,7 +48,7 @@ def late_status_reports(run: Run, source: Topic, target: BatchSink, limit: timed
         )
         target.append(late, batch)
 
-    reports = fleet.status_reports(run.read(source), "device_id", "timestamp")
+    reports = fleet.status_reports(run.read(source.having(offset_order=True)), "device_id", "timestamp")
     each_batch_with_memory(
         run,
         reports.select(*POSITION, "device_id", "timestamp"),
@@ -166,7 +166,9 @@ def announcements_without_status(
     alert_columns = announced.columns
     heard = _heard(fleet.status_reports(run.read(status), "device_id", keep_unreadable=True), within)
     rows = announced.unionByName(heard, allowMissingColumns=True)
-    each_batch_with_memory(run, rows, check, "unanswered", rule=_HEARD, remember=reports_in)
+    # Reports have no position here, so they merge per device and period while announcements stay apart.
+    condense = MergeRule([*alert_columns, "period"], totals=_HEARD.totals).merge
+    each_batch_with_memory(run, rows, check, "unanswered", rule=_HEARD, remember=reports_in, condense=condense)
 
 
 def _with_answer(announced: DataFrame, heard: DataFrame, within: timedelta) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import fleet
 from millrace.functions.instants import utc_day
 from millrace.messages import LOG_ORDER, POSITION
-from millrace.operators.merging import DELETED, VERSION, MergeRule
+from millrace.operators.merging import DELETED, VERSION, MergeRule, last_by_key
+from millrace.operators.records import to_change_records
 from millrace.operators.timeline import Timeline, count_before, in_next_row, last_before
 from millrace.session import materialize
-from millrace.sinks import Table
+from millrace.sinks import Batch, BatchSink, Table
 from millrace.sources import Topic
 
 
@@ -56,3 +59,16 @@ def daily_device_snapshots(spark: SparkSession, snapshot: DataFrame, source: Top
     )
     daily = periods.where(~F.col(DELETED)).select(F.explode(covered).alias("snapshot_day"), *fleet.DEVICE.columns)
     target.laid_out_by("snapshot_day").overwrite(daily)
+
+
+def publish_net_changes(spark: SparkSession, snapshot: DataFrame, source: Topic, target: BatchSink) -> None:
+    """Publish the fewest changes that take `snapshot` to the end of the change topic: at most one per device.
+
+    A replica restored from that snapshot catches up from these instead of the whole history. Unlike
+    a compacted topic, they keep deletes and the old ids of renames, and leave out devices that end
+    as they began. Applying them twice does no harm.
+    """
+    stored = fleet.snapshot_devices(snapshot).select("id", F.struct("*").alias("before"))
+    last = last_by_key(fleet.device_events(source.read(spark)), ["id"], LOG_ORDER, ["after"])
+    changes = last.join(stored, "id", "left").where("before IS DISTINCT FROM after")
+    target.append(to_change_records(changes, key="id"), Batch(f"net-changes-{uuid.uuid4()}"))

@@ -88,7 +88,7 @@ def load_despite_lost_offsets(
             raise OffsetsLost(f"partition {gap.partition_no} lacks offsets {gap.first_lost} to {gap.last_lost}")
         append_together(batch, (target, rows.where("has_image").select(*IMAGE_COLUMNS)), (losses, gaps))
 
-    rows = fleet.device_images(run.read(source.having(fail_on_loss=strict)), keep_others=True)
+    rows = fleet.device_images(run.read(source.having(fail_on_loss=strict, offset_order=True)), keep_others=True)
     each_batch_with_memory(run, rows, deliver, "images-and-losses", rule=last_message, remember=positions)
 
 

@@ -15,8 +15,7 @@ from millrace.operators.merging import MergeRule, versioned
 from millrace.sinks import Batch, KeyedSink, KeyedTable, Table
 from millrace.sources import Topic
 from millrace.streaming import Run
-
-_INITIAL_LOAD = Batch("snapshot")
+from millrace.streaming.memory import each_batch_with_memory
 
 
 def replicate_changes(run: Run, source: Topic, target: KeyedSink) -> None:
@@ -30,7 +29,7 @@ def merge_changes_into_snapshot(run: Run, snapshot: DataFrame, source: Topic, ta
     """Load a snapshot of the device table once, then apply inserts, updates, deletes and renames to it."""
     rows = fleet.change_versions(run.read(source), *fleet.DEVICE_VALUES)
     rule = MergeRule.replacing(rows, ["id"])
-    target.upsert(fleet.snapshot_versions(snapshot, *fleet.DEVICE_VALUES), rule, _INITIAL_LOAD)
+    target.upsert(fleet.snapshot_versions(snapshot, *fleet.DEVICE_VALUES), rule, Batch("snapshot"))
     run.upsert(rows, rule, target, "merged-replica")
 
 
@@ -52,32 +51,39 @@ def replicate_changes_soft_delete(run: Run, source: Topic, target: KeyedTable) -
 def fleet_rollup(run: Run, snapshot: DataFrame, source: Topic, target: Table) -> None:
     """Keep device counts and mean voltages by manufacturer and model, with subtotals, current in `target`.
 
-    The figures come from a narrow replica beside the checkpoint. Subtracting replaced voltages from
-    running sums instead would let floating-point error pile up for as long as the job runs.
+    A batch takes back what its devices counted for before and adds what they count for now, so the
+    fleet is never aggregated again. The running figures are numbers of devices per voltage, which
+    stay exact; in running sums of voltages, floating-point error would pile up for ever.
     """
     columns = ("manufacturer", "model", "battery_voltage")
     changes = fleet.change_versions(run.read(source), *columns)
     rule = MergeRule.replacing(changes, ["id"])
-    devices = KeyedTable(run.spark, run.folder("fleet-rollup").path)
+    counts = KeyedTable(run.spark, run.folder("fleet-counts").path)
+
+    def counted(versions: DataFrame, weight: int) -> DataFrame:
+        return rule.present(versions).select(*columns, F.lit(weight).cast("long").alias("devices"))
 
-    def refresh(rows: DataFrame, batch: Batch) -> None:
-        devices.upsert(rows, rule, batch)
-        target.overwrite(summarize_fleet(devices.read()), batch)
+    def refresh(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
+        old = rule.merge(earlier.join(new, "id", "left_semi"))
+        differences = counted(rule.merge(old.unionByName(new)), 1).union(counted(old, -1))
+        counts.upsert(differences, MergeRule(columns, totals={"devices": "sum"}), batch)
+        target.overwrite(summarize_fleet(counts.read()), batch)
 
-    refresh(fleet.snapshot_versions(snapshot, *columns), _INITIAL_LOAD)
-    run.each_batch(changes, refresh, "fleet-rollup")
+    initial = fleet.snapshot_versions(snapshot, *columns)
+    each_batch_with_memory(run, changes, refresh, "fleet-rollup", rule=rule, condense=rule.merge, initial=initial)
 
 
-def summarize_fleet(devices: DataFrame) -> DataFrame:
-    """Devices and their mean finite voltage per model, per manufacturer and overall."""
-    voltage = F.col("battery_voltage")
+def summarize_fleet(counts: DataFrame) -> DataFrame:
+    """From `devices` per manufacturer, model and voltage: devices and mean finite voltage at each level."""
+    voltage, devices = F.col("battery_voltage"), F.col("devices")
+    measured = F.when(is_finite(voltage) & (devices > 0), devices)
     level = F.when(F.grouping("manufacturer") == 1, "all").when(F.grouping("model") == 1, "manufacturer")
-    # A rollup of no rows has no grand total. A row of nulls, which is not counted, makes sure of one.
-    padded = devices.unionByName(devices.sparkSession.range(1).select(), allowMissingColumns=True)
+    # A rollup of no rows has no grand total. A row for no devices makes sure of one.
+    padded = counts.unionByName(counts.sparkSession.sql("SELECT 0L AS devices"), allowMissingColumns=True)
     figures = padded.rollup("manufacturer", "model").agg(
         level.otherwise("model").alias("level"),
-        F.count("id").alias("devices"),
-        F.avg(F.when(is_finite(voltage), voltage)).alias("mean_voltage"),
+        F.sum(devices).alias("devices"),
+        (F.sum(measured * voltage) / F.sum(measured)).alias("mean_voltage"),
     )
     return figures.where("devices > 0 OR level = 'all'").select(
         "level", "manufacturer", "model", "devices", "mean_voltage"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.envelopes import flat_records
@@ -16,15 +16,22 @@ def to_json_records(rows: DataFrame, key: str, fraction_digits: int = 3) -> Data
 
     Instants are written in UTC and cut to `fraction_digits` digits of a second.
     """
-    options = {
-        "timeZone": "UTC",
-        "timestampFormat": f"yyyy-MM-dd'T'HH:mm:ss.{'S' * fraction_digits}XXX",
-        "ignoreNullFields": "true",
-    }
-    return rows.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct("*"), options).alias("value"))
+    return rows.select(F.col(key).cast("string").alias("key"), _to_json(F.struct("*"), fraction_digits).alias("value"))
+
+
+def to_change_records(changes: DataFrame, key: str) -> DataFrame:
+    """Rows with the structs `before` and `after` as change-capture records, whose `op` is 'c', 'u' or 'd'."""
+    op = F.when(F.isnull("before"), "c").when(F.isnull("after"), "d").otherwise("u")
+    envelope = F.struct(F.struct("before", "after", op.alias("op")).alias("payload"))
+    return changes.select(F.to_json(F.struct(key)).alias("key"), _to_json(envelope, fraction_digits=6).alias("value"))
 
 
 def from_json_records(records: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
     """The declared members of records that `to_json_records` wrote."""
     messages = records.select(F.col("value").alias("msg_value"))
     return flat_records(messages, leaves).select(*column_names(leaves))
+
+
+def _to_json(value: Column, fraction_digits: int) -> Column:
+    instants = {"timeZone": "UTC", "timestampFormat": f"yyyy-MM-dd'T'HH:mm:ss.{'S' * fraction_digits}XXX"}
+    return F.to_json(value, {**instants, "ignoreNullFields": "true"})

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace import fleet
 from millrace.jobs import history, loads, replication
 from millrace.queries.workspace import Workspace
 from millrace.reports import changes
 
 
 def append_after_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of all after-images."""
+    """The log of all after-images, each with its position.
+
+    Every version of a row stays, so that the past can be queried; deletes and tombstones add nothing.
+    """
     space = Workspace(spark, data_dir)
     target = space.parquet("images")
     with space.run() as run:
@@ -19,7 +23,10 @@ def append_after_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_despite_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that were found missing while the after-images were loaded."""
+    """The ranges of offsets that were found missing while the after-images were loaded.
+
+    The times on either side of a range tell which period has to be captured again.
+    """
     space = Workspace(spark, data_dir)
     losses = space.table("losses")
     with space.run() as run:
@@ -28,7 +35,10 @@ def load_despite_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's last after-image."""
+    """A replica of the device table: each device's last after-image in log order.
+
+    Before-images are ignored, so a deleted or renamed device keeps its last row.
+    """
     space = Workspace(spark, data_dir)
     target = space.keyed("devices")
     with space.run() as run:
@@ -37,7 +47,7 @@ def replicate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_changes_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device table after all changes were applied to its snapshot."""
+    """The device table after all inserts, updates, deletes and renames were applied to its snapshot."""
     space = Workspace(spark, data_dir)
     target = space.keyed("devices")
     with space.run() as run:
@@ -46,7 +56,10 @@ def merge_changes_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def replicate_changes_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device that a change touched, with removed ones flagged."""
+    """Every device that a change touched, with removed ones flagged as `deleted`.
+
+    They keep their last known values, so that old readings and reports can still be explained.
+    """
     space = Workspace(spark, data_dir)
     target = space.keyed("devices")
     with space.run() as run:
@@ -55,7 +68,7 @@ def replicate_changes_soft_delete(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing devices by manufacturer and model, with subtotals."""
+    """The number and mean voltage of the existing devices per model, per manufacturer and overall."""
     space = Workspace(spark, data_dir)
     target = space.table("summary")
     with space.run() as run:
@@ -64,7 +77,7 @@ def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions of all device rows."""
+    """All versions of all device rows, numbered per id, each valid from one change to the next."""
     space = Workspace(spark, data_dir)
     target = space.table("history")
     history.device_version_history(spark, space.topic("device_changes"), target)
@@ -72,35 +85,50 @@ def device_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_device_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device table at the end of each day."""
+    """The device table as it stood at the end of each day, for reports that must not change afterwards."""
     space = Workspace(spark, data_dir)
     target = space.table("snapshots")
     history.daily_device_snapshots(spark, space.snapshot(), space.topic("device_changes"), target)
     return target.read()
 
 
+def publish_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that bring the snapshot up to date, read back from the topic that they were published to.
+
+    There is one per device that differs: `op` says whether it was created, updated or deleted.
+    """
+    space = Workspace(spark, data_dir)
+    target = space.table("net_changes")
+    history.publish_net_changes(spark, space.snapshot(), space.topic("device_changes"), target)
+    published = target.read().selectExpr("get_json_object(value, '$.payload.op') AS op", "value AS msg_value")
+    return fleet.device_events(published).select("id", "op", *(f"after.{name}" for name in fleet.DEVICE_VALUES))
+
+
 def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each member that an update changed."""
+    """An audit trail: one row for each member that an update changed, with its old and new text."""
     return changes.changed_fields(Workspace(spark, data_dir).messages("device_changes"))
 
 
 def broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that do not follow from the change before them."""
+    """The changes whose before-image does not follow from the change before them.
+
+    Each is a sign that a change was lost or sent again.
+    """
     return changes.broken_change_chains(Workspace(spark, data_dir).messages("device_changes"))
 
 
 def audit_replaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the plain replica that are removed or stale."""
+    """The rows of the plain replica whose device is gone, or whose values were overwritten by older ones."""
     return changes.audit_replaced_rows(Workspace(spark, data_dir).messages("device_changes"))
 
 
 def resolve_renamed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest id of every renamed device."""
+    """The latest id of every renamed device, for tying rows that were loaded under old ids to it."""
     return changes.resolve_renamed_devices(Workspace(spark, data_dir).messages("device_changes"))
 
 
 def reconcile_device_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices on which registrations and the device table disagree."""
+    """The devices whose last registration and whose row in the device table disagree, and on what."""
     space = Workspace(spark, data_dir)
     return changes.reconcile_device_sources(
         space.messages("device_messages"), space.snapshot(), space.messages("device_changes")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace import fleet
 from millrace.functions.literals import exact_column
 from millrace.jobs.configured import JobOutcome, Site, run_many_settings, run_settings_file
+from millrace.plans import compare_settings, infer_fields, load_settings
 from millrace.queries.workspace import Workspace
 from millrace.session import local_rows
 
@@ -23,27 +24,34 @@ _REPORT_SCHEMA = """
 
 
 def load_readings_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of all readings."""
+    """The table of all readings, loaded by the steps and fields in `readings.yaml` alone."""
     return _run_example(spark, data_dir, "readings.yaml")
 
 
 def replicate_changes_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's last after-image."""
+    """Each device's last after-image, replicated by `devices.yaml` alone.
+
+    That file declares the voltage as a JSON number, so a quoted one loads as null.
+    """
     return _run_example(spark, data_dir, "devices.yaml")
 
 
 def flatten_nested_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sensor, with members of its reading and its gateway."""
+    """One typed row per sensor, with members of its reading and its gateway, as `sensors.yaml` describes."""
     return _run_example(spark, data_dir, "sensors.yaml")
 
 
 def derive_columns_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned ids and states of all status messages."""
+    """Cleaned ids and states of all status messages, computed by the SQL in `device_states.yaml`."""
     return _run_example(spark, data_dir, "device_states.yaml")
 
 
 def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each settings file in the table `job_settings`, and what its job loaded."""
+    """What became of each settings file in the table `job_settings`, and what its job loaded.
+
+    All files are checked before any stream starts. A faulty one is rejected with the reason, and the
+    sound ones run side by side, each into a table of its own.
+    """
     space = Workspace(spark, data_dir)
     texts = dict(spark.read.parquet(f"{data_dir}/job_settings.parquet").select("job_name", "settings_yaml").collect())
     site = Site(exports=data_dir, warehouse=space.path("warehouse"), topics=list(fleet.TOPIC_SHAPES))
@@ -54,6 +62,18 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (_describe_load(done) for done in outcomes if done.job), report)
 
 
+def infer_topic_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member that occurs in the readings topic, at any depth, with the type to declare for it."""
+    fields = infer_fields(Workspace(spark, data_dir).messages("reading_batches"))
+    return fields.withColumn("path", F.array_join("path", "."))
+
+
+def preview_settings_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the device replica would gain or lose, per column, by moving to `devices_lenient.yaml`."""
+    current, proposed = load_settings(EXAMPLES / "devices.yaml"), load_settings(EXAMPLES / "devices_lenient.yaml")
+    return compare_settings(Workspace(spark, data_dir).messages("device_changes"), current, proposed)
+
+
 def _describe_load(done: JobOutcome) -> DataFrame:
     table = done.job.target.read()
     labels = (done.name, done.outcome, done.job.settings.sink.table, ",".join(table.columns))

@@ -13,7 +13,7 @@ from millrace.reports import devices
 
 
 def daily_reporting_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many devices reported on each day and in the week up to it."""
+    """About how many distinct devices reported on each day and in the week up to it."""
     space = Workspace(spark, data_dir)
     target = space.keyed("sketches")
     with space.run() as run:
@@ -22,7 +22,7 @@ def daily_reporting_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_counts_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status reports per hour, location and state."""
+    """Status reports per hour of event time, location and state; late ones count in the hour that they name."""
     space = Workspace(spark, data_dir)
     target = space.keyed("counts")
     with space.run() as run:
@@ -40,7 +40,7 @@ def voltage_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time that a device sent no status for more than two days."""
+    """Each time that a device sent no status for more than two days; `back_at` is null while it is silent."""
     space = Workspace(spark, data_dir)
     target = space.keyed("alerts")
     with space.run() as run:
@@ -49,7 +49,10 @@ def silent_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def announcements_without_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The announcements that no status report followed within a day."""
+    """The announcements that no status report followed within a day.
+
+    The inner join drops these without a trace, though they point to devices that never came up.
+    """
     space = Workspace(spark, data_dir)
     target = space.keyed("alerts")
     with space.run() as run:
@@ -58,7 +61,10 @@ def announcements_without_status(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def low_voltage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The battery alerts, read back from the topic that they were published to."""
+    """The battery alerts, read back from the topic that they were published to.
+
+    A device raises one when it falls below 11.5 V, and no other until it has been back at 12 V.
+    """
     space = Workspace(spark, data_dir)
     target = space.table("alerts")
     with space.run() as run:
@@ -67,17 +73,20 @@ def low_voltage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's periods of unchanged state."""
+    """Each device's periods of unchanged state, from which uptime and downtime can be summed."""
     return devices.status_episodes(Workspace(spark, data_dir).messages("status_messages"))
 
 
 def battery_drain_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's voltage trend since its last recharge."""
+    """Each device's voltage trend since its last recharge, in volts per day, to plan battery service."""
     return devices.battery_drain_rates(Workspace(spark, data_dir).messages("reading_batches"))
 
 
 def predict_next_day_fault(spark: SparkSession, data_dir: str, first_scored_day: date = date(2025, 3, 13)) -> DataFrame:
-    """Each device's risk of a fault on the next day, beside what really happened."""
+    """Each device's risk of a fault on the next day, beside what really happened.
+
+    The model is trained on the days before `first_scored_day` and has seen none of these rows.
+    """
     space = Workspace(spark, data_dir)
     sources, target = (space.topic("status_messages"), space.topic("reading_batches")), space.table("risks")
     fault_risk.predict_next_day_fault(spark, *sources, space.path("model"), target, first_scored_day)

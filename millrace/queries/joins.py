@@ -23,7 +23,10 @@ from millrace.streaming.supervision import REPORT_SCHEMA, StreamFailed
 
 
 def join_status_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of all pairs of an announcement and a status report."""
+    """The table of all pairs of an announcement and a status report with the same device id.
+
+    Either may come first, however long before the other; repeats on either side multiply.
+    """
     space = Workspace(spark, data_dir)
     target = space.parquet("pairs")
     with space.run() as run:
@@ -32,7 +35,7 @@ def join_status_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_status_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same pairs as JSON records."""
+    """A topic with each pair of an announcement and a status report as a JSON record, keyed by device id."""
     space = Workspace(spark, data_dir)
     target = space.parquet("pairs")
     with space.run() as run:
@@ -41,7 +44,10 @@ def join_status_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_status_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs whose report came within a day of the announcement."""
+    """The pairs whose report came within a day after the announcement.
+
+    The bound lets the join forget old rows, so that it can run for ever on level state.
+    """
     space = Workspace(spark, data_dir)
     target = space.parquet("pairs")
     with space.run() as run:
@@ -50,7 +56,10 @@ def join_status_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fan_out_joined_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures per device id from the table and from the topic that one stream of pairs fed."""
+    """Figures per device id from the table and from the topic that one stream of pairs fed.
+
+    Both are read back from what was written, so equal figures show that the targets agree.
+    """
     space = Workspace(spark, data_dir)
     table, topic = space.table("table"), space.table("topic")
     with space.run() as run:
@@ -73,7 +82,10 @@ def fan_out_joined_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supervise_running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each of the table, topic and console streams of the join ended."""
+    """How each stream of a join with a table, a topic and a console target ended.
+
+    If one fails, the others are stopped, and its row names the cause.
+    """
     space = Workspace(spark, data_dir)
     targets = space.parquet("table"), space.parquet("topic")
     try:
@@ -86,7 +98,7 @@ def supervise_running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_status_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every status report with its device's details from the snapshot."""
+    """Every status report with its device's details from the snapshot; `known` is false if it has none."""
     space = Workspace(spark, data_dir)
     target = space.parquet("enriched")
     with space.run() as run:
@@ -95,13 +107,13 @@ def enrich_status_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def enrich_status_latest_announcement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status reports with their device's last announcement."""
+    """Status reports with only their device's last announcement, so that no report appears twice."""
     space = Workspace(spark, data_dir)
     return devices.enrich_status_latest_announcement(space.messages("device_lists"), space.messages("status_messages"))
 
 
 def enrich_status_as_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status reports with the device row of their time."""
+    """Status reports with the device row that was valid at their event time, untouched by later changes."""
     space = Workspace(spark, data_dir)
     return devices.enrich_status_as_of_change(
         space.messages("status_messages"), space.snapshot(), space.messages("device_changes")
@@ -109,7 +121,7 @@ def enrich_status_as_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each device id costs the two-stream join."""
+    """What each device id costs the two-stream join: the rows that it holds and the pairs that it emits."""
     space = Workspace(spark, data_dir)
     return devices.join_key_census(space.messages("device_lists"), space.messages("status_messages"))
 

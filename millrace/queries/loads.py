@@ -15,7 +15,7 @@ from millrace.queries.workspace import Workspace
 
 
 def load_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of all device messages."""
+    """The table of all device messages, one row each; an unreadable message gives a row of nulls."""
     space = Workspace(spark, data_dir)
     target = space.parquet("registrations")
     with space.run() as run:
@@ -24,7 +24,10 @@ def load_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of all readings."""
+    """The table of all readings: one typed row per element of each list message.
+
+    A time or voltage that does not convert is null, and its row stays.
+    """
     space = Workspace(spark, data_dir)
     target = space.parquet("readings")
     with space.run() as run:
@@ -33,7 +36,7 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of all status reports."""
+    """The table of all readable status messages, each with the position that it came from."""
     space = Workspace(spark, data_dir)
     target = space.parquet("status_reports")
     with space.run() as run:
@@ -42,7 +45,7 @@ def load_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throttled_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which batch took each device list, at 1000 messages a batch."""
+    """Which batch took each device list, and how many announcements it gave, at 1000 messages a batch."""
     space = Workspace(spark, data_dir)
     receipts = space.table("receipts")
     with space.run() as run:
@@ -51,7 +54,7 @@ def throttled_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of a status load that takes several batches."""
+    """The log of a status load that takes several batches: offsets, rows, duration and backlog of each."""
     space = Workspace(spark, data_dir)
     log = space.table("progress")
     with space.run() as run:
@@ -60,7 +63,7 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status reports without their resent copies."""
+    """The status reports without their resent copies; of equal keys and values, the first in log order stays."""
     space = Workspace(spark, data_dir)
     target = space.keyed("status_reports")
     with space.run() as run:
@@ -69,7 +72,7 @@ def drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's newest reading."""
+    """Each device's newest reading by event time, which a late message cannot overwrite."""
     space = Workspace(spark, data_dir)
     target = space.keyed("latest_readings")
     with space.run() as run:
@@ -78,7 +81,7 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per device, from three topics."""
+    """One wide row per device: its last registration, its newest voltage and its newest status."""
     space = Workspace(spark, data_dir)
     target = space.keyed("device_state")
     sources = map(space.topic, ("device_messages", "reading_batches", "status_messages"))
@@ -88,7 +91,7 @@ def device_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_status_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status reports of the archive and the live topic, each position once."""
+    """The status reports of the archive and then of the live topic, with the overlap loaded only once."""
     space = Workspace(spark, data_dir)
     target = space.table("status_reports")
     with space.run() as run:

@@ -14,7 +14,10 @@ from millrace.reports import quality
 
 
 def load_registrations_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the validating load did with each device message."""
+    """What the validating load did with each device message.
+
+    It was 'loaded', 'skipped' for having no value, or quarantined as 'unreadable' or 'no_id'.
+    """
     space = Workspace(spark, data_dir)
     source, target, rejected = space.topic("device_messages"), space.table("registrations"), space.table("quarantine")
     with space.run() as run:
@@ -26,7 +29,7 @@ def load_registrations_validated(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of all topics that cannot be loaded."""
+    """The messages of all topics that cannot be loaded, with their raw bytes and the reason."""
     space = Workspace(spark, data_dir)
     target = space.parquet("dead_letters")
     with space.run() as run:
@@ -35,7 +38,10 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status reports that a replay of the quarantine added to the table."""
+    """The status reports that a replay of the quarantine added to the table.
+
+    Their senders had encoded them twice or wrapped them in an array.
+    """
     space = Workspace(spark, data_dir)
     target, rejected = space.table("status_reports"), space.table("quarantine")
     with space.run() as run:
@@ -45,7 +51,7 @@ def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status reports that a lateness limit of an hour would lose."""
+    """The status reports that a lateness limit of an hour would lose, found before one is switched on."""
     space = Workspace(spark, data_dir)
     target = space.table("late_reports")
     with space.run() as run:
@@ -54,38 +60,38 @@ def late_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late status reports arrive, per day."""
+    """Percentiles of how late status reports arrive, per day, for choosing a lateness limit."""
     return quality.arrival_delay_percentiles(Workspace(spark, data_dir).messages("status_messages"))
 
 
 def explode_readings_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings, and a row for each message without any."""
+    """All readings, and a row for each message without any, so that no message drops out of sight."""
     return quality.explode_readings_keep_empty(Workspace(spark, data_dir).messages("reading_batches"))
 
 
 def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each status report's time as sent and as an instant."""
+    """Each status report's time as sent, the form that it had, and the instant that it means."""
     return quality.normalize_event_times(Workspace(spark, data_dir).messages("status_messages"))
 
 
 def failed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times and voltages of readings that do not convert."""
+    """The times and voltages of readings that the load silently turns into null, as they were sent."""
     return quality.failed_conversions(Workspace(spark, data_dir).messages("reading_batches"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undeclared members of all topics."""
+    """The members that senders use but no schema declares, by topic and JSON type, and when they appeared."""
     space = Workspace(spark, data_dir)
     return quality.schema_drift_report({name: space.messages(name) for name in fleet.TOPIC_SHAPES})
 
 
 def load_audit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the messages of each topic and day yielded."""
+    """An account of every message per topic and day: how many gave records, and why the others did not."""
     space = Workspace(spark, data_dir)
     return quality.load_audit_daily({name: space.messages(name) for name in fleet.TOPIC_SHAPES})
 
 
 def profile_reading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each column of the readings table."""
+    """Nulls, widths and distinct values of each column of the readings table, to size it and choose keys."""
     space = Workspace(spark, data_dir)
     return quality.profile_columns(fleet.readings(space.messages("reading_batches")).select(*fleet.READING.columns))

@@ -13,7 +13,7 @@ from millrace.sources import FileTopic
 
 
 def relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A byte-for-byte copy of the shared topic."""
+    """A byte-for-byte copy of the shared topic's keys and values; nothing is parsed or repaired."""
     space = Workspace(spark, data_dir)
     target = space.parquet("copy")
     with space.run() as run:
@@ -22,7 +22,7 @@ def relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_batches_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A topic with one JSON record per reading."""
+    """A topic with one JSON record per reading, keyed by device, for consumers that cannot take lists."""
     space = Workspace(spark, data_dir)
     target = space.parquet("readings")
     with space.run() as run:
@@ -31,7 +31,10 @@ def split_batches_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_mixed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the shared topic, read back from one topic per shape."""
+    """The messages of the shared topic, read back from one topic per shape.
+
+    Each of those topics can then be loaded with a schema of its own.
+    """
     space = Workspace(spark, data_dir)
     target = space.parquet("routes", partition_by="route")
     with space.run() as run:
@@ -40,32 +43,43 @@ def route_mixed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change topic with only each key's last message."""
+    """The change topic with only each key's last message per partition, for starting new consumers."""
     space = Workspace(spark, data_dir)
     relays.compact_change_topic(spark, space.topic("device_changes"), space.path("compacted"))
     return FileTopic(space.path("compacted")).scan(spark).select(*POSITION, "msg_ts", "msg_key", "msg_value")
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys and values of the shared topic as text."""
+    """Keys and values of the shared topic as text, for inspection; bytes that are not UTF-8 are marked."""
     space = Workspace(spark, data_dir)
     return topics.decode_records(space.topic("mixed_messages").scan(spark))
 
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line for each partition of each topic."""
+    """Offset range, gaps, volume and share of each partition of each topic."""
     space = Workspace(spark, data_dir)
     names = (*fleet.TOPIC_SHAPES, "mixed_messages")
     return topics.partition_summary({name: space.topic(name).scan(spark) for name in names})
 
 
 def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that dominate the three busiest topics."""
+    """The keys that hold at least 1% of one of the three busiest topics, and would overload a partition."""
     space = Workspace(spark, data_dir)
     names = ("status_messages", "reading_batches", "device_changes")
     return topics.hot_message_keys({name: space.topic(name).scan(spark) for name in names})
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the change topic that occur in several partitions, where their order is not guaranteed."""
+    return topics.keys_across_partitions(Workspace(spark, data_dir).topic("device_changes").scan(spark))
+
+
+def verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, how the status archive compares with the live topic, and which offsets it makes safe."""
+    space = Workspace(spark, data_dir)
+    return topics.verify_archive(space.topic("status_archive").scan(spark), space.topic("status_messages").scan(spark))
+
+
 def topic_throughput_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per topic and hour."""
     space = Workspace(spark, data_dir)

@@ -13,6 +13,8 @@ from millrace.streaming import Run
 
 
 class Workspace:
+    """Finds sources by name in `data_dir`, and puts targets and checkpoints in a new shared scratch folder."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir

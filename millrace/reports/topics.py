@@ -50,3 +50,47 @@ def hot_message_keys(topics: Mapping[str, DataFrame], percent: float = 1) -> Dat
     return counts.join(F.broadcast(one_per_topic), "source").where(
         F.col("estimated_messages") * 100 >= F.col("keyed_messages") * percent
     )
+
+
+def keys_across_partitions(messages: DataFrame) -> DataFrame:
+    """The keys that were sent to several partitions; `strays` counts their messages outside the busiest one.
+
+    A broker keeps order only within a partition. For these keys, a target that applies changes as
+    they arrive can end on an old row, and a tombstone does not erase all earlier messages.
+    """
+    sent = messages.dropna(subset="msg_key").groupBy("msg_key", "partition_no").count()
+    total = F.sum("count")
+    return (
+        sent.groupBy("msg_key")
+        .agg(F.count("*").alias("partitions"), total.alias("messages"), (total - F.max("count")).alias("strays"))
+        .where("partitions > 1")
+    )
+
+
+def verify_archive(archive: DataFrame, live: DataFrame) -> DataFrame:
+    """Checks an export against its topic, per partition, before the broker is allowed to drop messages.
+
+    `archived` counts the export's positions and `repeats` its surplus copies. Each live message up
+    to the export's last offset is `confirmed`, `altered` or `missing`. All live messages below the
+    offset `keep_from` are confirmed. Only positions and digests are shuffled, never values.
+    """
+    # The hash passes over nulls, so it is told which of the two was null.
+    digest = F.xxhash64("msg_ts", "msg_key", F.isnull("msg_key"), "msg_value")
+    one_per_partition = archive.groupBy("partition_no").agg(F.max("msg_offset").alias("last_offset"))
+    overlap = live.join(F.broadcast(one_per_partition), "partition_no").where("msg_offset <= last_offset")
+    positions = (
+        archive.select(*POSITION, digest.alias("exported"))
+        .unionByName(overlap.select(*POSITION, digest.alias("sent")), allowMissingColumns=True)
+        .groupBy(*POSITION)
+        .agg(F.count("exported").alias("copies"), F.max("exported").alias("exported"), F.max("sent").alias("sent"))
+    )
+    exported, sent = F.col("exported"), F.col("sent")
+    first_unconfirmed = F.min(F.when(sent.isNotNull() & ~sent.eqNullSafe(exported), F.col("msg_offset")))
+    return positions.groupBy("partition_no").agg(
+        F.count(exported).alias("archived"),
+        (F.sum("copies") - F.count(exported)).alias("repeats"),
+        F.count_if(sent == exported).alias("confirmed"),
+        F.count_if(sent != exported).alias("altered"),
+        F.count_if(exported.isNull()).alias("missing"),
+        F.coalesce(first_unconfirmed, F.max("msg_offset") + 1).alias("keep_from"),
+    )

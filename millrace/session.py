@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.folders import Folder
+
 _CHANGING_SETTINGS = threading.RLock()
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the settings that suit the jobs best. Their results are the same in any session."""
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        # Unlike the legacy encoding, this one has statistics by which time filters skip data.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Noting the Python line behind each expression takes several calls into the JVM.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str], keep_choices: bool = False) -> Iterator[None]:
     """Apply SQL settings inside the block and give the caller's session back as it was.
@@ -49,13 +66,20 @@ def task_count(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's size limit for a broadcast, in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table read straight from files is, by their size, within the broadcast limit."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= broadcast_limit(table.sparkSession)
+    """Whether a table read straight from files is, by their size, within the broadcast limit.
+
+    A table without files has no known size and does not fit.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = broadcast_limit(spark)
+    running_totals = accumulate(Folder(spark, unquote(path)).size() for path in files)
+    return bool(files) and all(total <= limit for total in running_totals)
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -25,6 +25,7 @@ if TYPE_CHECKING:
 _LEAST_SPLIT_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 256 << 10
 _LEAST_SEGMENT_MESSAGES = 5_000
+_BATCH_BYTES_PER_TASK = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class FileTopic(Topic):
 
     `max_files` bounds a batch by whole files and costs nothing. `batch_limit` bounds it by
     messages, for which the stream first copies them into segments beside its checkpoint.
+
+    Without either, a large backlog is still cut into batches that suit the size of the cluster, so
+    that a restart does not begin again from nothing. Jobs that depend on order are exempt, since
+    the files of one export may have been written in any order.
     """
 
     path: str
@@ -42,6 +47,8 @@ class FileTopic(Topic):
         reader = run.spark.readStream.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", not self.fail_on_loss)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
+        elif not (self.offset_order or self.log_order or self.batch_limit):
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * task_count(run.spark))
         folder = Folder(run.spark, self.path)
         # The file source refuses a single file, but takes a pattern that matches just that file.
         messages = reader.parquet(f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else folder.path)

@@ -21,11 +21,13 @@ class Topic(ABC):
     Attributes:
         batch_limit: The most messages that one batch of a stream may take; no limit if None.
         fail_on_loss: Whether a stream fails when messages vanish before it has read them.
+        offset_order: Whether batches must follow each other in offset within each partition.
         log_order: Whether batches must follow each other in message time across all partitions.
     """
 
     batch_limit: int | None = None
     fail_on_loss: bool = True
+    offset_order: bool = False
     log_order: bool = False
 
     def __post_init__(self) -> None:

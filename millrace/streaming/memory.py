@@ -25,11 +25,13 @@ def each_batch_with_memory(
     rule: MergeRule,
     remember: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    initial: DataFrame | None = None,
 ) -> None:
     """Start a stream that calls `handle(new, earlier, batch)` for each batch.
 
     `new` is the batch after `condense`, cached. `earlier` is `remember(new)` of all batches before
     it. It may still hold several rows per key, so narrow it down first and then merge it by `rule`.
+    `initial` rows are handled like a batch, once, before the stream's first.
 
     The memory is written last. A replayed batch therefore either finds it as it was the first
     time, or finds itself in it and is skipped.
@@ -42,7 +44,14 @@ def each_batch_with_memory(
             return
         with cached(condense(batch_rows)) as new:
             notes = remember(new)
-            handle(new, memory.parts.read() if memory.parts.exists() else notes.limit(0), batch)
+            earlier = notes.limit(0)
+            if memory.parts.exists():
+                earlier = memory.parts.read()
+                # Once Spark knows the size of the cache, it joins a small batch to the memory without shuffling that.
+                new.count()
+            handle(new, earlier, batch)
             memory.upsert(notes, rule, batch)
 
+    if initial is not None:
+        step(initial, Batch("initial"))
     run.each_batch(rows, step, name)

@@ -49,6 +49,14 @@ def test_the_examples_pass_the_check(capsys):
     assert "level:decimal(9,2)" in capsys.readouterr().out
 
 
+def test_drafting_fields_and_previewing_an_edit(tmp_path, capsys):
+    source = deliver(tmp_path / "device_changes.parquet", in_order(change(None, {"id": "P1", "battery_voltage": "12"})))
+    assert command("draft", source.path) == 0
+    assert "{name: battery_voltage, from_type: string, to_type: double}" in capsys.readouterr().out
+    assert command("preview", EXAMPLES / "devices.yaml", EXAMPLES / "devices_lenient.yaml", "--exports", tmp_path) == 0
+    assert capsys.readouterr().out.split()[-5:] == ["battery_voltage", "0", "0", "0", "1"]
+
+
 def test_a_query_writes_its_result(spark, small_fleet, tmp_path):
     assert command("query", "partition_summary", "--exports", small_fleet, "--output", tmp_path / "summary") == 0
     assert spark.read.parquet(str(tmp_path / "summary")).select("source").distinct().count() == 6

@@ -6,11 +6,26 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from millrace.jobs import alerts, fault_risk, joins, loads, maintenance, quarantine, relays, replication, upserts
+from millrace import fleet
+from millrace.jobs import (
+    alerts,
+    fault_risk,
+    history,
+    joins,
+    loads,
+    maintenance,
+    quarantine,
+    relays,
+    replication,
+    upserts,
+)
 from millrace.operators.merging import MergeRule
+from millrace.reports.topics import keys_across_partitions, verify_archive
 from millrace.session import local_rows
 from millrace.sinks import Batch, KeyedTable, ParquetSink, Table
+from millrace.sources import FileTopic, files
 from millrace.streaming import Run, StreamFailed
+from tests.expected import assert_matches_sql
 from tests.topics import as_frame, at, change, deliver, in_order, listing, message, rows_of
 
 PRESS = {"device_name": "Press 4", "manufacturer": "Aldrin", "model": "P-4", "description": "Old", "location": "Hall"}
@@ -165,6 +180,33 @@ def test_renames_deletes_and_returns_are_merged_into_a_snapshot(run_job, spark,
     assert rows_of(keyed.read(), "id", "model") == [("kept", "old"), ("new", "P-5"), ("returns", None)]
 
 
+def test_net_changes_take_a_snapshot_where_the_whole_topic_does(run_job, spark, small_fleet, tmp_path, table, keyed):
+    snapshot = spark.read.parquet(f"{small_fleet}/device_snapshot.parquet")
+    history.publish_net_changes(spark, snapshot, FileTopic(f"{small_fleet}/device_changes.parquet"), table())
+    records = rows_of(table().read())
+    assert len(dict(records)) == len(records)
+
+    source = deliver(tmp_path / "in", in_order(*dict(records).values()))
+    run_job(replication.merge_changes_into_snapshot, snapshot, source, keyed)
+    assert_matches_sql(keyed.read(), "merge_changes_into_snapshot", small_fleet)
+
+
+def test_a_huge_voltage_that_is_replaced_leaves_no_trace_in_the_rollup(run_job, spark, tmp_path, table):
+    no_devices = fleet.device_images(as_frame(spark, []))
+    for first, voltages in ((0, {"P1": 1e300, "P2": 12.0, "P3": "NaN"}), (3, {"P1": 11.0})):
+        changes = in_order(*(change(None, {"id": i, "battery_voltage": v}) for i, v in voltages.items()), first=first)
+        run_job(replication.fleet_rollup, no_devices, deliver(tmp_path / "in", changes), table())
+    assert set(rows_of(table().read(), "devices", "mean_voltage")) == {(3, 11.5)}
+
+
+def test_a_large_backlog_of_files_is_cut_into_batches(run_job, tmp_path, sink, monkeypatch):
+    monkeypatch.setattr(files, "_BATCH_BYTES_PER_TASK", 1)
+    for offset in range(3):
+        source = deliver(tmp_path / "in", in_order("text", first=offset))
+    [ended] = run_job(relays.relay_topic, source, sink).reports
+    assert (ended.last_batch, sink.read().count()) == (2, 3)
+
+
 def test_only_the_same_bytes_are_a_resend(run_job, tmp_path, keyed):
     sent = [(None, "{}"), (b"", "{}"), (b"", "{ }"), (b" ", "{}"), (b"", " {}"), (None, "{}"), (b"", "{}")]
     source = deliver(tmp_path / "in", [message(value, n, at(n), n % 2, key) for n, (key, value) in enumerate(sent)])
@@ -221,12 +263,31 @@ def test_recovery_moves_what_it_can_and_only_once(run_job, tmp_path, table):
 
 def test_a_backfill_prefers_the_archive_fills_its_gaps_and_can_be_repeated(run_job, tmp_path, table):
     exported = [message(report("old"), 0), message(report("old"), 0), message("broken", 1), message(report("old"), 3)]
-    topics = deliver(tmp_path / "archive", exported), deliver(tmp_path / "live", in_order(*[report("new")] * 4, first=1))
+    live = in_order(*[report("new")] * 4, first=1)
+    topics = deliver(tmp_path / "archive", exported), deliver(tmp_path / "live", live)
     for _ in range(2):
         run_job(maintenance.backfill_status_from_archive, *topics, table())
     assert rows_of(table().read(), "msg_offset", "origin") == [(0, "archive"), (2, "live"), (3, "archive"), (4, "live")]
 
 
+def test_an_archive_is_trusted_only_up_to_its_first_fault(spark):
+    live = [message("sent", n, partition=p) for p in range(4) for n in range(2, 6)]
+    complete = [message("sent", n) for n in (1, 2, 2, 3)]
+    with_gap = [message("sent", n, partition=1) for n in (2, 4)]
+    swapped = [message(None, 2, partition=2, key="sent"), message("sent", 3, partition=2)]
+    assert rows_of(verify_archive(as_frame(spark, complete + with_gap + swapped), as_frame(spark, live))) == [
+        (0, 3, 1, 2, 0, 0, 4),
+        (1, 2, 0, 2, 0, 1, 3),
+        (2, 2, 0, 1, 1, 0, 2),
+    ]
+
+
+def test_strays_are_a_keys_messages_outside_its_busiest_partition(spark):
+    sent = [("a", 0), ("a", 0), ("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 0), (None, 1)]
+    messages = as_frame(spark, [message("text", n, partition=p, key=key) for n, (key, p) in enumerate(sent)])
+    assert rows_of(keys_across_partitions(messages)) == [(b"a", 3, 4, 2)]
+
+
 def test_reloading_a_day_leaves_the_files_of_other_days_alone(run_job, spark, tmp_path, table):
     sent = [message({"signal_dbm": -n}, n, at(hour)) for n, hour in enumerate((23.9, 24, 47.9, 48))]
     source = deliver(tmp_path / "in", sent)

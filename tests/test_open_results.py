@@ -25,6 +25,7 @@ TESTED_HERE = {
     "supervise_running_jobs",
     "throttled_catch_up",
 }
+TESTED_WITH_SETTINGS_TOOLS = {"infer_topic_fields"}
 
 
 @pytest.fixture
@@ -41,8 +42,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_every_query_has_a_statement_or_a_test_here():
-    assert set(QUERIES) - set(sql.names()) == TESTED_HERE
+def test_every_query_has_a_statement_or_a_test_of_its_own():
+    assert set(QUERIES) - set(sql.names()) == TESTED_HERE | TESTED_WITH_SETTINGS_TOOLS
 
 
 def test_arrival_delay_percentiles(result, larger_fleet):
