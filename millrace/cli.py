@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import re
 import sys
 from collections.abc import Callable, Mapping, Sequence
@@ -27,6 +28,8 @@ _TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     spark = session_builder(f"millrace {options.command}").config("spark.ui.enabled", options.web_ui).getOrCreate()
     try:
         return options.action(spark, options) or 0

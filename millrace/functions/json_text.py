@@ -77,6 +77,17 @@ def array_objects(text: str) -> str:
     return f"if({json_kind(text)} = 'array' AND {is_json(text)}, {objects}, NULL)"
 
 
+def distinct_entries(members: str) -> str:
+    """The `key` and `value` of each member of an object that was parsed as a map.
+
+    The parser keeps every occurrence of a repeated name; only the last one is returned.
+    """
+    names, entries = f"map_keys({members})", f"map_entries({members})"
+    is_last = f"array_position(reverse({names}), _entry.key) = size({members}) - _index"
+    all_differ = f"size(array_distinct({names})) = size({members})"
+    return f"if({all_differ}, {entries}, filter({entries}, (_entry, _index) -> {is_last}))"
+
+
 def json_kind(text: str) -> str:
     """'object', 'array', 'string', 'boolean', 'null' or 'number' for valid JSON; SQL null is 'null'."""
     first = rf"substring(trim(LEADING ' \t\r\n' FROM coalesce({text}, 'null')), 1, 1)"
@@ -93,6 +104,11 @@ def mark_strings(text: str) -> str:
     return f"regexp_replace({text}, {sql_string(_STRING_CONTENT)}, {sql_string(marked)})"
 
 
+def unmarked(content: str) -> str:
+    """A member name or string value of marked JSON as it was before marking."""
+    return f"substring({content}, {1 + len(STRING_MARK)})"
+
+
 def marked_member(marked_object: str, name: str) -> str:
     """The marked text of one member of a marked, valid JSON object."""
     field = STRING_MARK + name

@@ -14,7 +14,8 @@ def sql_name(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text as a SQL literal. Spark would fill in `${name}` even inside one, so that is escaped too."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def sql_struct(members: Mapping[str, str]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from millrace.operators.merging import DELETED, VERSION, MergeRule, versioned
 from millrace.operators.records import to_json_records
 from millrace.operators.timeline import Timeline, greatest_before, last_before
 from millrace.schema import Leaf, column_names
-from millrace.sinks import Batch, BatchSink, KeyedTable, Table
+from millrace.sinks import Batch, BatchSink, KeyedTable
 from millrace.sources import Topic
 from millrace.streaming import Run
 from millrace.streaming.memory import each_batch_with_memory
@@ -115,10 +116,10 @@ def silent_device_alerts(run: Run, source: Topic, target: KeyedTable, silence: t
         return gaps.where(micros_between("last_seen", F.coalesce("back_at", clock)) > micros(silence))
 
     def check(heard: DataFrame, earlier: DataFrame, batch: Batch) -> None:
-        clock_before = _instant(earlier, F.max("last_heard"))
-        clock = F.greatest(clock_before, _instant(heard, F.max("last_heard")))
+        [clock_before] = _instants(earlier, "max(last_heard)")
+        clock = F.greatest(clock_before, *_instants(heard, "max(last_heard)"))
         heard = heard.dropna(subset="id")
-        fell_due = earlier.where(shifted("last_heard", silence).between(clock_before, clock))
+        fell_due = earlier.where(F.col("last_heard").between(shifted(clock_before, -silence), shifted(clock, -silence)))
         earlier = earlier.join(heard.unionByName(fell_due).select("id").distinct(), "id", "left_semi")
         old, new = silences(earlier, clock_before), silences(earlier.unionByName(heard), clock)
         withdrawn = old.join(new, ["device_id", "last_seen"], "left_anti").withColumn(DELETED, F.lit(True))
@@ -139,36 +140,30 @@ def announcements_without_status(
     straggling report could still answer it. No pairs are formed: the time allowed spans two
     periods, so the last report of the one and the first report of the next decide.
     """
-    waiting = Table(run.spark, run.folder("announced").path)
-
-    def check(rows: DataFrame, earlier: DataFrame, batch: Batch) -> None:
-        heard, announced = reports_in(rows), rows.dropna(subset="deadline").select(*alert_columns)
-        clock_before = _instant(earlier, F.max("last_heard"))
-        clock = F.greatest(clock_before, _instant(heard, F.max("last_heard")))
-        open_cases = announced
-        if waiting.exists():
-            settled_before = F.least(clock_before, _instant(heard, F.min("first_heard")))
-            unsettled = waiting.read().where(clock_before.isNull() | (F.col("deadline") >= settled_before))
-            open_cases = announced.unionByName(unsettled)
-        due = open_cases.where(F.col("deadline") < clock)
-        verdicts = _with_answer(due, earlier.unionByName(heard), within).withColumnRenamed("answered", DELETED)
+
+    def check(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
+        [clock_before] = _instants(earlier, "max(last_heard)")
+        first, last, first_announced = _instants(new, "min(first_heard)", "max(last_heard)", "min(announced_at)")
+        # Only the part of the memory that this batch can bear on is read.
+        settled_before = F.least(clock_before, first)
+        unsettled = earlier.where(clock_before.isNull() | (F.col("deadline") >= settled_before))
+        recent = earlier.where(F.col("last_heard") >= F.least(shifted(settled_before, -within), first_announced))
+
+        due = new.unionByName(unsettled).where(F.col("deadline") < F.greatest(clock_before, last))
+        heard = new.unionByName(recent).dropna(subset="period")
+        verdicts = _with_answer(due.select(*announced.columns), heard, within).withColumnRenamed("answered", DELETED)
         # An answered announcement needs a word only if it may have been reported before.
         _revise(target, verdicts.where(~F.col(DELETED) | (F.col("deadline") < clock_before)), ITEM_POSITION, batch)
-        waiting.append(announced, batch)
-
-    def reports_in(rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset="period").select(*_HEARD.keys, *_HEARD.totals)
 
     _hold_period(run, "unanswered", within)
     announced = fleet.announcements(run.read(lists), "id", "location").dropna(subset="id")
     deadline = shifted("msg_ts", within).alias("deadline")
     announced = announced.select(*ITEM_POSITION, "id", "location", F.col("msg_ts").alias("announced_at"), deadline)
-    alert_columns = announced.columns
-    heard = _heard(fleet.status_reports(run.read(status), "device_id", keep_unreadable=True), within)
-    rows = announced.unionByName(heard, allowMissingColumns=True)
+    reported = _heard(fleet.status_reports(run.read(status), "device_id", keep_unreadable=True), within)
     # Reports have no position here, so they merge per device and period while announcements stay apart.
-    condense = MergeRule([*alert_columns, "period"], totals=_HEARD.totals).merge
-    each_batch_with_memory(run, rows, check, "unanswered", rule=_HEARD, remember=reports_in, condense=condense)
+    rule = MergeRule([*announced.columns, "period"], totals=_HEARD.totals)
+    rows = announced.unionByName(reported, allowMissingColumns=True)
+    each_batch_with_memory(run, rows, check, "unanswered", rule=rule, condense=rule.merge)
 
 
 def _with_answer(announced: DataFrame, heard: DataFrame, within: timedelta) -> DataFrame:
@@ -201,12 +196,13 @@ def _hold_period(run: Run, name: str, period: timedelta) -> None:
         raise ValueError("this checkpoint remembers reports by another length of time; start a new one to change it")
 
 
-def _instant(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregated instant as a literal, which later filters can push into their scans."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("long"))
+def _instants(rows: DataFrame, *aggregates: str) -> list[Column]:
+    """Aggregated instants as literals, which later filters can push into their scans."""
+    found = rows.selectExpr(*(f"unix_micros({aggregate})" for aggregate in aggregates)).first()
+    return [F.timestamp_micros(F.lit(value).cast("long")) for value in found]
 
 
-def _revise(target: KeyedTable, changes: DataFrame, keys: list[str] | tuple[str, ...], batch: Batch) -> None:
+def _revise(target: KeyedTable, changes: DataFrame, keys: Sequence[str], batch: Batch) -> None:
     """Set or delete alerts; what a later batch says about one replaces what earlier ones said."""
     rows = changes.withColumn(VERSION, F.lit(batch.number).cast("long"))
     target.upsert(rows, MergeRule.replacing(rows, keys), batch)

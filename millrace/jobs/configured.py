@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -18,6 +21,8 @@ from millrace.sinks import DorisTable, KeyedTable, ParquetSink
 from millrace.sources import FileTopic, KafkaTopic, Topic
 from millrace.streaming import Run, StreamFailed
 
+logger = logging.getLogger(__name__)
+
 Target = DorisTable | KeyedTable | ParquetSink
 
 
@@ -43,7 +48,7 @@ class Site:
             return FileTopic(f"{self.exports}/{folder_name(source.topic)}.parquet", **limits)
         if not source.servers:
             raise SettingsError("source lacks bootstrapServers")
-        return KafkaTopic(_from_environment(source.servers), source.topic, **limits)
+        return KafkaTopic(_from_environment(source.servers), source.topic, _options(source.options), **limits)
 
     def target(self, spark: SparkSession, sink: SinkSettings, job: str = "") -> Target:
         """The sink's table. In a warehouse, each named `job` has a folder of its own."""
@@ -53,7 +58,7 @@ class Site:
         if not sink.frontends:
             raise SettingsError("sink lacks feNodes")
         user, password = _from_environment(sink.user), _from_environment(sink.password)
-        return DorisTable(_from_environment(sink.frontends), sink.table, user, password)
+        return DorisTable(_from_environment(sink.frontends), sink.table, user, password, _options(sink.options))
 
 
 @dataclass(frozen=True)
@@ -113,24 +118,33 @@ def run_many_settings(
             outcomes[name] = JobOutcome(name, "rejected", str(error))
 
     runs = {name: Run(spark, f"{checkpoint}/{folder_name(name)}", **run_options) for name in jobs}
-    try:
+
+    def watch(name: str) -> JobOutcome:
+        try:
+            runs[name].wait()
+        except StreamFailed as failure:
+            return JobOutcome(name, "failed", failure.first.problem)
+        return JobOutcome(name, "loaded", job=jobs[name])
+
+    # Each job has a watcher of its own, so that its failure is logged at once even if the others never end.
+    with ThreadPoolExecutor(max(1, len(runs))) as watchers, ExitStack() as cleanup:
         for name, run in runs.items():
+            cleanup.callback(run.stop)
             try:
                 jobs[name].start(run)
             except (PySparkException, SettingsError, StreamFailed) as error:
                 outcomes[name] = JobOutcome(name, "failed", str(error).strip().splitlines()[0])
-        for name in [name for name in runs if name not in outcomes]:
-            try:
-                runs[name].wait()
-                outcomes[name] = JobOutcome(name, "loaded", job=jobs[name])
-            except StreamFailed as failure:
-                outcomes[name] = JobOutcome(name, "failed", failure.first.problem)
-    finally:
-        for run in runs.values():
-            run.stop()
+        for done in outcomes.values():
+            logger.warning("job %s did not start: %s", done.name, done.problem)
+        started = [name for name in runs if name not in outcomes]
+        outcomes.update(zip(started, watchers.map(watch, started), strict=True))
     return [outcomes[name] for name in texts]
 
 
+def _options(options: Mapping[str, str]) -> dict[str, str]:
+    return {name: _from_environment(value) for name, value in options.items()}
+
+
 def _from_environment(text: str) -> str:
     """Fill in `${NAME}`, so that credentials need not be written into settings files."""
 

@@ -125,19 +125,21 @@ def join_status_within(
     # With the period in the key, a row is compared with its neighbours in time, not with a whole backlog.
     period = max(within, HOUR)
     reach = F.sequence(period_no("announced_at", period), period_no(shifted("announced_at", within), period))
-    announced = _announcements(run, lists).withWatermark("announced_at", delay).withColumn("period", F.explode(reach))
-    reported = bundled(_reports(run, status).withColumn("period", period_no("reported_at", period)), ["id", "period"])
+    keys = ["id", LANE, "period"]
+    announced = _announcements(run, lists, lanes).withColumn("period", F.explode(reach))
+    reported = _reports(run, status, lanes).withColumn("period", period_no("reported_at", period))
     # A bundle goes by its last report, which is less than a period after any other.
-    reported = reported.withColumn("reported_at", F.array_max(f"{BUNDLE}.reported_at"))
-    reported = reported.withWatermark("reported_at", delay)
+    bundles = bundled(reported.drop(*_STATUS_POSITION), keys)
+    bundles = bundles.withColumn("reported_at", F.array_max(f"{BUNDLE}.reported_at"))
 
     def reported_within(span: timedelta) -> Column:
         return F.col("reported_at").between(F.col("announced_at"), F.col("announced_at") + F.lit(span))
 
     # Spark derives what it may forget from this form of the condition; in UTC every day has 24 hours.
     with session_settings(run.spark, {"spark.sql.session.timeZone": "UTC"}):
-        near = _join(announced, reported, lanes, "period").where(reported_within(within + period))
-        pairs = unbundled(near.drop("reported_at")).where(reported_within(within))
+        joined = announced.withWatermark("announced_at", delay).join(bundles.withWatermark("reported_at", delay), keys)
+        near = joined.where(reported_within(within + period)).drop("reported_at")
+        pairs = unbundled(near).where(reported_within(within))
     # A batch without messages could emit no pairs; forgetting can wait for the next one that has some.
     with session_settings(run.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}, keep_choices=True):
         run.append(pairs.select(*PAIR_COLUMNS, "announced_at", "reported_at"), target, "timely-pairs")
@@ -163,17 +165,12 @@ def _pairs(
 ) -> DataFrame:
     """The stream of all pairs. The join holds the positions of both sides only if the pairs are to be `located`."""
     lanes = _lanes(run, lists, status, least_lanes)
-    announced = _announcements(run, lists.having(batch_limit=list_limit))
-    reported = _reports(run, status).select("id", "timestamp", "status", *(_STATUS_POSITION if located else ()))
-    pairs = unbundled(_join(announced, bundled(reported, ["id"]), lanes))
+    announced = _announcements(run, lists.having(batch_limit=list_limit), lanes)
+    reported = _reports(run, status, lanes).drop("reported_at", *(() if located else _STATUS_POSITION))
+    pairs = unbundled(announced.join(bundled(reported, ["id", LANE]), ["id", LANE]))
     return pairs.select(*(_LIST_POSITION + _STATUS_POSITION if located else ()), *PAIR_COLUMNS)
 
 
-def _join(announced: DataFrame, bundles: DataFrame, lanes: Lanes, *more_keys: str) -> DataFrame:
-    left, right = lanes.left(announced, "id", _LIST_POSITION), lanes.right(bundles, "id", [BUNDLE])
-    return left.join(right, ["id", LANE, *more_keys])
-
-
 def _lanes(run: Run, lists: Topic, status: Topic, least_lanes: int) -> Lanes:
     """Stored rows wait in the lanes that they were given, so the first run's choice holds for good."""
 
@@ -185,15 +182,15 @@ def _lanes(run: Run, lists: Topic, status: Topic, least_lanes: int) -> Lanes:
     return Lanes(**run.decide_once("lanes", census))
 
 
-def _announcements(run: Run, lists: Topic) -> DataFrame:
+def _announcements(run: Run, lists: Topic, lanes: Lanes) -> DataFrame:
     rows = fleet.announcements(run.read(lists)).withColumnsRenamed(_LIST_ORIGIN)
     rows = rows.select(*fleet.ANNOUNCEMENT.columns, *_LIST_POSITION, "announced_at")
     run.show(rows, "announcements")
-    return rows
+    return lanes.left(rows, "id", _LIST_POSITION)
 
 
-def _reports(run: Run, status: Topic) -> DataFrame:
+def _reports(run: Run, status: Topic, lanes: Lanes) -> DataFrame:
     rows = fleet.status_reports(run.read(status)).withColumnsRenamed({**_STATUS_ORIGIN, "device_id": "id"})
     rows = rows.select("id", "timestamp", "status", *_STATUS_POSITION, "reported_at")
     run.show(rows, "status-reports")
-    return rows.dropna(subset="id")
+    return lanes.right(rows.dropna(subset="id"), "id", _STATUS_POSITION)

@@ -64,18 +64,21 @@ def reload_one_day(
 
 
 def compact_table(table: Table, file_bytes: int = 128 << 20) -> None:
-    """Rewrite the days of a table that have more files than their size calls for, in one atomic step.
+    """Merge each day's small files into files of about `file_bytes`, in one atomic step.
 
-    A load may go on meanwhile: what it adds is left for the next compaction.
+    Folders whose files already average half that size are not rewritten. A load may go on
+    meanwhile: what it adds is left for the next compaction.
     """
     crowded: list[str] = []
     # Each new file gets a task of its own: for each day, its first task and its number of tasks.
     tasks_by_day: dict[str, list[int]] = {}
     tasks = 0
     for day, folders in table.partitions().items():
-        needed = max(1, math.ceil(sum(map(table.files.size, folders)) / file_bytes))
-        if needed < table.file_count(folders):
-            crowded += folders
+        sizes = {folder: table.files.size(folder) for folder in folders}
+        small = [folder for folder in folders if 2 * sizes[folder] < file_bytes * table.file_count([folder])]
+        needed = max(1, math.ceil(sum(sizes[folder] for folder in small) / file_bytes))
+        if needed < table.file_count(small):
+            crowded += small
             tasks_by_day[day] = [tasks, needed]
             tasks += needed
     if not crowded:

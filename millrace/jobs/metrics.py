@@ -41,7 +41,7 @@ def topic_throughput_hourly(run: Run, sources: Mapping[str, Topic], target: Keye
         counters = (f"if(minute = {minute}, messages, 0) AS {name}" for minute, name in enumerate(minutes))
         target.upsert(by_minute.selectExpr(*rule.keys, *figures, *counters), rule, batch)
 
-    sizes = with_source({name: run.read(topic) for name, topic in sources.items()}).select(
+    sizes = with_source({name: run.read(topic.having(as_stored=True)) for name, topic in sources.items()}).select(
         "source",
         period_start("msg_ts", HOUR).alias("hour_start"),
         F.pmod(period_no("msg_ts", MINUTE), F.lit(60)).alias("minute"),

@@ -21,7 +21,7 @@ _RAW_RECORD = ("msg_key AS key", "msg_value AS value")
 
 def relay_topic(run: Run, source: Topic, target: StreamSink) -> None:
     """Copy every message's key and value to another topic, byte for byte."""
-    run.append(run.read(source).selectExpr(*_RAW_RECORD), target, "relay")
+    run.append(run.read(source.having(as_stored=True)).selectExpr(*_RAW_RECORD), target, "relay")
 
 
 def split_batches_to_topic(run: Run, source: Topic, target: StreamSink) -> None:

@@ -1,4 +1,4 @@
-"""Joins that spread their hot keys over several tasks.
+"""Salted joins, which spread their hot keys over several tasks.
 
 Adaptive execution cannot split a key in a stateful stream join. Here each hot key gets a grid of
 lanes instead: a left row picks one line of the grid and is copied along it, a right row picks one
@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.literals import value_for
+from millrace.functions.literals import sql_string
 from millrace.session import fits_broadcast, task_count
 
 LANE = "_lane"
@@ -53,22 +53,31 @@ class Lanes:
         return cls({name: split for name, split in parts.items() if split != (1, least)}, least)
 
     def left(self, rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
-        """Add `LANE` to the left side; `identity` names columns that tell its rows apart."""
+        """Add `LANE` to the left side; `identity` names columns that tell its rows apart.
+
+        A row's lanes follow from its own values, so a task that is run again sends it the same way.
+        """
         lines, columns = self._grid(key)
-        first = F.pmod(F.hash(*identity), lines) * columns
-        return rows.withColumn(LANE, F.explode(F.sequence(first, first + columns - 1)))
+        first = f"pmod(hash({', '.join(identity)}), {lines}) * {columns}"
+        return rows.selectExpr("*", f"explode(sequence({first}, {first} + {columns} - 1)) AS {LANE}")
 
     def right(self, rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
         """Add `LANE` to the right side. Rows with a null key match nothing and may go anywhere."""
         lines, columns = self._grid(key)
-        scatter = F.hash(*identity)
-        first = F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, columns))
-        return rows.withColumn(LANE, F.explode(F.sequence(first, first + (lines - 1) * columns, columns)))
-
-    def _grid(self, key: str) -> tuple[Column, Column]:
-        def parts(side: int, usual: int) -> Column:
-            by_key = {name: split[side] for name, split in self.hot.items()}
-            return F.when(F.col(key).isin(*by_key), value_for(by_key, F.col(key), "map<string, int>")).otherwise(usual)
+        scatter = f"hash({', '.join(identity)})"
+        first = f"if({key} IS NULL, {scatter}, pmod({scatter}, {columns}))"
+        last = f"{first} + ({lines} - 1) * {columns}"
+        return rows.selectExpr("*", f"explode(sequence({first}, {last}, {columns})) AS {LANE}")
+
+    def _grid(self, key: str) -> tuple[str, str]:
+        """SQL for the number of lines and of columns in a key's grid."""
+
+        def parts(side: int, usual: int) -> str:
+            unusual = {sql_string(name): split[side] for name, split in self.hot.items() if split[side] != usual}
+            if not unusual:
+                return str(usual)
+            by_key = ", ".join(f"{name}, {count}" for name, count in unusual.items())
+            return f"if({key} IN ({', '.join(unusual)}), map({by_key})[{key}], {usual})"
 
         return parts(0, 1), parts(1, self.least)
 

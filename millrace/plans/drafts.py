@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.conversions import as_date, as_number, as_time, matches
-from millrace.functions.json_text import STRING_MARK, is_json, json_kind, mark_strings
+from millrace.functions.json_text import distinct_entries, is_json, json_kind, mark_strings, unmarked
 from millrace.operators.envelopes import VALUE_TEXT
 from millrace.session import materialize
 
@@ -90,7 +90,6 @@ def _member_forms(messages: DataFrame) -> DataFrame:
 
 def _members(objects: DataFrame) -> DataFrame:
     """One row per member of marked objects; only objects and arrays keep their `text`."""
-    unmarked_from = 1 + len(STRING_MARK)
     # Shorter numbers are as likely to be counters as to be epoch seconds.
     is_time = f"({matches('content', '[0-9]{13}')} OR contains(content, '-')) AND {as_time('content')} IS NOT NULL"
     form = f"""CASE
@@ -101,17 +100,14 @@ def _members(objects: DataFrame) -> DataFrame:
         WHEN {as_number("content")} IS NOT NULL THEN 'quoted number'
         ELSE 'text'
     END"""
-    # The parser keeps every occurrence of a repeated name; searching backwards finds the one that counts.
-    member = "struct(name AS name, element_at(texts, CAST(array_position(names, name) AS INT)) AS text)"
     return (
         objects.selectExpr("path", "from_json(text, 'map<string, string>') AS members")
-        .selectExpr("path", "reverse(map_keys(members)) AS names", "reverse(map_values(members)) AS texts")
-        .selectExpr("path", f"inline(transform(array_distinct(names), name -> {member}))")
-        .withColumn("kind", F.expr(json_kind("text")))
-        .withColumn("content", F.expr(f"if(kind = 'string', substring(text, {unmarked_from}), text)"))
+        .selectExpr("path", f"inline({distinct_entries('members')})")
+        .withColumn("kind", F.expr(json_kind("value")))
+        .withColumn("content", F.expr(f"if(kind = 'string', {unmarked('value')}, value)"))
         .selectExpr(
-            f"array_append(path, substring(name, {unmarked_from})) AS path",
+            f"array_append(path, {unmarked('key')}) AS path",
             f"{form} AS form",
-            "if(kind IN ('object', 'array'), text, NULL) AS text",
+            "if(kind IN ('object', 'array'), value, NULL) AS text",
         )
     )

@@ -44,6 +44,7 @@ class SourceSettings:
     servers: str = ""
     batch_limit: int | None = None
     fail_on_loss: bool = True
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,7 @@ class SinkSettings:
     frontends: str = ""
     user: str = field(default="", repr=False)
     password: str = field(default="", repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,12 @@ class JobSettings:
 
 
 def load_settings(path: str | Path) -> JobSettings:
+    """`parse_settings` for a local file."""
     return parse_settings(Path(path).read_text(encoding="utf-8"))
 
 
 def parse_settings(text: str) -> JobSettings:
+    """Read YAML text, or raise `SettingsError`. Whether the steps fit together is left to `check_steps`."""
     root = _Section(_read_yaml(text), "settings")
     source, process, sink = root.section("source"), root.section("process"), root.section("sink")
     batch_limit = source.typed("maxOffsetsPerTrigger", int, None)
@@ -82,6 +86,7 @@ def parse_settings(text: str) -> JobSettings:
             servers=",".join(source.texts("bootstrapServers")),
             batch_limit=batch_limit,
             fail_on_loss=source.typed("failOnDataLoss", bool, True),
+            options=source.named_texts("options"),
         ),
         steps=tuple(_read_step(step) for step in process.sections("steps")),
         fields=_read_fields(process.sections("fields")),
@@ -91,6 +96,7 @@ def parse_settings(text: str) -> JobSettings:
             frontends=",".join(sink.texts("feNodes")),
             user=sink.text("user"),
             password=sink.text("password"),
+            options=sink.named_texts("options"),
         ),
         keep=process.texts("keep"),
     )
@@ -127,6 +133,11 @@ class _Section:
             raise SettingsError(f"{self.place}: {name} must be a single value")
         return "".join(self.texts(name))
 
+    def named_texts(self, name: str) -> dict[str, str]:
+        """An optional mapping of single values, such as the options of a connector."""
+        named = _Section(self.entries.get(name) or {}, f"{self.place}.{name}")
+        return {str(key): named.text(key) for key in named.entries}
+
     def required(self, name: str) -> str:
         if not self.text(name):
             raise SettingsError(f"{self.place} lacks a {name}")

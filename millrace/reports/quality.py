@@ -11,7 +11,14 @@ from pyspark.sql import types as T
 from millrace import fleet
 from millrace.functions.conversions import as_number, as_time, time_form
 from millrace.functions.instants import micros_between, utc_day
-from millrace.functions.json_text import STRING_MARK, has_only_plain_members, json_kind, mark_strings
+from millrace.functions.json_text import (
+    STRING_MARK,
+    distinct_entries,
+    has_only_plain_members,
+    json_kind,
+    mark_strings,
+    unmarked,
+)
 from millrace.functions.literals import exact_column, sql_name, sql_string
 from millrace.functions.measures import distinct_sketch
 from millrace.messages import ITEM_POSITION, POSITION, with_source
@@ -127,26 +134,20 @@ def _undeclared_members(messages: DataFrame, shape: fleet.Shape) -> DataFrame:
     Most messages have none. A first look at the names alone spares those the costlier look at types.
     """
     members = T.MapType(T.StringType(), T.StringType())
-
-    def undeclared(names: str, mark: str = "") -> str:
-        return f"array_except({names}, array({', '.join(sql_string(mark + leaf.name) for leaf in shape.leaves)}))"
-
+    declared = [leaf.name for leaf in shape.leaves]
     if shape.envelope == "flat":
-        messages = messages.where(f"NOT {has_only_plain_members(VALUE_TEXT, [leaf.name for leaf in shape.leaves])}")
+        messages = messages.where(f"NOT {has_only_plain_members(VALUE_TEXT, declared)}")
     schema, records = _records_of(shape, members)
-    drifting = with_document(messages, schema).where(
-        f"exists({records}, record -> array_size({undeclared('map_keys(record)')}) > 0)"
-    )
+    undeclared = f"array_except(map_keys(record), array({', '.join(map(sql_string, declared))}))"
+    drifting = with_document(messages, schema).where(f"exists({records}, record -> array_size({undeclared}) > 0)")
 
     schema, records = _records_of(shape, members, STRING_MARK)
-    value = "element_at(texts, CAST(array_position(names, name) AS INT))"
-    described = f"struct(substring(name, {1 + len(STRING_MARK)}) AS member, {json_kind(value)} AS json_type)"
     return (
         with_document(drifting.drop("document"), schema, mark_strings(VALUE_TEXT))
         .selectExpr("msg_ts", f"explode({records}) AS record")
-        # The parser keeps every occurrence of a repeated name; searching backwards finds the one that counts.
-        .selectExpr("msg_ts", "reverse(map_keys(record)) AS names", "reverse(map_values(record)) AS texts")
-        .selectExpr("msg_ts", f"inline(transform({undeclared('names', STRING_MARK)}, name -> {described}))")
+        .selectExpr("msg_ts", f"inline({distinct_entries('record')})")
+        .selectExpr("msg_ts", f"{unmarked('key')} AS member", f"{json_kind('value')} AS json_type")
+        .where(~F.col("member").isin(declared))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.operators.merging import MergeRule
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -28,6 +31,7 @@ class Batch:
 
     def skip(self, rows: DataFrame) -> None:
         """Pass over rows that a target already has. A stream must still compute them, which is what saves its state."""
+        logger.info("batch %d of %s was delivered before and is skipped", self.number, self.writer)
         if self.streamed:
             rows.write.format("noop").mode("append").save()
 

@@ -72,12 +72,14 @@ class Table(BatchSink):
         return Table(self.spark, self.files.path, column)
 
     def current(self) -> Commit:
+        """The newest commit. Numbers have no gaps, so a few probes find it however long the history is."""
         seen = self._seen
-        number = seen.number
-        if number < 0:
-            number = max((int(name.partition(".")[0]) for name in self._log.names()), default=-1)
-        while self._log.exists(_commit_name(number + 1)):
-            number += 1
+        number, stride = seen.number, 1
+        while stride:
+            if self._log.exists(_commit_name(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
         if number != seen.number:
             seen = self._seen = Commit(**json.loads(self._log.read_text(_commit_name(number))))
         return seen
@@ -150,7 +152,9 @@ class Table(BatchSink):
 
     def _write_files(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"{_WRITE}={uuid.uuid4()}"
-        rows.write.parquet(self.files.child(write), partitionBy=partition_by)
+        # The commit is what marks a write as complete.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(self.files.child(write), partitionBy=partition_by)
         return [f"{write}/{name}" for name in self.files.names(write)] if partition_by else [write]
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 import time
 import uuid
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,7 @@ _LEAST_SPLIT_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 256 << 10
 _LEAST_SEGMENT_MESSAGES = 5_000
 _BATCH_BYTES_PER_TASK = 512 << 20
+_LEAST_SAMPLED_FILES = 500
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class FileTopic(Topic):
         if self.batch_limit:
             return self._in_segments(run, messages)
         # A followed topic may grow without limit, so its size at the start says nothing about its batches.
-        return messages if run.follow else self._spread(messages)
+        return messages if run.follow or self.as_stored else self._spread(messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._spread(self.scan(spark))
@@ -63,6 +66,15 @@ class FileTopic(Topic):
     def scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(str(self.path))
 
+    def sample(self, spark: SparkSession, share: float) -> DataFrame:
+        """Sampling rows would read the whole topic, so of very many files only some are opened."""
+        files = sorted(self.scan(spark).inputFiles())
+        count = max(_LEAST_SAMPLED_FILES, math.ceil(share * len(files)))
+        if count >= len(files):
+            return super().sample(spark, share)
+        opened = spark.read.schema(MESSAGE_SCHEMA).parquet(*map(unquote, random.Random(0).sample(files, count)))
+        return opened.sample(share * len(files) / count, seed=0)
+
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Share out a topic that is too small to give every core a split. Larger ones are not shuffled."""
         spark = messages.sparkSession

@@ -66,7 +66,7 @@ class KafkaTopic(Topic):
     def scan(self, spark: SparkSession) -> DataFrame:
         return as_messages(spark.read.format("kafka").options(**self.batch_options()).load())
 
-    def read_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
-        # Only the start is left to the broker: with sender clocks, any later offset may still be in range.
+    def read_since(self, spark: SparkSession, start: datetime) -> DataFrame:
+        # The broker skips to the first such message. With sender clocks, older ones may still follow it.
         seek = {"startingTimestamp": str(int(start.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
-        return Topic.read_between(self.having(options={**self.options, **seek}), spark, start, end)
+        return Topic.read_since(self.having(options={**self.options, **seek}), spark, start)

@@ -23,12 +23,14 @@ class Topic(ABC):
         fail_on_loss: Whether a stream fails when messages vanish before it has read them.
         offset_order: Whether batches must follow each other in offset within each partition.
         log_order: Whether batches must follow each other in message time across all partitions.
+        as_stored: Whether a stream must leave messages in the tasks and order in which they are stored.
     """
 
     batch_limit: int | None = None
     fail_on_loss: bool = True
     offset_order: bool = False
     log_order: bool = False
+    as_stored: bool = False
 
     def __post_init__(self) -> None:
         if self.batch_limit is not None and self.batch_limit < 1:
@@ -46,9 +48,13 @@ class Topic(ABC):
         """The same messages, split into tasks for work that parses all of them."""
         return self.scan(spark)
 
+    def read_since(self, spark: SparkSession, start: datetime) -> DataFrame:
+        """The messages from `start` on."""
+        return self.read(spark).where(F.col("msg_ts") >= start)
+
     def read_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
         """The messages from `start` up to, but not including, `end`."""
-        return self.read(spark).where((F.col("msg_ts") >= start) & (F.col("msg_ts") < end))
+        return self.read_since(spark, start).where(F.col("msg_ts") < end)
 
     def sample(self, spark: SparkSession, share: float) -> DataFrame:
         """A random share of the messages, for planning how to spread work."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -16,7 +17,7 @@ from millrace.streaming.run import Run
 
 LOG_SCHEMA = """
     batch_no long, partition_no int, first_offset long, last_offset long, rows_read long,
-    rows_written long, backlog long, started_at timestamp, duration_ms long
+    rows_written long, newest_message timestamp, backlog long, started_at timestamp, duration_ms long
 """
 
 
@@ -24,8 +25,9 @@ class ProgressLog:
     """Writes one row per batch and partition, except for partitions that are idle and up to date.
 
     `backlog` counts the offsets between the last one read and the end of the partition. Finding
-    those ends takes a look at the topic, so a run that follows it does so every `refresh_seconds`
-    and any other run only once. All that is held in memory is a few numbers per partition.
+    those ends takes a look at the messages that are newer than any seen before. A run that follows
+    the topic looks every `refresh_seconds`, any other run only once. All that is held in memory
+    is a few numbers per partition.
     """
 
     def __init__(self, run: Run, source: Topic, log: Table, written: Column, refresh_seconds: float = 300):
@@ -36,10 +38,13 @@ class ProgressLog:
         self.refresh_seconds = refresh_seconds
         self._read_up_to: dict[int, int] = {}
         self._ends: dict[int, int] = {}
-        self._refreshed_at: float | None = None
+        self._refresh_due = -math.inf
+        self._seen_until: datetime | None = None
         if log.exists():
-            logged = log.read().where("rows_read > 0").groupBy("partition_no").max("last_offset")
-            self._read_up_to = dict(logged.collect())
+            by_partition = log.read().where("rows_read > 0").groupBy("partition_no")
+            logged = by_partition.agg(F.max("last_offset"), F.max("newest_message")).collect()
+            self._read_up_to = {partition: offset for partition, offset, _ in logged}
+            self._seen_until = min((newest for *_, newest in logged), default=None)
 
     def around(self, load: Callable[[DataFrame, Batch], None]) -> Callable[[DataFrame, Batch], None]:
         """Wrap a batch handler whose input has one row per message."""
@@ -63,22 +68,30 @@ class ProgressLog:
         for partition, read_up_to in sorted(self._read_up_to.items()):
             backlog = max(0, self._ends.get(partition, read_up_to) - read_up_to)
             if row := taken.get(partition):
-                figures.append((partition, row.first, row.last, row.messages, row.written, backlog))
+                figures.append((partition, row.first, row.last, row.messages, row.written, row.newest, backlog))
             elif backlog:
-                figures.append((partition, None, None, 0, 0, backlog))
+                figures.append((partition, None, None, 0, 0, None, backlog))
         return figures
 
     def _refresh_ends(self) -> None:
         now = time.monotonic()
-        if self._refreshed_at is None or (self.run.follow and now - self._refreshed_at >= self.refresh_seconds):
-            self._refreshed_at = now
-            for partition, row in _offset_ranges(self.source.scan(self.run.spark)).items():
-                self._ends[partition] = row.last
-                self._read_up_to.setdefault(partition, row.first - 1)
+        if now < self._refresh_due:
+            return
+        self._refresh_due = now + self.refresh_seconds if self.run.follow else math.inf
+        spark, since = self.run.spark, self._seen_until
+        unseen = self.source.read_since(spark, since) if since else self.source.scan(spark)
+        for partition, row in _offset_ranges(unseen).items():
+            self._ends[partition] = max(row.last, self._ends.get(partition, row.last))
+            self._read_up_to.setdefault(partition, row.first - 1)
+            self._seen_until = max(row.newest, self._seen_until or row.newest)
 
 
 def _offset_ranges(messages: DataFrame, *more: Column) -> dict[int, Row]:
     ranges = messages.groupBy("partition_no").agg(
-        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"), F.count("*").alias("messages"), *more
+        F.min("msg_offset").alias("first"),
+        F.max("msg_offset").alias("last"),
+        F.max("msg_ts").alias("newest"),
+        F.count("*").alias("messages"),
+        *more,
     )
     return {row.partition_no: row for row in ranges.collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from typing import TYPE_CHECKING, TypeVar
 
@@ -19,6 +20,8 @@ from millrace.streaming.supervision import StreamReport, supervise
 if TYPE_CHECKING:
     from millrace.sources import Topic
 
+logger = logging.getLogger(__name__)
+
 Decision = TypeVar("Decision")
 
 # Streams start with these settings wherever the session has made no choice of its own.
@@ -150,4 +153,5 @@ class Run:
             defaults.update(_MOUNTED_DISK_DEFAULTS)
         with session_settings(self.spark, defaults, keep_choices=True):
             self.streams[name] = writer.start()
+        logger.info("started stream %s with its checkpoint under %s", name, self.checkpoint.path)
         return self.streams[name]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+logger = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "stream string, outcome string, last_batch long, last_batch_rows long, problem string"
 _POLL_SECONDS = 0.2
 
@@ -53,6 +56,7 @@ def supervise(streams: Mapping[str, StreamingQuery], endless: bool) -> list[Stre
 
     reports = {name: _report(name, stream, name in running, endless) for name, stream in streams.items()}
     if failed:
+        logger.error("stream %s failed: %s", failed, reports[failed].problem)
         raise StreamFailed(reports[failed], list(reports.values())) from streams[failed].exception()
     return list(reports.values())
 

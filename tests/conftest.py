@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.unruly import write_unruly_fleet
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the zone. This one is off by half an hour and changes its clocks in March.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Lets the many short streams share generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -38,3 +42,9 @@ def small_fleet() -> str:
 def larger_fleet() -> str:
     """Ten times as many devices, for estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def unruly_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A few hundred made-up messages per topic, full of ties, disorder and damage."""
+    return write_unruly_fleet(tmp_path_factory.mktemp("unruly"))

@@ -108,6 +108,14 @@ def test_a_pair_is_published_whichever_side_comes_first(run_job, tmp_path, sink)
     ]
 
 
+def test_the_join_takes_a_thousand_lists_per_batch_unless_told_otherwise(run_job, tmp_path, sink):
+    lists = deliver(tmp_path / "lists", in_order(*(listing({"id": n % 500}) for n in range(1200))))
+    status = deliver(tmp_path / "status", in_order(report("7"), report("499")))
+    run = run_job(joins.join_status_to_table, lists, status, sink)
+    assert [batch.sources[0].numInputRows for batch in run.streams["pairs-table"].recentProgress] == [1000, 200]
+    assert Counter(rows_of(sink.read(), "id")) == {("7",): 3, ("499",): 2}
+
+
 def test_the_bounded_join_includes_both_ends_and_forgets(run_job, spark, tmp_path, sink):
     def arrive(hour, *report_times):
         lists = deliver(tmp_path / "lists", [message(listing({"id": "P1"}), hour, at(hour))])
@@ -227,6 +235,14 @@ def test_a_batch_never_takes_more_than_the_limit(run_job, tmp_path, table):
     assert receipts == sorted(receipts, key=lambda row: (row[0], row[2]))
 
 
+def test_the_progress_log_knows_the_backlog_after_a_restart(run_job, tmp_path, table):
+    for first, sent in ((0, [report("P1"), "broken"]), (2, [report("P1")] * 3)):
+        source = deliver(tmp_path / "in", in_order(*sent, first=first)).having(batch_limit=2)
+        run_job(loads.load_with_progress_log, source, table(), table("log"))
+    logged = rows_of(table("log").read(), "batch_no", "last_offset", "rows_written", "newest_message", "backlog")
+    assert logged == [(0, 1, 1, at(seconds=1), 0), (1, 3, 2, at(seconds=3), 1), (2, 4, 1, at(seconds=4), 0)]
+
+
 def test_a_gap_between_two_runs_stops_a_strict_load_and_is_reported_by_a_lenient_one(run_job, tmp_path, table):
     image, targets = change(None, {"id": "P1"}), (table(), table("losses"))
     run_job(loads.load_despite_lost_offsets, deliver(tmp_path / "in", in_order(image, None, first=5)), *targets)

@@ -33,6 +33,11 @@ def result(spark):
     return lambda name, data_dir: QUERIES[name](spark, data_dir).toArrow().to_pylist()
 
 
+@pytest.fixture
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def close_to(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
@@ -46,13 +51,14 @@ def test_every_query_has_a_statement_or_a_test_of_its_own():
     assert set(QUERIES) - set(sql.names()) == TESTED_HERE | TESTED_WITH_SETTINGS_TOOLS
 
 
-def test_arrival_delay_percentiles(result, larger_fleet):
+@pytest.mark.parametrize("data_dir", ["larger_fleet", "unruly_fleet"], indirect=True)
+def test_arrival_delay_percentiles(result, data_dir):
     delays = select(
         """SELECT msg_ts::DATE AS day, list((epoch_us(msg_ts) - epoch_us("timestamp")) / 1e6) AS delays
            FROM reports WHERE "timestamp" IS NOT NULL GROUP BY day""",
-        larger_fleet,
+        data_dir,
     )
-    found = {row["load_day"]: row for row in result("arrival_delay_percentiles", larger_fleet)}
+    found = {row["load_day"]: row for row in result("arrival_delay_percentiles", data_dir)}
     assert len(found) == len(delays)
     for day in delays:
         row, ordered = found[day["day"]], np.sort(day["delays"])
@@ -62,9 +68,10 @@ def test_arrival_delay_percentiles(result, larger_fleet):
             assert np.abs(ranks - percent / 100 * len(ordered)).min() <= 0.002 * len(ordered) + 1
 
 
-def test_daily_reporting_devices(result, larger_fleet):
-    reports = select("SELECT msg_ts::DATE AS day, device_id FROM reports WHERE device_id IS NOT NULL", larger_fleet)
-    found = result("daily_reporting_devices", larger_fleet)
+@pytest.mark.parametrize("data_dir", ["larger_fleet", "unruly_fleet"], indirect=True)
+def test_daily_reporting_devices(result, data_dir):
+    reports = select("SELECT msg_ts::DATE AS day, device_id FROM reports WHERE device_id IS NOT NULL", data_dir)
+    found = result("daily_reporting_devices", data_dir)
     assert {row["load_day"]: row["reports"] for row in found} == Counter(report["day"] for report in reports)
     for row in found:
         for column, days in (("devices", 1), ("devices_7d", 7)):
@@ -72,40 +79,44 @@ def test_daily_reporting_devices(result, larger_fleet):
             assert close_to(row[column], len({r["device_id"] for r in reports if since < r["day"] <= row["load_day"]}))
 
 
-def test_profile_reading_columns(result, larger_fleet):
-    found = result("profile_reading_columns", larger_fleet)
+@pytest.mark.parametrize("data_dir", ["larger_fleet", "unruly_fleet"], indirect=True)
+def test_profile_reading_columns(result, data_dir):
+    found = result("profile_reading_columns", data_dir)
     assert [row["column_name"] for row in found] == list(fleet.READING.columns)
     for row in found:
         name = f'"{row["column_name"]}"'
         longest = "NULL" if row["column_name"] in ("timestamp", "battery_voltage") else f"max(strlen({name}))"
         figures = f"count(*) AS n, count({name}) AS filled, {longest} AS longest, count(DISTINCT {name}) AS kinds"
-        [exact] = select(f"SELECT {figures} FROM readings", larger_fleet)
+        [exact] = select(f"SELECT {figures} FROM readings", data_dir)
         assert (row["row_count"], row["nulls"]) == (exact["n"], exact["n"] - exact["filled"])
         assert row["max_bytes"] == exact["longest"] and close_to(row["distinct_values"], exact["kinds"])
 
 
-def test_compact_loaded_table(result, small_fleet):
+@pytest.mark.parametrize("data_dir", ["small_fleet", "unruly_fleet"], indirect=True)
+def test_compact_loaded_table(result, data_dir):
     exact = "SELECT msg_ts::DATE, count(*), count(DISTINCT device_id) FROM reports GROUP BY ALL"
-    found = result("compact_loaded_table", small_fleet)
-    assert {tuple(row.values())[:3] for row in found} == {tuple(row.values()) for row in select(exact, small_fleet)}
+    found = result("compact_loaded_table", data_dir)
+    assert {tuple(row.values())[:3] for row in found} == {tuple(row.values()) for row in select(exact, data_dir)}
     assert all(row["files_after"] == 1 < row["files_before"] for row in found)
 
 
-def test_throttled_catch_up(result, small_fleet):
+@pytest.mark.parametrize("data_dir", ["small_fleet", "unruly_fleet"], indirect=True)
+def test_throttled_catch_up(result, data_dir):
     exact = select(
         "SELECT partition_no, msg_offset, coalesce(len(items), 0) FROM list_messages WHERE source = 'device_lists'",
-        small_fleet,
+        data_dir,
     )
-    found = result("throttled_catch_up", small_fleet)
+    found = result("throttled_catch_up", data_dir)
     assert sorted(tuple(row.values())[:3] for row in found) == sorted(tuple(row.values()) for row in exact)
 
 
-def test_stream_progress_log(result, small_fleet):
-    log = pd.DataFrame(result("stream_progress_log", small_fleet)).sort_values("batch_no")
+@pytest.mark.parametrize("data_dir", ["small_fleet", "unruly_fleet"], indirect=True)
+def test_stream_progress_log(result, data_dir):
+    log = pd.DataFrame(result("stream_progress_log", data_dir)).sort_values("batch_no")
     exact = select(
         """SELECT partition_no, count(*) AS messages, count(doc) AS readable, max(msg_offset) AS last_offset
            FROM flat_messages WHERE source = 'status_messages' GROUP BY ALL""",
-        small_fleet,
+        data_dir,
     )
     assert log.batch_no.nunique() >= 3 and (log.duration_ms > 0).all()
     for partition in exact:

@@ -70,6 +70,13 @@ def test_every_pair_meets_in_exactly_one_lane(skewed, lanes):
     assert rows_of(pairs, "left_id", "id") == rows_of(left.join(right, "key"), "left_id", "id")
 
 
+def test_a_hot_key_may_hold_any_characters(spark):
+    keys = ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", ""]
+    rows = local_rows(spark, [(key,) for key in keys], "key string")
+    copies = Lanes(dict.fromkeys(keys, (1, 3))).left(rows, "key", ["key"])
+    assert rows_of(copies) == [(key, lane) for key in sorted(keys) for lane in range(3)]
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [("10MB", "BroadcastHashJoin"), ("1", "SortMergeJoin")])
 def test_look_up_broadcasts_only_a_table_that_fits(spark, skewed, limit, strategy):
     table = materialize(skewed.where("key != 'key3'").groupBy("key").count())

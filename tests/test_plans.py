@@ -8,8 +8,8 @@ from millrace import fleet
 from millrace.plans import apply_steps, load_settings
 from millrace.queries.configured import EXAMPLES
 from millrace.reports import changes, devices, quality, topics
-from millrace.sources import FileTopic
-from tests.topics import at
+from millrace.sources import FileTopic, files
+from tests.topics import at, deliver, in_order
 
 
 @pytest.fixture
@@ -56,6 +56,14 @@ def test_a_time_range_reaches_the_scan(spark, small_fleet):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(msg_ts", plan_of(fleet.status_reports(day)))
 
 
+def test_a_sample_of_many_files_opens_only_some(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_LEAST_SAMPLED_FILES", 4)
+    for number in range(20):
+        topic = deliver(tmp_path / "a topic", in_order(*["text"] * 100, first=100 * number))
+    sample = topic.sample(spark, 0.1)
+    assert len(sample.inputFiles()) == 4 and 150 < sample.count() < 250
+
+
 def test_reports_per_key_aggregate_before_their_only_shuffle(scan):
     reports = (
         changes.audit_replaced_rows(scan("device_changes")),

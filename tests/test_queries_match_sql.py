@@ -1,4 +1,4 @@
-"""Each query against its statement in plain SQL: in one run, across restarts, and without any messages."""
+"""Each query against its statement in plain SQL: on sample and unruly messages, across restarts, and on none."""
 
 import shutil
 from pathlib import Path
@@ -100,6 +100,11 @@ def test_in_one_run(spark, small_fleet, name):
     assert_matches_sql(QUERIES[name](spark, small_fleet), name, small_fleet)
 
 
+@pytest.mark.parametrize("name", sql.names())
+def test_on_unruly_messages(spark, unruly_fleet, name):
+    assert_matches_sql(QUERIES[name](spark, unruly_fleet), name, unruly_fleet)
+
+
 @pytest.mark.parametrize("name", RESTARTED)
 def test_across_restarts(spark, small_fleet, arrivals, name):
     for hours in [(-1000, -30.4), (-30.4, 85.3), (85.3, 1000)]:

@@ -95,6 +95,15 @@ def test_compaction_keeps_rows_and_follows_the_file_size(spark, table):
     assert table.current() == compacted
 
 
+def test_compaction_leaves_large_files_alone(spark, table):
+    for count in (20_000, 1, 1):
+        table.append(spark.range(count, numPartitions=1))
+    large = table.current().folders[0]
+    compact_table(table, file_bytes=table.files.size(large))
+    kept, merged = table.current().folders
+    assert (kept, table.file_count([merged]), table.read().count()) == (large, 1, 20_002)
+
+
 def test_a_keyed_table_folds_its_parts_and_keeps_deleted_rows_down(spark, tmp_path):
     def versions(*rows):
         return local_rows(spark, rows, f"id string, value int, {DELETED} boolean, {VERSION} int")
