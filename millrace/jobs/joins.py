@@ -47,8 +47,10 @@ def join_status_to_table(
             get more by themselves; raise this if others may turn hot later.
         run_no: If given, rows also tell where both sides came from and which run paired them.
     """
-    pairs = _pairs(run, lists, status, list_limit, least_lanes, located=run_no is not None)
-    run.append(pairs if run_no is None else pairs.withColumn("run_no", F.lit(run_no)), target, "pairs-table")
+    pairs = unbundled(_matches(run, lists, status, list_limit, least_lanes, located=run_no is not None))
+    if run_no is not None:
+        pairs = pairs.select(*_LIST_POSITION, *_STATUS_POSITION, *PAIR_COLUMNS, F.lit(run_no).alias("run_no"))
+    run.append(pairs, target, "pairs-table")
 
 
 def join_status_to_topic(
@@ -60,7 +62,7 @@ def join_status_to_topic(
     least_lanes: int = 1,
 ) -> None:
     """Publish the pairs of `join_status_to_table` as JSON records keyed by device id."""
-    pairs = _pairs(run, lists, status, list_limit, least_lanes)
+    pairs = unbundled(_matches(run, lists, status, list_limit, least_lanes))
     run.append(to_json_records(pairs, key="id"), target, "pairs-topic")
 
 
@@ -75,14 +77,15 @@ def fan_out_joined_status(
 ) -> None:
     """Deliver the pairs to a table and a topic from one stream, which reads and holds everything once."""
 
-    def deliver(pairs: DataFrame, batch: Batch) -> None:
-        with cached(pairs):
+    def deliver(matches: DataFrame, batch: Batch) -> None:
+        with cached(matches):
+            pairs = unbundled(matches)
             table.append(pairs, batch)
             # A broker cannot recognise a replay, so it goes last: a failing table repeats nothing there.
             topic.append(to_json_records(pairs, key="id"), batch)
 
-    pairs = _pairs(run, lists, status, list_limit, least_lanes)
-    run.each_batch(pairs, deliver, "pairs-fan-out")
+    matches = _matches(run, lists, status, list_limit, least_lanes)
+    run.each_batch(matches, deliver, "pairs-fan-out", shown=unbundled(matches))
 
 
 def join_status_side_by_side(
@@ -99,7 +102,7 @@ def join_status_side_by_side(
     The join runs once, into a log beside the checkpoint that the three follow, so its state is not
     held three times and a slow target holds up no other. The run stops them all as soon as one fails.
     """
-    pairs = run.share(_pairs(run, lists, status, list_limit, least_lanes), "pairs")
+    pairs = run.share(unbundled(_matches(run, lists, status, list_limit, least_lanes)), "pairs")
     run.append(pairs, table, "pairs-table")
     run.append(to_json_records(pairs, key="id"), topic, "pairs-topic")
     run.append(pairs, Console("pairs", shown_rows=5), "pairs-console")
@@ -160,15 +163,15 @@ def status_with_devices(run: Run, source: Topic, snapshot: DataFrame, *columns:
     return rows.withColumn("known", F.col("found").isNotNull())
 
 
-def _pairs(
+def _matches(
     run: Run, lists: Topic, status: Topic, list_limit: int | None, least_lanes: int, located: bool = False
 ) -> DataFrame:
-    """The stream of all pairs. The join holds the positions of both sides only if the pairs are to be `located`."""
+    """Each announcement with each bundle of its device's reports; if `located`, with the positions of both."""
     lanes = _lanes(run, lists, status, least_lanes)
     announced = _announcements(run, lists.having(batch_limit=list_limit), lanes)
     reported = _reports(run, status, lanes).drop("reported_at", *(() if located else _STATUS_POSITION))
-    pairs = unbundled(announced.join(bundled(reported, ["id", LANE]), ["id", LANE]))
-    return pairs.select(*(_LIST_POSITION + _STATUS_POSITION if located else ()), *PAIR_COLUMNS)
+    joined = announced.join(bundled(reported, ["id", LANE]), ["id", LANE])
+    return joined.select(*(_LIST_POSITION if located else ()), *fleet.ANNOUNCEMENT.columns, BUNDLE)
 
 
 def _lanes(run: Run, lists: Topic, status: Topic, least_lanes: int) -> Lanes:

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.envelopes import flat_records
-from millrace.schema import Leaf, column_names
+from millrace.schema import Leaf, leaf_columns, raw_struct
 
 
 def to_json_records(rows: DataFrame, key: str, fraction_digits: int = 3) -> DataFrame:
@@ -27,9 +26,9 @@ def to_change_records(changes: DataFrame, key: str) -> DataFrame:
 
 
 def from_json_records(records: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
-    """The declared members of records that `to_json_records` wrote."""
-    messages = records.select(F.col("value").alias("msg_value"))
-    return flat_records(messages, leaves).select(*column_names(leaves))
+    """The declared members of records that `to_json_records` wrote, which need none of a load's strict checks."""
+    parsed = records.select(F.from_json("value", raw_struct(leaves)).alias("record"))
+    return parsed.selectExpr(*leaf_columns("record", leaves))
 
 
 def _to_json(value: Column, fraction_digits: int) -> Column:

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import fleet
 from millrace.jobs import metrics, relays
 from millrace.messages import POSITION
+from millrace.operators.envelopes import key_events
 from millrace.queries.workspace import Workspace
 from millrace.reports import topics
 from millrace.sources import FileTopic
 
+_ALL_TOPICS = (*fleet.TOPIC_SHAPES, "mixed_messages")
+
 
 def relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A byte-for-byte copy of the shared topic's keys and values; nothing is parsed or repaired."""
@@ -58,8 +61,7 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset range, gaps, volume and share of each partition of each topic."""
     space = Workspace(spark, data_dir)
-    names = (*fleet.TOPIC_SHAPES, "mixed_messages")
-    return topics.partition_summary({name: space.topic(name).scan(spark) for name in names})
+    return topics.partition_summary({name: space.topic(name).scan(spark) for name in _ALL_TOPICS})
 
 
 def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,23 @@ def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the change topic that occur in several partitions, where their order is not guaranteed."""
-    return topics.keys_across_partitions(Workspace(spark, data_dir).topic("device_changes").scan(spark))
+    """The message keys that occur in several partitions of a topic, where their order is not guaranteed."""
+    space = Workspace(spark, data_dir)
+    return topics.across_partitions({name: space.topic(name).scan(spark) for name in _ALL_TOPICS}, "msg_key")
+
+
+def ids_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose registrations or changes lie in several partitions, and so may be applied out of order.
+
+    This happens even where keys stay put: through messages without a key, and through renames.
+    """
+    space = Workspace(spark, data_dir)
+    registered = fleet.registrations(space.messages("device_messages"), "device_id")
+    records = {
+        "device_messages": registered.withColumnRenamed("device_id", "id"),
+        "device_changes": key_events(fleet.device_changes(space.messages("device_changes"), "id"), "id"),
+    }
+    return topics.across_partitions(records, "id")
 
 
 def verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:

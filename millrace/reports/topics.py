@@ -52,17 +52,18 @@ def hot_message_keys(topics: Mapping[str, DataFrame], percent: float = 1) -> Dat
     )
 
 
-def keys_across_partitions(messages: DataFrame) -> DataFrame:
-    """The keys that were sent to several partitions; `strays` counts their messages outside the busiest one.
+def across_partitions(topics: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """The values of `key` that occur in several partitions of a topic; `strays` are their rows outside the busiest.
 
-    A broker keeps order only within a partition. For these keys, a target that applies changes as
-    they arrive can end on an old row, and a tombstone does not erase all earlier messages.
+    A broker keeps order only within a partition. For these keys, a target that replaces rows as
+    they arrive can end on an old one, and a tombstone does not erase all earlier messages.
     """
-    sent = messages.dropna(subset="msg_key").groupBy("msg_key", "partition_no").count()
+    rows = with_source({name: records.select(key, "partition_no") for name, records in topics.items()})
+    sent = rows.dropna(subset=key).groupBy("source", key, "partition_no").count()
     total = F.sum("count")
     return (
-        sent.groupBy("msg_key")
-        .agg(F.count("*").alias("partitions"), total.alias("messages"), (total - F.max("count")).alias("strays"))
+        sent.groupBy("source", key)
+        .agg(F.count("*").alias("partitions"), total.alias("records"), (total - F.max("count")).alias("strays"))
         .where("partitions > 1")
     )
 

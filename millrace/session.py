@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
 
+# Unlike the legacy encoding, this one is quick to write and has statistics by which time filters skip data.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _CHANGING_SETTINGS = threading.RLock()
 
 
@@ -26,8 +29,7 @@ def session_builder(name: str) -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
-        # Unlike the legacy encoding, this one has statistics by which time filters skip data.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config(map=PARQUET_DEFAULTS)
         # Noting the Python line behind each expression takes several calls into the JVM.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -54,6 +56,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str], keep_choi
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, fill in the settings on which the session has made no choice.
+
+    Unlike `session_settings`, this holds up no other thread, and one that ends sooner may take a
+    default away. So it suits long work, and only settings that no result depends on.
+    """
+    with _CHANGING_SETTINGS:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
+            for key in missing:
+                spark.conf.unset(key)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle: as many as the session asks for, and one per core at least.
 
@@ -103,7 +124,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result is cheap to scan repeatedly, has a known size and survives the loss of executors.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
 from millrace.functions.literals import sql_name
+from millrace.session import PARQUET_DEFAULTS, session_defaults
 from millrace.sinks.sink import Batch, BatchSink
 
 _WRITE = "millrace_write"
@@ -154,7 +155,8 @@ class Table(BatchSink):
         write = f"{_WRITE}={uuid.uuid4()}"
         # The commit is what marks a write as complete.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(self.files.child(write), partitionBy=partition_by)
+        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+            writer.parquet(self.files.child(write), partitionBy=partition_by)
         return [f"{write}/{name}" for name in self.files.names(write)] if partition_by else [write]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import TYPE_CHECKING, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.folders import Folder, folder_name
 from millrace.operators.merging import MergeRule
-from millrace.session import session_settings, task_count
+from millrace.session import PARQUET_DEFAULTS, session_defaults, session_settings, task_count
 from millrace.sinks import Batch, Console, KeyedSink, ParquetSink, StreamSink
 from millrace.sinks.sink import batch_writer
 from millrace.streaming.supervision import StreamReport, supervise
@@ -33,8 +34,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state, which only serves a metric, takes a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Unlike the legacy encoding, this one has statistics by which time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 # On a mounted disk, the default manager starts several processes for each file that it renames.
 _MOUNTED_DISK_DEFAULTS = {
@@ -75,17 +74,23 @@ class Run:
         self.console = console
         self.streams: dict[str, StreamingQuery] = {}
         self.reports: list[StreamReport] = []
+        self._file_defaults = PARQUET_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if self.checkpoint.is_mounted() else {})
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> Run:
+        # File sources and sinks keep reading their settings from this session while the streams run.
+        self._cleanup.enter_context(session_defaults(self.spark, self._file_defaults))
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
-        if error_type:
-            self.stop()
-        else:
-            self.wait()
+        with self._cleanup:
+            if error_type:
+                self.stop()
+            else:
+                self.wait()
 
     def read(self, topic: Topic) -> DataFrame:
+        """The messages of a topic as a stream."""
         return topic.stream(self)
 
     def append(self, rows: DataFrame, target: StreamSink, name: str) -> None:
@@ -97,10 +102,15 @@ class Run:
         """Start a stream that merges `rows` into `target`."""
         self.each_batch(rows, lambda batch_rows, batch: target.upsert(batch_rows, rule, batch), name)
 
-    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str) -> None:
-        """Start a stream that hands each batch to `handle`, which must cope with getting one again."""
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str, shown: DataFrame | None = None
+    ) -> None:
+        """Start a stream that hands each batch to `handle`, which must cope with getting one again.
+
+        The console prints `shown`, by default the rows themselves.
+        """
         self._start(batch_writer(rows, handle), name)
-        self.show(rows, name)
+        self.show(rows if shown is None else shown, name)
 
     def prepare(self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str) -> None:
         """Start a stream whose `handle` writes what later streams read."""
@@ -148,10 +158,8 @@ class Run:
             raise ValueError(f"this run already has a stream named {name}; the two would share a checkpoint")
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.child(folder_name(name)))
-        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        if self.checkpoint.is_mounted():
-            defaults.update(_MOUNTED_DISK_DEFAULTS)
-        with session_settings(self.spark, defaults, keep_choices=True):
+        tasks = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with session_settings(self.spark, _STREAM_DEFAULTS | self._file_defaults | tasks, keep_choices=True):
             self.streams[name] = writer.start()
         logger.info("started stream %s with its checkpoint under %s", name, self.checkpoint.path)
         return self.streams[name]

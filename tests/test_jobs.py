@@ -20,7 +20,7 @@ from millrace.jobs import (
     upserts,
 )
 from millrace.operators.merging import MergeRule
-from millrace.reports.topics import keys_across_partitions, verify_archive
+from millrace.reports.topics import across_partitions, verify_archive
 from millrace.session import local_rows
 from millrace.sinks import Batch, KeyedTable, ParquetSink, Table
 from millrace.sources import FileTopic, files
@@ -301,7 +301,7 @@ def test_an_archive_is_trusted_only_up_to_its_first_fault(spark):
 def test_strays_are_a_keys_messages_outside_its_busiest_partition(spark):
     sent = [("a", 0), ("a", 0), ("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 0), (None, 1)]
     messages = as_frame(spark, [message("text", n, partition=p, key=key) for n, (key, p) in enumerate(sent)])
-    assert rows_of(keys_across_partitions(messages)) == [(b"a", 3, 4, 2)]
+    assert rows_of(across_partitions({"changes": messages}, "msg_key")) == [("changes", b"a", 3, 4, 2)]
 
 
 def test_reloading_a_day_leaves_the_files_of_other_days_alone(run_job, spark, tmp_path, table):

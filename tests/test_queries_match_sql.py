@@ -11,7 +11,7 @@ import pytest
 from millrace.catalog import QUERIES
 from millrace.operators import timeline
 from millrace.queries import sql, workspace
-from tests.expected import assert_matches_sql
+from tests.expected import assert_matches_sql, assert_same_rows, run_sql
 from tests.topics import at, deliver
 
 # Jobs that carry something from batch to batch, and one of each simpler kind.
@@ -95,14 +95,26 @@ def arrivals(small_fleet, tmp_path, monkeypatch):
     return Arrivals(small_fleet, tmp_path / "topics")
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_in_one_run(spark, small_fleet, name):
-    assert_matches_sql(QUERIES[name](spark, small_fleet), name, small_fleet)
+@pytest.fixture(scope="module", params=["small_fleet", "unruly_fleet"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def single_runs(request, spark, data_dir):
+    """The results for the selected cases of `test_in_one_run`. Small jobs mostly wait, so they run side by side."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_in_one_run"]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted({case["name"] for case in cases})}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_unruly_messages(spark, unruly_fleet, name):
-    assert_matches_sql(QUERIES[name](spark, unruly_fleet), name, unruly_fleet)
+def test_in_one_run(single_runs, data_dir, name):
+    assert_same_rows(single_runs[name].result(), run_sql(sql.statement(name), data_dir))
 
 
 @pytest.mark.parametrize("name", RESTARTED)

@@ -2,13 +2,14 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
-from millrace.jobs import joins, relays
+from millrace.jobs import joins, loads, relays
 from millrace.session import scratch_folder
 from millrace.sinks import BatchSink, ParquetSink, Table
 from millrace.streaming import Run, StreamFailed
-from tests.topics import deliver, in_order, listing, rows_of
+from tests.topics import START, deliver, in_order, listing, rows_of
 
 
 class Unreachable(BatchSink):
@@ -63,6 +64,14 @@ def test_a_run_gives_the_session_back_as_it_was(spark, tmp_path):
     assert spark.conf.getAll == before
 
 
+def test_loaded_times_have_statistics_that_filters_can_use(spark, tmp_path):
+    with Run(spark, tmp_path / "checkpoint") as run:
+        loads.load_status_reports(run, deliver(tmp_path / "in", in_order({})), ParquetSink(spark, tmp_path / "table"))
+    [written] = (tmp_path / "table").glob("*.parquet")
+    footer = pq.read_metadata(written)
+    assert footer.row_group(0).column(footer.schema.names.index("msg_ts")).statistics.min == START
+
+
 def test_a_decision_holds_as_long_as_the_checkpoint(spark, tmp_path):
     assert [Run(spark, tmp_path).decide_once("lanes", lambda: number) for number in (4, 9)] == [4, 4]
 
