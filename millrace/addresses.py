@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     table = Table(spark, path)
     if not table.exists():
         return spark.read.parquet(path)
-    return KeyedTable(spark, path).read() if "rule" in table.current().properties else table.read()
+    return KeyedTable(spark, path).read() if KeyedTable.keeps(table) else table.read()
 
 
 def _split(address: str) -> tuple[str, dict[str, str]]:

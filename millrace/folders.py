@@ -46,6 +46,8 @@ class Folder:
 
     def size(self, name: str = "") -> int:
         """Bytes stored under `name`, at any depth."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"there is nothing at {self.child(name)}")
         return self._files.getContentSummary(self._locate(name)).getLength()
 
     def names(self, name: str = "") -> list[str]:

@@ -17,6 +17,7 @@ from millrace.folders import folder_name
 from millrace.operators.merging import MergeRule
 from millrace.plans import JobSettings, SettingsError, apply_steps, check_steps, load_settings, parse_settings
 from millrace.plans.settings import SinkSettings, SourceSettings
+from millrace.session import PARQUET_DEFAULTS, session_defaults
 from millrace.sinks import DorisTable, KeyedTable, ParquetSink
 from millrace.sources import FileTopic, KafkaTopic, Topic
 from millrace.streaming import Run, StreamFailed
@@ -128,6 +129,7 @@ def run_many_settings(
 
     # Each job has a watcher of its own, so that its failure is logged at once even if the others never end.
     with ThreadPoolExecutor(max(1, len(runs))) as watchers, ExitStack() as cleanup:
+        cleanup.enter_context(session_defaults(spark, PARQUET_DEFAULTS))
         for name, run in runs.items():
             cleanup.callback(run.stop)
             try:

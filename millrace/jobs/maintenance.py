@@ -16,7 +16,7 @@ from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.messages import POSITION
 from millrace.operators.envelopes import flat_records
 from millrace.schema import Leaf, column_names
-from millrace.sinks import Batch, Table
+from millrace.sinks import Batch, KeyedTable, Table
 from millrace.sources import Topic
 from millrace.streaming import Run
 
@@ -56,19 +56,30 @@ def reload_one_day(
 ) -> None:
     """Replace one day that `load_status_by_day` has finished, this time also reading `new_members` as text.
 
-    The files of other days are not touched; they show the new columns as null.
+    The files of other days are not touched; they show the new columns as null. A replay must not
+    erase what the broker has dropped since: a day without messages is left as it is, and one with
+    fewer messages than it has rows is refused.
     """
     start = datetime.combine(day, time(), UTC)
-    rows = _daily_rows(source.read_between(spark, start, start + DAY), new_members, load_no)
-    target.laid_out_by("load_day").write(rows, replacing=target.partitions().get(day.isoformat(), []))
+    messages = source.read_between(spark, start, start + DAY)
+    folders = target.partitions().get(day.isoformat(), [])
+    available = messages.count()
+    if not available:
+        return
+    if folders and available < target.read(folders).count():
+        raise ValueError(f"the topic no longer holds all messages of {day}")
+    target.laid_out_by("load_day").write(_daily_rows(messages, new_members, load_no), replacing=folders)
 
 
 def compact_table(table: Table, file_bytes: int = 128 << 20) -> None:
     """Merge each day's small files into files of about `file_bytes`, in one atomic step.
 
     Folders whose files already average half that size are not rewritten. A load may go on
-    meanwhile: what it adds is left for the next compaction.
+    meanwhile: what it adds is left for the next compaction. A keyed table has its parts merged instead.
     """
+    if KeyedTable.keeps(table):
+        KeyedTable(table.spark, table.files.path).compact()
+        return
     crowded: list[str] = []
     # Each new file gets a task of its own: for each day, its first task and its number of tasks.
     tasks_by_day: dict[str, list[int]] = {}

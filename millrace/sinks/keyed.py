@@ -24,6 +24,11 @@ class KeyedTable(KeyedSink):
         self.parts = Table(spark, path)
         self.max_parts = max_parts
 
+    @staticmethod
+    def keeps(table: Table) -> bool:
+        """Whether `table` holds the parts of a keyed table, which only make sense through their rule."""
+        return "rule" in table.current().properties
+
     def upsert(self, rows: DataFrame, rule: MergeRule, batch: Batch | None = None) -> None:
         described = json.loads(json.dumps(asdict(rule)))
         if self.parts.current().properties.get("rule", described) != described:
@@ -34,6 +39,7 @@ class KeyedTable(KeyedSink):
             self._fold(self._cheap_to_fold(folders))
 
     def read(self) -> DataFrame:
+        """One row per key, as of now."""
         folders = self.parts.current().folders
         rows = self.parts.read(folders)
         rule = self._rule()

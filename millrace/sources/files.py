@@ -39,8 +39,8 @@ class FileTopic(Topic):
     messages, for which the stream first copies them into segments beside its checkpoint.
 
     Without either, a large backlog is still cut into batches that suit the size of the cluster, so
-    that a restart does not begin again from nothing. Jobs that depend on order are exempt, since
-    the files of one export may have been written in any order.
+    that state stays bounded and a restart does not begin again from nothing. That is done by whole
+    files, unless the job depends on order: the files of one export may have any, so it gets segments.
     """
 
     path: str
@@ -48,15 +48,22 @@ class FileTopic(Topic):
 
     def stream(self, run: Run) -> DataFrame:
         reader = run.spark.readStream.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", not self.fail_on_loss)
+        limit, batch_bytes = self.batch_limit, _BATCH_BYTES_PER_TASK * task_count(run.spark)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        elif not (self.offset_order or self.log_order or self.batch_limit):
-            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * task_count(run.spark))
+        elif not limit and (self.offset_order or self.log_order):
+            limit = run.decide_once(f"limit-{self._tag}", lambda: self._messages_in(run.spark, batch_bytes))
+        elif not limit:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        # A checkpoint knows the files that it has read. Were the same messages offered in others, it would repeat them.
+        if run.decide_once(f"segmented-{self._tag}", lambda: bool(limit)) != bool(limit):
+            raise ValueError(f"the batch limit on {self.path} cannot be switched on or off under one checkpoint")
+
         folder = Folder(run.spark, self.path)
         # The file source refuses a single file, but takes a pattern that matches just that file.
         messages = reader.parquet(f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else folder.path)
-        if self.batch_limit:
-            return self._in_segments(run, messages)
+        if limit:
+            return self._in_segments(run, messages, limit)
         # A followed topic may grow without limit, so its size at the start says nothing about its batches.
         return messages if run.follow or self.as_stored else self._spread(messages)
 
@@ -82,14 +89,24 @@ class FileTopic(Topic):
         tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
         return messages.repartition(tasks, *POSITION) if tasks > math.ceil(size / _LEAST_SPLIT_BYTES) else messages
 
-    def _in_segments(self, run: Run, arriving: DataFrame) -> DataFrame:
+    @property
+    def _tag(self) -> str:
+        """Tells this topic's folders beside a checkpoint from those of other topics."""
+        return hashlib.sha256(str(self.path).rstrip("/").encode()).hexdigest()[:12]
+
+    def _messages_in(self, spark: SparkSession, batch_bytes: int) -> int | None:
+        """About how many messages take up `batch_bytes`; None if all of them fit."""
+        size = Folder(spark, self.path).size()
+        return math.ceil(self.scan(spark).count() * batch_bytes / size) if size > batch_bytes else None
+
+    def _in_segments(self, run: Run, arriving: DataFrame, limit: int) -> DataFrame:
         """Sort arriving messages into small files and stream a fixed number of those per batch."""
-        name = f"segments-{hashlib.sha256(str(self.path).encode()).hexdigest()[:12]}"
+        name = f"segments-{self._tag}"
         folder = run.folder(name)
-        files = min(task_count(run.spark), max(1, self.batch_limit // _LEAST_SEGMENT_MESSAGES))
+        files = min(task_count(run.spark), max(1, limit // _LEAST_SEGMENT_MESSAGES))
         # Segments outlive a restart, so the size that they were first cut to stays.
-        size = run.decide_once(name, lambda: self.batch_limit // files)
-        if size > self.batch_limit:
+        size = run.decide_once(name, lambda: limit // files)
+        if size > limit:
             raise ValueError(f"this checkpoint's segments hold {size} messages; the limit cannot be set lower")
         order = LOG_ORDER if self.log_order else POSITION
 
@@ -103,7 +120,7 @@ class FileTopic(Topic):
         folder.make("ready")
         run.prepare(arriving, cut, name)
         reader = run.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.option("maxFilesPerTrigger", self.batch_limit // size).parquet(folder.child("ready"))
+        return reader.option("maxFilesPerTrigger", limit // size).parquet(folder.child("ready"))
 
 
 def _stamp_in_order(folder: Folder, draft: str) -> None:

@@ -215,6 +215,22 @@ def test_a_large_backlog_of_files_is_cut_into_batches(run_job, tmp_path, sink, m
     assert (ended.last_batch, sink.read().count()) == (2, 3)
 
 
+def test_a_large_backlog_is_sorted_first_if_the_job_depends_on_order(run_job, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(files, "_BATCH_BYTES_PER_TASK", 1)
+    for offset in (5, 0, 1):
+        source = deliver(tmp_path / "in", in_order("text", first=offset))
+    run = run_job(loads.load_despite_lost_offsets, source, table(), table("losses"))
+    assert run.reports[-1].last_batch == 2
+    assert rows_of(table("losses").read(), "first_lost", "last_lost") == [(2, 4)]
+
+
+def test_a_batch_limit_that_would_repeat_messages_is_refused(run_job, tmp_path, sink):
+    source = deliver(tmp_path / "in", in_order("text"))
+    run_job(relays.relay_topic, source, sink)
+    with pytest.raises(ValueError, match="cannot be switched on or off"):
+        run_job(relays.relay_topic, source.having(batch_limit=5), sink)
+
+
 def test_only_the_same_bytes_are_a_resend(run_job, tmp_path, keyed):
     sent = [(None, "{}"), (b"", "{}"), (b"", "{ }"), (b" ", "{}"), (b"", " {}"), (None, "{}"), (b"", "{}")]
     source = deliver(tmp_path / "in", [message(value, n, at(n), n % 2, key) for n, (key, value) in enumerate(sent)])
@@ -317,6 +333,16 @@ def test_reloading_a_day_leaves_the_files_of_other_days_alone(run_job, spark, tm
     assert loaded == [(0, None, 1), (1, "-1", 2), (2, "-2", 2), (3, None, 1)]
 
 
+def test_reloading_a_day_erases_nothing_that_the_topic_has_dropped(run_job, spark, tmp_path, table):
+    sent = [message({}, n, at(hour)) for n, hour in enumerate((1, 25, 26))]
+    run_job(maintenance.load_status_by_day, deliver(tmp_path / "in", sent), table())
+    remaining = deliver(tmp_path / "remaining", sent[2:])
+    maintenance.reload_one_day(spark, remaining, table(), at(1).date(), 2)
+    with pytest.raises(ValueError, match="no longer holds all messages of 2025-03-09"):
+        maintenance.reload_one_day(spark, remaining, table(), at(25).date(), 2)
+    assert rows_of(table().read(), "msg_offset", "load_no") == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_later_messages_change_no_feature_of_an_earlier_day(spark):
     status = [message(report("P1", state), n, at(24 * n)) for n, state in enumerate(("idle", " Fault", "fault"))]
     readings = [message(listing({"device_id": "P1", "battery_voltage": 12 - n}), n, at(24 * n)) for n in range(3)]

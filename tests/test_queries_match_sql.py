@@ -1,6 +1,7 @@
 """Each query against its statement in plain SQL: on sample and unruly messages, across restarts, and on none."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from millrace.catalog import QUERIES
 from millrace.operators import timeline
 from millrace.queries import sql, workspace
+from millrace.sources import files
 from tests.expected import assert_matches_sql, assert_same_rows, run_sql
 from tests.topics import at, deliver
 
@@ -131,6 +133,12 @@ def test_with_the_middle_days_arriving_last(spark, small_fleet, arrivals, name):
     assert_matches_sql(QUERIES[name](spark, arrivals.between(-30.4, 85.3)), name, small_fleet)
 
 
+@pytest.mark.parametrize("name", ["join_status_within_day", "late_status_reports", "low_voltage_alerts"])
+def test_with_an_unordered_backlog_cut_into_batches(spark, unruly_fleet, monkeypatch, name):
+    monkeypatch.setattr(files.FileTopic, "_messages_in", lambda topic, *_: topic.scan(spark).count() // 3 + 1)
+    assert_matches_sql(QUERIES[name](spark, unruly_fleet), name, unruly_fleet)
+
+
 @pytest.mark.parametrize("name", SLICED)
 def test_with_keys_cut_into_slices(spark, small_fleet, monkeypatch, name):
     monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", 3)

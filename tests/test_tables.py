@@ -123,6 +123,14 @@ def test_a_keyed_table_folds_its_parts_and_keeps_deleted_rows_down(spark, tmp_pa
         table.upsert(versions(), MergeRule.replacing(versions(), ["value"]))
 
 
+def test_compacting_a_keyed_table_leaves_one_row_per_key(spark, table):
+    keyed = KeyedTable(spark, table.files.path)
+    for count in (1, 2):
+        keyed.upsert(local_rows(spark, [("a", count)], "id string, n long"), MergeRule(["id"], totals={"n": "sum"}))
+    compact_table(table)
+    assert (len(table.current().folders), rows_of(keyed.read())) == (1, [("a", 3)])
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     assert [folder.publish_text("name", text) for text in ("first", "second")] == [True, False]
