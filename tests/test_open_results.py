@@ -158,16 +158,26 @@ def test_run_configured_jobs(result, small_fleet):
     assert found["battery_log"]["column_names"] == "unit,seen_at,volts"
 
 
-def test_predict_next_day_fault_on_held_out_days(result, larger_fleet):
+def checked_predictions(result, data_dir) -> pd.DataFrame:
+    """The scored days beside each device's faults so far, once their rows and outcomes are found right."""
     days = """SELECT device_id, msg_ts::DATE AS load_day, count(*) FILTER (state = 'fault') AS faults
               FROM reports WHERE device_id IS NOT NULL GROUP BY ALL"""
-    history = pd.DataFrame(select(days, larger_fleet)).sort_values("load_day")
+    history = pd.DataFrame(select(days, data_dir)).sort_values("load_day")
     history["faults_so_far"] = history.groupby("device_id").faults.cumsum()
     fault_days = {(row.device_id, row.load_day) for row in history.itertuples() if row.faults}
     held_out = history[(history.load_day >= date(2025, 3, 13)) & (history.load_day < history.load_day.max())]
 
-    found = pd.DataFrame(result("predict_next_day_fault", larger_fleet))
+    found = pd.DataFrame(result("predict_next_day_fault", data_dir))
     both = held_out.merge(found, on=["device_id", "load_day"], validate="1:1")
     assert len(both) == len(held_out) == len(found) and both.risk.between(0, 1).all()
     assert list(both.faulted) == [(r.device_id, r.load_day + timedelta(1)) in fault_days for r in both.itertuples()]
+    return both
+
+
+def test_predict_next_day_fault_scores_the_right_days_of_unruly_messages(result, unruly_fleet):
+    assert checked_predictions(result, unruly_fleet).faulted.nunique() == 2
+
+
+def test_predict_next_day_fault_on_held_out_days(result, larger_fleet):
+    both = checked_predictions(result, larger_fleet)
     assert area_under_curve(both.risk, both.faulted) >= area_under_curve(both.faults_so_far, both.faulted) - 0.03
