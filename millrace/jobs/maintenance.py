@@ -62,10 +62,9 @@ def reload_one_day(
     """
     start = datetime.combine(day, time(), UTC)
     messages = source.read_between(spark, start, start + DAY)
-    folders = target.partitions().get(day.isoformat(), [])
     available = messages.count()
-    if not available:
-        return
+    # Without messages nothing is replaced, but the empty write still gives the table its new columns.
+    folders = target.partitions().get(day.isoformat(), []) if available else []
     if folders and available < target.read(folders).count():
         raise ValueError(f"the topic no longer holds all messages of {day}")
     target.laid_out_by("load_day").write(_daily_rows(messages, new_members, load_no), replacing=folders)
