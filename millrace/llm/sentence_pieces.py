@@ -85,13 +85,16 @@ class PieceModel:
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = id_lists.flatten().fill_null(self.end_id).to_numpy(), list_bounds(id_lists)
         surfaces = self.surfaces.take(ids)
-        spelled = pc.binary_join(as_lists(surfaces, bounds), b"").to_pylist()
-        shown = np.flatnonzero(pc.binary_length(surfaces).to_numpy())
-        first_ids = np.append(ids[shown], self.end_id)[np.searchsorted(shown, bounds[:-1])]
+        silent = pc.binary_length(surfaces).to_numpy() == 0
+        # Bytes on either side of a control id do not make one character.
+        cuts = np.union1d(bounds, np.flatnonzero(silent))
+        runs = pa.array(map(_as_text, pc.binary_join(as_lists(surfaces, cuts), b"").to_pylist()), pa.string())
+        texts = pc.binary_join(as_lists(runs, np.searchsorted(cuts, bounds)), "")
         # Encoding puts a space before the text. Only a piece can carry it, not a byte or the unknown mark.
-        with_space = np.isin(first_ids, np.fromiter(self.ids.values(), np.int32))
-        texts = (raw.removeprefix(b" ") if spaced else raw for raw, spaced in zip(spelled, with_space, strict=True))
-        return pa.array(map(_as_text, texts), pa.string())
+        shown = np.flatnonzero(~silent)
+        first_ids = np.append(ids[shown], self.end_id)[np.searchsorted(shown, bounds[:-1])]
+        spaced = pc.and_(np.isin(first_ids, np.fromiter(self.ids.values(), np.int32)), pc.starts_with(texts, " "))
+        return pc.if_else(spaced, pc.utf8_slice_codeunits(texts, 1), texts)
 
 
 def _as_text(raw: bytes) -> str:
