@@ -10,6 +10,7 @@ It may hold bytes that are not UTF-8, which read as U+FFFD.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import types as T
@@ -21,6 +22,8 @@ from millrace.functions.literals import sql_name, sql_string, sql_struct
 STRING_MARK = '"'
 
 _FAULT = "_millrace_fault"
+# A name that no sender can know.
+_TOKEN = f"_{secrets.token_hex(8)}"
 _STRICT = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_FAULT}'
 )"""
@@ -137,12 +140,25 @@ def _is_plain_object(text: str, member: str) -> str:
     return matches(text, rf'\{{(?:(?:{member})(?:,(?=")|(?=\}})))*+\}}')
 
 
-def _read_framed(text: str, item_type: T.DataType, intact: str = "_frame.items[0]", otherwise: str = "NULL") -> str:
-    """Parse `text` as the first item of a larger document, so that trailing input breaks the frame."""
-    schema = T.StructType().add("items", T.ArrayType(item_type)).add("closed", "boolean").add(_FAULT, "string")
-    frame = _from_json(f"""concat('{{"items":[', {text}, ',null],"closed":true}}')""", schema, _STRICT)
-    holds = f"_frame.{_FAULT} IS NULL AND _frame.closed AND size(_frame.items) = 2 AND get(_frame.items, 1) IS NULL"
-    return _let("_frame", frame, f"if({holds}, {intact}, {otherwise})")
+def _read_framed(text: str, item_type: T.DataType, intact: str | None = None, otherwise: str = "NULL") -> str:
+    """Parse `text` as the first item of a list whose second is a marker, so that trailing input breaks the frame.
+
+    A text could close the list itself, but without knowing the token it can neither put the marker in nor reopen it.
+    """
+    item, marker = f"_frame.{_TOKEN}[0]", f"get(_frame.{_TOKEN}, 1)"
+    marker_text = f'{{"{_TOKEN}":0}}'
+    if isinstance(item_type, T.StructType):
+        members = sql_struct({name: f"{item}.{sql_name(name)}" for name in item_type.names})
+        item, is_marker = f"if({item} IS NULL, NULL, {members})", f"{marker}.{_TOKEN} IS NOT NULL"
+        item_type = T.StructType([*item_type, T.StructField(_TOKEN, T.StringType())])
+    elif isinstance(item_type, T.MapType):
+        is_marker = f"map_contains_key({marker}, '{_TOKEN}')"
+    else:
+        is_marker = f"{marker} = '{marker_text}'"
+    schema = T.StructType().add(_TOKEN, T.ArrayType(item_type)).add(_FAULT, "string")
+    frame = _from_json(f"""concat('{{"{_TOKEN}":[', {text}, ',{marker_text}]}}')""", schema, _STRICT)
+    holds = f"_frame.{_FAULT} IS NULL AND size(_frame.{_TOKEN}) = 2 AND {is_marker}"
+    return _let("_frame", frame, f"if({holds}, {intact or item}, {otherwise})")
 
 
 def _read_by_level(text: str, schema: T.DataType, depth: int = 0) -> str:

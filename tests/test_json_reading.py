@@ -23,6 +23,11 @@ HAND_PICKED = [
     '{"id":"a"} trailing',
     '{"id":"a"},{"id":"b"}',
     '{"id":"a"},null',
+    *(
+        f"{message},null]{ending}"
+        for message in ('{"id":"a"}', '{"payload":[{"id":"a"}]}', '{"payload":{"after":{"id":"a"}}}')
+        for ending in (',"closed":true}', ',"x":[1', f',"items":[{message}', "}")
+    ),
     '{"id":"a",}',
     '{"id":"cut',
     '{"id":NaN}',
