@@ -61,7 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_run_options(settings)
 
     command("check", _check_settings).add_argument("files", nargs="+", type=Path)
-    command("draft", _draft_fields).add_argument("source", metavar="ADDRESS")
+
+    draft = command("draft", _draft_fields)
+    draft.add_argument("source", metavar="ADDRESS")
+    draft.add_argument("--least-share", type=float, default=0.01, help="leave out members that are filled less often")
 
     preview = command("preview", _preview_settings)
     preview.add_argument("current", type=Path)
@@ -120,7 +123,7 @@ def _check_settings(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _draft_fields(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read a topic and print a `fields` section that suits its messages."""
-    print(draft_fields(open_topic(options.source).read(spark)), end="")
+    print(draft_fields(open_topic(options.source).read(spark), options.least_share), end="")
 
 
 def _preview_settings(spark: SparkSession, options: argparse.Namespace) -> None:

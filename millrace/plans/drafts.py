@@ -35,10 +35,14 @@ def infer_fields(messages: DataFrame, least_fit: float = 0.9) -> DataFrame:
     `least_fit` of them, so that a few bad senders do not turn every column into text. `misfits`
     counts the values of another form.
     """
-    filled = F.count_if(F.col("form") != "null")
+
+    def values_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("values")).otherwise(0))
+
+    filled = values_with(F.col("form") != "null")
 
     def declaration(from_type: str, to_type: str | None, forms: list[str] | None) -> Column:
-        fitting = F.count_if(F.col("form").isin(forms)) if forms else filled
+        fitting = values_with(F.col("form").isin(forms)) if forms else filled
         types = F.lit(from_type).alias("from_type"), F.lit(to_type).cast("string").alias("to_type")
         declared = F.struct(*types, (filled - fitting).alias("misfits"))
         return F.when((fitting > 0) & (fitting >= least_fit * filled), declared) if forms else declared
@@ -52,10 +56,14 @@ def infer_fields(messages: DataFrame, least_fit: float = 0.9) -> DataFrame:
 def draft_fields(messages: DataFrame, least_share: float = 0.01) -> str:
     """A `fields` section in YAML for the members that are filled at least `least_share` times per message.
 
-    That share also bounds the size of the draft where senders use data as member names.
+    That share also bounds the size of the draft where senders use data as member names. A comment at the
+    top says how many members it left out.
     """
-    common = infer_fields(messages).where(F.col("filled") >= least_share * messages.count())
+    found = materialize(infer_fields(messages))
+    common = found.where(F.col("filled") >= least_share * messages.count())
     members = {tuple(row.path): row for row in common.orderBy("path").collect()}
+    members = {path: row for path, row in members.items() if all(path[:n] in members for n in range(1, len(path)))}
+    left_out = found.count() - len(members)
     uses = Counter(path[-1].lower() for path in members)
 
     def fields_under(parent: tuple[str, ...]) -> list[dict]:
@@ -73,19 +81,23 @@ def draft_fields(messages: DataFrame, least_share: float = 0.01) -> str:
             field["alias"] = "_".join(path)
         return field
 
-    return yaml.safe_dump({"fields": fields_under(())}, sort_keys=False, default_flow_style=None, allow_unicode=True)
+    note = f"# Members left out, as they are filled less than {least_share:g} times per message: {left_out}\n"
+    draft = yaml.safe_dump({"fields": fields_under(())}, sort_keys=False, default_flow_style=None, allow_unicode=True)
+    return note + draft if left_out else draft
 
 
 def _member_forms(messages: DataFrame) -> DataFrame:
-    """The `path` and `form` of every value. Each level of nesting is one pass, without a shuffle."""
+    """The number of `values` by `path` and `form`. Only the objects that lead to the next level are stored."""
     readable = messages.where(f"{json_kind(VALUE_TEXT)} = 'object' AND {is_json(VALUE_TEXT)}")
     objects = readable.selectExpr("CAST(array() AS array<string>) AS path", f"{mark_strings(VALUE_TEXT)} AS text")
     levels = []
     while not levels or not objects.isEmpty():
-        levels.append(materialize(_members(objects)))
-        inner = "explode(if(form = 'array', from_json(text, 'array<string>'), array(text))) AS text"
-        objects = levels[-1].dropna().selectExpr("path", inner).where(f"{json_kind('text')} = 'object'")
-    return reduce(DataFrame.union, levels).drop("text")
+        members = _members(objects)
+        levels.append(members.groupBy("path", "form").agg(F.count("*").alias("values")))
+        inner = f"explode(if({json_kind('text')} = 'array', from_json(text, 'array<string>'), array(text))) AS text"
+        containers = members.where("text IS NOT NULL").selectExpr("path", inner)
+        objects = materialize(containers.where(f"{json_kind('text')} = 'object'"))
+    return reduce(DataFrame.union, levels)
 
 
 def _members(objects: DataFrame) -> DataFrame:

@@ -5,30 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.literals import exact_column
-from millrace.operators.merging import VERSION
+from millrace.functions.literals import exact_column, sql_name
 from millrace.plans.settings import JobSettings
-from millrace.plans.steps import apply_steps
+from millrace.plans.steps import analysis_settings, apply_step, as_step_input, check_steps
+from millrace.session import session_settings
+
+# Each side's row so far, as a struct that is null where the side has none.
+_OLD, _NEW = "_millrace_old", "_millrace_new"
+_PRESENT = "_millrace_present"
 
 
 def compare_settings(messages: DataFrame, current: JobSettings, proposed: JobSettings) -> DataFrame:
     """Per column, how many values the `proposed` settings keep, change, turn into null and newly fill.
 
-    Both settings are applied to all messages, and rows are matched by the message and list element
-    that they came from. Values compare as text, since the edit may change their type. A row or
-    column that only one side has counts as null on the other.
+    Both settings are applied to each message in the same row, and list elements are matched by their
+    place. Values compare as text, since the edit may change their type. A row or column that only one
+    side has counts as null on the other. The topic is scanned once and only the counts are shuffled.
     """
-
-    def loaded(settings: JobSettings, side: str) -> DataFrame:
-        rows = apply_steps(messages, settings, with_version=True)
-        texts = (exact_column(name).cast("string").alias(name) for name in rows.columns if name != VERSION)
-        return rows.select(F.col(VERSION).cast("string").alias("origin"), F.struct(*texts).alias(side))
-
-    both = loaded(current, "old").join(loaded(proposed, "new"), "origin", "full")
-    names = {side: both.schema[side].dataType.names for side in ("old", "new")}
+    spark, sides = messages.sparkSession, {_OLD: current, _NEW: proposed}
+    names = {side: check_steps(spark, settings).names for side, settings in sides.items()}
+    strictest = max((analysis_settings(settings.fields) for settings in sides.values()), key=_tells_case_apart)
+    with session_settings(spark, strictest):
+        both = _side_by_side(messages, sides)
 
     def effects(name: str) -> Column:
-        old, new = (F.col(side)[name] if name in names[side] else F.lit(None) for side in names)
+        old, new = (F.col(side)[name].cast("string") if name in names[side] else F.lit(None) for side in names)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(old == new).alias("kept"),
@@ -37,5 +38,56 @@ def compare_settings(messages: DataFrame, current: JobSettings, proposed: JobSet
             F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
         )
 
-    columns = dict.fromkeys(names["old"] + names["new"])
+    columns = dict.fromkeys(names[_OLD] + names[_NEW])
     return both.agg(F.array(*map(effects, columns)).alias("effects")).select(F.inline("effects"))
+
+
+def _tells_case_apart(sql_settings: dict[str, str]) -> bool:
+    return sql_settings["spark.sql.caseSensitive"] == "true"
+
+
+def _side_by_side(messages: DataFrame, sides: dict[str, JobSettings]) -> DataFrame:
+    """Take each side up to its next list, unnest both lists together, and so on to the last step."""
+    rows = as_step_input(messages).select(*(F.struct("*").alias(side) for side in sides))
+    remaining = {side: enumerate(settings.steps) for side, settings in sides.items()}
+    while True:
+        lists = {}
+        for side, steps in remaining.items():
+            for index, step in steps:
+                if step.operation == "explode_column":
+                    lists[side] = ".".join(map(sql_name, step.values[0].split(".")))
+                    break
+                rows = _step_on_side(rows, side, sides[side], index)
+        if not lists:
+            break
+        rows = _unnested(rows, lists)
+    for side, settings in sides.items():
+        for name in settings.sink.key:
+            rows = rows.withColumn(side, F.when(F.col(side)[name].isNotNull(), F.col(side)))
+    return rows
+
+
+def _step_on_side(rows: DataFrame, side: str, settings: JobSettings, index: int) -> DataFrame:
+    other = _NEW if side == _OLD else _OLD
+    opened = rows.select(f"{side}.*", other, F.col(side).isNotNull().alias(_PRESENT))
+    done = apply_step(opened, settings, index, passing=(other, _PRESENT))
+    own = F.struct(*(exact_column(name) for name in done.columns if name not in (other, _PRESENT)))
+    return done.select(other, F.when(F.col(_PRESENT), own).alias(side))
+
+
+def _unnested(rows: DataFrame, lists: dict[str, str]) -> DataFrame:
+    """A row for each place in the longer list. A side without a list goes with the first."""
+    elements = {side: F.col(f"{side}.{lists[side]}") if side in lists else F.array(F.lit(0)) for side in rows.columns}
+
+    def in_place(side: str, value: Column) -> Column:
+        return F.col(side).withField(lists[side], value) if side in lists else F.col(side)
+
+    # The lists leave their parents first; otherwise each of their rows would carry a copy of them.
+    zipped = rows.select(
+        *(in_place(side, F.lit(None)).alias(side) for side in elements),
+        F.struct(*(F.array_size(own).alias(side) for side, own in elements.items())).alias("sizes"),
+        F.arrays_zip(*(F.coalesce(own, F.array()).alias(side) for side, own in elements.items())).alias("pairs"),
+    )
+    unnested = zipped.select(*elements, "sizes", F.posexplode("pairs").alias("place", "pair"))
+    has_place = {side: F.col("place") < F.col("sizes")[side] for side in elements}
+    return unnested.select(*(F.when(has_place[s], in_place(s, F.col("pair")[s])).alias(s) for s in elements))

@@ -21,26 +21,17 @@ from millrace.session import session_settings
 _RAW, _LIST, _INDEX, _ELEMENT = "_millrace_raw", "_millrace_list", "_millrace_index", "_millrace_element"
 
 
-def apply_steps(messages: DataFrame, settings: JobSettings, with_version: bool = False) -> DataFrame:
+def apply_steps(messages: DataFrame, settings: JobSettings) -> DataFrame:
     """The rows that the settings make of a stream or batch of messages.
 
     If the sink has a key, rows without it are dropped and the others carry their log order in `VERSION`.
-    `with_version` adds that column in any case.
     """
-    rows = messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+    rows = as_step_input(messages)
     _require_columns(rows, settings.keep, "process.keep")
-    kept = tuple(settings.keep)
-    if settings.sink.key or with_version:
-        rows, kept = rows.withColumn(VERSION, F.struct(*LOG_ORDER)), (*kept, VERSION)
-
-    operations = _Operations(settings.fields, kept)
-    with session_settings(rows.sparkSession, _analysis_settings(settings.fields)):
-        for index, step in enumerate(settings.steps):
-            try:
-                rows = getattr(operations, step.operation)(rows, step)
-            except (SettingsError, AnalysisException) as error:
-                problem = str(error).strip().splitlines()[0]
-                raise SettingsError(f"process.steps[{index}] ({step.operation}): {problem}") from None
+    if settings.sink.key:
+        rows = rows.withColumn(VERSION, F.struct(*LOG_ORDER))
+    for index in range(len(settings.steps)):
+        rows = apply_step(rows, settings, index, passing=[VERSION] if settings.sink.key else [])
 
     names = [name.lower() for name in rows.columns]
     if len(set(names)) < len(names):
@@ -51,6 +42,21 @@ def apply_steps(messages: DataFrame, settings: JobSettings, with_version: bool =
     return rows
 
 
+def as_step_input(messages: DataFrame) -> DataFrame:
+    return messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+
+
+def apply_step(rows: DataFrame, settings: JobSettings, index: int, passing: Sequence[str] = ()) -> DataFrame:
+    """One step. The columns in `passing` go through it like those in `process.keep`."""
+    step, operations = settings.steps[index], _Operations(settings.fields, (*settings.keep, *passing))
+    with session_settings(rows.sparkSession, analysis_settings(settings.fields)):
+        try:
+            return getattr(operations, step.operation)(rows, step)
+        except (SettingsError, AnalysisException) as error:
+            problem = str(error).strip().splitlines()[0]
+            raise SettingsError(f"process.steps[{index}] ({step.operation}): {problem}") from None
+
+
 def check_steps(spark: SparkSession, settings: JobSettings) -> T.StructType:
     """Raise `SettingsError` unless every step fits its input; return the table's schema. No data is read."""
     nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in MESSAGE_SCHEMA)
@@ -128,8 +134,15 @@ def _require_columns(rows: DataFrame, names: Sequence[str], place: str) -> None:
             raise SettingsError(f"{place}: there is no column '{name}'")
 
 
-def _analysis_settings(fields: Sequence[Field]) -> dict[str, str]:
-    """Expressions work in UTC, and tell case apart only where two declared members require it."""
+def analysis_settings(fields: Sequence[Field]) -> dict[str, str]:
+    """Expressions work in UTC, and tell case apart only where two declared members require it.
+
+    They are lenient: a value that does not convert, a division by zero or a missing element gives null.
+    """
     paths = [".".join(path) for path, _ in walk(fields)]
     differ_in_case = len({path.lower() for path in paths}) < len(paths)
-    return {"spark.sql.session.timeZone": "UTC", "spark.sql.caseSensitive": str(differ_in_case).lower()}
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.caseSensitive": str(differ_in_case).lower(),
+        "spark.sql.ansi.enabled": "false",
+    }

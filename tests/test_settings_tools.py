@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import yaml
 
 from millrace.catalog import QUERIES
-from millrace.plans import apply_steps, compare_settings, draft_fields, infer_fields, parse_settings
+from millrace.jobs.configured import Site, run_many_settings
+from millrace.plans import apply_steps, compare_settings, draft_fields, drafts, infer_fields, parse_settings
 from millrace.schema import Leaf
 from tests.test_json_reading import document
+from tests.test_plans import plan_of
 from tests.test_settings import DECODE, EXPLODE, PARSE, SELECT, settings
-from tests.topics import as_frame, at, in_order, rows_of
+from tests.topics import as_frame, at, deliver, in_order, rows_of
 
 
 def test_every_member_of_a_topic_is_found_and_counted(spark, small_fleet):
@@ -72,3 +74,38 @@ def test_a_preview_counts_what_an_edit_keeps_changes_empties_and_fills(spark):
         ("site", 0, 0, 0, 4),
         ("volts", 1, 1, 1, 0),
     ]
+
+
+def test_a_draft_says_how_many_rare_members_it_left_out(spark):
+    messages = as_frame(spark, in_order({"id": 1, "rare": 1}, {"id": 2}, {"id": 3}))
+    note, *draft = draft_fields(messages, least_share=0.5).splitlines()
+    assert note == "# Members left out, as they are filled less than 0.5 times per message: 1"
+    assert "rare" not in "".join(draft)
+
+
+def test_inferring_fields_stores_only_the_objects_of_the_next_level(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(drafts, "materialize", lambda rows: stored.append(rows.count()) or rows)
+    infer_fields(as_frame(spark, in_order({"id": 1, "tags": [1, 2], "payload": [{"a": 1, "b": 2}, {"a": 3}]})))
+    assert stored == [2, 0]
+
+
+def test_a_preview_matches_list_elements_in_one_scan_without_a_join(spark, tmp_path):
+    sent = [{"payload": [{"id": "a"}, {"id": "b"}], "spare": [{"id": "a"}]}, {"spare": [{"id": "c"}]}, "broken"]
+
+    def unnesting(name: str):
+        steps = [DECODE, PARSE, {**EXPLODE, "value": EXPLODE["value"].replace("payload", name)}, SELECT]
+        fields = [{"name": name, "from_type": "array", "items": [{"name": "id", "from_type": "string"}]}]
+        return parse_settings(settings(steps, fields))
+
+    effects = compare_settings(deliver(tmp_path, in_order(*sent)).scan(spark), unnesting("payload"), unnesting("spare"))
+    assert "Join" not in plan_of(effects) and plan_of(effects).count("FileScan") == 1
+    assert rows_of(effects) == [("id", 1, 0, 1, 1)]
+
+
+def test_an_expression_that_meets_junk_gives_null_and_the_job_loads(spark, tmp_path):
+    expressions = ["CAST(CAST(value AS STRING) AS DOUBLE) AS number", "1 / msg_offset AS ratio"]
+    text = settings([{"operation": "select_expr", "value": expressions}])
+    deliver(tmp_path / f"{parse_settings(text).source.topic}.parquet", in_order("junk", "2.5"))
+    [done] = run_many_settings(spark, {"job": text}, tmp_path / "checkpoint", Site(tmp_path, tmp_path / "tables"))
+    assert done.outcome == "loaded" and rows_of(done.job.target.read()) == [(None, None), (2.5, 1.0)]
