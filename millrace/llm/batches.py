@@ -23,6 +23,11 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // budget).tolist()))
 
 
+def sound_text(text: Column | str) -> Column:
+    """Null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `SLICE_BYTES` of the column `text`. No text is cut."""
     for batch in batches:
@@ -30,14 +35,13 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function from one that maps a slice of texts to one value each. Null texts arrive as empty ones."""
+    """A column function from one that maps a slice of texts to one value each. It gets them as `sound_text`."""
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
         return pa.concat_arrays([compute(texts[part]) for part in slices(byte_lengths(texts), SLICE_BYTES)])
 
-    return on_texts
+    return lambda text: on_texts(sound_text(text))
 
 
 def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:

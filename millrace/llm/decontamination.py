@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.batches import owners, ranges, run_bounds, text_slices
+from millrace.llm.batches import owners, ranges, run_bounds, sound_text, text_slices
 from millrace.llm.lookups import without
 from millrace.llm.words import KarpRabin, Words
 
@@ -150,8 +150,9 @@ def find_overlaps(
         block_bytes: About how much of the benchmark a task holds. A larger one is taken in blocks,
             with a scan of the corpus for each.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
+    text = sound_text("text").alias("text")
+    docs = docs.select(F.col("doc_id").cast("long"), text)
+    items = benchmark.select(F.col("item_id").cast("long"), text).where("text != ''").distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     schema = to_arrow_schema(StructType.fromDDL(_OVERLAP_SCHEMA))
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import bounds_of, owners, ranges, text_bytes, text_function
+from millrace.llm.batches import bounds_of, owners, ranges, sound_text, text_bytes, text_function
 
 UNDETERMINED = "und"
 # Texts are parsed as stretches of so many symbols, side by side. No phrase spans two stretches.
@@ -133,17 +133,17 @@ def train_languages(
         sample_rows: How many texts per language, chosen by their hash, contribute to the specimen in turn.
         max_languages: Bounds the model that every task receives; more languages are refused.
     """
-    counts = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().limit(max_languages + 1).collect()
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect()
     if len(counts) > max_languages:
         raise ValueError(f"the labels name more than max_languages={max_languages} languages")
     if not counts:
         return LanguageModel({})
     # Thinning each language to about twice the sample comes first, so that none is a large group in the shuffle.
     strides = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, max(1, count // (2 * sample_rows)))))
-    drawn = F.pmod(F.xxhash64("text"), strides[F.col("lang")]) == 0
     sample = (
-        labelled.where(drawn & F.col("text").rlike(_LETTER))
-        .select("lang", F.substring("text", 1, specimen_bytes).alias("text"))
+        labelled.where(F.pmod(F.xxhash64("text"), strides[F.col("lang")]) == 0)
+        .select("lang", F.substring(sound_text("text"), 1, specimen_bytes).alias("text"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
         .where(F.col("place") <= sample_rows)

@@ -27,6 +27,7 @@ from millrace.llm.batches import (
     owners,
     ranges,
     run_bounds,
+    sound_text,
     text_function,
     text_slices,
 )
@@ -175,7 +176,8 @@ def _telling_slots(labelled: DataFrame, limit: int) -> pa.Table:
         terms = [count * F.log(F.greatest(count, F.lit(1))) for count in (clean + toxic, clean, toxic)]
         return terms[0] - terms[1] - terms[2]
 
-    counted = labelled.select("toxic", "text").mapInArrow(count_documents, "slot long, clean int, toxic int")
+    labelled = labelled.select("toxic", sound_text("text").alias("text"))
+    counted = labelled.mapInArrow(count_documents, "slot long, clean int, toxic int")
     holders = materialize(counted.groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     totals = holders.where(F.col("slot") == every_document).select("clean", "toxic").first() or (0, 0)
     clean, toxic, (all_clean, all_toxic) = F.col("clean"), F.col("toxic"), map(F.lit, map(float, totals))

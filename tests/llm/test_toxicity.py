@@ -36,3 +36,8 @@ def test_unseen_misspellings_and_odd_rows(spark):
 def test_a_model_that_learned_nothing_finds_everything_clean(spark):
     model = train_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert rows_of(score_toxicity(documents(spark, ["any text", None]), model)) == [(0, 0.5, 0), (1, 0.5, 0)]
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert score_toxicity(docs, train_toxicity(docs, frame(spark, [(1, 0)], LABELS))).first().predicted == 0
