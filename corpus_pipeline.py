@@ -2,10 +2,14 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet under
 `spark.checkpoint.dir` and read again, so a lost executor never repeats an earlier stage.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.personal_data import redact_personal_data
 from millrace.llm.queries import table, tokenised, toxicity_model
 from millrace.llm.toxicity import drop_toxic
-from millrace.session import materialize
+from millrace.session import materialize, session_builder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
