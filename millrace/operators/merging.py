@@ -39,6 +39,7 @@ class MergeRule:
             greatest version. A row whose version is null leaves these columns alone.
         totals: For each accumulating column, the aggregate that combines it, such as `sum`.
         view: SQL expressions that readers see; by default all columns but the bookkeeping ones.
+        spent: A SQL condition for merged rows that no longer have any effect, such as sums of zero. They go.
 
     Rows whose `DELETED` column is true are hidden from readers but stay stored, so that an older
     version cannot bring them back.
@@ -48,6 +49,7 @@ class MergeRule:
     latest: Mapping[str, Sequence[str]] = field(default_factory=dict)
     totals: Mapping[str, str] = field(default_factory=dict)
     view: Sequence[str] = ()
+    spent: str = ""
 
     @classmethod
     def replacing(cls, rows: DataFrame, keys: Sequence[str]) -> MergeRule:
@@ -63,7 +65,8 @@ class MergeRule:
             aggregates.append(f"max_by({_struct_of([version, *columns])}, {winner}) AS {winner}")
             results.update({name: f"{winner}.{sql_name(name)}" for name in (version, *columns)})
         merged = rows.groupBy(*map(exact_column, self.keys)).agg(*map(F.expr, aggregates))
-        return merged.selectExpr(*(results[name] for name in rows.columns))
+        merged = merged.selectExpr(*(results[name] for name in rows.columns))
+        return merged.where(f"NOT ({self.spent})") if self.spent else merged
 
     def present(self, merged: DataFrame) -> DataFrame:
         """Merged rows as readers see them."""

@@ -17,11 +17,12 @@ class KeyedTable(KeyedSink):
 
     A batch is reduced to one row per key and added as a new part, so it costs what the batch
     costs, however large the table is. Reads merge the parts. Beyond `max_parts`, the newest parts
-    are folded into one, taking older ones along as far as they are not much larger.
+    are folded into one, taking older ones along as far as they are not much larger. In a table
+    that is laid out by one of its keys, each value has parts of its own, and quiet ones are left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 8):
-        self.parts = Table(spark, path)
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 8, partition_by: str | None = None):
+        self.parts = Table(spark, path, partition_by)
         self.max_parts = max_parts
 
     @staticmethod
@@ -29,14 +30,12 @@ class KeyedTable(KeyedSink):
         """Whether `table` holds the parts of a keyed table, which only make sense through their rule."""
         return "rule" in table.current().properties
 
-    def upsert(self, rows: DataFrame, rule: MergeRule, batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, rule: MergeRule, batch: Batch | None = None, **properties: object) -> None:
         described = json.loads(json.dumps(asdict(rule)))
-        if self.parts.current().properties.get("rule", described) != described:
+        if self.keeps(self.parts) and self._rule() != MergeRule(**described):
             raise ValueError(f"{self.parts.files.path} is kept by another merge rule")
-        self.parts.write(rule.merge(rows), batch, rule=described)
-        folders = self.parts.current().folders
-        if len(folders) > self.max_parts:
-            self._fold(self._cheap_to_fold(folders))
+        self.parts.write(rule.merge(rows), batch, rule=described, **properties)
+        self._fold([folder for parts in self._crowded(self.max_parts) for folder in self._cheap_to_fold(parts)])
 
     def read(self) -> DataFrame:
         """One row per key, as of now."""
@@ -47,9 +46,10 @@ class KeyedTable(KeyedSink):
 
     def compact(self) -> None:
         """Fold all parts into one, after which reading needs no shuffle."""
-        folders = self.parts.current().folders
-        if len(folders) > 1:
-            self._fold(folders)
+        self._fold([folder for parts in self._crowded(1) for folder in parts])
+
+    def _crowded(self, limit: int) -> list[list[str]]:
+        return [parts for parts in self.parts.partitions().values() if len(parts) > limit]
 
     def _rule(self) -> MergeRule:
         return MergeRule(**self.parts.current().properties["rule"])
@@ -62,4 +62,5 @@ class KeyedTable(KeyedSink):
         return folders[start:]
 
     def _fold(self, folders: list[str]) -> None:
-        self.parts.write(self._rule().merge(self.parts.read(folders)), replacing=folders)
+        if folders:
+            self.parts.write(self._rule().merge(self.parts.read(folders)), replacing=folders)

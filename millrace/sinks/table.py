@@ -3,8 +3,9 @@
 Spark's Parquet sink only lets one stream append. Jobs that also backfill, replace or compact use
 this layout instead:
 
-    <table>/millrace_write=<id>/...    Parquet files, written by Spark and never changed
-    <table>/_commits/<number>.json     which of those folders make up the table
+    <table>/millrace_write=<id>/...            Parquet files, written by Spark and never changed
+    <table>/_commits/<number>.json             which of those folders a change added and dropped
+    <table>/_commits/<number>.folders.json     now and then, all folders so far, to spare readers the history
 
 A change writes new folders and then publishes the next commit, so readers see all of it or none.
 Commits also name the last batch of each writer, which is how a replayed batch is recognised.
@@ -12,10 +13,11 @@ Commits also name the last batch of each writer, which is how a replayed batch i
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +28,9 @@ from millrace.session import PARQUET_DEFAULTS, session_defaults
 from millrace.sinks.sink import Batch, BatchSink
 
 _WRITE = "millrace_write"
+_LEAST_COMMITS_PER_LIST = 16
+# The property that names dropped folders which a job has yet to read.
+HELD = "held"
 
 
 class ConcurrentChange(RuntimeError):
@@ -34,9 +39,10 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. Folders are relative to the table, oldest first."""
+    """One state of a table. Folders are relative to it, oldest first; `listed` is the last commit with a full list."""
 
     number: int = -1
+    listed: int = -1
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
@@ -60,6 +66,7 @@ class Table(BatchSink):
         self.files = Folder(spark, path)
         self._log = Folder(spark, self.files.child("_commits"))
         self._seen = Commit()
+        self._written: set[str] = set()
 
     @property
     def partition_by(self) -> str | None:
@@ -70,7 +77,9 @@ class Table(BatchSink):
         return self._partition_by or commit.partition_by
 
     def laid_out_by(self, column: str) -> Table:
-        return Table(self.spark, self.files.path, column)
+        table = copy.copy(self)
+        table._partition_by = column
+        return table
 
     def current(self) -> Commit:
         """The newest commit. Numbers have no gaps, so a few probes find it however long the history is."""
@@ -82,7 +91,7 @@ class Table(BatchSink):
             else:
                 stride //= 2
         if number != seen.number:
-            seen = self._seen = Commit(**json.loads(self._log.read_text(_commit_name(number))))
+            seen = self._seen = self._replayed(seen, number)
         return seen
 
     def exists(self) -> bool:
@@ -124,33 +133,73 @@ class Table(BatchSink):
         if commit.includes(batch):
             batch.skip(rows)
             return
-        partition_by = self.partition_by
-        added = self._write_files(rows, partition_by)
-        dropped = set(replacing)
-        while not commit.includes(batch):
-            if not dropped.issubset(commit.folders):
-                raise ConcurrentChange(f"{self.files.path} changed while a part of it was being rewritten")
-            following = Commit(
-                number=commit.number + 1,
-                schema=_widened(StructType.fromJson(commit.schema), rows.schema).jsonValue(),
-                partition_by=partition_by,
-                folders=[folder for folder in commit.folders if folder not in dropped] + added,
-                batches={**commit.batches, batch.writer: batch.number} if batch else commit.batches,
-                properties={**commit.properties, **properties},
-            )
-            if self._log.publish_text(_commit_name(following.number), json.dumps(asdict(following))):
-                return
-            commit = self.current()
+        added = self._write_files(rows, self.partition_by)
+        self._written.update(added)
+        self._publish(rows.schema, added, replacing, batch, properties)
+
+    def drop(self, folders: Sequence[str], **properties: object) -> None:
+        """Take folders out of the table in one step. Their files stay."""
+        self._publish(StructType(), [], folders, None, properties)
+
+    def erase(self, folders: Sequence[str]) -> None:
+        """Delete the files of dropped folders, as far as this object wrote them itself. Others stay obsolete."""
+        for folder in self._written.intersection(folders) - self._used_folders():
+            self.files.remove(folder)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while no writer is active."""
-        used = set(self.current().folders)
+        used = self._used_folders()
         writes = [name for name in self.files.names() if name.startswith(f"{_WRITE}=") and name not in used]
         partly_used = {folder.partition("/")[0] for folder in used}
         unused = [write for write in writes if write not in partly_used]
         unused += [f"{write}/{name}" for write in writes if write in partly_used for name in self.files.names(write)]
         return [self.files.child(folder) for folder in unused if folder not in used]
 
+    def _used_folders(self) -> set[str]:
+        commit = self.current()
+        return {*commit.folders, *commit.properties.get(HELD, ())}
+
+    def _publish(
+        self, schema: StructType, added: list[str], dropped: Sequence[str], batch: Batch | None, properties: dict
+    ) -> None:
+        while not (commit := self.current()).includes(batch):
+            if not set(dropped).issubset(commit.folders):
+                raise ConcurrentChange(f"{self.files.path} changed while a part of it was being rewritten")
+            listed = commit.listed
+            # Lists grow rarer as they grow longer, so on average they cost each commit the same.
+            if commit.number - listed >= max(_LEAST_COMMITS_PER_LIST, len(commit.folders) // 2):
+                listed = commit.number
+                self._log.publish_text(_list_name(listed), json.dumps(commit.folders))
+            change = {
+                "number": commit.number + 1,
+                "listed": listed,
+                "schema": _widened(StructType.fromJson(commit.schema), schema).jsonValue(),
+                "partition_by": self.partition_by,
+                "added": added,
+                "dropped": list(dropped),
+                "batches": {**commit.batches, batch.writer: batch.number} if batch else commit.batches,
+                "properties": {**commit.properties, **properties},
+            }
+            if self._log.publish_text(_commit_name(commit.number + 1), json.dumps(change)):
+                return
+
+    def _replayed(self, seen: Commit, number: int) -> Commit:
+        """The state at `number`: the changes since `seen`, or since the last full list if that is newer."""
+        last = json.loads(self._log.read_text(_commit_name(number)))
+        start, folders = seen.number, seen.folders
+        if last.get("listed", -1) > start:
+            start, folders = last["listed"], json.loads(self._log.read_text(_list_name(last["listed"])))
+        between = [json.loads(self._log.read_text(_commit_name(earlier))) for earlier in range(start + 1, number)]
+        kept = dict.fromkeys(folders)
+        for change in (*between, last):
+            # The first version of this layout listed all folders in every commit.
+            if "folders" in change:
+                kept = dict.fromkeys(change.pop("folders"))
+            for folder in change.pop("dropped", ()):
+                kept.pop(folder, None)
+            kept.update(dict.fromkeys(change.pop("added", ())))
+        return Commit(**last, folders=list(kept))
+
     def _write_files(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"{_WRITE}={uuid.uuid4()}"
         # The commit is what marks a write as complete.
@@ -164,6 +213,10 @@ def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _list_name(number: int) -> str:
+    return f"{number:012d}.folders.json"
+
+
 def _widened(stored: StructType, written: StructType) -> StructType:
     """The stored columns followed by the new ones. A column may not change its type."""
     types = {column.name: column.dataType.simpleString() for column in stored}
