@@ -4,7 +4,8 @@
     doris://host:port/database.table        credentials come from SINK_USER and SINK_PASSWORD
     /any/path or hdfs://... or s3a://...    Parquet files
 
-Sources also take `?batch_limit=N` and `?fail_on_loss=false`, and files `?max_files=N`.
+Sources also take `?batch_limit=N`, `?batch_bytes=N` and `?fail_on_loss=false`, files `?max_files=N`,
+and Doris tables `?sequence_column=NAME`. A path with `?archive=true` is read as a raw archive.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sinks import BatchSink, DorisTable, KafkaSink, KeyedSink, KeyedTable, ParquetSink, StreamSink, Table
-from millrace.sources import FileTopic, KafkaTopic, Topic
+from millrace.sources import ArchivedTopic, FileTopic, KafkaTopic, Topic
 
 
 def open_topic(address: str) -> Topic:
@@ -23,11 +24,16 @@ def open_topic(address: str) -> Topic:
     fail_on_loss = options.pop("fail_on_loss", "true")
     if fail_on_loss not in ("true", "false"):
         raise ValueError("fail_on_loss must be true or false")
-    limits = {"batch_limit": _number(options, "batch_limit"), "fail_on_loss": fail_on_loss == "true"}
+    limits = {name: _number(options, name) for name in ("batch_limit", "batch_bytes")}
+    limits["fail_on_loss"] = fail_on_loss == "true"
     url = urlsplit(location)
     if url.scheme == "kafka":
         return KafkaTopic(url.netloc, url.path.strip("/"), options, **limits)
-    topic = FileTopic(location, _number(options, "max_files"), **limits)
+    if options.get("archive") == "true":
+        del options["archive"]
+        topic = ArchivedTopic(location, **limits)
+    else:
+        topic = FileTopic(location, _number(options, "max_files"), **limits)
     _refuse_leftovers(options, location)
     return topic
 
@@ -40,7 +46,8 @@ def open_target(spark: SparkSession, address: str, kind: type = StreamSink) -> S
         target = KafkaSink(url.netloc, url.path.strip("/"), options)
     elif url.scheme == "doris":
         credentials = (os.environ.get(name, "") for name in ("SINK_USER", "SINK_PASSWORD"))
-        target = DorisTable(url.netloc, url.path.strip("/"), *credentials, options)
+        sequence_column = options.pop("sequence_column", "")
+        target = DorisTable(url.netloc, url.path.strip("/"), *credentials, options, sequence_column)
     else:
         _refuse_leftovers(options, location)
         on_files = KeyedTable if issubclass(kind, KeyedSink) else Table if issubclass(kind, BatchSink) else ParquetSink

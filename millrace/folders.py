@@ -1,4 +1,4 @@
-"""Folder metadata on any file system that Spark can reach. Nothing here deletes anything."""
+"""Folder metadata on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -83,8 +83,11 @@ class Folder:
             raise OSError(f"could not publish {self.child(name)}")
         return False
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._files.setTimes(self._locate(name), epoch_millis, -1)
+    def remove(self, name: str) -> None:
+        """Delete an entry. This is only for what the caller has itself made in the same run."""
+        if not name:
+            raise ValueError("a folder cannot remove itself")
+        self._files.delete(self._locate(name), True)
 
     def _locate(self, name: str = ""):
         return self._new_path(self.child(name) if name else self.path)

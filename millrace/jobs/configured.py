@@ -58,8 +58,8 @@ class Site:
             return KeyedTable(spark, path) if sink.key else ParquetSink(spark, path)
         if not sink.frontends:
             raise SettingsError("sink lacks feNodes")
-        user, password = _from_environment(sink.user), _from_environment(sink.password)
-        return DorisTable(_from_environment(sink.frontends), sink.table, user, password, _options(sink.options))
+        frontends, user, password = map(_from_environment, (sink.frontends, sink.user, sink.password))
+        return DorisTable(frontends, sink.table, user, password, _options(sink.options), sink.sequence_column)
 
 
 @dataclass(frozen=True)
@@ -125,6 +125,8 @@ def run_many_settings(
             runs[name].wait()
         except StreamFailed as failure:
             return JobOutcome(name, "failed", failure.first.problem)
+        except PySparkException as error:
+            return JobOutcome(name, "failed", str(error).strip().splitlines()[0])
         return JobOutcome(name, "loaded", job=jobs[name])
 
     # Each job has a watcher of its own, so that its failure is logged at once even if the others never end.

@@ -14,12 +14,14 @@ from millrace.messages import POSITION
 from millrace.operators.bundles import BUNDLE, bundled, unbundled
 from millrace.operators.lanes import LANE, SAMPLE_SHARE, Lanes, look_up
 from millrace.operators.records import to_json_records
-from millrace.session import cached, session_settings
+from millrace.session import cached, session_settings, task_count
 from millrace.sinks import Batch, BatchSink, Console, StreamSink
 from millrace.sources import Topic
 from millrace.streaming import Run
 
 DEFAULT_LIST_LIMIT = 1000
+# Lanes for every id where hot ones cannot be foreseen. Each lane holds a copy of the id's announcements.
+_SPARE_LANES = 16
 PAIR_COLUMNS = (*fleet.ANNOUNCEMENT.columns, "timestamp", "status")
 
 _LIST_ORIGIN = {"partition_no": "list_partition", "msg_offset": "list_offset", "msg_ts": "announced_at"}
@@ -42,9 +44,10 @@ def join_status_to_table(
     There is no time bound, so both sides stay in the checkpoint for partners that arrive later.
 
     Args:
-        list_limit: The most device-list messages per batch; None lifts the limit.
-        least_lanes: Tasks that share each id's reports. Ids that are hot when the job first starts
-            get more by themselves; raise this if others may turn hot later.
+        list_limit: The most device-list messages per batch, unless `lists` has a limit of its own.
+            With None, batches are only bounded by size.
+        least_lanes: The fewest tasks that share each id's reports. Ids that are hot when the job first
+            starts get more, and all ids get several if the run follows or the topics are still too small to tell.
         run_no: If given, rows also tell where both sides came from and which run paired them.
     """
     pairs = unbundled(_matches(run, lists, status, list_limit, least_lanes, located=run_no is not None))
@@ -84,8 +87,7 @@ def fan_out_joined_status(
             # A broker cannot recognise a replay, so it goes last: a failing table repeats nothing there.
             topic.append(to_json_records(pairs, key="id"), batch)
 
-    matches = _matches(run, lists, status, list_limit, least_lanes)
-    run.each_batch(matches, deliver, "pairs-fan-out", shown=unbundled(matches))
+    run.each_batch(_matches(run, lists, status, list_limit, least_lanes), deliver, "pairs-fan-out")
 
 
 def join_status_side_by_side(
@@ -120,17 +122,19 @@ def join_status_within(
     """Pair each announcement with the reports sent up to `within` after it, both ends included.
 
     Rows are forgotten once both topics have moved past their last chance to match, so the state
-    stays level. A message may arrive up to `lateness` behind the newest ones of earlier batches.
+    stays level. Both topics are cut into batches at the same message times. A message may arrive up to
+    `lateness` behind the newest ones of earlier backlogs; the run's report counts, as `late_rows`, the
+    announcements and bundles of reports that came later still and were dropped.
     """
-    lists, status = lists.having(log_order=True), status.having(log_order=True)
+    list_messages, status_messages = run.read_together(lists, status)
     lanes = _lanes(run, lists, status, least_lanes)
     delay = f"{lateness.total_seconds():f} seconds"
     # With the period in the key, a row is compared with its neighbours in time, not with a whole backlog.
     period = max(within, HOUR)
     reach = F.sequence(period_no("announced_at", period), period_no(shifted("announced_at", within), period))
     keys = ["id", LANE, "period"]
-    announced = _announcements(run, lists, lanes).withColumn("period", F.explode(reach))
-    reported = _reports(run, status, lanes).withColumn("period", period_no("reported_at", period))
+    announced = _announcements(run, list_messages, lanes).withColumn("period", F.explode(reach))
+    reported = _reports(run, status_messages, lanes).withColumn("period", period_no("reported_at", period))
     # A bundle goes by its last report, which is less than a period after any other.
     bundles = bundled(reported.drop(*_STATUS_POSITION), keys)
     bundles = bundles.withColumn("reported_at", F.array_max(f"{BUNDLE}.reported_at"))
@@ -168,32 +172,32 @@ def _matches(
 ) -> DataFrame:
     """Each announcement with each bundle of its device's reports; if `located`, with the positions of both."""
     lanes = _lanes(run, lists, status, least_lanes)
-    announced = _announcements(run, lists.having(batch_limit=list_limit), lanes)
-    reported = _reports(run, status, lanes).drop("reported_at", *(() if located else _STATUS_POSITION))
+    announced = _announcements(run, run.read(lists.with_default_limit(list_limit)), lanes)
+    reported = _reports(run, run.read(status), lanes).drop("reported_at", *(() if located else _STATUS_POSITION))
     joined = announced.join(bundled(reported, ["id", LANE]), ["id", LANE])
     return joined.select(*(_LIST_POSITION if located else ()), *fleet.ANNOUNCEMENT.columns, BUNDLE)
 
 
 def _lanes(run: Run, lists: Topic, status: Topic, least_lanes: int) -> Lanes:
     """Stored rows wait in the lanes that they were given, so the first run's choice holds for good."""
+    spare = max(least_lanes, min(task_count(run.spark), _SPARE_LANES))
 
     def census() -> dict:
         announced = fleet.announcements(lists.sample(run.spark, SAMPLE_SHARE), "id")
         reported = fleet.status_reports(status.sample(run.spark, SAMPLE_SHARE), "device_id")
-        return asdict(Lanes.from_samples(announced, reported.withColumnRenamed("device_id", "id"), "id", least_lanes))
+        reported = reported.withColumnRenamed("device_id", "id")
+        return asdict(Lanes.from_samples(announced, reported, "id", spare if run.follow else least_lanes, spare))
 
     return Lanes(**run.decide_once("lanes", census))
 
 
-def _announcements(run: Run, lists: Topic, lanes: Lanes) -> DataFrame:
-    rows = fleet.announcements(run.read(lists)).withColumnsRenamed(_LIST_ORIGIN)
+def _announcements(run: Run, messages: DataFrame, lanes: Lanes) -> DataFrame:
+    rows = fleet.announcements(messages).withColumnsRenamed(_LIST_ORIGIN)
     rows = rows.select(*fleet.ANNOUNCEMENT.columns, *_LIST_POSITION, "announced_at")
-    run.show(rows, "announcements")
-    return lanes.left(rows, "id", _LIST_POSITION)
+    return lanes.left(run.shown(rows, "announcements"), "id", _LIST_POSITION)
 
 
-def _reports(run: Run, status: Topic, lanes: Lanes) -> DataFrame:
-    rows = fleet.status_reports(run.read(status)).withColumnsRenamed({**_STATUS_ORIGIN, "device_id": "id"})
+def _reports(run: Run, messages: DataFrame, lanes: Lanes) -> DataFrame:
+    rows = fleet.status_reports(messages).withColumnsRenamed({**_STATUS_ORIGIN, "device_id": "id"})
     rows = rows.select("id", "timestamp", "status", *_STATUS_POSITION, "reported_at")
-    run.show(rows, "status-reports")
-    return lanes.right(rows.dropna(subset="id"), "id", _STATUS_POSITION)
+    return lanes.right(run.shown(rows, "status-reports").dropna(subset="id"), "id", _STATUS_POSITION)

@@ -52,8 +52,9 @@ def append_after_images(run: Run, source: Topic, target: StreamSink) -> None:
 
 
 def throttled_catch_up(run: Run, source: Topic, target: BatchSink, receipts: BatchSink, limit: int = 1000) -> None:
-    """Load announcements with at most `limit` messages per batch, to spare the target while catching up.
+    """Load announcements in small batches, to spare the target while catching up.
 
+    A batch takes as many messages as the source's `batch_limit` allows, or `limit` if it has none.
     `receipts` gets one row per message: how many announcements it gave and which batch took it.
     """
 
@@ -65,7 +66,7 @@ def throttled_catch_up(run: Run, source: Topic, target: BatchSink, receipts: Bat
         with cached(rows):
             append_together(batch, (target, announcements), (receipts, taken))
 
-    messages = run.read(source.having(batch_limit=limit))
+    messages = run.read(source.with_default_limit(limit))
     run.each_batch(fleet.announcements(messages, keep_empty=True), deliver, "announcements")
 
 

@@ -36,16 +36,21 @@ class Lanes:
     least: int = 1
 
     @classmethod
-    def from_samples(cls, left: DataFrame, right: DataFrame, key: str, least: int = 1) -> Lanes:
-        """Give each key lanes in proportion to its share of two equally dense samples."""
-        lanes = _LANES_PER_TASK * task_count(left.sparkSession)
+    def from_samples(cls, left: DataFrame, right: DataFrame, key: str, least: int = 1, if_unsure: int = 1) -> Lanes:
+        """Give each key lanes in proportion to its share of two equally dense samples.
+
+        Samples that are too small to show hot keys give every key `if_unsure` lanes.
+        """
+        tasks = task_count(left.sparkSession)
+        lanes = _LANES_PER_TASK * tasks
         sides = left.select(key, F.lit(1).alias("is_left")).union(right.select(key, F.lit(0)))
         counts = sides.dropna().rollup(key).agg(F.sum("is_left").alias("left"), F.count("*").alias("rows"))
         # No more than `lanes` keys can each fill a lane. The rollup's total comes before them.
         largest = counts.orderBy(F.desc("rows"), F.asc_nulls_first(key)).take(lanes + 1)
-        if not largest:
-            return cls(least=least)
-        lane_rows = max(_MIN_SAMPLES_PER_LANE, largest[0].rows // lanes)
+        sampled = largest[0].rows if largest else 0
+        if sampled < _MIN_SAMPLES_PER_LANE * tasks:
+            least = max(least, if_unsure)
+        lane_rows = max(_MIN_SAMPLES_PER_LANE, sampled // lanes)
         parts = {
             row[key]: (max(1, row.left // lane_rows), max(least, (row.rows - row.left) // lane_rows))
             for row in largest[1:]

@@ -52,6 +52,7 @@ class SinkSettings:
     table: str
     # The columns by which rows replace each other; rows are appended if there are none.
     key: Sequence[str] = ()
+    sequence_column: str = ""
     frontends: str = ""
     user: str = field(default="", repr=False)
     password: str = field(default="", repr=False)
@@ -93,6 +94,7 @@ def parse_settings(text: str) -> JobSettings:
         sink=SinkSettings(
             table=sink.required("table"),
             key=sink.texts("key"),
+            sequence_column=sink.text("sequenceColumn"),
             frontends=",".join(sink.texts("feNodes")),
             user=sink.text("user"),
             password=sink.text("password"),

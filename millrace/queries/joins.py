@@ -46,12 +46,13 @@ def join_status_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_status_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose report came within a day after the announcement.
 
-    The bound lets the join forget old rows, so that it can run for ever on level state.
+    The bound lets the join forget old rows, so that it can run for ever on level state. The backlog
+    is taken in three batches or more, so that the state never holds all of it.
     """
     space = Workspace(spark, data_dir)
     target = space.parquet("pairs")
     with space.run() as run:
-        joins.join_status_within(run, *_both_topics(space), target)
+        joins.join_status_within(run, space.topic("device_lists"), space.topic_in_batches("status_messages", 3), target)
     return target.read()
 
 

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.folders import Folder
 from millrace.session import scratch_folder
 from millrace.sinks import KeyedTable, ParquetSink, Table
 from millrace.sources import FileTopic
@@ -24,12 +25,10 @@ class Workspace:
         return FileTopic(f"{self.data_dir}/{name}.parquet", **settings)
 
     def topic_in_batches(self, name: str, batches: int) -> FileTopic:
-        """The topic with a limit that makes a stream take about so many batches; by whole files if it can."""
-        messages = self.topic(name).scan(self.spark)
-        files = len(messages.inputFiles())
-        if files >= batches:
-            return self.topic(name, max_files=math.ceil(files / batches))
-        return self.topic(name, batch_limit=max(1, math.ceil(messages.count() / batches)))
+        """The topic in offset order, with a bound in bytes that makes a stream take at least so many batches."""
+        topic = self.topic(name, offset_order=True)
+        share = math.ceil(Folder(self.spark, topic.path).size() / batches)
+        return topic.having(batch_bytes=min(max(1, share), topic.bytes_per_batch(self.spark)))
 
     def messages(self, name: str) -> DataFrame:
         return self.topic(name).read(self.spark)

@@ -8,7 +8,9 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
 from itertools import accumulate
+from pathlib import Path
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -106,18 +108,22 @@ def fits_broadcast(table: DataFrame) -> bool:
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh path under the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session may go without that setting; it gets a temporary folder.
+    Only a local session may go without that setting; it gets a temporary folder, which ends with the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-        shared = context.getCheckpointDir()
+        shared = Path(_local_scratch().name).as_uri()
     return f"{shared.rstrip('/')}/millrace-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="millrace-", ignore_cleanup_errors=True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 

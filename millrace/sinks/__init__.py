@@ -1,6 +1,7 @@
 """Targets that streams write to."""
 
-from millrace.sinks.external import Console, DorisTable, KafkaSink
+from millrace.sinks.console import Console
+from millrace.sinks.external import DorisTable, KafkaSink
 from millrace.sinks.keyed import KeyedTable
 from millrace.sinks.parquet import ParquetSink
 from millrace.sinks.sink import Batch, BatchSink, KeyedSink, StreamSink, append_together

@@ -1,6 +1,6 @@
-"""Targets outside Spark: Kafka topics, Doris tables and the console.
+"""Targets outside Spark: Kafka topics and Doris tables.
 
-None of them can recognise a replayed batch, so after a crash they may get that batch twice.
+Neither can recognise a replayed batch, so after a crash they may get that batch twice.
 """
 
 from __future__ import annotations
@@ -8,12 +8,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DataType
 
+from millrace.messages import LOG_ORDER
 from millrace.operators.merging import DELETED, MergeRule
-from millrace.session import cached
 from millrace.sinks.sink import Batch, BatchSink, KeyedSink
 
 
@@ -51,13 +52,18 @@ class KafkaSink(BatchSink):
 
 @dataclass(frozen=True)
 class DorisTable(BatchSink, KeyedSink):
-    """A Doris table, `database.table`, written by column name. The session needs the Doris connector."""
+    """A Doris table, `database.table`, written by column name. The session needs the Doris connector.
+
+    Doris replaces rows in the order that batches arrive, unless the table has a sequence column. Name
+    that column, a LARGEINT, in `sequence_column`, and `upsert` fills it with each row's log order.
+    """
 
     frontends: str
     table: str
     user: str = field(default="", repr=False)
     password: str = field(default="", repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    sequence_column: str = ""
 
     def connector_options(self) -> dict[str, str]:
         return {
@@ -78,20 +84,21 @@ class DorisTable(BatchSink, KeyedSink):
         """Send each key's last row of the batch to a unique-key table, where it replaces the stored one."""
         if rule.totals or len(rule.latest) != 1 or DELETED in rows.columns:
             raise ValueError(f"{self.table} can only replace whole rows; this job needs a KeyedTable")
-        self.append(rule.present(rule.merge(rows)), batch)
-
-
-@dataclass(frozen=True)
-class Console(BatchSink):
-    """Prints the size and the first rows of each batch.
-
-    Spark's own console sink gathers the whole batch in one process before it prints a few rows.
-    """
-
-    title: str = "rows"
-    shown_rows: int = 20
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            print(f"{self.title}, batch {batch.number}: {rows.count()} rows")
-            rows.show(self.shown_rows)
+        merged = rule.merge(rows)
+        if self.sequence_column:
+            [version] = rule.latest
+            merged = merged.withColumn(self.sequence_column, _as_sequence(version, rows.schema[version].dataType))
+        self.append(rule.present(merged), batch)
+
+
+def _as_sequence(version: str, version_type: DataType) -> Column:
+    """Log order as one number: microseconds, then five digits for the partition and fifteen for the offset."""
+    names = tuple(getattr(version_type, "names", ()))
+    # The elements of one message are in one batch, so their order among each other is settled already.
+    if names == ("parent", "item_index"):
+        return _as_sequence(f"{version}.parent", version_type["parent"].dataType)
+    if names != LOG_ORDER:
+        raise ValueError("only rows that replace each other in log order can have a sequence column")
+    micros = f"CAST(unix_micros({version}.msg_ts) AS decimal(18, 0))"
+    number = f"{micros} * {10**20} + {version}.partition_no * {10**15}BD + {version}.msg_offset"
+    return F.expr(f"CAST({number} AS decimal(38, 0))")

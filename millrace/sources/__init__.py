@@ -1,7 +1,8 @@
 """Topics to read from. All deliver `millrace.messages.MESSAGE_SCHEMA`, as a stream or as a batch."""
 
+from millrace.sources.archive import ArchivedTopic
 from millrace.sources.files import FileTopic
 from millrace.sources.kafka import KafkaTopic
 from millrace.sources.topic import Topic
 
-__all__ = ["FileTopic", "KafkaTopic", "Topic"]
+__all__ = ["ArchivedTopic", "FileTopic", "KafkaTopic", "Topic"]

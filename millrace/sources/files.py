@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import random
-import re
-import time
-import uuid
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 from urllib.parse import unquote
@@ -15,58 +11,63 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.folders import Folder
-from millrace.messages import LOG_ORDER, MESSAGE_SCHEMA, POSITION
-from millrace.session import task_count
+from millrace.messages import MESSAGE_SCHEMA, POSITION
 from millrace.sources.topic import Topic
 
 if TYPE_CHECKING:
-    from millrace.sinks import Batch
     from millrace.streaming import Run
 
 # Spark reads files in splits of at least 4 MiB, which is a lot of compressed JSON for one task.
 _LEAST_SPLIT_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 256 << 10
-_LEAST_SEGMENT_MESSAGES = 5_000
-_BATCH_BYTES_PER_TASK = 512 << 20
 _LEAST_SAMPLED_FILES = 500
+# By default Spark passes over files that are a week older than the newest, as a copy with its times kept may be.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
 
 
 @dataclass(frozen=True)
 class FileTopic(Topic):
-    """Parquet files with the columns of `MESSAGE_SCHEMA`; later files continue the earlier ones.
+    """Parquet files with the columns of `MESSAGE_SCHEMA`.
 
-    `max_files` bounds a batch by whole files and costs nothing. `batch_limit` bounds it by
-    messages, for which the stream first copies them into segments beside its checkpoint.
-
-    Without either, a large backlog is still cut into batches that suit the size of the cluster, so
-    that state stays bounded and a restart does not begin again from nothing. That is done by whole
-    files, unless the job depends on order: the files of one export may have any, so it gets segments.
+    Files that are found together may have any order; files that arrive later continue them.
+    Spark's file source bounds a batch by whole files: by `max_files`, or else by `batch_bytes`. It
+    knows neither order nor a limit in messages, so a topic with such a setting is paced by a `Feed`.
     """
 
     path: str
     max_files: int | None = None
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.max_files and self.needs_pacing:
+            raise ValueError(
+                f"this job reads {self.path} in order or by messages, for which max_files cannot bound a batch; "
+                "set batch_bytes or batch_limit instead"
+            )
+
+    @property
+    def identity(self) -> str:
+        return str(self.path).rstrip("/")
+
+    @property
+    def needs_pacing(self) -> bool:
+        return bool(self.batch_limit or self.offset_order or self.log_order)
+
     def stream(self, run: Run) -> DataFrame:
-        reader = run.spark.readStream.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", not self.fail_on_loss)
-        limit, batch_bytes = self.batch_limit, _BATCH_BYTES_PER_TASK * task_count(run.spark)
+        options = {**ANY_FILE_AGE, "ignoreMissingFiles": not self.fail_on_loss}
         if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        elif not limit and (self.offset_order or self.log_order):
-            limit = run.decide_once(f"limit-{self._tag}", lambda: self._messages_in(run.spark, batch_bytes))
-        elif not limit:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        # A checkpoint knows the files that it has read. Were the same messages offered in others, it would repeat them.
-        if run.decide_once(f"segmented-{self._tag}", lambda: bool(limit)) != bool(limit):
-            raise ValueError(f"the batch limit on {self.path} cannot be switched on or off under one checkpoint")
-
-        folder = Folder(run.spark, self.path)
+            options["maxFilesPerTrigger"] = self.max_files
+        else:
+            options["maxBytesPerTrigger"] = self.bytes_per_batch(run.spark)
+        reader, folder = run.spark.readStream.schema(MESSAGE_SCHEMA).options(**options), Folder(run.spark, self.path)
         # The file source refuses a single file, but takes a pattern that matches just that file.
         messages = reader.parquet(f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else folder.path)
-        if limit:
-            return self._in_segments(run, messages, limit)
         # A followed topic may grow without limit, so its size at the start says nothing about its batches.
         return messages if run.follow or self.as_stored else self._spread(messages)
 
+    def files(self, run: Run) -> list[str]:
+        return self._paths(run.spark)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self._spread(self.scan(spark))
 
@@ -75,62 +76,19 @@ class FileTopic(Topic):
 
     def sample(self, spark: SparkSession, share: float) -> DataFrame:
         """Sampling rows would read the whole topic, so of very many files only some are opened."""
-        files = sorted(self.scan(spark).inputFiles())
+        files = self._paths(spark)
         count = max(_LEAST_SAMPLED_FILES, math.ceil(share * len(files)))
         if count >= len(files):
             return super().sample(spark, share)
-        opened = spark.read.schema(MESSAGE_SCHEMA).parquet(*map(unquote, random.Random(0).sample(files, count)))
+        opened = spark.read.schema(MESSAGE_SCHEMA).parquet(*random.Random(0).sample(files, count))
         return opened.sample(share * len(files) / count, seed=0)
 
+    def _paths(self, spark: SparkSession) -> list[str]:
+        return sorted(map(unquote, self.scan(spark).inputFiles()))
+
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Share out a topic that is too small to give every core a split. Larger ones are not shuffled."""
         spark = messages.sparkSession
         size = Folder(spark, self.path).size()
         tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
         return messages.repartition(tasks, *POSITION) if tasks > math.ceil(size / _LEAST_SPLIT_BYTES) else messages
-
-    @property
-    def _tag(self) -> str:
-        """Tells this topic's folders beside a checkpoint from those of other topics."""
-        return hashlib.sha256(str(self.path).rstrip("/").encode()).hexdigest()[:12]
-
-    def _messages_in(self, spark: SparkSession, batch_bytes: int) -> int | None:
-        """About how many messages take up `batch_bytes`; None if all of them fit."""
-        size = Folder(spark, self.path).size()
-        return math.ceil(self.scan(spark).count() * batch_bytes / size) if size > batch_bytes else None
-
-    def _in_segments(self, run: Run, arriving: DataFrame, limit: int) -> DataFrame:
-        """Sort arriving messages into small files and stream a fixed number of those per batch."""
-        name = f"segments-{self._tag}"
-        folder = run.folder(name)
-        files = min(task_count(run.spark), max(1, limit // _LEAST_SEGMENT_MESSAGES))
-        # Segments outlive a restart, so the size that they were first cut to stays.
-        size = run.decide_once(name, lambda: limit // files)
-        if size > limit:
-            raise ValueError(f"this checkpoint's segments hold {size} messages; the limit cannot be set lower")
-        order = LOG_ORDER if self.log_order else POSITION
-
-        def cut(messages: DataFrame, batch: Batch) -> None:
-            draft, ready = f"drafts/{uuid.uuid4().hex}", f"ready/{batch.number:012d}"
-            if not folder.exists(ready):
-                messages.orderBy(*order).write.option("maxRecordsPerFile", size).parquet(folder.child(draft))
-                _stamp_in_order(folder, draft)
-                folder.publish(draft, ready)
-
-        folder.make("ready")
-        run.prepare(arriving, cut, name)
-        reader = run.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.option("maxFilesPerTrigger", limit // size).parquet(folder.child("ready"))
-
-
-def _stamp_in_order(folder: Folder, draft: str) -> None:
-    """The file source takes the oldest file first, so make modification times follow the sort order."""
-
-    def task_and_file_no(name: str) -> tuple[int, ...]:
-        return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))
-
-    stamp = 0
-    for name in sorted(folder.names(draft), key=task_and_file_no):
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        folder.set_modified(f"{draft}/{name}", stamp)
-    time.sleep(max(0.0, stamp / 1000 - time.time()))

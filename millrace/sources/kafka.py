@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.messages import MESSAGE_SCHEMA
+from millrace.session import task_count
+from millrace.sources.files import FileTopic
 from millrace.sources.topic import Topic
 
 if TYPE_CHECKING:
     from millrace.streaming import Run
 
+DEFAULT_MESSAGES_PER_TASK = 500_000
+_SAMPLED_SPAN = timedelta(hours=1)
+
 # The connector's columns, by the names that they have in MESSAGE_SCHEMA.
 _MESSAGE_NAMES = {
     "offset": "msg_offset",
@@ -33,37 +38,53 @@ def as_messages(kafka_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """One topic of a Kafka cluster. `options` go to the connector unchanged and may hold secrets."""
+    """One topic of a Kafka cluster. `options` go to the connector unchanged and may hold secrets.
+
+    Without a `batch_limit`, a batch takes at most `DEFAULT_MESSAGES_PER_TASK` for each task. Any such
+    limit lets partitions drift apart in time, so for a job that needs log order the messages are
+    first copied beside its checkpoint, from where a `Feed` hands them over by their times.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        if self.log_order and self.batch_limit:
-            raise ValueError(
-                f"this job reads {self.name} in log order, but a batch limit lets Kafka partitions drift apart in time"
-            )
+    @property
+    def identity(self) -> str:
+        return self.name
+
+    @property
+    def needs_pacing(self) -> bool:
+        return self.log_order
 
-    def batch_options(self) -> dict[str, str]:
+    def batch_options(self, tasks: int) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": str(self.fail_on_loss).lower(),
+            # Splitting a partition among tasks would give up the order of its messages.
+            **({} if self.as_stored else {"minPartitions": str(tasks)}),
             **self.options,
         }
 
-    def stream_options(self) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
-        return {**self.batch_options(), **limit}
+    def stream_options(self, tasks: int) -> dict[str, str]:
+        limit = self.batch_limit or DEFAULT_MESSAGES_PER_TASK * tasks
+        return {"maxOffsetsPerTrigger": str(limit), **self.batch_options(tasks)}
 
     def stream(self, run: Run) -> DataFrame:
-        return as_messages(run.spark.readStream.format("kafka").options(**self.stream_options()).load())
+        options = self.stream_options(task_count(run.spark))
+        return as_messages(run.spark.readStream.format("kafka").options(**options).load())
+
+    def files(self, run: Run) -> list[str]:
+        return FileTopic(run.copy_available(self.stream(run), f"copy-of-{self.name}")).files(run)
+
+    def sample(self, spark: SparkSession, share: float) -> DataFrame:
+        """A broker cannot skip single messages, so only the offsets of the last hour are read."""
+        return self.read_since(spark, datetime.now(UTC) - _SAMPLED_SPAN).sample(share, seed=0)
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        return as_messages(spark.read.format("kafka").options(**self.batch_options()).load())
+        return as_messages(spark.read.format("kafka").options(**self.batch_options(task_count(spark))).load())
 
     def read_since(self, spark: SparkSession, start: datetime) -> DataFrame:
         # The broker skips to the first such message. With sender clocks, older ones may still follow it.

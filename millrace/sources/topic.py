@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -10,16 +11,21 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import task_count
+
 if TYPE_CHECKING:
     from millrace.streaming import Run
 
+BATCH_BYTES_PER_TASK = 512 << 20
+
 
 @dataclass(frozen=True, kw_only=True)
 class Topic(ABC):
-    """A partitioned log of messages.
+    """A partitioned log of messages. Streams read it in batches of bounded size, whatever the settings.
 
     Attributes:
-        batch_limit: The most messages that one batch of a stream may take; no limit if None.
+        batch_limit: The most messages that one batch of a stream may take.
+        batch_bytes: About the most stored bytes that one batch may take; by default, 512 MiB per task.
         fail_on_loss: Whether a stream fails when messages vanish before it has read them.
         offset_order: Whether batches must follow each other in offset within each partition.
         log_order: Whether batches must follow each other in message time across all partitions.
@@ -27,18 +33,38 @@ class Topic(ABC):
     """
 
     batch_limit: int | None = None
+    batch_bytes: int | None = None
     fail_on_loss: bool = True
     offset_order: bool = False
     log_order: bool = False
     as_stored: bool = False
 
     def __post_init__(self) -> None:
-        if self.batch_limit is not None and self.batch_limit < 1:
+        if any(limit is not None and limit < 1 for limit in (self.batch_limit, self.batch_bytes)):
             raise ValueError("a batch must be allowed at least one message")
 
+    @property
+    @abstractmethod
+    def identity(self) -> str:
+        """Tells the topic from the others of a job, in every run."""
+
+    @property
+    def tag(self) -> str:
+        """The identity in a form that suits the names of folders beside a checkpoint."""
+        return hashlib.sha256(self.identity.encode()).hexdigest()[:12]
+
+    @property
+    @abstractmethod
+    def needs_pacing(self) -> bool:
+        """Whether Spark's own source cannot keep to these settings, so that a `Feed` must."""
+
     @abstractmethod
     def stream(self, run: Run) -> DataFrame:
-        """The messages as a stream, from the earliest offsets unless a checkpoint says otherwise."""
+        """Spark's own stream of the messages, from the earliest unless a checkpoint says otherwise."""
+
+    @abstractmethod
+    def files(self, run: Run) -> list[str]:
+        """Parquet files that hold all messages so far, each once. Later calls only add files."""
 
     @abstractmethod
     def scan(self, spark: SparkSession) -> DataFrame:
@@ -60,6 +86,13 @@ class Topic(ABC):
         """A random share of the messages, for planning how to spread work."""
         return self.scan(spark).sample(share, seed=0)
 
+    def bytes_per_batch(self, spark: SparkSession) -> int:
+        return self.batch_bytes or BATCH_BYTES_PER_TASK * task_count(spark)
+
     def having(self, **settings: object) -> Topic:
         """The same topic with other settings."""
         return replace(self, **settings)
+
+    def with_default_limit(self, limit: int | None) -> Topic:
+        """The topic with a job's `batch_limit`, unless it has one of its own."""
+        return self.having(batch_limit=self.batch_limit or limit)

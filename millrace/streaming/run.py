@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable
 from contextlib import ExitStack
-from typing import TYPE_CHECKING, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,12 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.folders import Folder, folder_name
 from millrace.operators.merging import MergeRule
 from millrace.session import PARQUET_DEFAULTS, session_defaults, session_settings, task_count
-from millrace.sinks import Batch, Console, KeyedSink, ParquetSink, StreamSink
+from millrace.sinks import Batch, KeyedSink, ParquetSink, StreamSink
+from millrace.sinks.console import watched
 from millrace.sinks.sink import batch_writer
-from millrace.streaming.supervision import StreamReport, supervise
-
-if TYPE_CHECKING:
-    from millrace.sources import Topic
+from millrace.sources import Topic
+from millrace.streaming.feed import Feed
+from millrace.streaming.pacing import pacing
+from millrace.streaming.supervision import StreamReport, Supervisor
 
 logger = logging.getLogger(__name__)
 
@@ -50,12 +51,12 @@ class Run:
             load_readings(run, source, target)
 
     Leaving the block waits for the streams. Each has its own checkpoint under `checkpoint`, from
-    which a later run continues.
+    which a later run continues. Beyond their first batch, topics that need pacing only flow while the run waits.
 
     Args:
         follow: Keep running as messages arrive, instead of ending when the backlog is worked off.
         interval: With `follow`, the time between batches, such as "30 seconds".
-        console: Also print the rows that each stream delivers.
+        console: Also print the size and a few rows of each batch that a stream delivers.
     """
 
     def __init__(
@@ -76,6 +77,8 @@ class Run:
         self.reports: list[StreamReport] = []
         self._file_defaults = PARQUET_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if self.checkpoint.is_mounted() else {})
         self._cleanup = ExitStack()
+        self._feeds: dict[str, Feed] = {}
+        self._supervisor = Supervisor()
 
     def __enter__(self) -> Run:
         # File sources and sinks keep reading their settings from this session while the streams run.
@@ -91,41 +94,45 @@ class Run:
 
     def read(self, topic: Topic) -> DataFrame:
         """The messages of a topic as a stream."""
+        if topic.needs_pacing:
+            return self._paced(topic)[0]
+        self._hold_pacing(topic)
         return topic.stream(self)
 
+    def read_together(self, *topics: Topic) -> list[DataFrame]:
+        """Streams that advance together: their batches are cut at the same message times."""
+        return self._paced(*(topic.having(log_order=True) for topic in topics))
+
     def append(self, rows: DataFrame, target: StreamSink, name: str) -> None:
         """Start a stream that adds `rows` to `target`."""
-        self._start(target.writer(rows), name)
-        self.show(rows, name)
+        self._start(target.writer(self.shown(rows, name)), name)
 
     def upsert(self, rows: DataFrame, rule: MergeRule, target: KeyedSink, name: str) -> None:
         """Start a stream that merges `rows` into `target`."""
         self.each_batch(rows, lambda batch_rows, batch: target.upsert(batch_rows, rule, batch), name)
 
-    def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str, shown: DataFrame | None = None
-    ) -> None:
-        """Start a stream that hands each batch to `handle`, which must cope with getting one again.
-
-        The console prints `shown`, by default the rows themselves.
-        """
-        self._start(batch_writer(rows, handle), name)
-        self.show(rows if shown is None else shown, name)
-
-    def prepare(self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str) -> None:
-        """Start a stream whose `handle` writes what later streams read."""
-        self._start_ahead(batch_writer(rows, handle), name)
+    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], name: str) -> None:
+        """Start a stream that hands each batch to `handle`, which must cope with getting one again."""
+        self._start(batch_writer(self.shown(rows, name), handle), name)
 
     def share(self, rows: DataFrame, name: str) -> DataFrame:
         """The same rows, worked out once by a stream of their own, for several streams to read."""
         log = ParquetSink(self.spark, self.folder(name).path)
-        self._start_ahead(log.writer(rows), name)
+        self._start(log.writer(rows), name)
+        # Unless the run follows, a stream only takes what is there when it starts, so its supplier must end first.
+        if not self.follow:
+            self.wait()
         return self.spark.readStream.schema(rows.schema).parquet(log.path)
 
-    def show(self, rows: DataFrame, name: str) -> None:
-        """Print `rows` through a stream of their own, if this run has the console switched on."""
-        if self.console:
-            self._start(Console(name).writer(rows), f"{name}-console")
+    def copy_available(self, rows: DataFrame, name: str) -> str:
+        """Bring a copy of a stream up to what its source holds now, and return the copy's folder."""
+        log = ParquetSink(self.spark, self.folder(name).path)
+        self._launch(log.writer(rows), name, availableNow=True).awaitTermination()
+        return log.path
+
+    def shown(self, rows: DataFrame, name: str) -> DataFrame:
+        """The same rows, which are printed as they pass if this run has the console switched on."""
+        return watched(rows, name) if self.console else rows
 
     def folder(self, name: str) -> Folder:
         """A folder for data that belongs with the checkpoint of the stream `name`."""
@@ -140,26 +147,43 @@ class Run:
 
     def wait(self) -> list[StreamReport]:
         """Wait for all streams; the first failure stops the others and raises `StreamFailed`."""
-        self.reports = supervise(self.streams, endless=self.follow)
+        feeds, self._feeds = list(self._feeds.values()), {}
+        with pacing(self.spark, feeds, list(self.streams.values()), endless=self.follow):
+            self.reports = self._supervisor.wait(self.streams, endless=self.follow)
         return self.reports
 
     def stop(self) -> None:
         for stream in self.streams.values():
             stream.stop()
 
-    def _start_ahead(self, writer: DataStreamWriter, name: str) -> None:
-        """Unless the run follows, a stream only takes what is there when it starts, so its supplier must end first."""
-        stream = self._start(writer, name)
-        if not self.follow:
-            supervise({name: stream}, endless=False)
-
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _paced(self, *topics: Topic) -> list[DataFrame]:
+        for topic in topics:
+            self._hold_pacing(topic)
+        name = "-".join(["feed", *(topic.tag for topic in topics)])
+        if name not in self._feeds:
+            self._feeds[name] = Feed(self, self.folder(name), topics)
+            self._feeds[name].offer()
+        return self._feeds[name].streams()
+
+    def _hold_pacing(self, topic: Topic) -> None:
+        """A checkpoint knows the files that it has read. Offered the same messages in others, it would repeat them."""
+        way = topic.needs_pacing and "feed"
+        if self.decide_once(f"segmented-{topic.tag}", lambda: way) != way:
+            raise ValueError(f"a limit or order on {topic.identity} cannot be switched on or off under one checkpoint")
+
+    def _start(self, writer: DataStreamWriter, name: str) -> None:
         if name in self.streams:
             raise ValueError(f"this run already has a stream named {name}; the two would share a checkpoint")
-        trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
+        if self.follow or self._feeds:
+            # Unless the run follows, a paced stream is stopped once its feeds have no more for it.
+            trigger = {"processingTime": self.interval if self.follow else "0 seconds"}
+        else:
+            trigger = {"availableNow": True}
+        self.streams[name] = self._launch(writer, name, **trigger)
+        logger.info("started stream %s with its checkpoint under %s", name, self.checkpoint.path)
+
+    def _launch(self, writer: DataStreamWriter, name: str, **trigger: object) -> StreamingQuery:
         writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.child(folder_name(name)))
         tasks = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with session_settings(self.spark, _STREAM_DEFAULTS | self._file_defaults | tasks, keep_choices=True):
-            self.streams[name] = writer.start()
-        logger.info("started stream %s with its checkpoint under %s", name, self.checkpoint.path)
-        return self.streams[name]
+            return writer.start()

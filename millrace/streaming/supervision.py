@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.sinks.console import print_watched
+
 logger = logging.getLogger(__name__)
 
-REPORT_SCHEMA = "stream string, outcome string, last_batch long, last_batch_rows long, problem string"
+REPORT_SCHEMA = "stream string, outcome string, last_batch long, last_batch_rows long, problem string, late_rows long"
 _POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
 class StreamReport:
-    """How a stream ended: 'finished' its backlog, 'failed', or was 'stopped'."""
+    """How a stream ended: 'finished' its backlog, 'failed', or was 'stopped'.
+
+    `late_rows` counts the rows that its watermarks dropped in this run.
+    """
 
     stream: str
     outcome: str
     last_batch: int | None
     last_batch_rows: int | None
     problem: str | None
+    late_rows: int
 
 
 class StreamFailed(RuntimeError):
@@ -36,38 +45,64 @@ class StreamFailed(RuntimeError):
         self.reports = reports
 
 
-def supervise(streams: Mapping[str, StreamingQuery], endless: bool) -> list[StreamReport]:
-    """Wait for the streams. At the first failure, stop the others and raise `StreamFailed`.
-
-    Among `endless` streams, one that is stopped from outside takes the others along too.
-    """
-    running = dict(streams)
-    failed = None
-    try:
-        while running and not failed and not (endless and len(running) < len(streams)):
-            with suppress(StreamingQueryException):
-                next(iter(running.values())).awaitTermination(_POLL_SECONDS)
-            ended = [name for name, stream in running.items() if not stream.isActive]
-            failed = next((name for name in ended if streams[name].exception()), None)
-            running = {name: stream for name, stream in running.items() if name not in ended}
-    finally:
-        for stream in running.values():
-            stream.stop()
-
-    reports = {name: _report(name, stream, name in running, endless) for name, stream in streams.items()}
-    if failed:
-        logger.error("stream %s failed: %s", failed, reports[failed].problem)
-        raise StreamFailed(reports[failed], list(reports.values())) from streams[failed].exception()
-    return list(reports.values())
-
-
-def _report(name: str, stream: StreamingQuery, stopped_here: bool, endless: bool) -> StreamReport:
-    progress = stream.lastProgress
-    last_batch = (progress["batchId"], progress["numInputRows"]) if progress else (None, None)
-    # Stopping interrupts the batch in progress, which is no failure of the stream's own.
-    if not stopped_here and stream.exception():
-        return StreamReport(name, "failed", *last_batch, _root_cause(stream))
-    return StreamReport(name, "stopped" if stopped_here or endless else "finished", *last_batch, None)
+class Supervisor:
+    """Waits for streams, and meanwhile passes on what their batches tell: console rows and late rows."""
+
+    def __init__(self) -> None:
+        self._noted: dict[str, int] = {}
+        self._late_rows: Counter[str] = Counter()
+
+    def wait(self, streams: Mapping[str, StreamingQuery], endless: bool) -> list[StreamReport]:
+        """At the first failure, stop the other streams and raise `StreamFailed`.
+
+        Among `endless` streams, one that is stopped from outside takes the others along too.
+        """
+        running = dict(streams)
+        failed = None
+        try:
+            while running and not failed and not (endless and len(running) < len(streams)):
+                with suppress(StreamingQueryException):
+                    next(iter(running.values())).awaitTermination(_POLL_SECONDS)
+                ended = [name for name, stream in running.items() if not stream.isActive]
+                for name, stream in running.items():
+                    self._note_batches(name, stream)
+                failed = next((name for name in ended if streams[name].exception()), None)
+                running = {name: stream for name, stream in running.items() if name not in ended}
+        finally:
+            for stream in running.values():
+                stream.stop()
+
+        reports = {name: self._report(name, stream, name in running, endless) for name, stream in streams.items()}
+        if failed:
+            logger.error("stream %s failed: %s", failed, reports[failed].problem)
+            raise StreamFailed(reports[failed], list(reports.values())) from streams[failed].exception()
+        return list(reports.values())
+
+    def _note_batches(self, name: str, stream: StreamingQuery) -> None:
+        unseen = takewhile(lambda batch: batch["batchId"] > self._noted.get(name, -1), latest_batches(stream))
+        for batch in reversed(list(unseen)):
+            self._noted[name] = batch["batchId"]
+            print_watched(batch["batchId"], batch.get("observedMetrics", {}))
+            if late := sum(operator["numRowsDroppedByWatermark"] for operator in batch["stateOperators"]):
+                logger.warning("stream %s dropped %d late rows in batch %d", name, late, batch["batchId"])
+                self._late_rows[name] += late
+
+    def _report(self, name: str, stream: StreamingQuery, stopped_here: bool, endless: bool) -> StreamReport:
+        last = next(latest_batches(stream), {})
+        outcome, problem = "stopped" if stopped_here or endless else "finished", None
+        # Stopping interrupts the batch in progress, which is no failure of the stream's own.
+        if not stopped_here and stream.exception():
+            outcome, problem = "failed", _root_cause(stream)
+        last_batch = last.get("batchId"), last.get("numInputRows")
+        return StreamReport(name, outcome, *last_batch, problem, self._late_rows[name])
+
+
+def latest_batches(stream: StreamingQuery) -> Iterator[dict]:
+    """Spark's progress reports on the batches that ran, newest first, without those on idle triggers."""
+    # Each report is fetched as JSON in one call, and only if it is needed.
+    reports = stream._jsq.recentProgress()
+    parsed = (json.loads(reports[place].json()) for place in reversed(range(len(reports))))
+    return (report for report in parsed if "addBatch" in report["durationMs"])
 
 
 def _root_cause(stream: StreamingQuery) -> str:

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from millrace.sinks import KeyedTable, ParquetSink, Table
+from millrace.streaming import Run
 from tests.unruly import write_unruly_fleet
 
 
@@ -48,3 +50,30 @@ def larger_fleet() -> str:
 def unruly_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A few hundred made-up messages per topic, full of ties, disorder and damage."""
     return write_unruly_fleet(tmp_path_factory.mktemp("unruly"))
+
+
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Run a job until its backlog is worked off; a further call restarts it from its checkpoint."""
+
+    def run_once(job, *arguments, console=False, **options):
+        with Run(spark, tmp_path / "checkpoint", console=console) as run:
+            job(run, *arguments, **options)
+        return run
+
+    return run_once
+
+
+@pytest.fixture
+def sink(spark, tmp_path):
+    return ParquetSink(spark, tmp_path / "sink")
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return lambda name="table": Table(spark, tmp_path / name)
+
+
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return KeyedTable(spark, tmp_path / "keyed")

@@ -72,6 +72,26 @@ def test_the_second_of_two_rewrites_of_the_same_folders_is_refused(table, number
     assert rows_of(table.read()) == [(2,)]
 
 
+def test_commits_stay_the_same_size_as_a_table_grows(table, numbers, monkeypatch):
+    monkeypatch.setattr(Table, "_write_files", lambda self, *_: [f"folder-{self.current().number + 1:03d}"])
+    rows = numbers(1)
+    for number in range(70):
+        table.write(rows, Batch("stream", number), replacing=["folder-003"] * (number == 66))
+    sizes = [path.stat().st_size for path in Path(table.files.path, "_commits").glob("[0-9]*[0-9].json")]
+    assert len(sizes) == 70 and max(sizes) < 1.1 * min(sizes)
+    reopened = Table(table.spark, table.files.path).current()
+    assert reopened == table.current() and reopened.listed > 32
+    assert reopened.folders == [f"folder-{number:03d}" for number in range(70) if number != 3]
+
+
+def test_sums_that_come_to_nothing_are_dropped_when_parts_fold(spark, keyed):
+    rule = MergeRule(["id"], totals={"n": "sum"}, spent="n = 0")
+    for rows in ([("a", 1), ("b", 1)], [("a", -1)]):
+        keyed.upsert(local_rows(spark, rows, "id string, n long"), rule)
+    keyed.compact()
+    assert rows_of(keyed.parts.read()) == [("b", 1)]
+
+
 def test_reading_a_table_that_was_never_written_says_so(table):
     with pytest.raises(FileNotFoundError, match="nothing has been written"):
         table.read()
