@@ -31,6 +31,8 @@ VOLTAGE_ALERT = (
 
 # When each device was first and last heard in each period; a null id stands for all other messages.
 _HEARD = MergeRule(["id", "period"], totals={"first_heard": "min", "last_heard": "max"})
+# The period under which a device's first and last report of all are kept.
+_ALL_TIME = 2**62
 
 
 def late_status_reports(run: Run, source: Topic, target: BatchSink, limit: timedelta = HOUR) -> None:
@@ -115,20 +117,42 @@ def silent_device_alerts(run: Run, source: Topic, target: KeyedTable, silence: t
         )
         return gaps.where(micros_between("last_seen", F.coalesce("back_at", clock)) > micros(silence))
 
-    def check(heard: DataFrame, earlier: DataFrame, batch: Batch) -> None:
-        [clock_before] = _instants(earlier, "max(last_heard)")
-        clock = F.greatest(clock_before, *_instants(heard, "max(last_heard)"))
-        heard = heard.dropna(subset="id")
-        fell_due = earlier.where(F.col("last_heard").between(shifted(clock_before, -silence), shifted(clock, -silence)))
-        earlier = earlier.join(heard.unionByName(fell_due).select("id").distinct(), "id", "left_semi")
-        old, new = silences(earlier, clock_before), silences(earlier.unionByName(heard), clock)
+    def check(heard: DataFrame, earlier: DataFrame, batch: Batch, newest: int | None = None) -> dict:
+        first, last = _micros_of(heard, "min(first_heard)", "max(last_heard)")
+        clock_before, clock = _instant(newest), _instant(_latest(newest, last))
+        heard, overall = heard.dropna(subset="id"), earlier.where(F.col("period") == _ALL_TIME)
+        fell_due = overall.where(F.col("last_heard").between(shifted(clock_before, -silence), shifted(clock, -silence)))
+        concerned = heard.select("id", "first_heard").unionByName(fell_due.select("id"), allowMissingColumns=True)
+        devices = overall.join(concerned.groupBy("id").agg(F.min("first_heard").alias("first_new")), "id")
+        # Reports that come in order only bear on what follows a device's last one.
+        known = _heard(devices.selectExpr("id AS device_id", "last_heard AS msg_ts"), silence)
+        if None not in (first, newest) and first < newest:
+            known = _back_to_stragglers(known, devices, earlier, period_no(_instant(first), silence) - 1)
+        old, new = silences(known, clock_before), silences(known.unionByName(heard), clock)
         withdrawn = old.join(new, ["device_id", "last_seen"], "left_anti").withColumn(DELETED, F.lit(True))
         changes = new.subtract(old).withColumn(DELETED, F.lit(False)).unionByName(withdrawn)
         _revise(target, changes, ["device_id", "last_seen"], batch)
+        return {"newest": _latest(newest, last)}
+
+    def remember(heard: DataFrame) -> DataFrame:
+        return heard.dropna(subset="id").withColumn("period", F.explode(F.array("period", F.lit(_ALL_TIME))))
 
     _hold_period(run, "silent-devices", silence)
     messages = fleet.status_reports(run.read(source), "device_id", keep_unreadable=True)
-    each_batch_with_memory(run, _heard(messages, silence), check, "silent-devices", rule=_HEARD, condense=_HEARD.merge)
+    keeping = {"rule": _HEARD, "condense": _HEARD.merge, "remember": remember, "laid_out_by": "period"}
+    each_batch_with_memory(run, _heard(messages, silence), check, "silent-devices", **keeping)
+
+
+def _back_to_stragglers(known: DataFrame, devices: DataFrame, earlier: DataFrame, since: Column) -> DataFrame:
+    """Extend what is `known` of the devices back to the report before their `first_new` one.
+
+    The periods from `since` on mostly hold it. Older ones are read only if a report falls into a silence.
+    """
+    periods = earlier.where(F.col("period") < _ALL_TIME)
+    known = known.unionByName(periods.where(F.col("period") >= since).join(devices, "id", "left_semi"))
+    reach = devices.join(known.groupBy("id").agg(F.min("first_heard").alias("known_from")), "id")
+    unclear = reach.where("greatest(first_new, first_heard) < known_from")
+    return known if unclear.isEmpty() else known.unionByName(periods.join(unclear, "id", "left_semi"))
 
 
 def announcements_without_status(
@@ -141,19 +165,23 @@ def announcements_without_status(
     periods, so the last report of the one and the first report of the next decide.
     """
 
-    def check(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
-        [clock_before] = _instants(earlier, "max(last_heard)")
-        first, last, first_announced = _instants(new, "min(first_heard)", "max(last_heard)", "min(announced_at)")
-        # Only the part of the memory that this batch can bear on is read.
+    def since(column: str, start: Column) -> Column:
+        return (F.col("period") >= period_no(start, within)) & (F.col(column) >= start)
+
+    def check(new: DataFrame, earlier: DataFrame, batch: Batch, newest: int | None = None) -> dict:
+        figures = _micros_of(new, "min(first_heard)", "max(last_heard)", "min(announced_at)")
+        clock_before, first, last, first_announced = map(_instant, (newest, *figures))
+        # Only the periods of the memory that this batch can bear on are read.
         settled_before = F.least(clock_before, first)
-        unsettled = earlier.where(clock_before.isNull() | (F.col("deadline") >= settled_before))
-        recent = earlier.where(F.col("last_heard") >= F.least(shifted(settled_before, -within), first_announced))
+        unsettled = earlier if newest is None else earlier.where(since("deadline", settled_before))
+        recent = earlier.where(since("last_heard", F.least(shifted(settled_before, -within), first_announced)))
 
         due = new.unionByName(unsettled).where(F.col("deadline") < F.greatest(clock_before, last))
-        heard = new.unionByName(recent).dropna(subset="period")
+        heard = new.unionByName(recent).dropna(subset="last_heard")
         verdicts = _with_answer(due.select(*announced.columns), heard, within).withColumnRenamed("answered", DELETED)
         # An answered announcement needs a word only if it may have been reported before.
         _revise(target, verdicts.where(~F.col(DELETED) | (F.col("deadline") < clock_before)), ITEM_POSITION, batch)
+        return {"newest": _latest(newest, figures[1])}
 
     _hold_period(run, "unanswered", within)
     announced = fleet.announcements(run.read(lists), "id", "location").dropna(subset="id")
@@ -162,8 +190,8 @@ def announcements_without_status(
     reported = _heard(fleet.status_reports(run.read(status), "device_id", keep_unreadable=True), within)
     # Reports have no position here, so they merge per device and period while announcements stay apart.
     rule = MergeRule([*announced.columns, "period"], totals=_HEARD.totals)
-    rows = announced.unionByName(reported, allowMissingColumns=True)
-    each_batch_with_memory(run, rows, check, "unanswered", rule=rule, condense=rule.merge)
+    rows = announced.withColumn("period", period_no("deadline", within)).unionByName(reported, allowMissingColumns=True)
+    each_batch_with_memory(run, rows, check, "unanswered", rule=rule, condense=rule.merge, laid_out_by="period")
 
 
 def _with_answer(announced: DataFrame, heard: DataFrame, within: timedelta) -> DataFrame:
@@ -196,10 +224,17 @@ def _hold_period(run: Run, name: str, period: timedelta) -> None:
         raise ValueError("this checkpoint remembers reports by another length of time; start a new one to change it")
 
 
-def _instants(rows: DataFrame, *aggregates: str) -> list[Column]:
-    """Aggregated instants as literals, which later filters can push into their scans."""
-    found = rows.selectExpr(*(f"unix_micros({aggregate})" for aggregate in aggregates)).first()
-    return [F.timestamp_micros(F.lit(value).cast("long")) for value in found]
+def _micros_of(rows: DataFrame, *aggregates: str) -> Sequence[int | None]:
+    return rows.selectExpr(*(f"unix_micros({aggregate})" for aggregate in aggregates)).first()
+
+
+def _instant(since_epoch: int | None) -> Column:
+    """An instant as a literal, which filters can push into their scans."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("long"))
+
+
+def _latest(*instants: int | None) -> int | None:
+    return max((instant for instant in instants if instant is not None), default=None)
 
 
 def _revise(target: KeyedTable, changes: DataFrame, keys: Sequence[str], batch: Batch) -> None:

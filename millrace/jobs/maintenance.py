@@ -57,17 +57,30 @@ def reload_one_day(
     """Replace one day that `load_status_by_day` has finished, this time also reading `new_members` as text.
 
     The files of other days are not touched; they show the new columns as null. A replay must not
-    erase what the broker has dropped since: a day without messages is left as it is, and one with
-    fewer messages than it has rows is refused.
+    erase what the broker has dropped since: a day without messages is left as it is, and a replay
+    that lacks any stored position is refused.
     """
     start = datetime.combine(day, time(), UTC)
     messages = source.read_between(spark, start, start + DAY)
-    available = messages.count()
+    rows = _daily_rows(messages, new_members, load_no)
     # Without messages nothing is replaced, but the empty write still gives the table its new columns.
-    folders = target.partitions().get(day.isoformat(), []) if available else []
-    if folders and available < target.read(folders).count():
+    folders = [] if messages.isEmpty() else target.partitions().get(day.isoformat(), [])
+    if folders and not target.read(folders).join(rows, list(POSITION), "left_anti").isEmpty():
         raise ValueError(f"the topic no longer holds all messages of {day}")
-    target.laid_out_by("load_day").write(_daily_rows(messages, new_members, load_no), replacing=folders)
+    target.laid_out_by("load_day").write(rows, replacing=folders)
+
+
+def replace_positions(table: Table, outdated: DataFrame, rows: DataFrame, batch: Batch) -> None:
+    """Add `rows` to a table that is laid out by the day of `msg_ts`, and take out the `outdated` positions.
+
+    Both happen in one step. Only the days that `outdated.msg_ts` names are rewritten.
+    """
+    stored = table.partitions()
+    days = outdated.select(utc_day("msg_ts").cast("string")).distinct().collect()
+    folders = [folder for (day,) in days for folder in stored.get(day, ())]
+    if folders:
+        rows = table.read(folders).join(outdated, list(POSITION), "left_anti").unionByName(rows)
+    table.write(rows, batch, replacing=folders)
 
 
 def compact_table(table: Table, file_bytes: int = 128 << 20) -> None:

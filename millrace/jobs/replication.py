@@ -66,7 +66,7 @@ def fleet_rollup(run: Run, snapshot: DataFrame, source: Topic, target: Table) ->
     def refresh(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
         old = rule.merge(earlier.join(new, "id", "left_semi"))
         differences = counted(rule.merge(old.unionByName(new)), 1).union(counted(old, -1))
-        counts.upsert(differences, MergeRule(columns, totals={"devices": "sum"}), batch)
+        counts.upsert(differences, MergeRule(columns, totals={"devices": "sum"}, spent="devices = 0"), batch)
         target.overwrite(summarize_fleet(counts.read()), batch)
 
     initial = fleet.snapshot_versions(snapshot, *columns)

@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import fleet
+from millrace.functions.instants import utc_day
 from millrace.functions.measures import is_finite
 from millrace.jobs.loads import STATUS_COLUMNS
+from millrace.jobs.maintenance import replace_positions
 from millrace.messages import ITEM_ORDER, LOG_ORDER, POSITION
 from millrace.operators.merging import VERSION, MergeRule, versioned
-from millrace.sinks import KeyedTable
+from millrace.session import cached
+from millrace.sinks import Batch, KeyedTable, Table
 from millrace.sources import Topic
 from millrace.streaming import Run
+from millrace.streaming.memory import each_batch_with_memory
 
 
 def upsert_registrations(run: Run, source: Topic, target: KeyedTable) -> None:
@@ -38,19 +42,40 @@ def upsert_latest_readings(run: Run, source: Topic, target: KeyedTable) -> None:
     run.upsert(rows, MergeRule.replacing(rows, ["id"]), target, "latest-readings")
 
 
-def drop_resent_messages(run: Run, source: Topic, target: KeyedTable) -> None:
-    """Load status reports so that messages with the same key and value count once, however far apart.
+def drop_resent_messages(run: Run, source: Topic, target: Table) -> None:
+    """Load status reports so that messages with the same key and value are stored once, however far apart.
 
-    The table is keyed by a SHA-256 digest of both and keeps the first copy in log order. It is its
-    own memory: nothing expires, and no second copy of the topic is held as state.
+    The job remembers a SHA-256 digest of both, with the place of its first copy in log order. A batch
+    writes only what that index does not know. If an earlier copy turns up after all, the day of the
+    stored one is rewritten without it, so the table, laid out by `load_day`, never holds a copy.
     """
+    target = target.laid_out_by("load_day")
+    first_copy, index = MergeRule(["digest"], {VERSION: STATUS_COLUMNS}), MergeRule(["digest"], {VERSION: []})
+
+    def store(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
+        known = index.merge(earlier.join(new, "digest", "left_semi")).withColumnRenamed(VERSION, "stored")
+        with cached(known.join(new.select("digest", VERSION), "digest")) as met:
+            rows = new.join(met.where(f"stored >= {VERSION}"), "digest", "left_anti") if met.count() else new
+            rows = rows.select(*STATUS_COLUMNS, utc_day("msg_ts").alias("load_day"))
+            beaten = met.where(f"stored < {VERSION}").selectExpr(
+                "timestamp_micros(-stored.micros) AS msg_ts", *(f"-stored.{name} AS {name}" for name in POSITION)
+            )
+            replace_positions(target, beaten, rows, batch)
+
     # The length keeps a null key apart from an empty one, and the key's end from the value's start.
     key = F.concat(F.coalesce(F.length("msg_key"), F.lit(-1)).cast("string"), F.lit(":")).cast("binary")
     content = F.concat(key, F.coalesce("msg_key", F.lit(b"")), "msg_value")
     reports = fleet.status_reports(run.read(source)).withColumn("digest", F.unhex(F.sha2(content, 256)))
-    earliest_first = ["-unix_micros(msg_ts)", "-partition_no", "-msg_offset"]
-    rows = versioned(reports, ["digest", *STATUS_COLUMNS], earliest_first)
-    run.upsert(rows, MergeRule(["digest"], {VERSION: STATUS_COLUMNS}, view=STATUS_COLUMNS), target, "first-copies")
+    earliest_first = ["-unix_micros(msg_ts) AS micros", *(f"-{name} AS {name}" for name in POSITION)]
+    each_batch_with_memory(
+        run,
+        versioned(reports, ["digest", *STATUS_COLUMNS], earliest_first),
+        store,
+        "first-copies",
+        rule=index,
+        condense=first_copy.merge,
+        remember=lambda rows: rows.select("digest", VERSION),
+    )
 
 
 def device_current_state(run: Run, registrations: Topic, readings: Topic, status: Topic, target: KeyedTable) -> None:

@@ -73,12 +73,14 @@ def verify_archive(archive: DataFrame, live: DataFrame) -> DataFrame:
 
     `archived` counts the export's positions and `repeats` its surplus copies. Each live message up
     to the export's last offset is `confirmed`, `altered` or `missing`. All live messages below the
-    offset `keep_from` are confirmed. Only positions and digests are shuffled, never values.
+    offset `keep_from` are confirmed. In a partition that the export lacks altogether, every live message
+    is missing. Only positions and digests are shuffled, never values.
     """
     # The hash passes over nulls, so it is told which of the two was null.
     digest = F.xxhash64("msg_ts", "msg_key", F.isnull("msg_key"), "msg_value")
     one_per_partition = archive.groupBy("partition_no").agg(F.max("msg_offset").alias("last_offset"))
-    overlap = live.join(F.broadcast(one_per_partition), "partition_no").where("msg_offset <= last_offset")
+    overlap = live.join(F.broadcast(one_per_partition), "partition_no", "left")
+    overlap = overlap.where("last_offset IS NULL OR msg_offset <= last_offset")
     positions = (
         archive.select(*POSITION, digest.alias("exported"))
         .unionByName(overlap.select(*POSITION, digest.alias("sent")), allowMissingColumns=True)

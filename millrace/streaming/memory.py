@@ -19,13 +19,14 @@ from millrace.streaming.run import Run
 def each_batch_with_memory(
     run: Run,
     rows: DataFrame,
-    handle: Callable[[DataFrame, DataFrame, Batch], None],
+    handle: Callable[[DataFrame, DataFrame, Batch], dict | None],
     name: str,
     *,
     rule: MergeRule,
     remember: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     initial: DataFrame | None = None,
+    laid_out_by: str | None = None,
 ) -> None:
     """Start a stream that calls `handle(new, earlier, batch)` for each batch.
 
@@ -33,13 +34,17 @@ def each_batch_with_memory(
     it. It may still hold several rows per key, so narrow it down first and then merge it by `rule`.
     `initial` rows are handled like a batch, once, before the stream's first.
 
+    Two things spare `handle` a scan of the whole memory. A filter on the key `laid_out_by` skips
+    folders. And the numbers that it returns by name are passed to its next call as keywords.
+
     The memory is written last. A replayed batch therefore either finds it as it was the first
     time, or finds itself in it and is skipped.
     """
-    memory = KeyedTable(run.spark, run.folder(name).path)
+    memory = KeyedTable(run.spark, run.folder(name).path, partition_by=laid_out_by)
 
     def step(batch_rows: DataFrame, batch: Batch) -> None:
-        if memory.parts.current().includes(batch):
+        stored = memory.parts.current()
+        if stored.includes(batch):
             batch.skip(batch_rows)
             return
         with cached(condense(batch_rows)) as new:
@@ -49,8 +54,8 @@ def each_batch_with_memory(
                 earlier = memory.parts.read()
                 # Once Spark knows the size of the cache, it joins a small batch to the memory without shuffling that.
                 new.count()
-            handle(new, earlier, batch)
-            memory.upsert(notes, rule, batch)
+            figures = handle(new, earlier, batch, **stored.properties.get("figures", {}))
+            memory.upsert(notes, rule, batch, figures=figures or {})
 
     if initial is not None:
         step(initial, Batch("initial"))

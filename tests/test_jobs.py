@@ -22,46 +22,25 @@ from millrace.jobs import (
 from millrace.operators.merging import MergeRule
 from millrace.reports.topics import across_partitions, verify_archive
 from millrace.session import local_rows
-from millrace.sinks import Batch, KeyedTable, ParquetSink, Table
-from millrace.sources import FileTopic, files
-from millrace.streaming import Run, StreamFailed
+from millrace.sinks import Batch, KeyedTable, Table
+from millrace.sources import FileTopic
+from millrace.streaming import StreamFailed
+from millrace.streaming.supervision import latest_batches
 from tests.expected import assert_matches_sql
 from tests.topics import as_frame, at, change, deliver, in_order, listing, message, rows_of
 
 PRESS = {"device_name": "Press 4", "manufacturer": "Aldrin", "model": "P-4", "description": "Old", "location": "Hall"}
 
 
-@pytest.fixture
-def run_job(spark, tmp_path):
-    """Run a job until its backlog is worked off; a further call restarts it from its checkpoint."""
-
-    def run_once(job, *arguments, console=False, **options):
-        with Run(spark, tmp_path / "checkpoint", console=console) as run:
-            job(run, *arguments, **options)
-        return run
-
-    return run_once
-
-
-@pytest.fixture
-def sink(spark, tmp_path):
-    return ParquetSink(spark, tmp_path / "sink")
-
-
-@pytest.fixture
-def table(spark, tmp_path):
-    return lambda name="table": Table(spark, tmp_path / name)
-
-
-@pytest.fixture
-def keyed(spark, tmp_path):
-    return KeyedTable(spark, tmp_path / "keyed")
-
-
 def report(device_id, status="running", timestamp=None):
     return {"device_id": device_id, "timestamp": timestamp, "status": status}
 
 
+def lists_per_batch(run):
+    [stream] = run.streams.values()
+    return [count for batch in latest_batches(stream) if (count := batch["sources"][0]["numInputRows"])][::-1]
+
+
 class FailsOnceAfterWriting(Table):
     failed = False
 
@@ -112,15 +91,40 @@ def test_the_join_takes_a_thousand_lists_per_batch_unless_told_otherwise(run_job
     lists = deliver(tmp_path / "lists", in_order(*(listing({"id": n % 500}) for n in range(1200))))
     status = deliver(tmp_path / "status", in_order(report("7"), report("499")))
     run = run_job(joins.join_status_to_table, lists, status, sink)
-    assert [batch.sources[0].numInputRows for batch in run.streams["pairs-table"].recentProgress] == [1000, 200]
+    assert lists_per_batch(run) == [1000, 200]
     assert Counter(rows_of(sink.read(), "id")) == {("7",): 3, ("499",): 2}
 
 
+@pytest.mark.parametrize("job", [joins.join_status_to_table, joins.join_status_to_topic])
+def test_a_join_keeps_to_the_limit_of_its_source(run_job, tmp_path, sink, job):
+    lists = deliver(tmp_path / "lists", in_order(*[listing({"id": "P1"})] * 14)).having(batch_limit=10)
+    run = run_job(job, lists, deliver(tmp_path / "status", in_order(report("P1"))), sink)
+    assert lists_per_batch(run) == [10, 4] and sink.read().count() == 14
+
+
+def test_the_console_adds_no_stream_and_no_state_to_a_join(run_job, tmp_path, sink, capsys):
+    lists = deliver(tmp_path / "lists", in_order(listing({"id": "P1"})))
+    status = deliver(tmp_path / "status", in_order(report("P1"), report("P2")))
+    run = run_job(joins.join_status_to_table, lists, status, sink, console=True)
+    assert list(run.streams) == ["pairs-table"] and len(list(tmp_path.glob("checkpoint/*/state"))) == 1
+    printed = capsys.readouterr().out
+    assert 'pairs-table, batch 0: 1 rows\n  {"id":"P1","status":"running"}' in printed
+    assert "status-reports, batch 0: 2 rows" in printed
+
+
+def test_a_join_that_began_on_empty_topics_spreads_an_id_that_turns_hot(run_job, spark, tmp_path, sink):
+    for announced, reported in (([], []), ([listing({"id": "P1"})], [report("P1")] * 400)):
+        topics = deliver(tmp_path / "lists", in_order(*announced)), deliver(tmp_path / "status", in_order(*reported))
+        run_job(joins.join_status_to_table, *topics, sink, list_limit=None)
+    held = spark.read.format("statestore").option("joinSide", "right").load(str(tmp_path / "checkpoint/pairs-table"))
+    assert sink.read().count() == 400 and held.select("partition_id").distinct().count() > 1
+
+
 def test_the_bounded_join_includes_both_ends_and_forgets(run_job, spark, tmp_path, sink):
     def arrive(hour, *report_times):
         lists = deliver(tmp_path / "lists", [message(listing({"id": "P1"}), hour, at(hour))])
         status = deliver(tmp_path / "status", [message(report("P1"), hour + n, t) for n, t in enumerate(report_times)])
-        run_job(joins.join_status_within, lists, status, sink)
+        return run_job(joins.join_status_within, lists, status, sink).reports[0]
 
     # The session's zone changes its clocks within this day.
     arrive(10, at(10, microseconds=-1), at(10), at(34), at(34, microseconds=1))
@@ -129,6 +133,7 @@ def test_the_bounded_join_includes_both_ends_and_forgets(run_job, spark, tmp_pat
     arrive(900, at(900))
     held = spark.read.format("statestore").option("joinSide", "right").load(str(tmp_path / "checkpoint/timely-pairs"))
     assert rows_of(held, "value.reported_at") == [(at(500),), (at(900),)]
+    assert arrive(901, at(11)).late_rows == 1
 
 
 def test_a_replayed_fan_out_adds_rows_to_neither_target(run_job, spark, tmp_path, table):
@@ -207,35 +212,29 @@ def test_a_huge_voltage_that_is_replaced_leaves_no_trace_in_the_rollup(run_job,
     assert set(rows_of(table().read(), "devices", "mean_voltage")) == {(3, 11.5)}
 
 
-def test_a_large_backlog_of_files_is_cut_into_batches(run_job, tmp_path, sink, monkeypatch):
-    monkeypatch.setattr(files, "_BATCH_BYTES_PER_TASK", 1)
-    for offset in range(3):
-        source = deliver(tmp_path / "in", in_order("text", first=offset))
-    [ended] = run_job(relays.relay_topic, source, sink).reports
-    assert (ended.last_batch, sink.read().count()) == (2, 3)
-
+def test_only_the_same_bytes_are_a_resend(run_job, tmp_path, table):
+    sent = [(None, "{}"), (b"", "{}"), (b"", "{ }"), (b" ", "{}"), (b"", " {}"), (None, "{}"), (b"", "{}")]
+    source = deliver(tmp_path / "in", [message(value, n, at(n), n % 2, key) for n, (key, value) in enumerate(sent)])
+    run_job(upserts.drop_resent_messages, source, table())
+    assert rows_of(table().read(), "msg_offset") == [(0,), (1,), (2,), (3,), (4,)]
 
-def test_a_large_backlog_is_sorted_first_if_the_job_depends_on_order(run_job, tmp_path, table, monkeypatch):
-    monkeypatch.setattr(files, "_BATCH_BYTES_PER_TASK", 1)
-    for offset in (5, 0, 1):
-        source = deliver(tmp_path / "in", in_order("text", first=offset))
-    run = run_job(loads.load_despite_lost_offsets, source, table(), table("losses"))
-    assert run.reports[-1].last_batch == 2
-    assert rows_of(table("losses").read(), "first_lost", "last_lost") == [(2, 4)]
 
+def test_copies_from_other_batches_are_never_stored(run_job, tmp_path, table):
+    def arrive(*sent):
+        source = deliver(tmp_path / "in", [message(report(name), hour, at(hour)) for name, hour in sent])
+        run_job(upserts.drop_resent_messages, source, table())
+        return rows_of(table().read(), "device_id", "msg_offset")
 
-def test_a_batch_limit_that_would_repeat_messages_is_refused(run_job, tmp_path, sink):
-    source = deliver(tmp_path / "in", in_order("text"))
-    run_job(relays.relay_topic, source, sink)
-    with pytest.raises(ValueError, match="cannot be switched on or off"):
-        run_job(relays.relay_topic, source.having(batch_limit=5), sink)
+    arrive(("a", 30), ("b", 31), ("c", 50))
+    untouched = table().partitions()["2025-03-10"]
+    assert arrive(("a", 1), ("b", 80), ("d", 81)) == [("a", 1), ("b", 31), ("c", 50), ("d", 81)]
+    assert table().partitions()["2025-03-10"] == untouched
 
 
-def test_only_the_same_bytes_are_a_resend(run_job, tmp_path, keyed):
-    sent = [(None, "{}"), (b"", "{}"), (b"", "{ }"), (b" ", "{}"), (b"", " {}"), (None, "{}"), (b"", "{}")]
-    source = deliver(tmp_path / "in", [message(value, n, at(n), n % 2, key) for n, (key, value) in enumerate(sent)])
-    run_job(upserts.drop_resent_messages, source, keyed)
-    assert rows_of(keyed.read(), "msg_offset") == [(0,), (1,), (2,), (3,), (4,)]
+def test_a_catch_up_keeps_to_the_limit_of_its_source(run_job, tmp_path, table):
+    source = deliver(tmp_path / "in", in_order(*["text"] * 30)).having(batch_limit=10)
+    run_job(loads.throttled_catch_up, source, table(), table("receipts"))
+    assert list(Counter(rows_of(table("receipts").read(), "batch_no")).values()) == [10, 10, 10]
 
 
 def test_a_batch_never_takes_more_than_the_limit(run_job, tmp_path, table):
@@ -311,6 +310,7 @@ def test_an_archive_is_trusted_only_up_to_its_first_fault(spark):
         (0, 3, 1, 2, 0, 0, 4),
         (1, 2, 0, 2, 0, 1, 3),
         (2, 2, 0, 1, 1, 0, 2),
+        (3, 0, 0, 0, 0, 4, 2),
     ]
 
 
@@ -336,7 +336,7 @@ def test_reloading_a_day_leaves_the_files_of_other_days_alone(run_job, spark, tm
 def test_reloading_a_day_erases_nothing_that_the_topic_has_dropped(run_job, spark, tmp_path, table):
     sent = [message({}, n, at(hour)) for n, hour in enumerate((1, 25, 26))]
     run_job(maintenance.load_status_by_day, deliver(tmp_path / "in", sent), table())
-    remaining = deliver(tmp_path / "remaining", sent[2:])
+    remaining = deliver(tmp_path / "remaining", [*sent[2:], message("unreadable", 3, at(27))])
     maintenance.reload_one_day(spark, remaining, table(), at(1).date(), 2)
     with pytest.raises(ValueError, match="no longer holds all messages of 2025-03-09"):
         maintenance.reload_one_day(spark, remaining, table(), at(25).date(), 2)
