@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from millrace.jobs import (
     alerts,
+    archive,
+    evolving,
     fault_risk,
     history,
     joins,
@@ -16,6 +18,7 @@ from millrace.jobs import (
     quarantine,
     relays,
     replication,
+    retention,
     upserts,
 )
 from millrace.queries import changes, configured, devices, quality, topics
@@ -59,6 +62,11 @@ _JOBS = (
     maintenance.load_status_by_day,
     maintenance.reload_one_day,
     maintenance.compact_table,
+    archive.maintain_raw_archive,
+    retention.load_readings_by_day,
+    retention.expire_old_readings,
+    evolving.evolve_target_schema,
+    evolving.sync_captured_tables,
     metrics.topic_throughput_hourly,
     metrics.daily_reporting_devices,
     metrics.status_counts_by_location,

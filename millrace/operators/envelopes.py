@@ -63,18 +63,21 @@ def list_records(messages: DataFrame, leaves: Sequence[Leaf], keep_empty: bool =
     )
 
 
-def change_images(messages: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
+def change_images(messages: DataFrame, leaves: Sequence[Leaf], source: Sequence[Leaf] = ()) -> DataFrame:
     """One row per message of `{"payload": {"before": ..., "after": ...}}`, with a struct per image.
 
-    An image that is not an object is null, so tombstones and heartbeats have none.
+    An image that is not an object is null, so tombstones and heartbeats have none. `source` names
+    members of `payload.source` that become columns too.
     """
 
     def image(name: str) -> str:
         raw = f"document.payload.{name}"
         return f"if({raw} IS NULL, NULL, struct({', '.join(leaf_columns(raw, leaves))})) AS {name}"
 
-    schema = raw_struct([Object("payload", [Object("before", leaves), Object("after", leaves)])])
-    images = _columns_evaluated_once([image("before"), image("after")])
+    members = [Object("before", leaves), Object("after", leaves), *([Object("source", source)] if source else [])]
+    schema = raw_struct([Object("payload", members)])
+    origin = leaf_columns("document.payload.source", source)
+    images = _columns_evaluated_once([image("before"), image("after"), *origin])
     return with_document(messages, schema).selectExpr(*_origin_columns(messages), images)
 
 

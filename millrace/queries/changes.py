@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import fleet
-from millrace.jobs import history, loads, replication
+from millrace.jobs import evolving, history, loads, replication
 from millrace.queries.workspace import Workspace
 from millrace.reports import changes
 
@@ -133,3 +133,12 @@ def reconcile_device_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.reconcile_device_sources(
         space.messages("device_messages"), space.snapshot(), space.messages("device_changes")
     )
+
+
+def sync_captured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all replicas, of which each database table in the change topic has its own."""
+    space = Workspace(spark, data_dir)
+    warehouse = space.path("replicas")
+    with space.run() as run:
+        evolving.sync_captured_tables(run, space.topic("device_changes"), warehouse, space.table("quarantine"))
+    return evolving.captured_rows(spark, warehouse)

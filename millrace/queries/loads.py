@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace import fleet
 from millrace.functions.literals import value_for
-from millrace.jobs import loads, maintenance, upserts
+from millrace.jobs import archive, evolving, loads, maintenance, retention, upserts
 from millrace.messages import POSITION
 from millrace.queries.workspace import Workspace
 
@@ -65,10 +65,10 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status reports without their resent copies; of equal keys and values, the first in log order stays."""
     space = Workspace(spark, data_dir)
-    target = space.keyed("status_reports")
+    target = space.table("status_reports")
     with space.run() as run:
         upserts.drop_resent_messages(run, space.topic("status_messages"), target)
-    return target.read()
+    return target.read().drop("load_day")
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +130,31 @@ def compact_loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_distinct("device_id").alias("devices"))
         .withColumns({"files_before": files_before, "files_after": files_of_day()})
     )
+
+
+def evolve_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filled cell of a registrations table that gained a column for each member that senders added."""
+    space = Workspace(spark, data_dir)
+    target = space.table("registrations")
+    with space.run() as run:
+        evolving.evolve_target_schema(run, space.topic("device_messages"), target)
+    return evolving.member_cells(target)
+
+
+def expire_old_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures per device, from the last week's raw readings and from the summary of all older ones."""
+    space = Workspace(spark, data_dir)
+    raw, summary = space.table("readings"), space.keyed("daily_readings")
+    with space.run() as run:
+        retention.load_readings_by_day(run, space.topic("reading_batches"), raw)
+    retention.expire_old_readings(raw, summary)
+    return retention.readings_by_tier(raw, summary)
+
+
+def maintain_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw archive of the status topic: a faulty backup, completed and repaired from the live messages."""
+    space = Workspace(spark, data_dir)
+    target = space.table("archive")
+    with space.run() as run:
+        archive.maintain_raw_archive(run, space.topic("status_backup"), space.topic("status_messages"), target)
+    return target.read().select(*POSITION, "archive_day", "msg_ts", "ts_type", "msg_key", "msg_value", "action")

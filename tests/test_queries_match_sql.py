@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.catalog import QUERIES
+from millrace.folders import Folder
 from millrace.operators import timeline
 from millrace.queries import sql, workspace
-from millrace.sources import files
+from millrace.sources import topic
 from tests.expected import assert_matches_sql, assert_same_rows, run_sql
 from tests.topics import at, deliver
 
@@ -22,6 +23,8 @@ RESTARTED = [
     "dead_letter_messages",
     "device_current_state",
     "drop_resent_messages",
+    "evolve_target_schema",
+    "expire_old_readings",
     "fan_out_joined_status",
     "fleet_rollup",
     "join_status_to_table",
@@ -36,6 +39,7 @@ RESTARTED = [
     "replicate_changes_soft_delete",
     "silent_device_alerts",
     "status_counts_by_location",
+    "sync_captured_tables",
     "topic_throughput_hourly",
     "voltage_sliding_windows",
 ]
@@ -63,11 +67,16 @@ DATA_DEPENDENT = [
     "announcements_without_status",
     "backfill_status_from_archive",
     "daily_device_snapshots",
+    "evolve_target_schema",
+    "expire_old_readings",
     "fleet_rollup",
     "join_status_to_table",
+    "late_status_reports",
+    "maintain_raw_archive",
     "reload_one_day",
     "resolve_renamed_devices",
     "silent_device_alerts",
+    "sync_captured_tables",
 ]
 
 
@@ -135,7 +144,7 @@ def test_with_the_middle_days_arriving_last(spark, small_fleet, arrivals, name):
 
 @pytest.mark.parametrize("name", ["join_status_within_day", "late_status_reports", "low_voltage_alerts"])
 def test_with_an_unordered_backlog_cut_into_batches(spark, unruly_fleet, monkeypatch, name):
-    monkeypatch.setattr(files.FileTopic, "_messages_in", lambda topic, *_: topic.scan(spark).count() // 3 + 1)
+    monkeypatch.setattr(topic.Topic, "bytes_per_batch", lambda source, _: Folder(spark, source.path).size() // 3 + 1)
     assert_matches_sql(QUERIES[name](spark, unruly_fleet), name, unruly_fleet)
 
 

@@ -93,6 +93,20 @@ class _Sender:
             messages.append(message(text, offsets[partition], self.instant(), partition, key))
         return self.chance.sample(messages, len(messages))
 
+    def backup(self, live: list[dict]) -> list[dict]:
+        """Copies of some messages, a few of them damaged or moved to an unknown partition, and some twice."""
+        faults = [{"msg_key": b""}, {"msg_value": None}, {"ts_type": 0}, {"msg_ts": at(-30)}, {"partition_no": -1}]
+        copies = [{**sent, **self.pick([{}] * 10 + faults)} for sent in live[: len(live) // 2]]
+        copies = list({(copy["partition_no"], copy["msg_offset"]): copy for copy in copies}.values())
+        return copies + copies[:20]
+
+    def name_origins(self, changes: list[dict]) -> None:
+        origins = [{"db": "plant", "table": "devices"}] * 4 + [{"db": "Plant", "table": ""}, {"db": 7, "table": "a/b"}]
+        for sent in changes:
+            source = json.dumps(self.pick([*origins, {"db": "plant"}, "plant", None])).encode()
+            if sent["msg_value"]:
+                sent["msg_value"] = sent["msg_value"].replace(b'{"before"', b'{"source":%s,"before"' % source)
+
 
 def write_unruly_fleet(folder: Path, seed: int = 0) -> str:
     sender = _Sender(seed)
@@ -105,6 +119,8 @@ def write_unruly_fleet(folder: Path, seed: int = 0) -> str:
         "device_changes": sender.topic(sender.change, 400),
         "mixed_messages": sender.topic(sender.anything, 200),
     }
+    topics["status_backup"] = sender.backup(topics["status_messages"])
+    sender.name_origins(topics["device_changes"])
     for name, messages in topics.items():
         deliver(folder / f"{name}.parquet", messages)
 
