@@ -4,11 +4,13 @@ Documents that agree in a band of registers share a bucket. A pair from a bucket
 likelihood and then confirmed on its full sets. No group is ever expanded into all its pairs:
 
 1. Documents with the same set of shingles are represented by the first.
-2. Each document is compared with its centre, the best-connected document in any of its buckets.
+2. Each document is compared with its centre: the best-connected document of most of its buckets.
    Those that match form the centre's cluster, and pairs within a cluster need no further look.
 3. A small bucket that still holds several clusters gives its pairs across them.
 4. The documents of a larger such bucket are bucketed again by their rarest shingles. That prefix
    filter is exact, and it parts documents that only share boilerplate.
+5. If many pairs are left even so, they are tried in growing shares. Clusters that a share links
+   are merged before the next, so a dense group is done after a few pairs per document.
 
 Only banding and the estimate can miss a link: with the default settings, about one pair in 100,000
 at the threshold itself, and one in ten million at a similarity of 0.8.
@@ -17,8 +19,9 @@ at the threshold itself, and one in ten million at a similarity of 0.8.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +38,8 @@ from millrace.llm.words import KarpRabin, Words
 from millrace.operators.components import connected_components
 from millrace.session import materialize
 
+_DRAWS = 1 << 40
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -44,7 +49,7 @@ class Similarity:
         width: Words per shingle. A shorter text is one shingle. A to Z are lower-cased first.
         percent: The least Jaccard similarity of linked documents.
         bands, band_rows: The sketch has `bands * band_rows` registers.
-        small_bucket: Up to this size, a bucket's pairs are tried directly. It changes no result.
+        small_bucket: Up to this many partners per document and bucket are tried at once. It changes no result.
         block_shingles: About how many shingles a task holds per side while it confirms pairs.
     """
 
@@ -131,7 +136,8 @@ def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
     profiles = materialize(sketches.join(centres, "doc_id").select("doc_id", "size", "registers", "centre", "block"))
 
     spokes = profiles.where("doc_id != centre").select("doc_id", F.col("centre").alias("other"))
-    confirmed = _confirmed(spokes, profiles, texts, similarity)
+    confirm = partial(_confirmed, profiles=profiles, texts=texts, similarity=similarity)
+    confirmed = confirm(spokes)
     clusters = profiles.join(confirmed, "doc_id", "left")
     clusters = as_lookup(clusters.select("doc_id", "size", F.coalesce("other", "doc_id").alias("cluster")))
 
@@ -143,7 +149,7 @@ def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
     crowded = unsettled.where(~small).select("doc_id", "size", "cluster").distinct()
     if not crowded.isEmpty():
         entries = entries.unionByName(_rarest_shingles(texts.join(as_lookup(crowded), "doc_id"), similarity))
-    return confirmed.union(_confirmed(_across_clusters(entries, similarity), profiles, texts, similarity))
+    return reduce(DataFrame.union, _bridges(entries, confirm, similarity), confirmed)
 
 
 def _with_crowd(entries: DataFrame) -> DataFrame:
@@ -157,7 +163,9 @@ def _centres(members: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     neighbours = F.sum("crowd").over(Window.partitionBy("doc_id"))
     ranked = members.select("bucket", F.struct((-neighbours).alias("rank"), "doc_id").alias("standing"))
     leaders = as_lookup(ranked.groupBy("bucket").agg(F.min("standing").alias("standing")))
-    chosen = members.join(leaders, "bucket").groupBy("doc_id").agg(F.min("standing")["doc_id"].alias("centre"))
+    votes = members.join(leaders, "bucket").repartition("doc_id").groupBy("doc_id", "standing").count()
+    favourite = F.min(F.struct((-F.col("count")).alias("lack"), "standing"))["standing"]["doc_id"]
+    chosen = votes.groupBy("doc_id").agg(favourite.alias("centre"))
     chosen = materialize(chosen.join(sketches.select("doc_id", "size"), "doc_id"))
     blocks = chosen.groupBy("centre").agg(F.ceil(F.sum("size") / similarity.block_shingles).alias("blocks"))
     block = F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "blocks"))
@@ -181,23 +189,51 @@ def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(entries.where(similarity.reached_by(F.col("rest"), F.col("size"), F.col("rest"))))
 
 
-def _across_clusters(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs that share a bucket but no cluster, and are similar enough if they share all that `rest` allows.
+def _bridges(
+    entries: DataFrame, confirm: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> Iterator[DataFrame]:
+    """Confirmed pairs that share a bucket but no cluster.
 
-    An entry first meets a summary of each other cluster, so a cluster's own pairs are never gone through.
+    A pair is only tried if sharing all that `rest` allows would do. An entry first meets a summary of
+    each other cluster, so a cluster's own pairs are never gone through, and the others can be counted
+    before they are formed. Each pass takes those whose smaller document falls in a new range of hashes.
     """
     size, rest, other_size, other_rest = map(F.col, ("size", "rest", "other_size", "other_rest"))
     possible = (other_size <= size) & similarity.reached_by(F.least(rest, other_rest), size, other_size)
-    # The other document of a pair is the smaller one, so it must be able to match one of its own size.
-    others = entries.where(similarity.reached_by(rest, size, size)).selectExpr(
-        "bucket", "doc_id AS other", "cluster AS other_cluster", "size AS other_size", "rest AS other_rest"
-    )
-    at_best = others.groupBy("bucket", "other_cluster").agg(
-        F.min(other_size).alias("other_size"), F.max(other_rest).alias("other_rest")
-    )
-    hopeful = entries.join(as_lookup(at_best), "bucket").where(possible & (F.col("cluster") != F.col("other_cluster")))
-    pairs = hopeful.drop("other_size", "other_rest").join(others, ["bucket", "other_cluster"]).where(possible)
-    return pairs.where((other_size < size) | (F.col("other") < F.col("doc_id"))).select("doc_id", "other").distinct()
+    budget, tried = similarity.small_bucket * entries.count(), 0
+    while True:
+        # The other document of a pair is the smaller one, so it must be able to match one of its own size.
+        others = entries.where(similarity.reached_by(rest, size, size) & (_draw("doc_id") >= tried)).selectExpr(
+            "bucket", "doc_id AS other", "cluster AS other_cluster", "size AS other_size", "rest AS other_rest"
+        )
+        at_best = others.groupBy("bucket", "other_cluster").agg(
+            F.min(other_size).alias("other_size"), F.max(other_rest).alias("other_rest"), F.count("*").alias("members")
+        )
+        hopeful = entries.join(as_lookup(at_best), "bucket").where(possible).where("cluster != other_cluster")
+        untried = hopeful.agg(F.sum("members")).first()[0]
+        if not untried:
+            return
+        tried += max(tried, math.ceil((_DRAWS - tried) * budget / untried))
+        drawn = others.where(_draw("other") < min(tried, _DRAWS))
+        pairs = hopeful.drop("other_size", "other_rest").join(drawn, ["bucket", "other_cluster"]).where(possible)
+        once = (other_size < size) | (F.col("other") < F.col("doc_id"))
+        links = confirm(pairs.where(once).select("doc_id", "other").distinct())
+        yield links
+        if tried >= _DRAWS:
+            return
+        entries = _merged(entries, links)
+
+
+def _draw(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(_DRAWS))
+
+
+def _merged(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries with one `cluster` for all clusters that the links connect."""
+    belonging = entries.select("doc_id", "cluster").where("doc_id != cluster").distinct()
+    merged = as_lookup(connected_components(links.union(belonging)).withColumnRenamed("node", "cluster"))
+    renamed = entries.join(merged, "cluster", "left").withColumn("cluster", F.coalesce("component", "cluster"))
+    return materialize(renamed.drop("component"))
 
 
 def _confirmed(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from millrace.llm import lookups, set_sketch
+from millrace.llm import lookups, near_duplicates, set_sketch
 from millrace.llm.batches import bounds_of
 from millrace.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from millrace.llm.queries import near_duplicate_groups
@@ -52,6 +52,20 @@ def test_crowds_chains_boilerplate_and_odd_texts_without_any_broadcast(spark, mo
     assert set(rows_of(found)) == plain.near_duplicate_groups(texts)
 
 
+def test_a_dense_group_without_a_centre_is_not_expanded_into_its_pairs(spark, monkeypatch):
+    def counting(pairs, **context):
+        tried.append(pairs.count())
+        return confirm(pairs, **context)
+
+    tried, confirm, chance, base = [], near_duplicates._confirmed, random.Random(0), random_words(1, 190)
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    edits = (set(chance.sample(range(4, 186, 5), 3)) for _ in range(500))
+    texts = {n: " ".join("x" if at in own else word for at, word in enumerate(base)) for n, own in enumerate(edits)}
+    found = group_near_duplicates(documents(spark, texts), Similarity(small_bucket=2))
+    assert set(rows_of(found)) == plain.near_duplicate_groups(texts)
+    assert len(tried) > 2 and sum(tried) < 0.1 * len(texts) ** 2 / 2
+
+
 def test_dropping_keeps_the_columns_even_of_an_empty_table(spark):
     nothing = documents(spark, [])
     kept = drop_near_duplicates(nothing)

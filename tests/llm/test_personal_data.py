@@ -15,12 +15,14 @@ def spans_of(docs, **settings) -> list[list[tuple]]:
 
 
 def test_seeds_are_the_leftmost_matches_that_pass_their_checks(spark):
-    pieces = [*"a_@.-+ (\n😀é", "12", "0", "255.", "256.", "1.", "b.c", "x@y.z", "+49 ", "4111 1111 1111 1111", "0007."]
+    pieces = [*"a_@.-+ (\n😀é", "12", "0", "255.", "256.", "1.", "b.c", "x@y.z", "0007."]
+    pieces += ["+49 ", "4111 1111 1111 1111"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(1500)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1", "1 " * 30_000, "a@b" + ".c" * 30_000]
     texts += ["word " * 200_000 + "10.0.0.1", "a@b.c " * 5_000]
-    found = [[span for span in spans if span[0] != "identifier"] for spans in spans_of(documents(spark, texts), passes=1)]
+    found = spans_of(documents(spark, texts), passes=1)
+    found = [[span for span in spans if span[0] != "identifier"] for spans in found]
     assert found == list(map(plain.seed_spans, texts))
     assert {span[0] for spans in found for span in spans} == {"email", "ip", "card", "phone"}
 
@@ -45,7 +47,8 @@ def test_trust_spreads_from_seeds_to_patterns_to_values_and_on(spark):
 
 
 def test_redaction_replaces_spans_and_nothing_else(spark):
-    texts = ["😀 a@b.org\nand 10.0.0.1", "u@10.0.0.1.example.org!", "+4222222222222 é", "clean", "", None, "1" * 500_000]
+    texts = ["😀 a@b.org\nand 10.0.0.1", "u@10.0.0.1.example.org!", "+4222222222222 é"]
+    texts += ["clean", "", None, "1" * 500_000]
     docs = documents(spark, texts)
     redacted = redact_personal_data(docs, Bootstrapping(passes=1))
     expected = ["😀 <EMAIL>\nand <IP>", "<EMAIL>!", "<PHONE> é", *texts[3:]]
