@@ -116,7 +116,8 @@ def repeated_spans(docs: DataFrame, width: int = 13, bucket_bytes: int = 4 << 20
             if pile:
                 yield _later_windows(pa.concat_batches(pile), width)
 
-    mail = docs.mapInArrow(send, f"bucket long, parcel binary, {_SPANS_DDL}")
+    # Which copies a task settles itself depends on the order of its rows, and a repeated task must decide alike.
+    mail = docs.sortWithinPartitions("doc_id").mapInArrow(send, f"bucket long, parcel binary, {_SPANS_DDL}")
     tasks = max(task_count(docs.sparkSession), router.buckets // 16)
     return mail.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(count, _SPANS_DDL)
 
