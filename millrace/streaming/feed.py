@@ -104,12 +104,12 @@ class Feed:
 
     def _plan(self, new: list[list[str]]) -> _Plan:
         """Cut at quantiles of the key. Only the columns of the key are read, and none if there is nothing to cut."""
-        sides = list(zip(self._topics, new, strict=True))
-        sizes = (self._size(paths) / topic.bytes_per_batch(self._spark) for topic, paths in sides)
+        scans = [(topic, self._read(topic, paths)) for topic, paths in zip(self._topics, new, strict=True) if paths]
+        sizes = (_stored_bytes(scan) / topic.bytes_per_batch(self._spark) for topic, scan in scans)
         slices = max(1, math.ceil(max(sizes)))
         cuts, reach = {}, {}
         if slices > 1:
-            keyed = (self._read(*side).withColumn("file", F.col("_metadata.file_path")) for side in sides if side[1])
+            keyed = (scan.withColumn("file", F.col("_metadata.file_path")) for _, scan in scans)
             backlog = reduce(DataFrame.union, keyed)
             quantiles = F.percentile_approx(self._key, [n / slices for n in range(1, slices)], max(10_000, 10 * slices))
             cuts = dict(backlog.groupBy(self._group).agg(quantiles).collect())
@@ -183,8 +183,10 @@ class Feed:
         reader = self._spark.read.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", not topic.fail_on_loss)
         return reader.parquet(*paths)
 
-    def _size(self, paths: list[str]) -> int:
-        return sum(Folder(self._spark, path).size() for path in paths)
+
+def _stored_bytes(scan: DataFrame) -> int:
+    """The size of the files under a plain scan, which Spark has already listed."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def _comparable(path: str) -> str:

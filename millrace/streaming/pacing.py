@@ -71,5 +71,8 @@ def _takes_offer(stream: StreamingQuery, watcher: Executor) -> bool:
     while not idle.done() and len(batches) < 3:
         batches.add(next(latest_batches(stream), {}).get("batchId"))
         wait([idle], _POLL_SECONDS)
+    if idle.done():
+        with suppress(StreamingQueryException):
+            idle.result()
     idle.cancel()
     return stream.isActive and stream.exception() is None
