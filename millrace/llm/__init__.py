@@ -1,8 +1,13 @@
 """Operators that prepare a text corpus for training language models.
 
-Documents are DataFrames with a unique, non-null integer `doc_id` and a `text`. Operators select the
-columns that they need, so any other column is harmless, whatever its name. Results that are needed
-more than once are written under `spark.checkpoint.dir`, where they survive the loss of executors.
+Documents are DataFrames with an integer `doc_id` and a `text`. Any other column is harmless, whatever
+its name, and an empty table gives an empty result. Texts are taken whole, however long.
+
+Operators that judge each row on its own keep repeated rows and null ids as they are. Those that relate
+rows by id start from `lookups.one_per_id`: a row without an id is left out, and a repeated id counts once.
+
+Results that are needed more than once are written under `spark.checkpoint.dir`, where they survive
+the loss of executors.
 """
 
 import sys

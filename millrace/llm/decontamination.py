@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.batches import owners, ranges, run_bounds, sound_text, text_slices
-from millrace.llm.lookups import without
+from millrace.llm.lookups import one_per_id, without
 from millrace.llm.words import KarpRabin, Words
 
 MIN_MATCH = 4
@@ -173,7 +173,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     """Per document: `doc_id`, `contaminated`, `n_items`, and the `item_id` and `coverage` of the best covered item.
 
     Ties go to the smaller `item_id`. A clean document has no item and a coverage of 0.
+    Rows without a `doc_id` are left out, and a repeated one counts once.
     """
+    docs = one_per_id(docs.select("doc_id", "text"))
     best_item = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id"))["item_id"].alias("item_id")
     found = find_overlaps(docs, benchmark, **settings).groupBy("doc_id")
     found = found.agg(F.count("*").alias("n_items"), best_item, F.max("coverage").alias("coverage"))
@@ -182,5 +184,6 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The documents that hold no item, with their columns as they are."""
+    """The documents that `flag_contaminated` finds clean, with their columns as they are."""
+    docs = one_per_id(docs)
     return without(docs, find_overlaps(docs, benchmark, **settings))

@@ -1,10 +1,11 @@
-"""Joining narrow results back to wide rows."""
+"""Working out narrow results by id, and joining them back to wide rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.literals import exact_column
 from millrace.session import materialize
 
 # Some 16 MB as a hash table, for rows of a few numbers.
@@ -21,6 +22,21 @@ def as_lookup(numbers: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """The rows that have a `key`; of those that share one, only that with the greatest `content`.
+
+    Only the keys are shuffled to find that none repeats.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key))
+    if not repeated.count():
+        return rows
+    is_repeated = rows[key] == repeated[key]
+    whole_row = F.struct(*map(exact_column, rows.columns))
+    chosen = rows.join(repeated, is_repeated, "left_semi").groupBy(key).agg(F.max_by(whole_row, F.struct(content)))
+    return rows.join(repeated, is_repeated, "left_anti").union(chosen.toDF("key", "row").select("row.*"))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `unwanted`, with their columns as they are."""
     ids = as_lookup(unwanted.select("doc_id"))

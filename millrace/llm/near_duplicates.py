@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import set_sketch
 from millrace.llm.batches import as_lists, bounds_of, ranges, text_bytes, text_function, text_slices
-from millrace.llm.lookups import as_lookup, without
+from millrace.llm.lookups import as_lookup, one_per_id, without
 from millrace.llm.words import KarpRabin, Words
 from millrace.operators.components import connected_components
 from millrace.session import materialize
@@ -88,7 +88,18 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     `component_id` is the smallest `doc_id` that links lead to, and only that document is kept.
     A text that is null or has no word has no shingles and is linked with nothing, not even its like.
+    Rows without a `doc_id` are left out, and a repeated one counts once.
     """
+    return _groups(one_per_id(docs.select("doc_id", "text")), similarity)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The documents that `group_near_duplicates` keeps, with their columns as they are."""
+    docs = one_per_id(docs)
+    return without(docs, _groups(docs, similarity).where(~F.col("kept")))
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(docs.select("doc_id", _sketch("text", similarity).alias("set")).select("doc_id", "set.*"))
     copied = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
@@ -107,11 +118,6 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each group, with its columns as they are."""
-    return without(docs, group_near_duplicates(docs, similarity).where(~F.col("kept")))
-
-
 def _sketch(text: str, similarity: Similarity) -> Column:
     def describe(texts: pa.Array) -> pa.Array:
         shingles, bounds = similarity.shingles(texts)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.literals import sql_name
-from millrace.llm.lookups import as_lookup
+from millrace.llm.lookups import as_lookup, one_per_id
 from millrace.session import materialize
 
 DISCOVERED = "identifier"
@@ -86,7 +86,12 @@ def find_personal_data(docs: DataFrame, bootstrapping: Bootstrapping = Bootstrap
     Places are code points from 0, and `end` is exclusive. Seeds of one kind are its leftmost
     non-overlapping matches, and one that fails its check is not tried again in part. Seeds of
     different kinds may overlap, but no identifier overlaps a seed. Null and empty texts have no spans.
+    Rows without a `doc_id` are left out, and a repeated one counts once.
     """
+    return _spans(one_per_id(docs.select("doc_id", "text")), bootstrapping)
+
+
+def _spans(docs: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
     mentions = materialize(_mentions(docs))
     seeds = mentions.where("seed").select("doc_id", "kind", "start", "end", F.lit(1.0).alias("confidence"))
     candidates = mentions.where("NOT seed").withColumn("pattern", F.explode("patterns"))
@@ -99,7 +104,8 @@ def spans_by_document(docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapp
     """Per document: `doc_id` and its `spans`, in the order of `KINDS` and then by start."""
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     ordered = F.sort_array(F.collect_list(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))["span"]
-    found = find_personal_data(docs, bootstrapping).groupBy("doc_id").agg(ordered.alias("spans"))
+    docs = one_per_id(docs.select("doc_id", "text"))
+    found = _spans(docs, bootstrapping).groupBy("doc_id").agg(ordered.alias("spans"))
     spans = F.coalesce("spans", F.array().cast(_SPAN_LIST))
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", spans.alias("spans"))
 
@@ -108,10 +114,12 @@ def redact_personal_data(docs: DataFrame, bootstrapping: Bootstrapping = Bootstr
     """The documents with each span in `text` replaced by its kind, such as `<EMAIL>`.
 
     Overlapping spans get the mark of the first. Other texts, null ones too, and all other columns stay as they are.
+    Rows without a `doc_id` are left out, and a repeated one counts once.
     """
     in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    spans = find_personal_data(docs, bootstrapping).withColumn("clear", F.coalesce(F.max("end").over(before), F.lit(0)))
+    docs = one_per_id(docs)
+    spans = _spans(docs, bootstrapping).withColumn("clear", F.coalesce(F.max("end").over(before), F.lit(0)))
     mark = F.concat(F.lit("<"), F.upper("kind"), F.lit(">")).alias("mark")
     edit = F.when(F.col("start") >= F.col("clear"), F.struct("clear", "start", mark))
     edits = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("tail"))

@@ -35,6 +35,7 @@ from millrace.llm.batches import (
     text_bytes,
     text_slices,
 )
+from millrace.llm.lookups import one_per_id
 from millrace.llm.words import KarpRabin, Words, scramble
 from millrace.session import task_count
 
@@ -89,8 +90,12 @@ def repeated_spans(docs: DataFrame, width: int = 13, bucket_bytes: int = 4 << 20
 
     Words count from 0 and `end` is exclusive. Spans may overlap. `bucket_bytes` is the share of the
     corpus's text that one bucket stands for; sorting it takes about forty times as much memory.
+    Rows without a `doc_id` are left out, and a repeated one counts once.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return _repeated_spans(one_per_id(docs.select(F.col("doc_id").cast("long"), "text")), width, bucket_bytes)
+
+
+def _repeated_spans(docs: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     router = _Router(width, math.ceil(size / bucket_bytes))
     router = replace(router, overfull=_overfull_buckets(docs, router, bucket_bytes))
@@ -128,8 +133,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, bucket_bytes: int
     Words are compared as they are. A word goes if a window of `width` words that covers it also starts
     in a document with a smaller `doc_id`, judged on the input; repeats within one document stay.
     A null text has no words and gives an empty one.
+    Rows without a `doc_id` are left out, and a repeated one counts once.
     """
-    spans = repeated_spans(docs, width, bucket_bytes)
+    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    spans = _repeated_spans(docs, width, bucket_bytes)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +150,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, bucket_bytes: int
             columns = [words.counts, words.counts - np.diff(bounds), words.spell(np.flatnonzero(stays), bounds)]
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "text"])
 
-    marked = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
+    marked = docs.join(spans, "doc_id", "left")
     return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import list_bounds, owners, ranges
+from millrace.llm.lookups import one_per_id
 from millrace.session import task_count
 
 _BLOCK_DIMENSIONS = 16
@@ -41,9 +42,9 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    Both tables have a unique `vec_id` and a `vector` of integers. Ties go to the smaller `vec_id`.
-    Rows with a null id, vector or component take no part, and a shorter vector counts as padded with
-    zeros. Vectors so large that a score might not fit 64 bits are refused.
+    Both tables have a `vec_id` and a `vector` of integers. Ties go to the smaller `vec_id`. Rows with
+    a null id, vector or component take no part, a repeated id counts once, and a shorter vector counts
+    as padded with zeros. Vectors so large that a score might not fit 64 bits are refused.
 
     Args:
         exclude_self: Whether the candidate with the query's own id is left out.
@@ -68,8 +69,8 @@ def top_k(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    return vectors.where(complete).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return one_per_id(vectors.where(F.forall("vector", lambda x: x.isNotNull())), "vec_id", "vector")
 
 
 def _block_count(vectors: DataFrame, block_cells: int) -> int:

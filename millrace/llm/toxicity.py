@@ -31,7 +31,7 @@ from millrace.llm.batches import (
     text_function,
     text_slices,
 )
-from millrace.llm.lookups import as_lookup
+from millrace.llm.lookups import as_lookup, one_per_id
 from millrace.llm.words import GOLDEN_GAMMA, Words, scramble
 from millrace.session import materialize
 
@@ -139,7 +139,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `labels.toxic` is 0 or 1; other labels are passed over.
 
-    Without any toxic example, the model finds every text clean.
+    A repeated document counts once. Without any toxic example, the model finds every text clean.
 
     Args:
         sample_rows: How many labelled rows, chosen by hash, the vectors are fitted on.
@@ -147,12 +147,14 @@ def train_toxicity(
             such n-gram in it, and no text.
     """
     labels = as_lookup(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int")))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    docs = one_per_id(docs.select("doc_id", "text"))
+    labelled = docs.join(labels, "doc_id")
     telling = _telling_slots(labelled, max_vectors)
     slots = telling["slot"].to_numpy()
 
-    drawn = docs.select("doc_id").join(labels, "doc_id").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    drawn = docs.select("doc_id").join(labels, "doc_id").distinct()
+    drawn = drawn.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
+    sample = docs.join(F.broadcast(drawn), "doc_id")
     bags = sample.select("doc_id", "toxic", _bag_of("text", slots).alias("bag")).toArrow()
     bags = bags.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     return _fit(telling, bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), dimensions, epochs)
