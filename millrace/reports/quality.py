@@ -35,7 +35,10 @@ def explode_readings_keep_empty(messages: DataFrame) -> DataFrame:
 
 
 def normalize_event_times(messages: DataFrame) -> DataFrame:
-    """Each status report's time as it was sent, the form that it had and the instant that it means."""
+    """Each status report's time as text, the form that it had and the instant that it means.
+
+    Strings and whole numbers are as they were sent. The parser respells other numbers, as in 1.7410647675E9.
+    """
     sent = flat_records(messages, [Leaf("timestamp", alias="raw_time")])
     times = sent.selectExpr(*POSITION, "raw_time", f"{as_time('raw_time')} AS event_time")
     return times.selectExpr(*POSITION, "raw_time", f"{time_form('raw_time', 'event_time')} AS form", "event_time")

@@ -53,6 +53,9 @@ class FileTopic(Topic):
     def needs_pacing(self) -> bool:
         return bool(self.batch_limit or self.offset_order or self.log_order)
 
+    def with_default_limit(self, limit: int | None) -> Topic:
+        return self if self.max_files else super().with_default_limit(limit)
+
     def stream(self, run: Run) -> DataFrame:
         options = {**ANY_FILE_AGE, "ignoreMissingFiles": not self.fail_on_loss}
         if self.max_files:

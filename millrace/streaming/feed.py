@@ -2,7 +2,7 @@
 
 Spark's sources take whole files or ranges of offsets as they come. For jobs that need more, a feed
 plans each backlog as slices: ranges of message time, or of each partition's offsets, that hold
-about one batch. It then sorts one slice at a time and moves its files, a batch at a time, into a
+the bytes of one batch. It then sorts one slice at a time and moves its files, a batch at a time, into a
 folder that the stream reads. The next batch only appears once the stream has taken the last, so
 order rests on nothing else, and a backlog of any size is treated alike.
 
@@ -38,6 +38,8 @@ if TYPE_CHECKING:
     from millrace.streaming.run import Run
 
 _LEAST_FILE_MESSAGES = 5_000
+# Under a small limit each batch is a file, so this bounds the files that are staged at a time.
+_BATCHES_PER_SLICE = 2_000
 
 
 @dataclass(frozen=True)
@@ -105,8 +107,7 @@ class Feed:
     def _plan(self, new: list[list[str]]) -> _Plan:
         """Cut at quantiles of the key. Only the columns of the key are read, and none if there is nothing to cut."""
         scans = [(topic, self._read(topic, paths)) for topic, paths in zip(self._topics, new, strict=True) if paths]
-        sizes = (_stored_bytes(scan) / topic.bytes_per_batch(self._spark) for topic, scan in scans)
-        slices = max(1, math.ceil(max(sizes)))
+        slices = max(_slice_count(topic, scan) for topic, scan in scans)
         cuts, reach = {}, {}
         if slices > 1:
             keyed = (scan.withColumn("file", F.col("_metadata.file_path")) for _, scan in scans)
@@ -184,9 +185,11 @@ class Feed:
         return reader.parquet(*paths)
 
 
-def _stored_bytes(scan: DataFrame) -> int:
-    """The size of the files under a plain scan, which Spark has already listed."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def _slice_count(topic: Topic, scan: DataFrame) -> int:
+    # For a plain scan this is the size of its files, which Spark has already listed.
+    stored_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    batches = scan.count() / topic.batch_limit if topic.batch_limit else 1
+    return max(1, math.ceil(max(stored_bytes / topic.bytes_per_batch(scan.sparkSession), batches / _BATCHES_PER_SLICE)))
 
 
 def _comparable(path: str) -> str:

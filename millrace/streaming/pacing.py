@@ -27,7 +27,7 @@ def pacing(
     Unless they are `endless`, the streams are stopped when they have taken the last batch. If a feed
     fails they are stopped too, and its error is raised.
     """
-    if not feeds:
+    if not (feeds and streams):
         yield
         return
     ended = Event()

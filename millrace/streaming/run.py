@@ -78,6 +78,9 @@ class Run:
         self._file_defaults = PARQUET_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if self.checkpoint.is_mounted() else {})
         self._cleanup = ExitStack()
         self._feeds: dict[str, Feed] = {}
+        self._fed_streams: list[StreamingQuery] = []
+        # Whether a stream that starts now may be reading a feed, which must then wait for it.
+        self._may_be_fed = False
         self._supervisor = Supervisor()
 
     def __enter__(self) -> Run:
@@ -119,6 +122,7 @@ class Run:
         """The same rows, worked out once by a stream of their own, for several streams to read."""
         log = ParquetSink(self.spark, self.folder(name).path)
         self._start(log.writer(rows), name)
+        self._may_be_fed = False
         # Unless the run follows, a stream only takes what is there when it starts, so its supplier must end first.
         if not self.follow:
             self.wait()
@@ -147,8 +151,9 @@ class Run:
 
     def wait(self) -> list[StreamReport]:
         """Wait for all streams; the first failure stops the others and raises `StreamFailed`."""
-        feeds, self._feeds = list(self._feeds.values()), {}
-        with pacing(self.spark, feeds, list(self.streams.values()), endless=self.follow):
+        feeds, fed_streams = list(self._feeds.values()), self._fed_streams
+        self._feeds, self._fed_streams, self._may_be_fed = {}, [], False
+        with pacing(self.spark, feeds, fed_streams, endless=self.follow):
             self.reports = self._supervisor.wait(self.streams, endless=self.follow)
         return self.reports
 
@@ -163,6 +168,7 @@ class Run:
         if name not in self._feeds:
             self._feeds[name] = Feed(self, self.folder(name), topics)
             self._feeds[name].offer()
+        self._may_be_fed = True
         return self._feeds[name].streams()
 
     def _hold_pacing(self, topic: Topic) -> None:
@@ -174,12 +180,14 @@ class Run:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         if name in self.streams:
             raise ValueError(f"this run already has a stream named {name}; the two would share a checkpoint")
-        if self.follow or self._feeds:
+        if self.follow or self._may_be_fed:
             # Unless the run follows, a paced stream is stopped once its feeds have no more for it.
             trigger = {"processingTime": self.interval if self.follow else "0 seconds"}
         else:
             trigger = {"availableNow": True}
         self.streams[name] = self._launch(writer, name, **trigger)
+        if self._may_be_fed:
+            self._fed_streams.append(self.streams[name])
         logger.info("started stream %s with its checkpoint under %s", name, self.checkpoint.path)
 
     def _launch(self, writer: DataStreamWriter, name: str, **trigger: object) -> StreamingQuery:

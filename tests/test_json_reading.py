@@ -5,6 +5,8 @@ import random
 
 import pytest
 
+from millrace import fleet
+from millrace.jobs.quarantine import dead_letters
 from millrace.operators import envelopes
 from millrace.schema import Leaf
 from tests.topics import as_frame, in_order, rows_of
@@ -12,6 +14,11 @@ from tests.topics import as_frame, in_order, rows_of
 LEAVES = [Leaf("id"), Leaf("note")]
 SCALARS = ["null", "true", "7", "-12.5", "12345678901234567890", '""', '" a "', '"}"', '"[1]"', r'"\"é\n"', '"日本"']
 DAMAGE = ["{", "}", "[", "]", ",", ":", '"', "'", "\\", " ", "\n", "x", "0", "NaN", "{}", ",null", ',"id":1', "\x01"]
+CLOSING_THE_FRAME = [
+    f"{message},null]{ending}"
+    for message in ('{"id":"a"}', '{"payload":[{"id":"a"}]}', '{"payload":{"after":{"id":"a"}}}')
+    for ending in (',"closed":true}', ',"x":[1', f',"items":[{message}', "}")
+]
 HAND_PICKED = [
     None,
     "",
@@ -23,11 +30,7 @@ HAND_PICKED = [
     '{"id":"a"} trailing',
     '{"id":"a"},{"id":"b"}',
     '{"id":"a"},null',
-    *(
-        f"{message},null]{ending}"
-        for message in ('{"id":"a"}', '{"payload":[{"id":"a"}]}', '{"payload":{"after":{"id":"a"}}}')
-        for ending in (',"closed":true}', ',"x":[1', f',"items":[{message}', "}")
-    ),
+    *CLOSING_THE_FRAME,
     '{"id":"a",}',
     '{"id":"cut',
     '{"id":NaN}',
@@ -161,6 +164,12 @@ def test_change_images(spark, messages):
                 assert_members(tuple(image.values()), expected, sent["msg_value"])
 
 
+@pytest.mark.parametrize("shape", [fleet.REGISTRATION, fleet.READING, fleet.DEVICE])
+def test_a_message_that_closes_the_readers_frame_is_a_dead_letter(spark, shape):
+    letters = dead_letters(as_frame(spark, in_order(*CLOSING_THE_FRAME)), shape)
+    assert rows_of(letters, "reason") == [("not_json",)] * len(CLOSING_THE_FRAME)
+
+
 def test_other_values_read_as_compact_text(spark):
     messages = as_frame(spark, in_order('{"id": 145, "note": { "b": [1, "x"], "a": null }}'))
     assert rows_of(envelopes.flat_records(messages, LEAVES), "id", "note") == [("145", '{"b":[1,"x"],"a":null}')]

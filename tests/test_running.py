@@ -1,6 +1,7 @@
 """Starting, following and supervising streams."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,6 +50,23 @@ def test_a_following_run_takes_messages_as_they_arrive(spark, tmp_path):
     assert [report.outcome for report in run.reports] == ["stopped"]
 
 
+def test_a_following_run_paces_each_backlog_as_it_arrives(spark, tmp_path):
+    def arrive_and_stop():
+        try:
+            wait_until(lambda: target.current().number == 1)
+            deliver(tmp_path / "in", in_order("third", first=2))
+            wait_until(lambda: target.current().number == 2)
+        finally:
+            run.stop()
+
+    target = Table(spark, tmp_path / "copy")
+    with ThreadPoolExecutor(1) as pool, Run(spark, tmp_path / "checkpoint", follow=True) as run:
+        relays.relay_topic(run, deliver(tmp_path / "in", in_order("first", "second")).having(batch_limit=1), target)
+        arriving = pool.submit(arrive_and_stop)
+    arriving.result()
+    assert rows_of(target.read(), "value") == [(b"first",), (b"second",), (b"third",)]
+
+
 def test_two_streams_cannot_share_a_checkpoint(spark, tmp_path):
     source = deliver(tmp_path / "in", in_order("first"))
     with pytest.raises(ValueError, match="share a checkpoint"), Run(spark, tmp_path / "checkpoint") as run:

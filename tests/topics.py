@@ -56,7 +56,10 @@ def deliver(folder: Path, messages: Iterable[dict] | pa.Table) -> FileTopic:
     """Add one file to the topic in `folder`."""
     folder.mkdir(parents=True, exist_ok=True)
     table = messages if isinstance(messages, pa.Table) else _as_table(messages)
-    pq.write_table(table, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is complete.
+    name = f"{len(list(folder.iterdir())):04d}.parquet"
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return FileTopic(str(folder))
 
 
