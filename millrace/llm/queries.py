@@ -12,7 +12,7 @@ from millrace.llm.language import identify_languages, train_languages
 from millrace.llm.near_duplicates import group_near_duplicates
 from millrace.llm.personal_data import DISCOVERED, SEED_KINDS, spans_by_document
 from millrace.llm.repeated_passages import remove_repeated_passages
-from millrace.llm.sentence_pieces import PieceModel, decoded, encode_documents
+from millrace.llm.sentence_pieces import PieceModel, encode_documents
 from millrace.llm.top_k import quantised, top_k
 from millrace.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from millrace.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -108,11 +108,11 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The model is `PIECE_MODEL_FILE` in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
     """
     model = PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    return encode_documents(docs, model).select(
+    return encode_documents(docs, model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

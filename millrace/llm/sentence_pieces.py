@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,14 +30,15 @@ from millrace.llm.batches import (
     list_bounds,
     ranges,
     slices,
+    sound_text,
     text_bytes,
-    text_function,
+    text_slices,
 )
 
 _SPACE_MARK = "▁"
 _NO_MERGE = float("-inf")
 # Entries of each memo, which is emptied when it is full.
-_MEMO_LIMIT = 500_000
+_MEMO_LIMIT = 300_000
 _LONGEST_MEMOISED = 64
 # Models that fold characters, trim spaces or choose pieces by likelihood encode this text differently.
 _PROBE = "  Unmistakably   re-encoded:\tﬁne ＡÅ 12345 \U0001f9ff\n antidisestablishmentarianism "
@@ -82,6 +84,14 @@ class PieceModel:
             raise ValueError(f"{path} is not a BPE model with byte fallback that leaves text unnormalised")
         return model
 
+    def framed(self, id_lists: pa.Array, add_start: bool, add_end: bool) -> pa.Array:
+        ids, bounds = id_lists.flatten().to_numpy(), list_bounds(id_lists)
+        if add_start:
+            ids, bounds = np.insert(ids, bounds[:-1], self.start_id), bounds + np.arange(len(bounds))
+        if add_end:
+            ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        return as_lists(ids, bounds)
+
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = id_lists.flatten().fill_null(self.end_id).to_numpy(), list_bounds(id_lists)
         surfaces = self.surfaces.take(ids)
@@ -194,15 +204,24 @@ class PrefixEncoder:
                 verdicts.clear()
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, add_start: bool = False, add_end: bool = True) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: PieceModel, add_start: bool = False, add_end: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Per document: `doc_id` and the `ids` of its whole text, as the SentencePiece library gives them.
 
-    A null or empty text has only the start and end ids that are asked for.
+    A null or empty text has only the start and end ids that are asked for. With `round_trip`, the column
+    `decoded` holds what the ids decode to, which spares each task the second Python process of `decoded`.
     """
-    ids = text_function(PrefixEncoder(model).encode, "array<int>")("text")
-    before = [F.array(F.lit(model.start_id))] if add_start else []
-    after = [F.array(F.lit(model.end_id))] if add_end else []
-    return docs.select("doc_id", F.concat(*before, ids, *after).alias("ids"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PrefixEncoder(model)
+        for batch in text_slices(batches):
+            ids = model.framed(encoder.encode(batch["text"]), add_start, add_end)
+            columns = {"doc_id": batch["doc_id"], "ids": ids}
+            yield pa.record_batch(columns | {"decoded": model.decode(ids)} if round_trip else columns)
+
+    texts = docs.select(F.col("doc_id").cast("long"), sound_text("text").alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if round_trip else ""))
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
