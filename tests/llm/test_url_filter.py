@@ -46,7 +46,7 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_judging_neither_joins_nor_shuffles_nor_leaves_the_jvm(spark, sample_corpus):
     plan = plan_of(url_verdicts(spark, sample_corpus))
-    assert not re.search("Join|Exchange|Python|Arrow|html", plan)
+    assert not re.search("Join|Exchange|Python|Arrow|html|from_json", plan)
 
 
 def test_empty_tables(spark):
