@@ -52,7 +52,7 @@ def join_status_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     target = space.parquet("pairs")
     with space.run() as run:
-        joins.join_status_within(run, space.topic("device_lists"), space.topic_in_batches("status_messages", 3), target)
+        joins.join_status_within(run, space.topic("device_lists"), space.topic_in_periods("status_messages", 3), target)
     return target.read()
 
 

@@ -25,10 +25,15 @@ class Workspace:
         return FileTopic(f"{self.data_dir}/{name}.parquet", **settings)
 
     def topic_in_batches(self, name: str, batches: int) -> FileTopic:
-        """The topic in offset order, with a bound in bytes that makes a stream take at least so many batches."""
-        topic = self.topic(name, offset_order=True)
-        share = math.ceil(Folder(self.spark, topic.path).size() / batches)
-        return topic.having(batch_bytes=min(max(1, share), topic.bytes_per_batch(self.spark)))
+        """The topic with a limit that makes a stream take at least so many batches. The bound in bytes holds too."""
+        topic = self.topic(name)
+        return topic.having(batch_limit=max(1, math.ceil(topic.scan(self.spark).count() / batches)))
+
+    def topic_in_periods(self, name: str, periods: int) -> FileTopic:
+        """The topic in log order, with a bound in bytes that cuts it into at least so many periods."""
+        topic = self.topic(name, log_order=True)
+        share = max(1, math.ceil(Folder(self.spark, topic.path).size() / periods))
+        return topic.having(batch_bytes=min(share, topic.bytes_per_batch(self.spark)))
 
     def messages(self, name: str) -> DataFrame:
         return self.topic(name).read(self.spark)

@@ -12,6 +12,8 @@ import yaml
 from millrace import fleet
 from millrace.catalog import QUERIES
 from millrace.queries import sql
+from millrace.queries.workspace import Workspace
+from millrace.streaming.supervision import latest_batches
 from tests.expected import select
 
 TESTED_HERE = {
@@ -127,6 +129,15 @@ def test_stream_progress_log(result, data_dir):
         assert entries.backlog.is_monotonic_decreasing and entries.backlog.iloc[-1] == 0
 
 
+def test_one_run_of_the_time_bound_join_forgets_rows_and_drops_none(result, small_fleet, monkeypatch):
+    runs, new_run = [], Workspace.run
+    monkeypatch.setattr(Workspace, "run", lambda space: runs.append(new_run(space)) or runs[-1])
+    result("join_status_within_day", small_fleet)
+    [stream], [report] = runs[0].streams.values(), runs[0].reports
+    assert sum(batch["stateOperators"][0]["numRowsRemoved"] for batch in latest_batches(stream)) > 0
+    assert report.late_rows == 0
+
+
 def test_supervise_running_jobs(result, small_fleet):
     [pairs] = select("SELECT count(*) AS n FROM pairs", small_fleet)
     found = {row["stream"]: row for row in result("supervise_running_jobs", small_fleet)}
