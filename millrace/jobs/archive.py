@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.instants import utc_day
-from millrace.functions.literals import value_for
 from millrace.jobs.maintenance import replace_positions
 from millrace.messages import MESSAGE_SCHEMA, POSITION
 from millrace.session import cached
@@ -32,7 +33,9 @@ def maintain_raw_archive(run: Run, backup: Topic, source: Topic, archive: Table)
 
     def update(live: DataFrame, batch: Batch) -> None:
         stored = _within_offsets_of(live, archive.read()).selectExpr(*POSITION, f"{_CONTENT} AS stored")
-        news = live.distinct().join(stored, list(POSITION), "left").where(f"NOT stored <=> {_CONTENT}")
+        # One shuffle serves both the removal of repeats and the join.
+        live = live.repartition(*POSITION).distinct()
+        news = live.join(stored, list(POSITION), "left").where(f"NOT stored <=> {_CONTENT}")
         with cached(news):
             damaged = news.where("stored IS NOT NULL").select(*POSITION, "stored.msg_ts")
             replace_positions(archive, damaged, as_archived(news, "if(stored IS NULL, 'added', 'replaced')"), batch)
@@ -45,9 +48,12 @@ def maintain_raw_archive(run: Run, backup: Topic, source: Topic, archive: Table)
 
 def _within_offsets_of(messages: DataFrame, archived: DataFrame) -> DataFrame:
     """The archived rows from the first to the last offset that `messages` have in each partition."""
-    found = messages.groupBy("partition_no").agg(F.array(F.min("msg_offset"), F.max("msg_offset"))).collect()
-    if not found:
-        return archived.limit(0)
-    firsts, lasts = zip(*(ends for _, ends in found), strict=True)
-    own, offset = value_for(dict(found), F.col("partition_no"), "map<int, array<long>>"), F.col("msg_offset")
-    return archived.where(offset.between(min(firsts), max(lasts)) & offset.between(own[0], own[1]))
+    found = messages.groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+    ranges = [f"partition_no = {n} AND msg_offset >= {first} AND msg_offset <= {last}" for n, first, last in found]
+    return archived.where(_any_of(ranges or ["false"]))
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A disjunction that scans can use, nested evenly so that it stays shallow for any number of partitions."""
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])}) OR ({_any_of(conditions[half:])})" if half else conditions[0]

@@ -1,5 +1,6 @@
 """How exported topics reach a stream: whole, in order and in bounded batches. All messages are made up."""
 
+import json
 import os
 import time
 from datetime import timedelta
@@ -72,6 +73,8 @@ def test_a_checkpoint_that_began_small_bounds_a_later_backlog_and_survives_a_cra
     assert len(list(tmp_path.glob("checkpoint/**/[!.]*.parquet"))) == 1
     run_job(relays.relay_topic, source, target)
     assert target.batches == [[0], [1], [2], [3], [4]]
+    plan = json.loads(max(tmp_path.glob("checkpoint/*/plans/[0-9]*.json")).read_text())
+    assert list(plan["files"][0].values()) == [[3, 3], [1, 1], [0, 0], [2, 2]]
 
 
 def test_a_batch_limit_that_would_repeat_messages_is_refused(run_job, tmp_path, sink):
