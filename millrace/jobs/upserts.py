@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import fleet
-from millrace.functions.instants import utc_day
+from millrace.functions.instants import DAY, period_no, utc_day
 from millrace.functions.measures import is_finite
 from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.jobs.maintenance import replace_positions
@@ -25,6 +25,9 @@ from millrace.sources import Topic
 from millrace.streaming import Run
 from millrace.streaming.memory import each_batch_with_memory
 
+# Senders' clocks may state any day, so days share a bounded number of buckets. Reports without a time have one more.
+_INDEX_BUCKETS = 1024
+
 
 def upsert_registrations(run: Run, source: Topic, target: KeyedTable) -> None:
     """Keep each device's last registration, with its position and how often the device has registered."""
@@ -48,11 +51,16 @@ def drop_resent_messages(run: Run, source: Topic, target: Table) -> None:
     The job remembers a SHA-256 digest of both, with the place of its first copy in log order. A batch
     writes only what that index does not know. If an earlier copy turns up after all, the day of the
     stored one is rewritten without it, so the table, laid out by `load_day`, never holds a copy.
+
+    Copies state the same event time, so the index is bucketed by its day. A batch reads only the buckets
+    of the days that its reports state, however long the job has run.
     """
     target = target.laid_out_by("load_day")
-    first_copy, index = MergeRule(["digest"], {VERSION: STATUS_COLUMNS}), MergeRule(["digest"], {VERSION: []})
+    first_copy = MergeRule(["digest"], {VERSION: ["bucket", *STATUS_COLUMNS]})
+    index = MergeRule(["bucket", "digest"], {VERSION: []})
 
     def store(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
+        earlier = earlier.where(F.col("bucket").isin([row.bucket for row in new.select("bucket").distinct().collect()]))
         known = index.merge(earlier.join(new, "digest", "left_semi")).withColumnRenamed(VERSION, "stored")
         with cached(known.join(new.select("digest", VERSION), "digest")) as met:
             rows = new.join(met.where(f"stored >= {VERSION}"), "digest", "left_anti") if met.count() else new
@@ -66,15 +74,17 @@ def drop_resent_messages(run: Run, source: Topic, target: Table) -> None:
     key = F.concat(F.coalesce(F.length("msg_key"), F.lit(-1)).cast("string"), F.lit(":")).cast("binary")
     content = F.concat(key, F.coalesce("msg_key", F.lit(b"")), "msg_value")
     reports = fleet.status_reports(run.read(source)).withColumn("digest", F.unhex(F.sha2(content, 256)))
+    bucket = F.coalesce(F.pmod(period_no("timestamp", DAY), F.lit(_INDEX_BUCKETS)), F.lit(_INDEX_BUCKETS))
     earliest_first = ["-unix_micros(msg_ts) AS micros", *(f"-{name} AS {name}" for name in POSITION)]
     each_batch_with_memory(
         run,
-        versioned(reports, ["digest", *STATUS_COLUMNS], earliest_first),
+        versioned(reports.withColumn("bucket", bucket), ["digest", "bucket", *STATUS_COLUMNS], earliest_first),
         store,
         "first-copies",
         rule=index,
         condense=first_copy.merge,
-        remember=lambda rows: rows.select("digest", VERSION),
+        remember=lambda rows: rows.select("bucket", "digest", VERSION),
+        laid_out_by="bucket",
     )
 
 

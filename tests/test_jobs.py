@@ -231,6 +231,22 @@ def test_copies_from_other_batches_are_never_stored(run_job, tmp_path, table):
     assert table().partitions()["2025-03-10"] == untouched
 
 
+def test_each_batch_reads_the_same_share_of_the_resend_index(run_job, tmp_path, table, monkeypatch):
+    def counting(earlier, new, on, how=None):
+        if how == "left_semi":
+            rows_read.append(earlier.count())
+        return join(earlier, new, on, how)
+
+    sent = [report(name, timestamp=at(12 * n).isoformat()) for n in range(6) for name in "abc"]
+    source = deliver(tmp_path / "in", in_order(*sent, *sent[:3])).having(batch_limit=3)
+    frame_type = type(source.scan(table().spark))
+    rows_read, join = [], frame_type.join
+    monkeypatch.setattr(frame_type, "join", counting)
+    run_job(upserts.drop_resent_messages, source, table())
+    assert rows_read == [0, 3, 0, 3, 0, 3, 6] and table().read().count() == 18
+    assert len({path.name for path in tmp_path.glob("checkpoint/first-copies.data/*/bucket=*")}) == 3
+
+
 def test_a_catch_up_keeps_to_the_limit_of_its_source(run_job, tmp_path, table):
     source = deliver(tmp_path / "in", in_order(*["text"] * 30)).having(batch_limit=10)
     run_job(loads.throttled_catch_up, source, table(), table("receipts"))
