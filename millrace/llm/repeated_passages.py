@@ -45,6 +45,7 @@ _SPANS_DDL = "doc_id long, start int, end int"
 # A shuffled row is either a parcel of strings or a span that is already known to be repeated.
 _MAIL = pa.schema([("bucket", pa.int64()), ("parcel", pa.binary()), *_SPANS])
 _SAMPLE_SHARE = 0.02
+_EXCERPTS, _EXCERPT_BYTES, _DICTIONARY_BYTES = 2_000, 2_048, 110_000
 
 
 @dataclass(frozen=True)
@@ -99,20 +100,23 @@ def _repeated_spans(docs: DataFrame, width: int, bucket_bytes: int) -> DataFrame
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     router = _Router(width, math.ceil(size / bucket_bytes))
     router = replace(router, overfull=_overfull_buckets(docs, router, bucket_bytes))
+    dictionary = _dictionary(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = _Packer(dictionary)
         for pile in _piles(map(router.strings, text_slices(batches)), 8 * bucket_bytes):
             strings, settled = _settle_copies(pile)
             yield _as_mail(settled.append_column("bucket", pa.array(settled["doc_id"].to_numpy() % router.buckets)))
-            yield _as_mail(_pack(strings))
+            yield _as_mail(packer.pack(strings))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = _Packer(dictionary)
         for bucket in sorted_groups(batches, "bucket"):
             pile, room = [], 8 * bucket_bytes
             for mail in bucket:
                 yield mail.select(_SPANS.names).drop_null()
                 for parcel in mail["parcel"].drop_null():
-                    pile.append(_unpack(parcel.as_py()))
+                    pile.append(packer.unpack(parcel.as_py()))
                     room -= pile[-1].get_total_buffer_size()
                     if room < 0:
                         strings, settled = _settle_copies(pa.concat_batches(pile))
@@ -223,27 +227,48 @@ def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Reco
     return pa.record_batch([doc_ids, starts.astype(np.int32), ends.astype(np.int32)], schema=_SPANS)
 
 
-def _pack(strings: pa.RecordBatch) -> pa.RecordBatch:
-    """One compressed parcel per bucket: a count, each string's span and size, and the texts."""
-    strings = strings.take(np.argsort(strings["bucket"].to_numpy(), kind="stable"))
-    buckets, (data, bounds) = strings["bucket"].to_numpy(), text_bytes(strings["text"])
-    numbers = np.stack([*(strings[name].to_numpy() for name in _SPANS.names), np.diff(bounds)], axis=1).astype("<i8")
-    compressor, runs, parcels = zstandard.ZstdCompressor(level=3), run_bounds(buckets), []
-    for first, end in pairwise(runs.tolist()):
-        # Bytes of equal significance go together, which lets the many zeros compress to nothing.
-        planes = numbers[first:end].view(np.uint8).T.tobytes()
-        text = data[bounds[first] : bounds[end]].tobytes()
-        parcels.append(compressor.compress((end - first).to_bytes(4) + planes + text))
-    return pa.record_batch({"bucket": buckets[runs[:-1]], "parcel": pa.array(parcels, pa.binary())})
-
-
-def _unpack(parcel: bytes) -> pa.RecordBatch:
-    content = zstandard.decompress(parcel)
-    count = int.from_bytes(content[:4])
-    planes = np.frombuffer(content, np.uint8, 32 * count, 4).reshape(32, count)
-    *span, sizes = planes.T.copy().view("<i8").T
-    offsets, text = pa.py_buffer(bounds_of(sizes).astype(np.int32)), pa.py_buffer(content)[4 + planes.size :]
-    return _spans(*span).append_column("text", pa.StringArray.from_buffers(count, offsets, text))
+class _Packer:
+    """Makes and opens parcels: a count, each string's span and size, and the texts, all compressed.
+
+    The more buckets there are, the less a task has for each. A dictionary keeps such small parcels compressible.
+    """
+
+    def __init__(self, dictionary: bytes):
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        self._compressor = zstandard.ZstdCompressor(level=3, dict_data=shared, write_dict_id=False)
+        self._decompressor = zstandard.ZstdDecompressor(dict_data=shared)
+
+    def pack(self, strings: pa.RecordBatch) -> pa.RecordBatch:
+        """One parcel per bucket."""
+        strings = strings.take(np.argsort(strings["bucket"].to_numpy(), kind="stable"))
+        buckets, (data, bounds) = strings["bucket"].to_numpy(), text_bytes(strings["text"])
+        numbers = np.stack([*(strings[name].to_numpy() for name in _SPANS.names), np.diff(bounds)], 1).astype("<i8")
+        runs, parcels = run_bounds(buckets), []
+        for first, end in pairwise(runs.tolist()):
+            # Bytes of equal significance go together, which lets the many zeros compress to nothing.
+            planes = numbers[first:end].view(np.uint8).T.tobytes()
+            text = data[bounds[first] : bounds[end]].tobytes()
+            parcels.append(self._compressor.compress((end - first).to_bytes(4) + planes + text))
+        return pa.record_batch({"bucket": buckets[runs[:-1]], "parcel": pa.array(parcels, pa.binary())})
+
+    def unpack(self, parcel: bytes) -> pa.RecordBatch:
+        content = self._decompressor.decompress(parcel)
+        count = int.from_bytes(content[:4])
+        planes = np.frombuffer(content, np.uint8, 32 * count, 4).reshape(32, count)
+        *span, sizes = planes.T.copy().view("<i8").T
+        offsets, text = pa.py_buffer(bounds_of(sizes).astype(np.int32)), pa.py_buffer(content)[4 + planes.size :]
+        return _spans(*span).append_column("text", pa.StringArray.from_buffers(count, offsets, text))
+
+
+def _dictionary(docs: DataFrame) -> bytes:
+    """A compression dictionary from a bounded number of excerpts. It only decides how small parcels get."""
+    excerpts = docs.where("text != ''").select(F.substring(F.col("text").cast("binary"), 1, _EXCERPT_BYTES))
+    examples = [bytes(excerpt) for (excerpt,) in excerpts.take(_EXCERPTS)]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=200, d=8, level=3, split_point=1.0).as_bytes()
+    except zstandard.ZstdError:
+        # There is too little text to learn from.
+        return b""
 
 
 def _as_mail(rows: pa.RecordBatch) -> pa.RecordBatch:
