@@ -58,7 +58,7 @@ class Similarity:
     bands: int = 32
     band_rows: int = 4
     small_bucket: int = 16
-    block_shingles: int = 500_000
+    block_shingles: int = 20_000
 
     @property
     def registers(self) -> int:
