@@ -124,12 +124,13 @@ class LanguageModel:
 
 
 def train_languages(
-    labelled: DataFrame, specimen_bytes: int = 60_000, sample_rows: int = 400, max_languages: int = 64
+    labelled: DataFrame, specimen_bytes: int = 32_000, sample_rows: int = 400, max_languages: int = 64
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang`. Rows without a language or a letter teach nothing.
 
     Args:
-        specimen_bytes: The most text kept per language. Its automaton takes some 250 times as much.
+        specimen_bytes: The most text kept per language. Its automaton takes some 120 times as much, and
+            twice that beyond the default, where states no longer fit two bytes.
         sample_rows: How many texts per language, chosen by their hash, contribute to the specimen in turn.
         max_languages: Bounds the model that every task receives; more languages are refused.
     """
