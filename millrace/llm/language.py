@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import bounds_of, owners, ranges, sound_text, text_bytes, text_function
 
 UNDETERMINED = "und"
-# Texts are parsed as stretches of so many symbols, side by side. No phrase spans two stretches.
+# Texts are parsed as stretches of so many symbols, side by side. Phrases run on from one into the next.
 STRETCH = 256
 
+# Two parses of a text nearly always fall into step within so many symbols, wherever they began.
+_LEAD_IN = 64
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _STUCK, _ROOT = 0, 1
@@ -54,17 +56,41 @@ class SuffixAutomaton:
         # A phrase names a place in the specimen or a literal byte.
         self.phrase_bits = math.log2(len(specimen) + 256)
 
-    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """The number of longest matches into which each column of symbols falls; an unknown symbol is one."""
+    def count_phrases(self, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of longest matches that begin in each column of symbols; an unknown symbol is one.
+
+        A column that `continues` the text of the one before it must start in the state in which that one
+        ends. This state is guessed from a lead-in, and the few columns with a wrong guess are parsed again.
+        """
+        _, guesses = self._parse_all(steps[-_LEAD_IN:], np.full(len(continues), _STUCK, np.intp))
+        entries = np.where(continues, np.roll(guesses, 1), _STUCK)
+        phrases, exits = self._parse_all(steps, entries)
+        for column in np.flatnonzero(continues & (entries != np.roll(exits, 1))).tolist():
+            while column < len(entries) and continues[column] and entries[column] != exits[column - 1]:
+                entries[column] = exits[column - 1]
+                phrases[column], exits[column] = self._parse_one(steps[:, column], int(entries[column]))
+                column += 1
+        return phrases
+
+    def _parse_all(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases begun and the state reached in each column."""
         width, flat, restarts = self._table.shape[1], self._table.ravel(), self._table[_ROOT]
-        states, phrases = np.full(steps.shape[1], _STUCK, np.intp), np.zeros(steps.shape[1], np.int32)
+        phrases = np.zeros(steps.shape[1], np.int32)
         for symbols in steps:
             columns = self._columns.take(symbols)
             following = flat.take(states * width + columns)
             ended = following == _STUCK
             phrases += ended
             states = (following + ended * restarts.take(columns)).astype(np.intp)
-        return phrases
+        return phrases, states
+
+    def _parse_one(self, symbols: np.ndarray, state: int) -> tuple[int, int]:
+        moves, phrases = memoryview(self._table), 0
+        for column in self._columns.take(symbols).tolist():
+            state = moves[state, column]
+            if state == _STUCK:
+                phrases, state = phrases + 1, moves[_ROOT, column]
+        return phrases, state
 
 
 def _suffix_moves(specimen: bytes) -> list[dict[int, int]]:
@@ -109,7 +135,8 @@ class LanguageModel:
         padded = np.zeros(stretches[-1] * STRETCH, np.uint8)
         padded[ranges(stretches[:-1] * STRETCH, sizes)] = symbols
         steps, text_of = np.ascontiguousarray(padded.reshape(-1, STRETCH).T), owners(stretches)
-        phrases = [np.bincount(text_of, automaton.count_phrases(steps)) for automaton in self.automata.values()]
+        continues = np.diff(text_of, prepend=-1) == 0
+        phrases = [np.bincount(text_of, each.count_phrases(steps, continues)) for each in self.automata.values()]
         # No specimen holds the padding symbol, so each one was counted as a phrase.
         return np.array(phrases) - (np.diff(stretches) * STRETCH - sizes), sizes
 

@@ -3,14 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm.language import (
-    STRETCH,
-    LanguageModel,
-    SuffixAutomaton,
-    identify_languages,
-    symbols_of,
-    train_languages,
-)
+from millrace.llm.language import LanguageModel, SuffixAutomaton, identify_languages, symbols_of, train_languages
 from millrace.llm.queries import document_languages
 from tests.llm.corpus import documents, frame, plan_of, sample_rows
 from tests.topics import rows_of
@@ -21,7 +14,7 @@ LABELLED = "text string, lang string"
 def phrases_by_search(symbols: bytes, specimen: bytes) -> int:
     phrases, phrase = 0, None
     for place, symbol in enumerate(symbols):
-        if place % STRETCH and phrase + bytes([symbol]) in specimen:
+        if place and phrase + bytes([symbol]) in specimen:
             phrase += bytes([symbol])
         else:
             phrases, phrase = phrases + 1, bytes([symbol])
@@ -37,6 +30,13 @@ def test_the_automaton_finds_the_longest_matches(specimen, texts):
     assert phrases[0].tolist() == [phrases_by_search(own, specimen.encode()) for own in symbols]
 
 
+def test_phrases_run_through_many_stretches_of_a_periodic_text():
+    specimen, texts = b" " + b"abc" * 333, pa.array(["abc" * 5_000, "", "cab" * 700 + "x" + "abc" * 700])
+    phrases, _ = LanguageModel({"xx": SuffixAutomaton(specimen)}).cross_parse(texts)
+    symbols = [symbols_of(texts[row : row + 1])[0].tobytes() for row in range(len(texts))]
+    assert phrases[0].tolist() == [phrases_by_search(own, specimen) for own in symbols]
+
+
 def test_held_out_documents_are_identified(spark, sample_corpus):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(sample_corpus, "documents")}
     found = document_languages(spark, sample_corpus)
