@@ -5,8 +5,8 @@ dimensions at a time. What the remaining dimensions can add is at most the produ
 remaining norms. Pairs that cannot reach a query's k-th best score with it are dropped, and the
 survivors are compacted, so later blocks touch less and less.
 
-Queries and candidates are dealt into blocks of bounded size. Each pair of blocks is searched in a
-task, which passes on k rows per query. No vector is collected or broadcast.
+Queries and candidates are dealt into blocks of bounded size, with at least as many pairs of blocks as
+there are tasks. Searching such a pair passes on k rows per query. No vector is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -52,11 +52,13 @@ def top_k(
     """
     queries, candidates = (_usable(side) for side in (queries, candidates))
     query_blocks, candidate_blocks = (_block_count(side, block_cells) for side in (queries, candidates))
+    least_tasks = task_count(queries.sparkSession)
+    candidate_blocks = max(candidate_blocks, math.ceil(least_tasks / query_blocks))
 
     def search(own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
         return _search(own_queries, own_candidates.sort_by("vec_id"), k, exclude_self)
 
-    tasks = max(task_count(queries.sparkSession), query_blocks * candidate_blocks // 4)
+    tasks = max(least_tasks, query_blocks * candidate_blocks // 4)
     sides = (
         _dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks),
         _dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks),
