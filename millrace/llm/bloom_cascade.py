@@ -2,8 +2,12 @@
 
 The first level holds the listed keys. The second holds the keys of the universe that pass the first
 without being listed, the third the listed keys that pass the second, and so on until no key passes
-wrongly. A key is listed if the number of levels that it passes in a row is odd. That takes a few
-bytes per listed key, whatever its length, and looking a key up is an expression rather than a join.
+wrongly. A key is listed if the number of levels that it passes in a row is odd, and looking one up
+is an expression rather than a join.
+
+A level gets further filters until it lets no more keys pass wrongly than it holds. So the size follows
+the list and only the logarithm of the universe: about five bytes per listed key, whatever its length,
+and four more each time that the universe grows 3,000-fold.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import json
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +25,32 @@ from millrace.session import materialize
 
 # A key sets so many bits within one 64-bit word, so that testing it reads one word.
 _BITS_SET = 6
-# The first level faces the whole universe, and lets about one key in 3,000 pass; later ones, one in 250.
+# A filter of the first level lets about one key in 3,000 pass wrongly; a later one, one in 250.
 _FIRST_BITS_PER_KEY, _LATER_BITS_PER_KEY = 32, 16
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A long list as a literal. The optimiser folds it into one value, without an expression for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 @dataclass(frozen=True)
-class _Level:
+class BloomFilter:
+    """Lets all of its keys pass, and few others."""
+
     seed: int
     words: list[int]
 
     @classmethod
-    def of(cls, keys: DataFrame, seed: int, size: int) -> _Level:
+    def of(cls, keys: DataFrame, seed: int, size: int) -> BloomFilter:
+        """A filter of `size` 64-bit words for the column `key`."""
         word, mask = _probe(F.col("key"), seed, size)
         filled = dict(keys.groupBy(word.alias("word")).agg(F.bit_or(mask)).collect())
         return cls(seed, [filled.get(word, 0) for word in range(size)])
 
     def passes(self, key: Column) -> Column:
         word, mask = _probe(key, self.seed, len(self.words))
-        # The optimiser folds this into one constant, without an expression for each word.
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<long>")
-        return F.get(words, word).bitwiseAND(mask) == mask
+        return F.get(constant(self.words, "array<long>"), word).bitwiseAND(mask) == mask
 
 
 def _probe(key: Column, seed: int, size: int) -> tuple[Column, Column]:
@@ -52,32 +63,40 @@ def _probe(key: Column, seed: int, size: int) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class BloomCascade:
-    levels: tuple[_Level, ...]
+    """Levels of filters. A key passes a level if it passes all of its filters."""
+
+    levels: tuple[tuple[BloomFilter, ...], ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = 8 << 20) -> BloomCascade:
+    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = 32 << 20) -> BloomCascade:
         """From two tables with a column `key`, which may repeat. The universe is scanned once.
 
         The cascade becomes part of a query's plan, so one that would exceed `max_bytes` is refused.
         """
         inside, outside = materialize(listed.select("key").dropna().distinct()), universe.select("key").dropna()
-        levels, room = [], max_bytes // 8
-        while count := inside.count():
-            size = math.ceil(count * (_LATER_BITS_PER_KEY if levels else _FIRST_BITS_PER_KEY) / 64)
-            room -= size
-            if room < 0:
-                raise ValueError(f"the cascade needs more than max_bytes={max_bytes}")
-            level = _Level.of(inside, len(levels), size)
-            mistaken = outside.where(level.passes(F.col("key")))
-            if not levels:
-                mistaken = mistaken.distinct().join(inside, "key", "left_anti")
-            levels.append(level)
-            inside, outside = materialize(mistaken), inside
+        levels, seeds, room, held = [], count(), max_bytes // 8, inside.count()
+        while held:
+            size = math.ceil(held * (_LATER_BITS_PER_KEY if levels else _FIRST_BITS_PER_KEY) / 64)
+            level, mistaken = [], math.inf
+            while mistaken > held:
+                room -= size
+                if room < 0:
+                    raise ValueError(f"the cascade needs more than max_bytes={max_bytes}")
+                added = BloomFilter.of(inside, next(seeds), size)
+                outside = outside.where(added.passes(F.col("key")))
+                if not levels and not level:
+                    outside = outside.distinct().join(inside, "key", "left_anti")
+                level.append(added)
+                outside = materialize(outside)
+                mistaken = outside.count()
+            levels.append(tuple(level))
+            inside, outside, held = outside, inside, mistaken
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
         """Exact for listed keys and those of the universe, and false for null. Others may be taken for listed."""
         verdict = F.when(key.isNull(), False)
         for passed, level in enumerate(self.levels):
-            verdict = verdict.when(~level.passes(key), passed % 2 == 1)
+            for each in level:
+                verdict = verdict.when(~each.passes(key), passed % 2 == 1)
         return verdict.otherwise(len(self.levels) % 2 == 1)

@@ -1,26 +1,30 @@
 """Allowing and blocking pages by rules on their host and path.
 
-A URL stands for a few keys: each ending of its host with each beginning of its path, in the sizes
-that rules have. A Bloom cascade over all keys of the corpus tells exactly which of them are rules.
-Judging is then a projection of built-in expressions. Pages are neither joined nor shuffled, so a
-host that holds most of them costs nothing extra.
+A URL stands for a few keys: each ending of its host that may have rules, with each beginning of its
+path, in the sizes that rules have. A Bloom cascade over all keys of the corpus tells exactly which of
+them are rules. Judging is then a projection of built-in expressions. Pages are neither joined nor
+shuffled, so a host that holds most of them costs nothing extra.
 """
 
 from __future__ import annotations
 
+import math
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.bloom_cascade import BloomCascade
+from millrace.llm.bloom_cascade import BloomCascade, BloomFilter, constant
+from millrace.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_MAX_SHAPES = 4096
+_HOSTS_PER_WORD = 4
+# Enough for a cascade over a universe 10**20 times as large as its list.
+_BYTES_PER_RULE = 32
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = 8 << 20) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, pass_rules: int = 1_000_000) -> DataFrame:
     """Per page: `page_id`, the `host` and `path` of its `url`, the `rule` that decides and the `verdict`.
 
     The host follows the first `://`, with A to Z lower-cased. A URL that is null or has no `://`
@@ -32,38 +36,62 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_byt
         pages: They must not change before the result is computed, as only their own keys are judged exactly.
         rules: `host`, `path` (null, empty or starting with a slash) and `verdict` (allow or block).
             A row without a host or with another verdict is no rule. Repeats count once.
-        max_bytes: The most that the cascade may take; a rule needs about five bytes.
+        pass_rules: About how many rules one cascade holds, which bounds the size of a query's plan. A longer
+            list is taken in several passes over the URLs, with the same result.
     """
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     rules = rules.select(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     urls = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
 
-    candidates = _candidates(rules)
+    passes = max(1, math.ceil(rules.count() / pass_rules))
+    urls = urls.withColumn("winner", F.lit(None))
+    for number in range(passes):
+        urls = materialize(urls) if number else urls
+        own = rules.where(F.pmod(F.xxhash64("host", "path"), F.lit(passes)) == number)
+        urls = urls.withColumn("winner", F.greatest("winner", _best_rule(urls, own)))
+    return urls.select(
+        "page_id", "host", "path", "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    )
+
+
+def _best_rule(urls: DataFrame, rules: DataFrame) -> Column:
+    """For rows of `urls`: the highest ranking of these rules that fits, or null."""
+    n_rules, n_hosts = rules.agg(F.count("*"), F.approx_count_distinct("host")).first()
+    candidates = _candidates(rules, n_hosts)
     listed = rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key"))
     universe = urls.select(F.inline(candidates)).select(_key(F.col("verdict"), F.col("rule")).alias("key"))
-    cascade = BloomCascade.build(listed, universe, max_bytes)
+    cascade = BloomCascade.build(listed, universe, _BYTES_PER_RULE * max(n_rules, 1024))
+    return F.array_max(F.filter(candidates, lambda rule: cascade.contains(_key(rule["verdict"], rule["rule"]))))
 
-    winner = F.array_max(F.filter(candidates, lambda rule: cascade.contains(_key(rule["verdict"], rule["rule"]))))
-    return urls.withColumn("winner", winner).select(
-        "page_id", "host", "path", "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    )
 
+def _candidates(rules: DataFrame, n_hosts: int) -> Column:
+    """Every rule that would fit the row's `host` and `path` and could be a real one. They sort by rank.
+
+    A filter of the rules' hosts comes first, so most URLs cost a probe per label, however varied the paths are.
+    """
+    # The cascade counts its seeds up from 0, so this filter errs independently of it.
+    hosts = BloomFilter.of(rules.select(F.col("host").alias("key")), seed=-1, size=n_hosts // _HOSTS_PER_WORD + 1)
+    by_depth = rules.groupBy(_depth("host").alias("depth")).agg(F.collect_set(F.length("path")).alias("lengths"))
+    shapes = constant([row.asDict() for row in by_depth.collect()], "array<struct<depth: int, lengths: array<int>>>")
+
+    def ending(shape: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -shape["depth"])
+
+    def of_shape(shape: Column) -> Column:
+        def of_length(length: Column) -> Column:
+            rule = F.concat(ending(shape), F.left("path", length)).alias("rule")
+            rank = (F.length(rule).alias("length"), F.length(ending(shape)).alias("host_length"))
+            return F.array(*(F.struct(*rank, F.lit(each).alias("verdict"), rule) for each in (ALLOW, BLOCK)))
+
+        lengths = F.filter(shape["lengths"], lambda length: length <= F.length("path"))
+        return F.flatten(F.transform(lengths, of_length))
 
-def _candidates(rules: DataFrame) -> Column:
-    """Every rule that would fit the row's `host` and `path` and has the shape of a real one. They sort by rank."""
-    shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().limit(_MAX_SHAPES + 1).collect()
-    if len(shapes) > _MAX_SHAPES:
-        raise ValueError(f"the rules combine host depths and path lengths in more than {_MAX_SHAPES} ways")
-    depths, lengths = (F.lit([shape[side] for shape in sorted(shapes)]).cast("array<int>") for side in (0, 1))
+    return F.flatten(F.transform(F.filter(shapes, lambda shape: hosts.passes(ending(shape))), of_shape))
 
-    def of_shape(depth: Column, length: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
-        rule = F.concat(host, F.left("path", length))
-        rank = (F.length(rule).alias("length"), F.length(host).alias("host_length"))
-        return F.array(*(F.struct(*rank, F.lit(each).alias("verdict"), rule.alias("rule")) for each in (ALLOW, BLOCK)))
 
-    return F.flatten(F.zip_with(depths, lengths, of_shape))
+def _depth(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
 
 
 def _key(verdict: Column, rule: Column) -> Column:

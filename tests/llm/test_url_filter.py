@@ -16,17 +16,30 @@ from tests.topics import rows_of
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
 
 
+def bytes_of(cascade: BloomCascade) -> int:
+    return 8 * sum(len(each.words) for level in cascade.levels for each in level)
+
+
 def test_a_cascade_is_exact_where_one_filter_is_not(spark):
     universe = spark.range(200_000).select(F.col("id").alias("key"))
     listed = F.col("key") % 50 == 0
     cascade = BloomCascade.build(universe.where(listed), universe)
-    assert len(cascade.levels) >= 3 and 8 * sum(len(level.words) for level in cascade.levels) < 5 * 4_000
+    assert len(cascade.levels) >= 3 and bytes_of(cascade) < 5 * 4_000
     assert universe.where(cascade.contains(F.col("key")) != listed).count() == 0
     with pytest.raises(ValueError, match="max_bytes"):
         BloomCascade.build(universe.where(listed), universe, max_bytes=1_000)
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def test_a_cascade_stays_small_in_a_vast_universe(spark):
+    universe = spark.range(20_000_000).select(F.col("id").alias("key"))
+    listed = F.col("key") < 100
+    cascade = BloomCascade.build(universe.where(listed), universe)
+    assert len(cascade.levels[0]) > 1 and bytes_of(cascade) < 10 * 100
+    assert universe.where(cascade.contains(F.col("key")) != listed).count() == 0
+
+
+@pytest.mark.parametrize("pass_rules", [1_000, 60])
+def test_the_longest_fitting_rule_decides(spark, pass_rules):
     chance = random.Random(0)
 
     def host() -> str:
@@ -40,7 +53,15 @@ def test_the_longest_fitting_rule_decides(spark):
     urls += [None, "", "example.net/en/", "://", "HTTP://Example.NET/EN/", "x://É.net", "a://u@b.net:80/?c://d/"]
     urls += ["http://" + "a." * 100_000 + "net/" + "b" * 100_000, "a://b.net/\n/c"]
     no_rules = [(None, "/", "block"), ("", None, "block"), ("net", "/", None), ("net", "/EN", "maybe")]
-    found = judge_urls(frame(spark, list(enumerate(urls)), PAGES), frame(spark, rules + no_rules, RULES))
+    pages = frame(spark, list(enumerate(urls)), PAGES)
+    found = judge_urls(pages, frame(spark, rules + no_rules, RULES), pass_rules=pass_rules)
+    assert rows_of(found) == [(page_id, *plain.url_verdict(url, rules)) for page_id, url in enumerate(urls)]
+
+
+def test_rules_may_have_any_number_of_depths_and_lengths(spark):
+    rules = [("a." * depth + "org", "/" + "p" * length, "block") for depth in range(1, 66) for length in range(65)]
+    urls = ["http://b.a.a.org/ppq", "http://" + "a." * 70 + "org/" + "p" * 70, "http://b.org/p", "http://a.org"]
+    found = judge_urls(frame(spark, list(enumerate(urls)), PAGES), frame(spark, rules, RULES))
     assert rows_of(found) == [(page_id, *plain.url_verdict(url, rules)) for page_id, url in enumerate(urls)]
 
 
