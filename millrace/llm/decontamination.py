@@ -1,30 +1,32 @@
-"""Finding benchmark items in documents by greedy string tiling (Wise, 1993).
+"""Finding benchmark items in documents by greedy string tiling.
 
-Runs of a few words are the seeds. A task joins its documents' seeds to those of the benchmark,
-which tells for each pair how much of the item could be covered at most. Pairs that can reach the
-threshold are tiled: the longest common runs are marked again and again, never overlapping, so
-an item is found even if its sentences were reordered or parted. The corpus is not shuffled.
+Runs of a few words are the seeds. Joining the documents' seeds to those of the benchmark tells, for
+each pair, how much of the item could be covered at most. Pairs that can reach the threshold are
+tiled, so an item is found even if its sentences were reordered or parted.
+
+A benchmark within a size limit is sent to the tasks, which join as they scan the corpus. A larger one
+stays a table, and Spark shuffles the seeds that pass a sieve of bounded size. The result is the same.
 
 Words are compared in lower case and without punctuation.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict, deque
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.batches import owners, ranges, run_bounds, sound_text, text_slices
-from millrace.llm.lookups import one_per_id, without
+from millrace.llm.batches import as_lists, owners, ranges, run_bounds, sound_text, text_function, text_slices
+from millrace.llm.lookups import as_lookup, one_per_id, without
+from millrace.llm.string_tiling import greedy_tiles
 from millrace.llm.words import KarpRabin, Words
+from millrace.session import materialize
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
@@ -32,103 +34,10 @@ MIN_COVERAGE = 0.5
 _OVERLAP_SCHEMA = """
     doc_id long, item_id long, coverage double, tiles array<struct<item_start: int, doc_start: int, words: int>>
 """
-_SIEVE_BITS = 22
-
-
-def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
-    """Tiles as (start in the item, start in the text, length): longest first, then by those starts."""
-    sides = _Tiling(item), _Tiling(text)
-    tiles, longest = [], min(len(item), len(text))
-    while length := _longest_match(*sides, min_match, longest):
-        (item_starts, item_prints), (text_starts, text_prints) = (side.windows(length) for side in sides)
-        places = defaultdict(deque)
-        common = np.isin(text_prints, item_prints)
-        for start, fingerprint in zip(text_starts[common].tolist(), text_prints[common].tolist(), strict=True):
-            places[fingerprint].append(start)
-        for start, fingerprint in zip(item_starts.tolist(), item_prints.tolist(), strict=True):
-            while places[fingerprint] and sides[0].is_free(start, length):
-                at = places[fingerprint].popleft()
-                if sides[1].is_free(at, length) and (item[start : start + length] == text[at : at + length]).all():
-                    sides[0].mark(start, length)
-                    sides[1].mark(at, length)
-                    tiles.append((start, at, length))
-        longest = length - 1
-    return tiles
-
-
-class _Tiling:
-    """A sequence of words, some of which are marked."""
-
-    def __init__(self, words: np.ndarray):
-        self._prints = KarpRabin(words)
-        self._free_ahead = np.arange(len(words), 0, -1)
-
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and the running fingerprints of all unmarked runs of this length."""
-        starts = np.flatnonzero(self._free_ahead >= length)
-        return starts, self._prints.at(starts, length)
-
-    def is_free(self, start: int, length: int) -> bool:
-        return self._free_ahead[start] >= length
-
-    def mark(self, start: int, length: int) -> None:
-        self._free_ahead[start : start + length] = 0
-        np.minimum(self._free_ahead[:start], np.arange(start, 0, -1), out=self._free_ahead[:start])
-
-
-def _longest_match(item: _Tiling, text: _Tiling, least: int, most: int) -> int:
-    """The greatest search length at which unmarked windows still match, found by halving; 0 if there is none."""
-    found, length = 0, least
-    while least <= most:
-        if np.isin(text.windows(length)[1], item.windows(length)[1]).any():
-            found, least = length, length + 1
-        else:
-            most = length - 1
-        length = (least + most + 1) // 2
-    return found
+_INDEX_SIEVE_WORDS = 1 << 18
 
-
-class _SeedIndex:
-    """Benchmark items with their seeds in sorted order, and a sieve that turns most other seeds away."""
-
-    def __init__(self, items: pa.Table, min_match: int, min_coverage: float):
-        self._min_match, self._min_coverage = min_match, min_coverage
-        self._ids = items["item_id"].to_pylist()
-        words = Words.of(items["text"].combine_chunks()).folded()
-        self._words, self._bounds = words.hashes(), words.bounds
-        starts = words.window_starts(min_match)
-        seeds = KarpRabin(self._words).at(starts, min_match)
-        order = np.argsort(seeds)
-        self._seeds, self._starts = seeds[order], starts[order]
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[seeds >> np.uint64(64 - _SIEVE_BITS)] = True
-
-    def overlaps(self, docs: pa.RecordBatch) -> Iterator[dict]:
-        words = Words.of(docs["text"]).folded()
-        hashes, starts = words.hashes(), words.window_starts(self._min_match)
-        seeds = KarpRabin(hashes).at(starts, self._min_match)
-        hits = np.flatnonzero(self._sieve[seeds >> np.uint64(64 - _SIEVE_BITS)])
-        hits = hits[self._seeds.take(np.searchsorted(self._seeds, seeds[hits]), mode="clip") == seeds[hits]]
-        rows = np.searchsorted(words.bounds, starts[hits], "right") - 1
-        runs = run_bounds(rows)
-        for row, shared in zip(rows[runs[:-1]], np.split(seeds[hits], runs[1:-1]), strict=False):
-            for number in self._within_reach(np.unique(shared)):
-                item = self._words[self._bounds[number] : self._bounds[number + 1]]
-                tiles = greedy_tiles(item, hashes[words.bounds[row] : words.bounds[row + 1]], self._min_match)
-                coverage = sum(length for *_, length in tiles) / len(item)
-                if coverage >= self._min_coverage:
-                    doc_id = docs["doc_id"][row].as_py()
-                    yield {"doc_id": doc_id, "item_id": self._ids[number], "coverage": coverage, "tiles": tiles}
-
-    def _within_reach(self, seeds: np.ndarray) -> np.ndarray:
-        """The items in which these seeds cover enough words. Tiles consist of seeds, so they cannot cover more."""
-        first, end = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
-        starts = np.sort(self._starts[ranges(first, end - first)])
-        covered = np.minimum(np.diff(starts, append=len(self._words)), self._min_match)
-        numbers = np.searchsorted(self._bounds, starts, "right") - 1
-        runs = run_bounds(numbers)
-        numbers, covered = numbers[runs[:-1]], np.bincount(owners(runs), covered)
-        return numbers[covered / (self._bounds[numbers + 1] - self._bounds[numbers]) >= self._min_coverage]
+# The ids of a document and an item, and the hashes of the words of each.
+_Pair = tuple[int | None, int | None, np.ndarray, np.ndarray]
 
 
 def find_overlaps(
@@ -136,7 +45,7 @@ def find_overlaps(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
-    block_bytes: int = 16 << 20,
+    broadcast_bytes: int = 16 << 20,
 ) -> DataFrame:
     """A row for each document and item that it holds: `doc_id`, `item_id`, `coverage` and `tiles`.
 
@@ -147,26 +56,16 @@ def find_overlaps(
         benchmark: Items with an integer `item_id` and a `text`.
         min_match: The fewest words in a tile.
         min_coverage: The least share of an item's words that tiles must cover.
-        block_bytes: About how much of the benchmark a task holds. A larger one is taken in blocks,
-            with a scan of the corpus for each.
+        broadcast_bytes: The most benchmark text that tasks receive. Beyond it, they get a sieve of this size.
     """
     text = sound_text("text").alias("text")
     docs = docs.select(F.col("doc_id").cast("long"), text)
     items = benchmark.select(F.col("item_id").cast("long"), text).where("text != ''").distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    schema = to_arrow_schema(StructType.fromDDL(_OVERLAP_SCHEMA))
-
-    def scan(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = _SeedIndex(chosen.toArrow(), min_match, min_coverage)
-
-        def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                yield pa.RecordBatch.from_pylist(list(index.overlaps(batch)), schema)
-
-        return docs.mapInArrow(tile, _OVERLAP_SCHEMA)
-
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return _tiled(docs, _SeedIndex(items.toArrow(), min_match, min_coverage).pairs, min_match, min_coverage)
+    pairs = _shuffled_pairs(docs, items, min_match, min_coverage, max(1, broadcast_bytes // 8))
+    return _tiled(pairs, _joined_pairs, min_match, min_coverage)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -187,3 +86,163 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     """The documents that `flag_contaminated` finds clean, with their columns as they are."""
     docs = one_per_id(docs)
     return without(docs, find_overlaps(docs, benchmark, **settings))
+
+
+def _tiled(
+    rows: DataFrame, pairs_in: Callable[[pa.RecordBatch], Iterator[_Pair]], min_match: int, min_coverage: float
+) -> DataFrame:
+    """The overlaps among the pairs that `pairs_in` finds in each slice of the rows."""
+    schema = to_arrow_schema(StructType.fromDDL(_OVERLAP_SCHEMA))
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            overlaps = []
+            for doc_id, item_id, text, item in pairs_in(batch):
+                tiles = greedy_tiles(item, text, min_match)
+                coverage = sum(length for *_, length in tiles) / len(item)
+                if tiles and coverage >= min_coverage:
+                    overlaps.append({"doc_id": doc_id, "item_id": item_id, "coverage": coverage, "tiles": tiles})
+            yield pa.RecordBatch.from_pylist(overlaps, schema)
+
+    return rows.mapInArrow(tile, _OVERLAP_SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Texts:
+    """The hashes of the folded words of many texts, end to end."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Texts:
+        words = Words.of(texts).folded()
+        return cls(words.hashes(), words.bounds)
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.hashes[self.bounds[row] : self.bounds[row + 1]]
+
+    def seeds(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprint and the place of each run of `width` words."""
+        starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0))
+        return KarpRabin(self.hashes).at(starts, width).view(np.int64), starts
+
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, "right") - 1
+
+
+class _Sieve:
+    """A bit for each seed of the benchmark, which turns most other seeds away."""
+
+    def __init__(self, size: int):
+        self._words = np.zeros(size, np.int64)
+
+    def add(self, seeds: np.ndarray) -> None:
+        np.bitwise_or.at(self._words, (seeds >> 6) % len(self._words), 1 << (seeds & 63))
+
+    def add_table(self, seeds: DataFrame) -> None:
+        """Add the column `seed`. Spark hands over one row per word of the sieve at most."""
+        word = F.pmod(F.shiftright("seed", 6), F.lit(len(self._words))).alias("word")
+        filled = seeds.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()
+        self._words[filled["word"].to_numpy()] |= filled["bits"].to_numpy()
+
+    def passing(self, seeds: np.ndarray) -> np.ndarray:
+        """The places of the seeds that pass."""
+        return np.flatnonzero(self._words[(seeds >> 6) % len(self._words)] >> (seeds & 63) & 1)
+
+
+class _SeedIndex:
+    """Benchmark items with their seeds in sorted order."""
+
+    def __init__(self, items: pa.Table, min_match: int, min_coverage: float):
+        self._min_match, self._min_coverage = min_match, min_coverage
+        self._ids, self._items = items["item_id"].to_pylist(), _Texts.of(items["text"].combine_chunks())
+        seeds, starts = self._items.seeds(min_match)
+        order = np.argsort(seeds)
+        self._seeds, self._starts = seeds[order], starts[order]
+        self._sieve = _Sieve(_INDEX_SIEVE_WORDS)
+        self._sieve.add(seeds)
+
+    def pairs(self, docs: pa.RecordBatch) -> Iterator[_Pair]:
+        texts = _Texts.of(docs["text"])
+        seeds, starts = texts.seeds(self._min_match)
+        hits = self._sieve.passing(seeds)
+        hits = hits[self._seeds.take(np.searchsorted(self._seeds, seeds[hits]), mode="clip") == seeds[hits]]
+        rows = texts.rows_at(starts[hits])
+        runs = run_bounds(rows)
+        for row, shared in zip(rows[runs[:-1]], np.split(seeds[hits], runs[1:-1]), strict=False):
+            for number in self._within_reach(np.unique(shared)):
+                yield docs["doc_id"][row].as_py(), self._ids[number], texts[row], self._items[number]
+
+    def _within_reach(self, seeds: np.ndarray) -> np.ndarray:
+        """The items in which these seeds cover enough words. Tiles consist of seeds, so they cannot cover more."""
+        first, end = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        starts, bounds = np.sort(self._starts[ranges(first, end - first)]), self._items.bounds
+        covered = np.minimum(np.diff(starts, append=bounds[-1]), self._min_match)
+        numbers = self._items.rows_at(starts)
+        runs = run_bounds(numbers)
+        numbers, covered = numbers[runs[:-1]], np.bincount(owners(runs), covered)
+        return numbers[covered / (bounds[numbers + 1] - bounds[numbers]) >= self._min_coverage]
+
+
+def _shuffled_pairs(docs: DataFrame, items: DataFrame, min_match: int, min_coverage: float, size: int) -> DataFrame:
+    """`doc_id`, `text`, `item_id` and `item_text` of the pairs whose shared seeds could cover enough of the item."""
+    items = materialize(items.withColumn("number", F.monotonically_increasing_id()))
+    wanted = materialize(_telling_seeds(items, min_match, min_coverage))
+    sieve = _Sieve(size)
+    sieve.add_table(wanted)
+
+    def sifted(batch: pa.Array) -> pa.Array:
+        texts = _Texts.of(batch)
+        seeds, starts = texts.seeds(min_match)
+        hits = sieve.passing(seeds)
+        return as_lists(seeds[hits], np.searchsorted(starts[hits], texts.bounds))
+
+    seed = F.explode(F.array_distinct(text_function(sifted, "array<long>")("text"))).alias("seed")
+    shared = docs.select(F.col("doc_id").alias("holder"), seed).join(wanted, "seed")
+    shared = shared.groupBy("holder", "number", "words", "granted").agg(F.collect_set("start").alias("starts"))
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + min_match - 1))))
+    in_reach = (F.col("granted") + F.size(covered)) / F.col("words") >= min_coverage
+    pairs = materialize(shared.where(in_reach).select("holder", "number"))
+
+    # Items travel to the documents, so a long document is shuffled once however many it may hold.
+    holds = F.col("doc_id").eqNullSafe(F.col("holder"))
+    holders = docs.join(as_lookup(pairs.select("holder").distinct()), holds, "left_semi")
+    offered = pairs.join(items.withColumnRenamed("text", "item_text"), "number")
+    return holders.join(offered, holds).select("doc_id", "text", "item_id", "item_text")
+
+
+def _telling_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Per seed that is joined: `seed`, its `start`, and its item's `number`, `words` and `granted`.
+
+    A stock phrase would pair each document that has it with each item that does. So an item leaves out
+    the seeds that most items share, as long as these alone cannot cover enough. The number of words under
+    them is `granted` to every document that has one of the other seeds, and thus no overlap is lost.
+    """
+
+    def listed(batch: pa.Array) -> pa.Array:
+        texts = _Texts.of(batch)
+        seeds, starts = texts.seeds(min_match)
+        return as_lists(seeds, np.searchsorted(starts, texts.bounds))
+
+    each_seed = F.posexplode(text_function(listed, "array<long>")("text")).alias("start", "seed")
+    seeds = materialize(items.select("number", each_seed))
+    crowds = as_lookup(seeds.groupBy("seed").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    seeds = materialize(seeds.join(crowds, "seed", "left").fillna(1, "crowd"))
+
+    # A word is as common as the most common seed over it.
+    word = F.explode(F.sequence("start", F.col("start") + min_match - 1)).alias("word")
+    words = seeds.select("number", word, "crowd").groupBy("number", "word").agg(F.max("crowd").alias("limit"))
+    item = Window.partitionBy("number")
+    steps = words.groupBy("number", "limit").count().withColumns(
+        {"words": F.sum("count").over(item), "reached": F.sum("count").over(item.orderBy(F.desc("limit")))}
+    )
+    enough = steps.where(F.col("reached") / F.col("words") >= min_coverage).groupBy("number", "words")
+    limits = enough.agg(F.max("limit").alias("limit"), F.min(F.col("reached") - F.col("count")).alias("granted"))
+    return seeds.join(limits, "number").where(F.col("crowd") <= F.col("limit")).drop("crowd", "limit")
+
+
+def _joined_pairs(pairs: pa.RecordBatch) -> Iterator[_Pair]:
+    texts, items = _Texts.of(pairs["text"]), _Texts.of(pairs["item_text"])
+    for row, ids in enumerate(pairs.select(["doc_id", "item_id"]).to_pylist()):
+        yield ids["doc_id"], ids["item_id"], texts[row], items[row]

@@ -1,12 +1,16 @@
+import random
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated, greedy_tiles
+from millrace.llm.decontamination import _telling_seeds, drop_contaminated, find_overlaps, flag_contaminated
 from millrace.llm.queries import benchmark_contamination
+from millrace.llm.string_tiling import greedy_tiles
 from millrace.llm.words import scramble
 from tests.llm import plain
-from tests.llm.corpus import documents, frame, random_words, sample_rows, sample_texts
+from tests.llm.corpus import documents, frame, plan_of, random_words, sample_rows, sample_texts
 from tests.topics import rows_of
 
 ITEMS = "item_id long, text string"
@@ -27,7 +31,8 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, samp
     assert found == {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
 
 
-def test_reordered_parted_and_odd_texts(spark):
+@pytest.mark.parametrize("broadcast_bytes", [200, 1 << 20])
+def test_reordered_parted_and_odd_texts(spark, broadcast_bytes):
     item, other, filler = random_words(1, 40), random_words(2, 8), random_words(3, 200_000)
     texts = [
         item[30:] + filler[:9] + item[:12] + ["--"] + item[20:30],
@@ -40,7 +45,7 @@ def test_reordered_parted_and_odd_texts(spark):
     docs = documents(spark, [*map(" ".join, texts), None, ""])
     items = [(7, " ".join(item)), (7, " ".join(item)), (3, " ".join(other)), (None, "la " * 30)]
     benchmark = frame(spark, [*items, (4, None), (5, ""), (6, filler[0])], ITEMS)
-    assert rows_of(flag_contaminated(docs, benchmark, block_bytes=200)) == [
+    assert rows_of(flag_contaminated(docs, benchmark, broadcast_bytes=broadcast_bytes)) == [
         (0, True, 1, 7, 0.8),
         (1, True, 1, 7, 0.5),
         (2, False, 0, None, 0.0),
@@ -56,6 +61,35 @@ def test_reordered_parted_and_odd_texts(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(2,), (3,), (6,), (7,)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [800, 1 << 20])
+def test_overlaps_are_those_of_tiling_every_pair(spark, broadcast_bytes):
+    chance, stock = random.Random(0), random_words(-1, 12)
+    items = [stock[: chance.randrange(13)] + random_words(n, chance.randrange(1, 16), 9) for n in range(2, 42)]
+    quotes = (item[chance.randrange(3) : chance.randrange(6, 24)] for item in items)
+    # Some documents share an id, and some have none.
+    texts = [(n % 30 or None, quote + stock[: chance.randrange(9)]) for n, quote in enumerate(quotes)]
+    tiled = (
+        (doc_id, item_id, sum(length for *_, length in plain.greedy_tiles(item, text, 4)) / len(item))
+        for doc_id, text in texts
+        for item_id, item in enumerate(items)
+    )
+    expected = sorted((row for row in tiled if row[-1] >= 0.5), key=repr)
+
+    docs = frame(spark, [(doc_id, " ".join(text)) for doc_id, text in texts], "doc_id long, text string")
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = find_overlaps(docs, benchmark, broadcast_bytes=broadcast_bytes)
+    assert ("Join" in plan_of(found)) == (broadcast_bytes == 800)
+    assert len(expected) > 100 and sorted(rows_of(found, "doc_id", "item_id", "coverage"), key=repr) == expected
+
+
+def test_a_stock_phrase_is_not_joined(spark):
+    items = [(n, " ".join(random_words(-1, 8) + random_words(n, 12))) for n in range(2, 52)]
+    wanted = _telling_seeds(frame(spark, items, "number long, text string"), 4, 0.5).collect()
+    assert {(row.start, row.words, row.granted) for row in wanted} == {(start, 20, 8) for start in range(5, 17)}
+    assert len({row.seed for row in wanted}) == len(wanted) == 50 * 12
+
+
 def test_empty_tables(spark):
+    assert find_overlaps(documents(spark, []), frame(spark, [(1, "a b")], ITEMS), broadcast_bytes=0).count() == 0
     assert flag_contaminated(documents(spark, []), frame(spark, [(1, "a b c d")], ITEMS)).count() == 0
     assert drop_contaminated(documents(spark, ["a b c d"]), frame(spark, [], ITEMS)).count() == 1
