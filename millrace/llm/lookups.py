@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.literals import exact_column
+from millrace.llm.bloom_cascade import BloomFilter
 from millrace.session import materialize
 
 # Some 16 MB as a hash table, for rows of a few numbers.
 BROADCAST_ROWS = 250_000
+# A Bloom filter of 4 MB. With four ids per word, one other id in 250 passes; with sixteen, one in four.
+SIEVE_WORDS = 1 << 19
 
 
 def as_lookup(numbers: DataFrame) -> DataFrame:
@@ -37,7 +40,31 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.join(repeated, is_repeated, "left_anti").union(chosen.toDF("key", "row").select("row.*"))
 
 
+def matching(docs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The inner join on `doc_id` with a table of a few numeric columns.
+
+    If that is too large to broadcast, a Bloom filter still keeps most other documents out of the shuffle.
+    """
+    numbers, may_match = _lookup_and_sieve(numbers)
+    return docs.where(may_match).join(numbers, "doc_id")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`, with their columns as they are."""
-    ids = as_lookup(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    """The documents whose `doc_id` is not in `unwanted`, with their columns as they are.
+
+    If the ids are too many to broadcast, the documents that a Bloom filter clears still go round the shuffle.
+    """
+    ids, may_match = _lookup_and_sieve(unwanted.select("doc_id"))
+    return docs.where(may_match).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti").union(docs.where(~may_match))
+
+
+def _lookup_and_sieve(numbers: DataFrame) -> tuple[DataFrame, Column]:
+    """What `as_lookup` gives, and a test that its `doc_id`s pass. Where a filter would spare nothing, all ids do."""
+    stored = materialize(numbers)
+    count = stored.count()
+    if count <= BROADCAST_ROWS:
+        return F.broadcast(stored), F.lit(True)
+    if count > 16 * SIEVE_WORDS:
+        return stored, F.lit(True)
+    key = F.col("doc_id").cast("long")
+    return stored, BloomFilter.of(stored.select(key.alias("key")), 0, min(count // 4 + 1, SIEVE_WORDS)).passes(key)

@@ -31,7 +31,7 @@ from millrace.llm.batches import (
     text_function,
     text_slices,
 )
-from millrace.llm.lookups import as_lookup, one_per_id
+from millrace.llm.lookups import matching, one_per_id
 from millrace.llm.words import GOLDEN_GAMMA, Words, scramble
 from millrace.session import materialize
 
@@ -146,14 +146,13 @@ def train_toxicity(
         max_vectors: How many n-grams may have a vector. Fitting holds one count per sampled row and
             such n-gram in it, and no text.
     """
-    labels = as_lookup(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int")))
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     docs = one_per_id(docs.select("doc_id", "text"))
-    labelled = docs.join(labels, "doc_id")
+    labelled = matching(docs, labels)
     telling = _telling_slots(labelled, max_vectors)
     slots = telling["slot"].to_numpy()
 
-    drawn = docs.select("doc_id").join(labels, "doc_id").distinct()
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
+    drawn = labelled.select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     sample = docs.join(F.broadcast(drawn), "doc_id")
     bags = sample.select("doc_id", "toxic", _bag_of("text", slots).alias("bag")).toArrow()
     bags = bags.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
