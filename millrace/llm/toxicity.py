@@ -4,8 +4,8 @@ A text is the mean of the vectors of all character n-grams in its words, and a l
 that mean to the two labels. Vectors and softmax are trained together. A word that was never seen,
 such as a misspelling, still shares most n-grams with words that were.
 
-Spark counts all labelled rows to find the n-grams that tell the labels apart. Only those get a
-vector of their own, as in a pruned model; the others are zero vectors that still count in the mean.
+Spark counts all distinct labelled texts to find the n-grams that tell the labels apart. Each of those gets
+a vector of its own, as in a pruned model; the others are zero vectors that still count in the mean.
 The vectors are then fitted on a bounded sample. Scoring is one scan without a shuffle.
 """
 
@@ -133,34 +133,39 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 20_000,
-    max_vectors: int = 1_000,
     dimensions: int = 8,
     epochs: int = 150,
 ) -> ToxicityModel:
     """Learn from the documents whose `labels.toxic` is 0 or 1; other labels are passed over.
 
-    A repeated document counts once. Without any toxic example, the model finds every text clean.
+    A text counts once per label, however many documents hold it. Without any toxic example, the model
+    finds every text clean. Only the number of hash slots bounds the number of vectors.
 
     Args:
-        sample_rows: How many labelled rows, chosen by hash, the vectors are fitted on.
-        max_vectors: How many n-grams may have a vector. Fitting holds one count per sampled row and
-            such n-gram in it, and no text.
+        sample_rows: How many distinct labelled texts, chosen by hash, the vectors are fitted on. Fitting
+            holds one count per sampled text and telling n-gram in it, and no text.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     docs = one_per_id(docs.select("doc_id", "text"))
-    labelled = matching(docs, labels)
-    telling = _telling_slots(labelled, max_vectors)
+    labels = _one_per_text(matching(docs, labels))
+    telling = _telling_slots(matching(docs, labels))
     slots = telling["slot"].to_numpy()
 
-    drawn = labelled.select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     sample = docs.join(F.broadcast(drawn), "doc_id")
     bags = sample.select("doc_id", "toxic", _bag_of("text", slots).alias("bag")).toArrow()
     bags = bags.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     return _fit(telling, bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), dimensions, epochs)
 
 
-def _telling_slots(labelled: DataFrame, limit: int) -> pa.Table:
-    """The n-grams that the G-test finds most clearly more common in toxic documents than in clean ones."""
+def _one_per_text(labelled: DataFrame) -> DataFrame:
+    """`toxic` and the least `doc_id` of each distinct text and label. Digests are shuffled in place of the texts."""
+    copies = labelled.groupBy(F.unhex(F.sha2(sound_text("text"), 256)), "toxic")
+    return materialize(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"))
+
+
+def _telling_slots(labelled: DataFrame) -> pa.Table:
+    """All n-grams that the G-test finds clearly more common in toxic documents than in clean ones."""
     every_document = 1 << SLOT_BITS
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +190,7 @@ def _telling_slots(labelled: DataFrame, limit: int) -> pa.Table:
     apart = surprise(clean, toxic) + surprise(all_clean - clean, all_toxic - toxic)
     leaning = holders.where(toxic * all_clean >= _LEAST_LIFT * clean * all_toxic)
     rated = leaning.withColumn("evidence", 2 * (surprise(all_clean, all_toxic) - apart))
-    return rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "slot").limit(limit).toArrow()
+    return rated.where(F.col("evidence") >= _LEAST_EVIDENCE).toArrow().sort_by("slot")
 
 
 def _bag_of(text: str, slots: np.ndarray) -> Column:

@@ -1,3 +1,5 @@
+import numpy as np
+
 from millrace.llm.queries import toxicity_scores
 from millrace.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, frame, plan_of, random_words, sample_rows
@@ -33,6 +35,32 @@ def test_unseen_misspellings_and_odd_rows(spark):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
+def test_copies_of_one_toxic_text_do_not_hide_other_insults(spark):
+    # The insults are made up for the test.
+    insults = ["grumblewort", "snarfblat", "muckwhistle"]
+    texts = [" ".join(random_words(n, 30, 500) + [insults[n % 3]] * (n % 4 == 0)) for n in range(520)]
+    rant = " ".join([*random_words(-1, 300), "dribblesnout"])
+    copies = [rant] * 100 + [f"{rant} w{n}" for n in range(100)]
+    labels = [(n, int(n % 4 == 0 or n >= 400)) for n in range(600)]
+    model = train_toxicity(documents(spark, texts[:400] + copies), frame(spark, labels, LABELS))
+
+    scored = rows_of(score_toxicity(documents(spark, [*texts[400:], f"{rant} again"]), model))
+    assert [predicted for *_, predicted in scored] == [1, 0, 0, 0] * 30 + [1]
+
+
+def test_copies_of_a_text_are_counted_and_sampled_once(spark):
+    # The insult is made up for the test.
+    texts = [" ".join(random_words(n, 30, 500) + ["grumblewort"] * (n % 4 == 0)) for n in range(100)]
+
+    def trained(corpus):
+        labels = [(n, int("grumblewort" in text)) for n, text in enumerate(corpus)]
+        return train_toxicity(documents(spark, corpus), frame(spark, labels, LABELS), sample_rows=80)
+
+    plain, copied = trained(texts), trained(texts + texts[:2] * 100)
+    assert len(plain.slots) and np.array_equal(plain.slots, copied.slots)
+    assert np.allclose(plain.vectors, copied.vectors) and np.allclose(plain.biases, copied.biases)
+
+
 def test_a_model_that_learned_nothing_finds_everything_clean(spark):
     model = train_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert rows_of(score_toxicity(documents(spark, ["any text", None]), model)) == [(0, 0.5, 0), (1, 0.5, 0)]
