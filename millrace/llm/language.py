@@ -9,6 +9,7 @@ specimen finds the phrases in one step per symbol. Identifying is one scan witho
 from __future__ import annotations
 
 import math
+import zlib
 from dataclasses import dataclass
 from itertools import zip_longest
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import bounds_of, owners, ranges, sound_text, text_bytes, text_function
+from millrace.llm.batches import bounds_of, owners, ranges, text_bytes, text_function
 
 UNDETERMINED = "und"
 # Texts are parsed as stretches of so many symbols, side by side. Phrases run on from one into the next.
@@ -26,6 +27,8 @@ STRETCH = 256
 
 # Two parses of a text nearly always fall into step within so many symbols, wherever they began.
 _LEAD_IN = 64
+# Excerpts for a specimen hold a few words at least, or phrases would end at their seams.
+_LEAST_EXCERPT = 64
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _STUCK, _ROOT = 0, 1
@@ -159,6 +162,7 @@ def train_languages(
         specimen_bytes: The most text kept per language. Its automaton takes some 120 times as much, and
             twice that beyond the default, where states no longer fit two bytes.
         sample_rows: How many texts per language, chosen by their hash, contribute to the specimen in turn.
+            Each gives excerpts that are chosen by hash from its whole length.
         max_languages: Bounds the model that every task receives; more languages are refused.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -169,30 +173,39 @@ def train_languages(
         return LanguageModel({})
     # Thinning each language to about twice the sample comes first, so that none is a large group in the shuffle.
     strides = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, max(1, count // (2 * sample_rows)))))
+    length = min(STRETCH, max(_LEAST_EXCERPT, specimen_bytes // sample_rows))
+    excerpts_of = text_function(lambda texts: _excerpts(texts, length, specimen_bytes), "array<binary>")
     sample = (
         labelled.where(F.pmod(F.xxhash64("text"), strides[F.col("lang")]) == 0)
-        .select("lang", F.substring(sound_text("text"), 1, specimen_bytes).alias("text"))
+        .select("lang", F.xxhash64("text").alias("hash"), excerpts_of("text").alias("excerpts"))
         .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
         .where(F.col("place") <= sample_rows)
     )
 
     def compose(rows: pa.Table) -> pa.Table:
-        specimen = _specimen(rows.sort_by("place")["text"].combine_chunks(), specimen_bytes)
+        specimen = _specimen(rows.sort_by("place")["excerpts"].to_pylist(), specimen_bytes)
         return pa.table({"lang": rows["lang"][:1], "specimen": [specimen]})
 
     specimens = sample.groupBy("lang").applyInArrow(compose, "lang string, specimen binary")
     return LanguageModel({lang: SuffixAutomaton(bytes(specimen)) for lang, specimen in sorted(specimens.collect())})
 
 
-def _specimen(texts: pa.Array, size: int) -> bytes:
-    """Distinct stretches, taken from the texts in turn so that no long text crowds out the others."""
+def _excerpts(texts: pa.Array, length: int, size: int) -> pa.Array:
+    """Each text's distinct excerpts of `length` symbols in the order of their hash, enough to fill `size` alone."""
     symbols, bounds = symbols_of(texts)
-    stretches = (
-        [text[start : start + STRETCH].tobytes() for start in range(0, len(text), STRETCH)]
+    excerpts = (
+        dict.fromkeys(text[start : start + length].tobytes() for start in range(0, len(text), length))
         for text in np.split(symbols, bounds[1:-1])
     )
-    in_turn = (stretch for turn in zip_longest(*stretches, fillvalue=b"") for stretch in turn)
+    # The excerpt at the end of a text may be short.
+    enough = math.ceil(size / length) + 1
+    return pa.array([sorted(own, key=zlib.crc32)[:enough] for own in excerpts], pa.list_(pa.binary()))
+
+
+def _specimen(excerpts: list[list[bytes]], size: int) -> bytes:
+    """Distinct excerpts, taken from the texts in turn so that no long text crowds out the others."""
+    in_turn = (excerpt for turn in zip_longest(*excerpts, fillvalue=b"") for excerpt in turn)
     return b"".join(dict.fromkeys(in_turn))[:size]
 
 

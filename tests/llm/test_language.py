@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -21,6 +23,12 @@ def phrases_by_search(symbols: bytes, specimen: bytes) -> int:
     return phrases
 
 
+def babble(seed: int, letters: str, words: int) -> str:
+    """Text in a language that is made up for the test, six bytes to a word."""
+    chance = random.Random(f"{seed} {letters}")
+    return "".join("".join(chance.choices(letters, k=5)) + " " for _ in range(words))
+
+
 @settings(deadline=None, database=None, max_examples=60)
 @given(st.text("abé ", min_size=1, max_size=80), st.lists(st.text("abcÉ ,", max_size=40), min_size=1, max_size=4))
 def test_the_automaton_finds_the_longest_matches(specimen, texts):
@@ -47,6 +55,27 @@ def test_held_out_documents_are_identified(spark, sample_corpus):
     assert len(held_out) > 200 and sum(held_out) >= 0.98 * len(held_out)
 
 
+@pytest.mark.parametrize(("texts", "header_words"), [(200, 50), (3, 6_000)])
+def test_languages_are_learned_from_behind_long_headers(spark, texts, header_words):
+    alphabets = {"aa": "abcdef", "bb": "ghijkl", "cc": "mnopqr"}
+    rows = [
+        (babble(n, "uvwxyz", header_words) + babble(n, letters, 2 * header_words), lang)
+        for lang, letters in alphabets.items()
+        for n in range(texts)
+    ]
+    model = train_languages(frame(spark, rows, LABELLED))
+    bodies = documents(spark, [babble(-1, letters, 30) for letters in alphabets.values()])
+    assert rows_of(identify_languages(bodies, model), "doc_id", "lang_pred") == list(enumerate(alphabets))
+
+
+def test_every_sampled_text_contributes_within_the_byte_bound(spark):
+    texts = [babble(n, "abcdefghijklmnopqrstuvwxyz", 2) * 50 for n in range(400)]
+    model = train_languages(frame(spark, [(text, "aa") for text in texts], LABELLED))
+    phrases, _ = model.cross_parse(pa.array([text[:11] for text in texts]))
+    assert phrases[0].tolist() == [1] * len(texts)
+    assert round(2 ** model.automata["aa"].phrase_bits) == 32_000 + 256
+
+
 def test_odd_texts_and_labels(spark):
     twins = [("ja und nein", "de"), ("ja und nein", "de"), ("ja und nein", "lb")]
     labelled = frame(spark, [*twins, ("да и нет", "ru"), (None, "fr"), ("42", "es"), ("oui", None)], LABELLED)
