@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.instants import utc_day
 from millrace.jobs.maintenance import replace_positions
 from millrace.messages import MESSAGE_SCHEMA, POSITION
+from millrace.operators.sizing import tasks_to_hold, total_bytes
 from millrace.session import cached
 from millrace.sinks import Batch, Table
 from millrace.sources import Topic
 from millrace.streaming import Run
 
 _CONTENT = "struct(msg_ts, ts_type, msg_key, msg_value)"
+_BACKUP = Batch("backup")
 
 
 def maintain_raw_archive(run: Run, backup: Topic, source: Topic, archive: Table) -> None:
@@ -32,24 +34,33 @@ def maintain_raw_archive(run: Run, backup: Topic, source: Topic, archive: Table)
         return messages.select(*MESSAGE_SCHEMA.names, F.expr(action).alias("action"), day)
 
     def update(live: DataFrame, batch: Batch) -> None:
-        stored = _within_offsets_of(live, archive.read()).selectExpr(*POSITION, f"{_CONTENT} AS stored")
-        # One shuffle serves both the removal of repeats and the join.
-        live = live.repartition(*POSITION).distinct()
+        spans = _spans(live)
+        archived = _within(spans, archive.read())
+        stored = archived.selectExpr(*POSITION, f"{_CONTENT} AS stored")
+        # One shuffle serves both the removal of repeats and the join, so its tasks must hold both sides.
+        live = live.repartition(tasks_to_hold(archived, sum(span.size for span in spans)), *POSITION).distinct()
         news = live.join(stored, list(POSITION), "left").where(f"NOT stored <=> {_CONTENT}")
         with cached(news):
             damaged = news.where("stored IS NOT NULL").select(*POSITION, "stored.msg_ts")
             replace_positions(archive, damaged, as_archived(news, "if(stored IS NULL, 'added', 'replaced')"), batch)
 
-    # Sorted files have narrow statistics, by which a batch skips those that cannot hold its positions.
-    copies = as_archived(backup.scan(run.spark).distinct(), "'kept'").sortWithinPartitions("archive_day", *POSITION)
-    archive.append(copies, Batch("backup"))
+    if not archive.current().includes(_BACKUP):
+        copies = backup.scan(run.spark)
+        copies = copies.repartition(tasks_to_hold(copies), *POSITION).distinct()
+        # Sorted files have narrow statistics, by which a batch skips those that cannot hold its positions.
+        archive.append(as_archived(copies, "'kept'").sortWithinPartitions("archive_day", *POSITION), _BACKUP)
     run.each_batch(run.read(source.having(as_stored=True)), update, "raw-archive")
 
 
-def _within_offsets_of(messages: DataFrame, archived: DataFrame) -> DataFrame:
-    """The archived rows from the first to the last offset that `messages` have in each partition."""
-    found = messages.groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
-    ranges = [f"partition_no = {n} AND msg_offset >= {first} AND msg_offset <= {last}" for n, first, last in found]
+def _spans(messages: DataFrame) -> list[Row]:
+    """For each partition, its number, the first and last offset of its messages, and their `size` in bytes."""
+    size = total_bytes(messages).alias("size")
+    return messages.groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset"), size).collect()
+
+
+def _within(spans: Sequence[Row], archived: DataFrame) -> DataFrame:
+    """The archived rows from the first to the last offset of each span."""
+    ranges = [f"partition_no = {n} AND msg_offset >= {first} AND msg_offset <= {last}" for n, first, last, _ in spans]
     return archived.where(_any_of(ranges or ["false"]))
 
 

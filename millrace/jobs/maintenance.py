@@ -15,6 +15,7 @@ from millrace.functions.literals import exact_column, value_for
 from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.messages import POSITION
 from millrace.operators.envelopes import flat_records
+from millrace.operators.sizing import tasks_to_hold
 from millrace.schema import Leaf, column_names
 from millrace.sinks import Batch, KeyedTable, Table
 from millrace.sources import Topic
@@ -79,7 +80,10 @@ def replace_positions(table: Table, outdated: DataFrame, rows: DataFrame, batch:
     days = outdated.select(utc_day("msg_ts").cast("string")).distinct().collect()
     folders = [folder for (day,) in days for folder in stored.get(day, ())]
     if folders:
-        rows = table.read(folders).join(outdated, list(POSITION), "left_anti").unionByName(rows)
+        rewritten = table.read(folders)
+        # Unless the positions are few enough to broadcast, Spark shuffles the days to the same number of tasks.
+        positions = outdated.select(*POSITION).repartition(tasks_to_hold(rewritten), *POSITION).distinct()
+        rows = rewritten.join(positions, list(POSITION), "left_anti").unionByName(rows)
     table.write(rows, batch, replacing=folders)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from millrace.addresses import open_topic
 from millrace.jobs import archive, evolving, relays, retention
+from millrace.operators import sizing
 from millrace.sinks import KeyedTable
 from tests.topics import at, change, deliver, in_order, listing, message, rows_of
 
@@ -74,6 +75,34 @@ def test_an_archive_is_repaired_day_by_day_and_can_be_replayed(run_job, tmp_path
     assert rows_of(sink.read(), "value") == [(None,), (b"a",), (b"b",), (b"c",), (b"gone",)]
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    ("exported", "live"),
+    [(range(400), []), ([], range(400)), (range(400), [7]), (range(400), range(200, 600))],
+    ids=["backup", "backlog", "one repair", "many repairs"],
+)
+def test_no_task_of_an_archive_gets_more_than_its_share(run_job, tmp_path, table, monkeypatch, exported, live):
+    share, old, new = 64_000, b"o" * 2000, b"n" * 2000
+    monkeypatch.setattr(sizing, "_TASK_BYTES", share)
+    backup = deliver(tmp_path / "backup", [message(old, offset) for offset in exported])
+    source = deliver(tmp_path / "live", [message(new, offset) for offset in live])
+    run_job(archive.maintain_raw_archive, backup, source, table())
+
+    expected = {offset: (offset, old, "kept") for offset in exported}
+    expected |= {offset: (offset, new, "replaced" if offset in exported else "added") for offset in live}
+    assert rows_of(table().read(), "msg_offset", "msg_value", "action") == sorted(expected.values())
+    # All messages are of one day, so each task writes one file.
+    files = table().read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(count for _, count in rows_of(files)) * len(old) <= 2 * share
+
+
 def test_each_origin_gets_its_own_table_and_changes_without_one_are_set_aside(run_job, spark, tmp_path, table):
     def captured(source, before, after):
         return {"payload": {**change(before, after)["payload"], "source": source}}
