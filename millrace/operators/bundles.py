@@ -9,6 +9,7 @@ group a stream, which is why this one step runs on Arrow batches.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUNDLE = "_bundle"
-# How much of its input a task sorts at a time.
-_CHUNK_BYTES = 64 << 20
+# How much of its input a task sorts at a time. That takes about four times as much memory, outside the JVM's heap.
+_CHUNK_BYTES = 16 << 20
 
 
 def bundled(rows: DataFrame, keys: Sequence[str], max_rows: int = 256) -> DataFrame:
@@ -30,15 +31,26 @@ def bundled(rows: DataFrame, keys: Sequence[str], max_rows: int = 256) -> DataFr
     schema = T.StructType([*(rows.schema[key] for key in keys), T.StructField(BUNDLE, T.ArrayType(content))])
 
     # These functions are nested so that they travel with the task; executors need not have this package.
-    def pack(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        codes = np.array([chunk[key].dictionary_encode(null_encoding="encode").indices for key in keys])
+    def arrange(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The row numbers in the order of their keys, and the edges of the bundles in that order."""
+        codes = [chunk[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
         order = np.lexsort(codes)
-        opens_bundle = np.diff(codes[:, order], prepend=-1).any(axis=0)
-        opens_bundle[::max_rows] = True
-        starts = np.flatnonzero(opens_bundle)
-        members = chunk.select(content.names).take(order).to_struct_array()
-        bundles = pa.ListArray.from_arrays(np.append(starts, len(order)), members)
-        return chunk.select(keys).take(order[starts]).append_column(BUNDLE, bundles)
+        is_edge = np.zeros(len(order) + 1, bool)
+        is_edge[::max_rows] = is_edge[-1] = True
+        for code in codes:
+            is_edge[1:-1] |= np.diff(code[order]) != 0
+        return order, np.flatnonzero(is_edge)
+
+    def pack(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Empty `waiting` into bundles. They leave in pieces, so there is never a sorted copy of the whole chunk."""
+        chunk, pieces = pa.concat_batches(waiting), len(waiting)
+        waiting.clear()
+        order, edges = arrange(chunk)
+        cuts = np.unique(np.searchsorted(edges, np.linspace(0, len(order), pieces + 1)))
+        for first, last in pairwise(cuts):
+            members = chunk.select(content.names).take(order[edges[first] : edges[last]]).to_struct_array()
+            bundles = pa.ListArray.from_arrays(edges[first : last + 1] - edges[first], members)
+            yield chunk.select(keys).take(order[edges[first:last]]).append_column(BUNDLE, bundles)
 
     def pack_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -46,10 +58,10 @@ def bundled(rows: DataFrame, keys: Sequence[str], max_rows: int = 256) -> DataFr
             waiting.append(batch)
             size += batch.nbytes
             if size >= _CHUNK_BYTES:
-                yield pack(pa.concat_batches(waiting))
-                waiting, size = [], 0
+                yield from pack(waiting)
+                size = 0
         if waiting:
-            yield pack(pa.concat_batches(waiting))
+            yield from pack(waiting)
 
     return rows.mapInArrow(pack_in_chunks, schema)
 

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -98,6 +100,20 @@ def test_bundles_are_few_and_bounded_and_give_every_row_back(spark, skewed, monk
     assert max(sizes) == 50 and len(sizes) < 1000
 
 
+@pytest.mark.parametrize("keys", [1, 5000])
+def test_bundling_a_long_task_holds_only_a_small_part_of_it(spark, monkeypatch, keys):
+    rows = spark.range(0).selectExpr("id AS key", "id AS value")
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, function, schema: function)
+    pack = bundled(rows, ["key"])
+    batch = pa.record_batch({"key": np.arange(10_000) % keys, "value": np.arange(10_000)})
+
+    before, most, members = pa.total_allocated_bytes(), 0, 0
+    for packed in pack(pa.concat_batches([batch]) for _ in range(600)):
+        most = max(most, pa.total_allocated_bytes() - before)
+        members += len(packed[BUNDLE].flatten())
+    assert members == 600 * len(batch) and most < 24 << 20
+
+
 def test_tasks_without_rows_give_no_bundles(skewed):
     assert bundled(skewed.where("hash(id) = 0"), ["key"]).count() == 0
 
