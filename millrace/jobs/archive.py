@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.instants import utc_day
-from millrace.jobs.maintenance import replace_positions
+from millrace.jobs.maintenance import bytes_by_day, replace_positions
 from millrace.messages import MESSAGE_SCHEMA, POSITION
 from millrace.operators.sizing import tasks_to_hold, total_bytes
 from millrace.session import cached
@@ -35,20 +35,26 @@ def maintain_raw_archive(run: Run, backup: Topic, source: Topic, archive: Table)
 
     def update(live: DataFrame, batch: Batch) -> None:
         spans = _spans(live)
-        archived = _within(spans, archive.read())
-        stored = archived.selectExpr(*POSITION, f"{_CONTENT} AS stored")
-        # One shuffle serves both the removal of repeats and the join, so its tasks must hold both sides.
-        live = live.repartition(tasks_to_hold(archived, sum(span.size for span in spans)), *POSITION).distinct()
-        news = live.join(stored, list(POSITION), "left").where(f"NOT stored <=> {_CONTENT}")
-        with cached(news):
+        stored = _within(spans, archive.read()).selectExpr(*POSITION, f"{_CONTENT} AS stored")
+        # One shuffle serves both the removal of repeats and the join, so a task holds its live messages twice.
+        live = live.repartition(tasks_to_hold(run.spark, 2 * sum(span.size for span in spans)), *POSITION).distinct()
+        # Archived rows only stream past a hash table of the live ones, so they need not be measured.
+        news = live.hint("shuffle_hash").join(stored, list(POSITION), "left").where(f"NOT stored <=> {_CONTENT}")
+        # The join shakes up the order of offsets, in which files compress better and have narrower statistics.
+        with cached(news.sortWithinPartitions("msg_offset")) as news:
             damaged = news.where("stored IS NOT NULL").select(*POSITION, "stored.msg_ts")
-            replace_positions(archive, damaged, as_archived(news, "if(stored IS NULL, 'added', 'replaced')"), batch)
+            rows = as_archived(news, "if(stored IS NULL, 'added', 'replaced')")
+            replace_positions(archive, damaged, rows, batch, folder_bytes)
 
+    folder_bytes: dict[str, int] = {}
     if not archive.current().includes(_BACKUP):
         copies = backup.scan(run.spark)
-        copies = copies.repartition(tasks_to_hold(copies), *POSITION).distinct()
+        sizes = bytes_by_day(as_archived(copies, "'kept'"))
+        copies = copies.repartition(tasks_to_hold(run.spark, sum(sizes.values())), *POSITION).distinct()
         # Sorted files have narrow statistics, by which a batch skips those that cannot hold its positions.
         archive.append(as_archived(copies, "'kept'").sortWithinPartitions("archive_day", *POSITION), _BACKUP)
+        # Folders never change, so these sizes still hold when a day of the backup is repaired.
+        folder_bytes = {folders[-1]: sizes[day] for day, folders in archive.partitions().items() if day in sizes}
     run.each_batch(run.read(source.having(as_stored=True)), update, "raw-archive")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from millrace.functions.literals import exact_column, value_for
 from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.messages import POSITION
 from millrace.operators.envelopes import flat_records
-from millrace.operators.sizing import tasks_to_hold
+from millrace.operators.sizing import tasks_to_hold, total_bytes
 from millrace.schema import Leaf, column_names
 from millrace.sinks import Batch, KeyedTable, Table
 from millrace.sources import Topic
@@ -71,19 +71,30 @@ def reload_one_day(
     target.laid_out_by("load_day").write(rows, replacing=folders)
 
 
-def replace_positions(table: Table, outdated: DataFrame, rows: DataFrame, batch: Batch) -> None:
+def bytes_by_day(rows: DataFrame) -> dict[str | None, int]:
+    """About the memory that the rows of each UTC day of `msg_ts` take. Reads the rows once."""
+    sizes = rows.groupBy(utc_day("msg_ts").alias("day")).agg(total_bytes(rows).alias("size"))
+    return dict(sizes.select(F.col("day").cast("string"), "size").collect())
+
+
+def replace_positions(
+    table: Table, outdated: DataFrame, rows: DataFrame, batch: Batch, folder_bytes: Mapping[str, int] | None = None
+) -> None:
     """Add `rows` to a table that is laid out by the day of `msg_ts`, and take out the `outdated` positions.
 
-    Both happen in one step. Only the days that `outdated.msg_ts` names are rewritten.
+    Both happen in one step. Only the days that `outdated.msg_ts` names are rewritten. Their folders
+    are measured first, except those whose size in memory is given in `folder_bytes`.
     """
-    stored = table.partitions()
+    stored, known = table.partitions(), folder_bytes or {}
     days = outdated.select(utc_day("msg_ts").cast("string")).distinct().collect()
     folders = [folder for (day,) in days for folder in stored.get(day, ())]
     if folders:
-        rewritten = table.read(folders)
+        size = sum(known.get(folder, 0) for folder in folders)
+        if unmeasured := [folder for folder in folders if folder not in known]:
+            size += sum(bytes_by_day(table.read(unmeasured)).values())
         # Unless the positions are few enough to broadcast, Spark shuffles the days to the same number of tasks.
-        positions = outdated.select(*POSITION).repartition(tasks_to_hold(rewritten), *POSITION).distinct()
-        rows = rewritten.join(positions, list(POSITION), "left_anti").unionByName(rows)
+        positions = outdated.select(*POSITION).repartition(tasks_to_hold(table.spark, size), *POSITION).distinct()
+        rows = table.read(folders).join(positions, list(POSITION), "left_anti").unionByName(rows)
     table.write(rows, batch, replacing=folders)
 
 

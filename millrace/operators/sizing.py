@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.literals import exact_column
@@ -25,7 +25,6 @@ def total_bytes(rows: DataFrame) -> Column:
     return sum(lengths, F.count("*") * 8 * (2 + len(rows.columns)))
 
 
-def tasks_to_hold(rows: DataFrame, more_bytes: int = 0) -> int:
-    """Enough tasks that each gets a bounded share of `rows` and of `more_bytes` besides. Reads the rows once."""
-    size = rows.select(total_bytes(rows)).first()[0] + more_bytes
-    return max(task_count(rows.sparkSession), math.ceil(size / _TASK_BYTES))
+def tasks_to_hold(spark: SparkSession, size: int) -> int:
+    """Enough tasks that each gets a bounded share of rows whose `total_bytes` are `size`."""
+    return max(task_count(spark), math.ceil(size / _TASK_BYTES))

@@ -6,6 +6,7 @@ from millrace.addresses import open_topic
 from millrace.jobs import archive, evolving, relays, retention
 from millrace.operators import sizing
 from millrace.sinks import KeyedTable
+from tests.plans import executed_plans
 from tests.topics import at, change, deliver, in_order, listing, message, rows_of
 
 
@@ -103,6 +104,42 @@ def test_no_task_of_an_archive_gets_more_than_its_share(run_job, tmp_path, table
     assert max(count for _, count in rows_of(files)) * len(old) <= 2 * share
 
 
+def test_an_archive_is_read_once_to_compare_and_once_to_repair(run_job, spark, tmp_path, table):
+    backup = deliver(tmp_path / "backup", in_order("a", "b"))
+    with executed_plans(spark) as plans:
+        run_job(archive.maintain_raw_archive, backup, deliver(tmp_path / "live", in_order("a", "c", "d")), table())
+    assert sum(plan.scans(table().files.path) for plan in plans) == 2
+    assert rows_of(table().read(), "msg_offset", "action") == [(0, "kept"), (1, "replaced"), (2, "added")]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_day_of_an_earlier_run_is_measured_before_it_is_repaired(run_job, tmp_path, table, monkeypatch):
+    share, value = 64_000, b"o" * 2000
+    monkeypatch.setattr(sizing, "_TASK_BYTES", share)
+    backup = deliver(tmp_path / "backup", [message(value, offset) for offset in range(400)])
+    for live in ([], [message("new", 7)]):
+        run_job(archive.maintain_raw_archive, backup, deliver(tmp_path / "live", live), table())
+    files = table().read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    counts = [count for _, count in rows_of(files)]
+    assert sum(counts) == 400 and max(counts) * len(value) <= 2 * share
+
+
+def test_an_archive_tells_null_from_empty_and_stores_repeats_once(run_job, tmp_path, table):
+    # Made-up damage, including messages without a time and without an offset.
+    exported = [message(None, 0), message(None, 1), message(b"", 2), message("gone", 3), message("a", 4, None)]
+    live = [message(None, 0), message(b"", 1), message(None, 2), message("a", 4, None), message("b", None)]
+    backup, source = deliver(tmp_path / "backup", exported * 2), deliver(tmp_path / "live", live * 50)
+    run_job(archive.maintain_raw_archive, backup, source, table())
+    assert rows_of(table().read(), "msg_offset", "msg_value", "action") == [
+        (None, b"b", "added"),
+        (0, None, "kept"),
+        (1, b"", "replaced"),
+        (2, None, "replaced"),
+        (3, b"gone", "kept"),
+        (4, b"a", "kept"),
+    ]
+
+
 def test_each_origin_gets_its_own_table_and_changes_without_one_are_set_aside(run_job, spark, tmp_path, table):
     def captured(source, before, after):
         return {"payload": {**change(before, after)["payload"], "source": source}}
