drop_resent_messages: stop going over a merged batch again

Symptom: A batch that was already reduced to one row per digest was merged again for the index, and scanned once more than it needed.
Evidence: On 2.0 million messages the topic was read once, but the cached batch three times, and writing the index ran two more sort aggregates.
Fix: The merged rows go into the index as they are. The batch's buckets are listed only if there is an index to narrow down, and that pass replaces the count that filled the cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 639 s, shuffle 2.10 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.81 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 3494 -> 2878 s, shuffle 12.76 -> 8.95 GB, spill 21.03 -> 15.06 GB, read 36.47 -> 21.97 GB, longest task 79 -> 53 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 679 -> 656 s, shuffle 2.10 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.81 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -60,7 +60,6 @@ def drop_resent_messages(run: Run, source: Topic, target: Table) -> None:
     index = MergeRule(["bucket", "digest"], {VERSION: []})
 
     def store(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
-        earlier = earlier.where(F.col("bucket").isin([row.bucket for row in new.select("bucket").distinct().collect()]))
         known = index.merge(earlier.join(new, "digest", "left_semi")).withColumnRenamed(VERSION, "stored")
         with cached(known.join(new.select("digest", VERSION), "digest")) as met:
             rows = new.join(met.where(f"stored >= {VERSION}"), "digest", "left_anti") if met.count() else new
@@ -83,8 +82,10 @@ def drop_resent_messages(run: Run, source: Topic, target: Table) -> None:
         "first-copies",
         rule=index,
         condense=first_copy.merge,
-        remember=lambda rows: rows.select("bucket", "digest", VERSION),
+        remember=lambda rows: rows.select("bucket", "digest", VERSION).sortWithinPartitions(*index.keys),
         laid_out_by="bucket",
+        own_folders_only=True,
+        merged=True,
     )
 
 

@@ -30,11 +30,14 @@ class KeyedTable(KeyedSink):
         """Whether `table` holds the parts of a keyed table, which only make sense through their rule."""
         return "rule" in table.current().properties
 
-    def upsert(self, rows: DataFrame, rule: MergeRule, batch: Batch | None = None, **properties: object) -> None:
+    def upsert(
+        self, rows: DataFrame, rule: MergeRule, batch: Batch | None = None, merged: bool = False, **properties: object
+    ) -> None:
+        """Merge the rows into the stored ones. Rows that are `merged`, one per key, are not reduced again."""
         described = json.loads(json.dumps(asdict(rule)))
         if self.keeps(self.parts) and self._rule() != MergeRule(**described):
             raise ValueError(f"{self.parts.files.path} is kept by another merge rule")
-        self.parts.write(rule.merge(rows), batch, rule=described, **properties)
+        self.parts.write(rows if merged else rule.merge(rows), batch, rule=described, **properties)
         self._fold([folder for parts in self._crowded(self.max_parts) for folder in self._cheap_to_fold(parts)])
 
     def read(self) -> DataFrame:

@@ -27,15 +27,19 @@ def each_batch_with_memory(
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     initial: DataFrame | None = None,
     laid_out_by: str | None = None,
+    own_folders_only: bool = False,
+    merged: bool = False,
 ) -> None:
     """Start a stream that calls `handle(new, earlier, batch)` for each batch.
 
     `new` is the batch after `condense`, cached. `earlier` is `remember(new)` of all batches before
     it. It may still hold several rows per key, so narrow it down first and then merge it by `rule`.
-    `initial` rows are handled like a batch, once, before the stream's first.
+    `initial` rows are handled like a batch, once, before the stream's first. With `merged`,
+    `remember(new)` must give one row per key, and is stored as it is.
 
     Two things spare `handle` a scan of the whole memory. A filter on the key `laid_out_by` skips
-    folders. And the numbers that it returns by name are passed to its next call as keywords.
+    folders; with `own_folders_only`, `earlier` comes filtered to the non-null values that `new` has
+    in that key. And the numbers that `handle` returns by name are passed to its next call as keywords.
 
     The memory is written last. A replayed batch therefore either finds it as it was the first
     time, or finds itself in it and is skipped.
@@ -52,10 +56,14 @@ def each_batch_with_memory(
             earlier = notes.limit(0)
             if memory.parts.exists():
                 earlier = memory.parts.read()
-                # Once Spark knows the size of the cache, it joins a small batch to the memory without shuffling that.
-                new.count()
+                # Either way fills the cache. Knowing its size, Spark joins a small batch without shuffling the memory.
+                if own_folders_only:
+                    values = [value for (value,) in new.select(laid_out_by).distinct().collect()]
+                    earlier = earlier.where(earlier[laid_out_by].isin(values))
+                else:
+                    new.count()
             figures = handle(new, earlier, batch, **stored.properties.get("figures", {}))
-            memory.upsert(notes, rule, batch, figures=figures or {})
+            memory.upsert(notes, rule, batch, merged=merged, figures=figures or {})
 
     if initial is not None:
         step(initial, Batch("initial"))

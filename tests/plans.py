@@ -19,6 +19,14 @@ class Plan:
     def scans(self, path: str) -> bool:
         return bool(re.search(rf"Location: .*{re.escape(path)}/", self.text))
 
+    def writes(self, path: str) -> bool:
+        return bool(re.search(rf"Arguments: file:{re.escape(path)}/", self.text))
+
+    @property
+    def after_cache(self) -> str:
+        """The operators that work on what a cache holds, leaving out those that filled it."""
+        return self.text.partition("InMemoryTableScan")[0]
+
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[Plan]]:

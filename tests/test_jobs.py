@@ -27,6 +27,7 @@ from millrace.sources import FileTopic
 from millrace.streaming import StreamFailed
 from millrace.streaming.supervision import latest_batches
 from tests.expected import assert_matches_sql
+from tests.plans import executed_plans
 from tests.topics import as_frame, at, change, deliver, in_order, listing, message, rows_of
 
 PRESS = {"device_name": "Press 4", "manufacturer": "Aldrin", "model": "P-4", "description": "Old", "location": "Hall"}
@@ -231,6 +232,34 @@ def test_copies_from_other_batches_are_never_stored(run_job, tmp_path, table):
     assert table().partitions()["2025-03-10"] == untouched
 
 
+def test_resends_are_merged_once_and_a_batch_is_only_surveyed_for_an_index(run_job, spark, tmp_path, table):
+    index = str(tmp_path / "checkpoint/first-copies.data")
+    for first, surveys in [(0, 0), (2, 1)]:
+        source = deliver(tmp_path / "in", in_order(report("a"), report("a"), first=first))
+        with executed_plans(spark) as plans:
+            run_job(upserts.drop_resent_messages, source, table())
+        [indexing] = [plan for plan in plans if plan.writes(index)]
+        assert "Aggregate" not in indexing.after_cache
+        on_batch = [plan for plan in plans if "ExistingRDD" in plan.text and not plan.scans(index)]
+        assert sum(not plan.writes(str(tmp_path)) for plan in on_batch) == surveys
+    assert rows_of(table().read(), "msg_offset") == [(0,)]
+
+
+def test_odd_and_repeated_messages_leave_one_row_and_one_index_entry(run_job, spark, tmp_path, table):
+    # Made-up damage: values that are missing, empty or cut short, and a message without a time.
+    sent = [*in_order(None, "", '{"status', {}, {}, report(None, None)), message(report("a"), 6, None, partition=3)]
+    run_job(upserts.drop_resent_messages, deliver(tmp_path / "in", []), table())
+    run_job(upserts.drop_resent_messages, deliver(tmp_path / "in", sent * 2), table())
+    assert Table(spark, tmp_path / "checkpoint/first-copies.data").read().count() == 3
+
+    run_job(upserts.drop_resent_messages, deliver(tmp_path / "in", sent), table())
+    assert rows_of(table().read().drop("load_day")) == [
+        (0, 3, at(seconds=3), None, None, None),
+        (0, 5, at(seconds=5), None, None, None),
+        (3, 6, None, "a", None, "running"),
+    ]
+
+
 def test_each_batch_reads_the_same_share_of_the_resend_index(run_job, tmp_path, table, monkeypatch):
     def counting(earlier, new, on, how=None):
         if how == "left_semi":
