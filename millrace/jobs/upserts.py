@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from millrace import fleet
 from millrace.functions.instants import DAY, period_no, utc_day
 from millrace.functions.measures import is_finite
-from millrace.jobs.loads import STATUS_COLUMNS
 from millrace.jobs.maintenance import replace_positions
 from millrace.messages import ITEM_ORDER, LOG_ORDER, POSITION
 from millrace.operators.merging import VERSION, MergeRule, versioned
@@ -56,17 +55,21 @@ def drop_resent_messages(run: Run, source: Topic, target: Table) -> None:
     of the days that its reports state, however long the job has run.
     """
     target = target.laid_out_by("load_day")
-    first_copy = MergeRule(["digest"], {VERSION: ["bucket", *STATUS_COLUMNS]})
+    # Copies agree in these columns and differ only in their place, which the version holds.
+    shared = ["bucket", *fleet.STATUS_REPORT.columns]
+    first_copy = MergeRule(["digest"], totals=dict.fromkeys([*shared, VERSION], "max"))
     index = MergeRule(["bucket", "digest"], {VERSION: []})
 
+    def place(version: str) -> list[Column]:
+        position = (F.expr(f"-{version}.{name} AS {name}") for name in POSITION)
+        return [*position, F.expr(f"timestamp_micros(-{version}.micros) AS msg_ts")]
+
     def store(new: DataFrame, earlier: DataFrame, batch: Batch) -> None:
         known = index.merge(earlier.join(new, "digest", "left_semi")).withColumnRenamed(VERSION, "stored")
         with cached(known.join(new.select("digest", VERSION), "digest")) as met:
             rows = new.join(met.where(f"stored >= {VERSION}"), "digest", "left_anti") if met.count() else new
-            rows = rows.select(*STATUS_COLUMNS, utc_day("msg_ts").alias("load_day"))
-            beaten = met.where(f"stored < {VERSION}").selectExpr(
-                "timestamp_micros(-stored.micros) AS msg_ts", *(f"-stored.{name} AS {name}" for name in POSITION)
-            )
+            rows = rows.select(*place(VERSION), *fleet.STATUS_REPORT.columns).withColumn("load_day", utc_day("msg_ts"))
+            beaten = met.where(f"stored < {VERSION}").select(*place("stored"))
             replace_positions(target, beaten, rows, batch)
 
     # The length keeps a null key apart from an empty one, and the key's end from the value's start.
@@ -77,7 +80,7 @@ def drop_resent_messages(run: Run, source: Topic, target: Table) -> None:
     earliest_first = ["-unix_micros(msg_ts) AS micros", *(f"-{name} AS {name}" for name in POSITION)]
     each_batch_with_memory(
         run,
-        versioned(reports.withColumn("bucket", bucket), ["digest", "bucket", *STATUS_COLUMNS], earliest_first),
+        versioned(reports.withColumn("bucket", bucket), ["digest", *shared], earliest_first),
         store,
         "first-copies",
         rule=index,

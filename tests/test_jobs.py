@@ -245,6 +245,17 @@ def test_resends_are_merged_once_and_a_batch_is_only_surveyed_for_an_index(run_j
     assert rows_of(table().read(), "msg_offset") == [(0,)]
 
 
+def test_the_place_of_a_first_copy_is_shuffled_only_as_its_version(run_job, spark, tmp_path, table):
+    places = [(0, at(1), 0), (2**40, at(microseconds=1), 1), (5, at(microseconds=1), 2)]
+    source = deliver(tmp_path / "in", [message(report("a"), *place) for place in places])
+    with executed_plans(spark) as plans:
+        run_job(upserts.drop_resent_messages, source, table())
+    [writing] = [plan for plan in plans if plan.writes(table().files.path)]
+    [shuffled, *_] = [line for line in writing.text.splitlines() if "partial_" in line]
+    assert "msg_offset" not in shuffled and shuffled.count("_version#") == 1
+    assert rows_of(table().read().drop("load_day")) == [(1, 2**40, at(microseconds=1), "a", None, "running")]
+
+
 def test_odd_and_repeated_messages_leave_one_row_and_one_index_entry(run_job, spark, tmp_path, table):
     # Made-up damage: values that are missing, empty or cut short, and a message without a time.
     sent = [*in_order(None, "", '{"status', {}, {}, report(None, None)), message(report("a"), 6, None, partition=3)]
